@@ -5,7 +5,7 @@ Both are stored and compared across years of history, so their byte-level form m
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +15,22 @@ from rxledger.functions.text import fold
 # The fields that identify a notice without a package code, in the order in which they are hashed.
 DESCRIBING_FIELDS = ("generic_name", "dosage_form", "initial_posting_date", "company_name")
 
-# JSON's two-character escapes for control characters.
-_SHORT_ESCAPES = {"\b": r"\b", "\f": r"\f", "\n": r"\n", "\r": r"\r", "\t": r"\t"}
+# A character that JSON writes as it is: printable ASCII, except the quote and the backslash.
+_PLAIN = r"[ !#-\[\]-~]"
+
+# Cuts a text into plain runs and single other characters. Those get JSON's two-character escape if
+# they have one, and otherwise four hex digits per UTF-16 unit.
+_ESCAPED = r"""array_join(transform(
+    regexp_extract_all({text}, r'{plain}++|(?s).', 0),
+    piece -> CASE
+        WHEN piece IN ('"', '\\') THEN '\\' || piece
+        WHEN piece >= ' ' AND ascii(piece) < 127 THEN piece
+        ELSE CASE ascii(piece)
+            WHEN 8 THEN r'\b' WHEN 9 THEN r'\t' WHEN 10 THEN r'\n'
+            WHEN 12 THEN r'\f' WHEN 13 THEN r'\r'
+            ELSE regexp_replace(lower(hex(encode(piece, 'UTF-16BE'))), '....', r'\\u$0')
+        END
+    END), '')"""
 
 
 def shortage_key(code: Column, description: Sequence[Column]) -> Column:
@@ -30,33 +44,24 @@ def shortage_key(code: Column, description: Sequence[Column]) -> Column:
     )
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(columns: Mapping[str, str]) -> Column:
     """The SHA-256 of ``canonical_json``: equal exactly when all the columns are."""
     return F.sha2(canonical_json(columns), 256)
 
 
-def canonical_json(columns: Sequence[str]) -> Column:
-    """Text and date columns as an ASCII JSON object, as ``json.dumps(sort_keys=True)`` writes it."""
-    members = ", ".join(_json_member(name) for name in sorted(columns))
-    return _to_ascii(F.expr(f"concat('{{', concat_ws(', ', {members}), '}}')"))
-
-
-def _json_member(name: str) -> str:
-    escaped = rf"""replace(replace(string({name}), r'\', r'\\'), '"', r'\"')"""
-    return f"""concat('"{name}": ', coalesce(concat('"', {escaped}, '"'), 'null'))"""
+def canonical_json(columns: Mapping[str, str]) -> Column:
+    """Columns, given by name and type, as an ASCII JSON object of strings and nulls.
 
+    The text is the one that Python's ``json.dumps(..., sort_keys=True, default=str)`` writes.
+    """
+    members = (f"""'"{name}": ', {_json_value(name, columns[name])}""" for name in sorted(columns))
+    return F.expr("concat('{', " + ", ', ', ".join(members) + ", '}')")
 
-def _to_ascii(text: Column) -> Column:
-    """Escape all but printable ASCII. Printable runs stay whole, so most texts are one piece."""
-    short_escapes = F.create_map(*(F.lit(part) for pair in _SHORT_ESCAPES.items() for part in pair))
-
-    def escape(piece: Column) -> Column:
-        utf16_units = F.lower(F.hex(F.encode(piece, "UTF-16BE")))
-        return F.coalesce(
-            F.when(F.ascii(piece).between(ord(" "), ord("~")), piece),
-            F.try_element_at(short_escapes, piece),
-            F.regexp_replace(utf16_units, "....", r"\\u$0"),
-        )
 
-    pieces = F.regexp_extract_all(text, F.lit("[ -~]+|[^ -~]"), 0)
-    return F.array_join(F.transform(pieces, escape), "")
+def _json_value(name: str, kind: str) -> str:
+    text = f"string({name})"
+    if kind == "string":
+        # Most values are plain. The anchored test is many times faster than a search for others.
+        escaped = _ESCAPED.format(text=name, plain=_PLAIN)
+        text = rf"IF({name} RLIKE r'\A{_PLAIN}*+\z', {name}, {escaped})"
+    return f"""coalesce(concat('"', {text}, '"'), 'null')"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import day_array
 
 ONE_DAY = timedelta(days=1)
+_FEW_DAYS = 31
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -78,6 +79,9 @@ def count_open_ranges(
     """
     steps = ranges.selectExpr(*by, "stack(2, valid_from, 1, valid_to, -1) AS (day, step)")
     net = steps.where("day IS NOT NULL").groupBy(*by, "day").agg(F.sum("step").alias("step"))
+    if by:
+        # Adaptive execution would size these partitions before they are spread over the days.
+        net = net.repartition(_shuffle_width(net), *by)
     in_time = Window.partitionBy(*by).orderBy("day")
     levels = net.select(
         *by,
@@ -86,3 +90,17 @@ def count_open_ranges(
         F.sum("step").over(in_time).alias("key_count"),
     )
     return expand_ranges(levels.where("key_count > 0"), days, name).select(name, *by, "key_count")
+
+
+def arrange_by_day(rows: DataFrame, column: str, day_count: int) -> DataFrame:
+    """Partition keyed rows for a write by day: few files for each day, yet several for a big one."""
+    if day_count <= 1:
+        return rows
+    if day_count <= _FEW_DAYS:
+        return rows.hint("rebalance", column)
+    # Rebalancing looks at bytes only, and would have one task create the files of all small days.
+    return rows.repartitionByRange(_shuffle_width(rows), column, "shortage_key")
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -60,7 +60,7 @@ def new_alerts(daily: DataFrame, raised: DataFrame) -> DataFrame:
         "last_alert IS NULL OR alert_date = last_alert OR run_date > last_alert"
     )
     turns = turning_points(since_last_alert).withColumn(
-        "previous_alert", F.lag("run_date").over(key_history())
+        "previous_alert", F.coalesce(F.lag("run_date").over(key_history()), "last_alert")
     )
     alert = (
         F.when(~F.col("active"), "CLOSED")

@@ -10,10 +10,37 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_unreadable_date, parse_feed_date
 from rxledger.functions.variants import is_object, json_type
-from rxledger.operators.pages import explode_elements, page_results, with_page
+from rxledger.operators.joins import lookup
+from rxledger.operators.pages import (
+    LANDED,
+    OUTCOMES,
+    explode_elements,
+    judge_responses,
+    page_results,
+    with_page,
+)
+from rxledger.operators.records import normalize
 from rxledger.tables import ARRIVAL_ORDER, DATE_FIELDS, FEED_FIELDS, PAGE_SIZE
 
 
+def fetch_health(responses: DataFrame) -> DataFrame:
+    """Per offset of a fetch: the tries that it took, how they failed, and the delay that caused.
+
+    An offset without a good answer has no delay, and is to be asked for again.
+    """
+    lands = F.col("outcome") == LANDED
+    first_good = F.min(F.when(lands, F.col("requested_at")))
+    return (
+        judge_responses(responses)
+        .groupBy("page_offset")
+        .agg(
+            F.count("*").alias("tries"),
+            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
+            F.timestamp_diff("SECOND", F.min("requested_at"), first_good).alias("delay_seconds"),
+        )
+    )
+
+
 def run_completeness(raw: DataFrame) -> DataFrame:
     """Per run day: its pages and records, and the empty, unplaced, repeated and missing pages.
 
@@ -110,15 +137,21 @@ def date_spellings(records: DataFrame) -> DataFrame:
     )
 
 
-def key_conflicts(normalized: DataFrame) -> DataFrame:
+def key_conflicts(records: DataFrame) -> DataFrame:
     """The keys that came with differing content within one day, and how much was overruled.
 
-    Each step is an aggregation, so a hot key shrinks before every shuffle.
+    Most keys come once a day, and are ruled out before anything is normalized. All later steps
+    are aggregations, so a hot key shrinks before each of their shuffles.
     """
-    deliveries = normalized.select(*ARRIVAL_ORDER, "shortage_key", "record_hash", "status")
+    dated = records.withColumn("run_date", F.to_date("fetched_at"))
+    dated = dated.withColumn("slot", F.xxhash64("shortage_key", "run_date"))
+    contested = dated.groupBy("slot").count().where("count > 1")
+    deliveries = normalize(lookup(dated, contested, "slot", "left_semi"))
+    content = ("run_date", "shortage_key", "record_hash", "status")
     contents = (
-        deliveries.distinct()
-        .groupBy(F.to_date("fetched_at").alias("run_date"), "shortage_key", "record_hash", "status")
+        deliveries.select(*content, *ARRIVAL_ORDER)
+        .distinct()
+        .groupBy(*content)
         .agg(F.count("*").alias("copies"), F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
     )
     return (

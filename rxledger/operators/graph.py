@@ -17,55 +17,62 @@ from rxledger.sources.scratch import materialize
 _ITERATIONS_PER_PLAN = 5
 
 
-def linked_groups(pairs: DataFrame, member: str, link: str) -> tuple[DataFrame, DataFrame]:
+def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
     """Group the members that share a link, directly or through a chain of any length.
 
-    Returns every member and every link with its ``component``, the smallest member of its group.
-    A null link ties nothing together.
+    Returns the pairs, stored, with their ``component``: the smallest member of the group. A null
+    link ties nothing together.
     """
     pairs = materialize(pairs.select(member, link), "pairs")
-    anchors = pairs.dropna().groupBy(link).agg(F.min(member).alias("node"))
+    anchors = pairs.dropna().groupBy(link).agg(F.min(member).alias("b"))
     # Tying members to their link's smallest one connects them as well as all their pairs would.
-    spokes = lookup(pairs.dropna(), anchors, link).select(F.col(member).alias("a"), "node")
-    labels = connected_components(spokes.toDF("a", "b"))
-
-    def labelled(nodes: DataFrame, name: str) -> DataFrame:
-        found = lookup(nodes, labels, "node", "left")
-        return found.select(name, F.coalesce("component", "node").alias("component"))
-
-    members = pairs.select(member, F.col(member).alias("node")).distinct()
-    return labelled(members, member), labelled(anchors, link)
+    spokes = lookup(pairs.dropna(), anchors, link).select(F.col(member).alias("a"), "b")
+    labels = connected_components(spokes).withColumnRenamed("node", member)
+    grouped = lookup(pairs, labels, member, "left")
+    return materialize(grouped.withColumn("component", F.coalesce("component", member)), "groups")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with its component's smallest node.
 
-    Randomized contraction (Bögeholz, Brand and Todor, 2020): every node is merged into whichever
-    of itself and its neighbours hashes lowest, until no edge is left. Each step removes a constant
-    share of the nodes on average, so even a long chain takes a logarithmic number of steps.
+    Randomized contraction, after Bögeholz, Brand and Todor (2020): nodes are merged into a nearby
+    node that hashes low, until no edge is left. Each step removes a constant share of the nodes on
+    average, so even a long chain takes a logarithmic number of ever cheaper steps.
     """
     merges = []
     for step in count():
-        distinct = edges.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
-        edges = materialize(distinct, "edges")
+        edges = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(edges.distinct(), "edges")
         if edges.isEmpty():
             break
-        lowest = F.least(*(F.expr(f"struct(xxhash64({step}, {n}) draw, {n} root)") for n in "ab"))
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
-        roots = ends.groupBy("node").agg(F.min("lowest")["root"].alias("root"))
+        roots = materialize(_choose_roots(edges, step), "roots")
         merges.append(roots)
-        for end in "ab":
-            edges = lookup(edges, roots.toDF(end, "root"), end).drop(end).withColumnRenamed("root", end)
+        edges = lookup(edges, roots.toDF("a", "root"), "a").selectExpr("root AS a", "b")
+        edges = lookup(edges, roots.toDF("b", "root"), "b").selectExpr("a", "root AS b")
 
     labels = merges.pop() if merges else edges.toDF("node", "root")
     for roots in reversed(merges):
-        merged = lookup(roots, labels.toDF("root", "final"), "root", "left")
-        labels = merged.select("node", F.coalesce("final", "root").alias("root"))
-    labels = materialize(labels, "labels")
+        merged = lookup(roots, labels.toDF("root", "later_root"), "root", "left")
+        labels = merged.selectExpr("node", "coalesce(later_root, root) AS root")
     smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
     return lookup(labels, smallest, "root").select("node", "component")
 
 
+def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node picks its lowest neighbour, and merges into that or into that one's pick.
+
+    The second hop collapses a star of any size in a single step.
+    """
+    picks = (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, pick)")
+        .groupBy("node")
+        .agg(F.expr(f"min(struct(xxhash64({seed}, pick), pick)).pick AS pick"))
+    )
+    return lookup(picks, picks.toDF("pick", "onward"), "pick", "left").selectExpr(
+        "node", f"IF(xxhash64({seed}, pick) < xxhash64({seed}, onward), pick, onward) AS root"
+    )
+
+
 def bipartite_pagerank(
     edges: DataFrame,
     ranked: str,

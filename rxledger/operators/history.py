@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.status import is_active
 from rxledger.operators.days import count_open_ranges
-from rxledger.operators.records import keep_last, normalize
+from rxledger.operators.records import keep_last, normalize, record_hash
 from rxledger.tables import FIELDS
 
 
@@ -24,27 +24,30 @@ def key_history(order: str = "run_date") -> WindowSpec:
 
 
 def versions(daily: DataFrame) -> DataFrame:
-    """One row per stretch of unchanged content; ``valid_to`` is the next version's first day."""
-    in_time = key_history()
-    starts = ~F.lag("record_hash").over(in_time).eqNullSafe(F.col("record_hash"))
-    stretches = (
-        daily.withColumn("starts", starts)
-        .withColumn("version_no", F.count_if("starts").over(in_time))
-        .groupBy("shortage_key", "version_no", "record_hash", "status")
-        .agg(
-            F.min("run_date").alias("valid_from"),
-            F.max("run_date").alias("last_seen"),
-            F.count("*").alias("days_seen"),
-        )
-    )
-    return stretches.select(
+    """One row per stretch of unchanged content; ``valid_to`` is the next version's first day.
+
+    Content is compared field by field, so only the first record of a version is fingerprinted.
+    """
+    in_time, content = key_history(), F.struct(*FIELDS)
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = daily.withColumns(
+        {
+            "repeats": F.lag(content).over(in_time).eqNullSafe(content),
+            "days_before": F.row_number().over(in_time) - 1,
+            "day_before": F.lag("run_date").over(in_time),
+            "all_days": F.count("*").over(whole),
+            "final_day": F.max("run_date").over(whole),
+        }
+    ).where("NOT repeats")
+    days_through = F.coalesce(F.lead("days_before").over(in_time), "all_days")
+    return starts.select(
         "shortage_key",
-        "version_no",
-        "valid_from",
-        F.lead("valid_from").over(key_history("version_no")).alias("valid_to"),
-        "last_seen",
-        "days_seen",
-        "record_hash",
+        F.row_number().over(in_time).cast("bigint").alias("version_no"),
+        F.col("run_date").alias("valid_from"),
+        F.lead("run_date").over(in_time).alias("valid_to"),
+        F.coalesce(F.lead("day_before").over(in_time), "final_day").alias("last_seen"),
+        (days_through - F.col("days_before")).alias("days_seen"),
+        record_hash().alias("record_hash"),
         "status",
     )
 
@@ -117,6 +120,26 @@ def stale_overwrites(daily: DataFrame) -> DataFrame:
     )
 
 
+def reporting_lag(daily: DataFrame) -> DataFrame:
+    """Per month, the days that updates took from their own date to their first delivery.
+
+    An update is a day record whose ``update_date`` is later than any that the key had before.
+    """
+    known = F.max("update_date").over(key_history().rowsBetween(Window.unboundedPreceding, -1))
+    lag = F.datediff("run_date", "update_date").cast("bigint")
+    return (
+        daily.withColumn("known", known)
+        .where("update_date > known AND update_date <= run_date")
+        .groupBy(F.trunc("run_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("update_count"),
+            F.percentile(lag, 0.5).alias("median_lag_days"),
+            F.percentile(lag, 0.9).alias("p90_lag_days"),
+            F.max(lag).alias("max_lag_days"),
+        )
+    )
+
+
 def active_by_category(daily: DataFrame, days: Sequence[date]) -> DataFrame:
     """The active keys per therapeutic category on each of ``days``, which include all run days."""
     held = daily.withColumns(

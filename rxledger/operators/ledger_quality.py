@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_array
-from rxledger.functions.status import UPDATED, is_active
+from rxledger.functions.status import NEW, UPDATED, is_active
 from rxledger.operators.days import distinct_days, fill_days, latest_day
-from rxledger.operators.records import page_records
+from rxledger.operators.records import page_records, record_hash
 
 
 def vanished_active(clean: DataFrame, raw: DataFrame) -> DataFrame:
@@ -31,6 +31,41 @@ def vanished_active(clean: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint_integrity(clean: DataFrame) -> DataFrame:
+    """Per load day, the clean rows whose stored fingerprint is not that of their content.
+
+    Such a row was edited by hand or imported badly, and its next delivery will be misjudged.
+    """
+    checked = clean.withColumn("broken", F.col("record_hash") != record_hash())
+    return checked.groupBy(F.to_date("ingested_at").alias("load_date")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if("broken").alias("broken_rows"),
+        F.min(F.when(F.col("broken"), F.col("shortage_key"))).alias("first_broken_key"),
+    )
+
+
+def genuinely_new(changes: DataFrame, kpis: DataFrame) -> DataFrame:
+    """Per day of the log, the reported new shortages beside those that were really new.
+
+    After a skipped run every key is logged as new again. A key is really new only on the first day
+    that the log has it at all.
+    """
+    per_day = changes.groupBy("shortage_key", "change_date").agg(
+        F.bool_or(F.col("change_type") == NEW).alias("logged_new")
+    )
+    first_day = F.min("change_date").over(Window.partitionBy("shortage_key"))
+    reported = kpis.selectExpr("kpi_date AS change_date", "new_shortages AS reported_new")
+    return (
+        per_day.withColumn("first_day", first_day)
+        .groupBy("change_date")
+        .agg(
+            F.expr("count_if(logged_new AND change_date = first_day) AS first_time_keys"),
+            F.expr("count_if(logged_new AND change_date > first_day) AS relisted_keys"),
+        )
+        .join(reported, "change_date", "left")
+    )
+
+
 def stage_coverage(
     raw: DataFrame, snapshots: DataFrame, changes: DataFrame, kpis: DataFrame
 ) -> DataFrame:

@@ -11,7 +11,6 @@ from rxledger.functions.text import canonical_name, fold
 from rxledger.operators.graph import linked_groups
 from rxledger.operators.joins import lookup
 from rxledger.operators.similarity import close_pairs
-from rxledger.sources.scratch import materialize
 
 
 def link_keys(records: DataFrame) -> DataFrame:
@@ -32,8 +31,8 @@ def link_keys(records: DataFrame) -> DataFrame:
         """CASE WHEN drug != '' AND company != '' AND posted IS NOT NULL
            THEN struct(drug, form, company, posted) END AS description""",
     )
-    keys, _ = linked_groups(described, "shortage_key", "description")
-    keys = materialize(keys.withColumnRenamed("component", "group_key"), "key-groups")
+    grouped = linked_groups(described, "shortage_key", "description")
+    keys = grouped.selectExpr("shortage_key", "component AS group_key").distinct()
     sizes = keys.groupBy("group_key").agg(F.count("*").alias("group_size"))
     return lookup(keys, sizes, "group_key")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import parse_iso_date
 from rxledger.functions.variants import as_text, is_object, parse_document
 
-LANDED = "landed"
+OUTCOMES = HTTP_ERROR, BAD_BODY, BAD_META, LANDED = "http_error", "bad_body", "bad_meta", "landed"
 
 
 def with_page(rows: DataFrame, text_column: str) -> DataFrame:
@@ -39,9 +39,9 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
     feed_date = parse_iso_date("feed_date")
     outcome = (
-        F.when(F.expr("http_status IS DISTINCT FROM 200"), "http_error")
-        .when(~F.col("is_page"), "bad_body")
-        .when(F.isnotnull("feed_date") & F.isnull(feed_date), "bad_meta")
+        F.when(F.expr("http_status IS DISTINCT FROM 200"), HTTP_ERROR)
+        .when(~F.col("is_page"), BAD_BODY)
+        .when(F.isnotnull("feed_date") & F.isnull(feed_date), BAD_META)
         .otherwise(LANDED)
     )
     lands = F.col("outcome") == LANDED

@@ -62,7 +62,7 @@ def normalize(records: DataFrame) -> DataFrame:
 
 def record_hash() -> Column:
     """The fingerprint of a normalized row."""
-    return fingerprint(("shortage_key", *FIELDS))
+    return fingerprint({"shortage_key": "string", **FIELDS})
 
 
 def keep_last(

@@ -11,7 +11,6 @@ from rxledger.functions.status import RESOLVED, active_age, is_active, is_resolv
 from rxledger.functions.text import canonical_name
 from rxledger.operators.graph import bipartite_pagerank, linked_groups
 from rxledger.operators.joins import lookup
-from rxledger.sources.scratch import materialize
 
 
 def with_names(clean: DataFrame) -> DataFrame:
@@ -76,6 +75,27 @@ def supply_risk(clean: DataFrame) -> DataFrame:
     return per_drug.where("active_packages > 0").withColumn("risk", risk)
 
 
+def discontinuations(clean: DataFrame, as_of: date, horizon_days: int = 180) -> DataFrame:
+    """The drugs and forms that lose packages within the horizon, and the suppliers left after it.
+
+    A supplier is left if it has a package without an end of supply, or with one after the horizon.
+    """
+    end, horizon = F.col("discontinued_date"), as_of + timedelta(days=horizon_days)
+    ends_soon = (end > F.lit(as_of)) & (end <= F.lit(horizon))
+    stays = F.isnull(end) | (end > F.lit(horizon))
+    return (
+        with_names(clean)
+        .where("drug IS NOT NULL")
+        .groupBy("drug", "form")
+        .agg(
+            F.count_if(ends_soon).alias("ending_packages"),
+            F.min(F.when(ends_soon, end)).alias("first_end_date"),
+            F.count_distinct(F.when(stays, F.col("company"))).alias("remaining_suppliers"),
+        )
+        .where("ending_packages > 0")
+    )
+
+
 def supply_edges(clean: DataFrame) -> DataFrame:
     """The distinct pairs of a company and a drug of which it has an active shortage."""
     return with_names(clean.where(is_active())).select("company", "drug").dropna().distinct()
@@ -83,13 +103,10 @@ def supply_edges(clean: DataFrame) -> DataFrame:
 
 def supply_components(clean: DataFrame) -> DataFrame:
     """Every company and drug with its cluster, which is named after its first company."""
-    companies, drugs = linked_groups(supply_edges(clean), "company", "drug")
-    nodes = materialize(
-        companies.selectExpr("'company' AS node_type", "company AS name", "component").union(
-            drugs.selectExpr("'drug'", "drug", "component")
-        ),
-        "supply-nodes",
-    )
+    edges = linked_groups(supply_edges(clean), "company", "drug")
+    nodes = edges.selectExpr(
+        "stack(2, 'company', company, 'drug', drug) AS (node_type, name)", "component"
+    ).distinct()
     sizes = nodes.groupBy("component").agg(
         F.expr("count_if(node_type = 'company') AS company_count"),
         F.expr("count_if(node_type = 'drug') AS drug_count"),

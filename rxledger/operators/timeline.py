@@ -19,17 +19,21 @@ from rxledger.operators.days import ONE_DAY, expand_ranges
 from rxledger.operators.snapshots import SNAPSHOT_VALUES
 
 
-def build_timeline(loads: DataFrame, days: Sequence[date], clean: DataFrame) -> DataFrame:
-    """The timeline of the runs on ``days``, starting from the table ``clean``.
+def build_timeline(
+    loads: DataFrame, days: Sequence[date], clean: DataFrame | None = None
+) -> DataFrame:
+    """The timeline of the runs on ``days``, starting from ``clean`` or from nothing.
 
     ``loads`` has the clean rows that the runs upsert, one per key and ``run_date``. Each row of
     the result also tells, as ``change_type``, how it differs from the row that it replaced.
     """
-    rows = clean.unionByName(loads.select(*clean.columns, "run_date"), allowMissingColumns=True)
+    rows = loads
+    if clean is not None:
+        rows = loads.select("run_date", *clean.columns).unionByName(clean, allowMissingColumns=True)
     in_time = Window.partitionBy("shortage_key").orderBy(F.asc_nulls_first("run_date"))
     previous_hash, previous_status = (F.lag(c).over(in_time) for c in ("record_hash", "status"))
     return rows.select(
-        *clean.columns,
+        *(name for name in rows.columns if name != "run_date"),
         F.coalesce("run_date", F.lit(min(days, default=None))).alias("valid_from"),
         F.lead("run_date").over(in_time).alias("valid_to"),
         change_type(previous_hash, previous_status).alias("change_type"),

@@ -16,10 +16,10 @@ from rxledger.operators.records import day_records, keep_last, normalize, page_r
 from rxledger.operators.snapshots import changes_since_yesterday
 from rxledger.operators.timeline import build_timeline, timeline_changes, timeline_snapshots
 from rxledger.plans.daily import store_changes, store_kpis, store_snapshots
-from rxledger.sources.parquet import empty_table
+from rxledger.sources.parquet import spread
 from rxledger.sources.scratch import cached, materialize
 from rxledger.sources.store import TableStore, Written
-from rxledger.tables import CLEAN, RAW, SNAPSHOTS
+from rxledger.tables import CLEAN, FIELDS, RAW, SNAPSHOTS
 
 
 def last_fetches(pages: DataFrame) -> dict[date, datetime]:
@@ -45,7 +45,7 @@ def backfill(store: TableStore, run_time: datetime, since: date | None = None) -
     runs = last_fetches(pages)
     days = sorted(runs)
     if days:
-        loads = as_loads(day_records(page_records(pages)), runs)
+        loads = as_loads(day_records(page_records(spread(pages, "id"))), runs)
         replay_runs(store, store.read(CLEAN), loads, days, run_time)
     return days
 
@@ -80,11 +80,15 @@ def rebuild_history(store: TableStore, records: DataFrame, run_time: datetime) -
     Returns the summary of every run day.
     """
     days = distinct_days(records, "fetched_at")
-    nothing = empty_table(store.spark, CLEAN).select(
-        "shortage_key", "record_hash", "ingested_at", *kpis.COHORT
+    # Fingerprints are only compared here, never stored, so the content can stand in for them.
+    loads = day_records(records).select(
+        "run_date",
+        "shortage_key",
+        F.struct(*FIELDS).alias("record_hash"),
+        F.col("fetched_at").alias("ingested_at"),
+        *kpis.COHORT,
     )
-    loads = day_records(records).withColumnRenamed("fetched_at", "ingested_at")
-    timeline = materialize(build_timeline(loads, days, nothing).drop("record_hash"), "timeline")
+    timeline = materialize(build_timeline(loads, days).drop("record_hash"), "timeline")
     logged = store_changes(store, timeline_changes(timeline, days), days, run_time).rows
     rows = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
     stored = store_kpis(store, rows, days, run_time).rows.where(is_one_of("kpi_date", days))
@@ -99,5 +103,5 @@ def rebuild_clean(store: TableStore, records: DataFrame) -> Written:
 
 def merge_raw_log(store: TableStore) -> Written:
     """Merge the whole raw log into the clean table, never replacing newer by older information."""
-    records = normalize(page_records(store.read(RAW)))
+    records = normalize(page_records(spread(store.read(RAW), "id")))
     return store.replace(CLEAN, merge_newest(store.read(CLEAN), records))

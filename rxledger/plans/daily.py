@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_one_of, utc_literal
 from rxledger.operators import kpis, snapshots
-from rxledger.operators.days import ONE_DAY
+from rxledger.operators.days import ONE_DAY, arrange_by_day
 from rxledger.operators.merge import upsert
 from rxledger.operators.pages import LANDED, as_raw_pages, judge_responses
 from rxledger.operators.records import page_records, winning_records
@@ -54,12 +54,12 @@ def ingest(store: TableStore, feed: Feed, max_records: int | None = DEFAULT_MAX_
         landed = responses.where(F.col("outcome") == LANDED)
         if good and good.end_offset is not None:
             landed = landed.where(F.col("page_offset") <= good.end_offset)
-        pages, page_count = store.append(RAW, as_raw_pages(landed, store.read(RAW)))
+        pages = store.append(RAW, as_raw_pages(landed, store.read(RAW)))
     failures = {outcome: row.responses for outcome, row in outcomes.items()}
-    log.info("stored %d pages", page_count)
+    log.info("stored %d pages", pages.row_count)
     if failures:
         log.warning("failed responses: %s", failures)
-    return Landing(pages, page_count, failures)
+    return Landing(pages.rows, pages.row_count, failures)
 
 
 def latest_pages(raw: DataFrame, scope: Scope = "run") -> tuple[DataFrame, datetime | None]:
@@ -170,7 +170,8 @@ def upsert_clean(store: TableStore, rows: DataFrame) -> Written:
 def store_snapshots(store: TableStore, rows: DataFrame, days: Collection[date]) -> Written:
     """Insert or overwrite snapshot rows. Only the partitions of ``days`` are read and written."""
     stored = store.read(SNAPSHOTS).where(is_one_of("snapshot_date", days))
-    written = store.replace_days(SNAPSHOTS, upsert(stored, rows, SNAPSHOTS.key), days)
+    merged = arrange_by_day(upsert(stored, rows, SNAPSHOTS.key), "snapshot_date", len(days))
+    written = store.replace_days(SNAPSHOTS, merged, days)
     log.info("stored %d snapshot rows", written.row_count)
     return written
 
@@ -180,7 +181,7 @@ def store_changes(
 ) -> Written:
     """Replace the changes of ``days``. New ids lie above all stored ones, and have gaps."""
     highest_id = store.read(CHANGES).selectExpr("coalesce(max(id), 0)").scalar()
-    stamped = rows.withColumns(
+    stamped = arrange_by_day(rows, "change_date", len(days)).withColumns(
         {
             "id": highest_id + 1 + F.monotonically_increasing_id(),
             "created_at": utc_literal(run_time),

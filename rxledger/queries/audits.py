@@ -13,7 +13,7 @@ from rxledger.operators.records import normalize, page_records
 from rxledger.plans.curate import quarantine
 from rxledger.queries.inputs import keyed_archive, raw_pages, scratch_store
 from rxledger.sources.parquet import read_table
-from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, SNAPSHOTS, Table
+from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, RESPONSES, SNAPSHOTS, Table
 
 # Normalized records on their way into the clean table, before their keys are made unique.
 PENDING_BATCH = Table("pending_batch", CLEAN.columns, CLEAN.key, required=("record_hash",))
@@ -26,6 +26,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, [*reports, constraint_report(pending, PENDING_BATCH)])
 
 
+def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each offset of the recorded fetch, its tries, their failures and the delay."""
+    return feed_quality.fetch_health(read_table(spark, data_dir, RESPONSES))
+
+
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's lost, repeated and empty pages, and how far the feed's own date lags."""
     return feed_quality.run_completeness(raw_pages(spark, data_dir))
@@ -44,7 +49,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys delivered with differing content within a day, where the last record hides others."""
-    return feed_quality.key_conflicts(normalize(keyed_archive(spark, data_dir)))
+    return feed_quality.key_conflicts(keyed_archive(spark, data_dir))
 
 
 def vanished_active_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +58,17 @@ def vanished_active_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_quality.vanished_active(clean, raw_pages(spark, data_dir))
 
 
+def fingerprint_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, the clean rows whose content no longer matches their fingerprint."""
+    return ledger_quality.fingerprint_integrity(read_table(spark, data_dir, CLEAN))
+
+
+def genuinely_new_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the reported new shortages beside the first-time and the merely relisted ones."""
+    changes, kpis = (read_table(spark, data_dir, table) for table in (CHANGES, KPIS))
+    return ledger_quality.genuinely_new(changes, kpis)
+
+
 def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each calendar day, which stages left output."""
     stored = (read_table(spark, data_dir, table) for table in (RAW, SNAPSHOTS, CHANGES, KPIS))

@@ -64,6 +64,11 @@ def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.stale_overwrites(_day_records(spark, data_dir))
 
 
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many days updates took to appear in the feed."""
+    return history.reporting_lag(_day_records(spark, data_dir))
+
+
 def daily_active_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active shortages of each therapeutic category on every day of the archive."""
     days = calendar_days(read_table(spark, data_dir, ARCHIVE), "fetched_at")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators.records import archive_records
 from rxledger.sources.feed import RecordedFeed
-from rxledger.sources.parquet import read_for_parsing, table_path
+from rxledger.sources.parquet import read_table, spread, table_path
 from rxledger.sources.scratch import scratch_folder
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARCHIVE, RAW, RESPONSES, Table
@@ -33,9 +33,14 @@ def recorded_feed(data_dir: str) -> RecordedFeed:
 
 def raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log, for queries that parse it."""
-    return read_for_parsing(spark, data_dir, RAW, spread_by="id")
+    return spread(read_table(spark, data_dir, RAW), "id")
+
+
+def archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived records, for queries that key or normalize them."""
+    return spread(read_table(spark, data_dir, ARCHIVE), "page_id")
 
 
 def keyed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records with their keys."""
-    return archive_records(read_for_parsing(spark, data_dir, ARCHIVE, spread_by="page_id"))
+    return archive_records(archive(spark, data_dir))

@@ -69,6 +69,13 @@ def drug_supply_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.supply_risk(read_table(spark, data_dir, CLEAN))
 
 
+def upcoming_discontinuations(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY
+) -> DataFrame:
+    """The drugs that lose packages within half a year, and how many suppliers will be left."""
+    return suppliers.discontinuations(read_table(spark, data_dir, CLEAN), as_of)
+
+
 def supply_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of suppliers and drugs that active shortages tie together."""
     return suppliers.supply_components(read_table(spark, data_dir, CLEAN))

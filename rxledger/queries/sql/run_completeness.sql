@@ -1,6 +1,6 @@
 -- uses: explode_results
 WITH parsed AS (
-    SELECT *, TRY_CAST(payload AS JSON) -> '$.meta.skip' AS skip_json,
+    SELECT fetched_at, meta_last_updated, TRY_CAST(payload AS JSON) -> '$.meta.skip' AS skip_json,
            if(json_type(skip_json) LIKE '%BIGINT', TRY_CAST(skip_json AS BIGINT), NULL) AS skipped,
            if(skipped >= 0 AND skipped % 100 = 0, skipped, NULL) AS page_offset,
            (SELECT count(*) FROM explode_results WHERE page_id = id) AS records

@@ -8,7 +8,7 @@ from rxledger.functions.dates import is_one_of
 from rxledger.operators.days import distinct_days
 from rxledger.operators.records import archive_records
 from rxledger.plans.daily import summarize_runs
-from rxledger.queries.inputs import scratch_store
+from rxledger.queries.inputs import archive, raw_pages, scratch_store
 from rxledger.sources.parquet import read_table
 from rxledger.streaming import landing, ledger, monitor, notices
 from rxledger.streaming.replay import Replay
@@ -26,7 +26,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after a stream of raw pages that arrive out of order."""
     store = scratch_store(spark, data_dir, CLEAN)
-    replay = Replay.shuffled(read_table(spark, data_dir, RAW), "id")
+    replay = Replay.shuffled(raw_pages(spark, data_dir), "id")
     replay.play(ledger.maintain_clean(replay.stream, store, replay.checkpoint))
     return store.read(CLEAN)
 
@@ -34,7 +34,7 @@ def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain all derived tables from a stream of raw pages, and sum up each run day."""
     store = scratch_store(spark, data_dir, CLEAN, SNAPSHOTS, CHANGES, KPIS)
-    raw = read_table(spark, data_dir, RAW)
+    raw = raw_pages(spark, data_dir)
     replay = Replay.in_order(raw, "fetched_at")
     replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint))
     return summarize_runs(store, distinct_days(raw, "run_date"))
@@ -43,7 +43,7 @@ def stream_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes logged by a stream that is stopped halfway and resumed from its checkpoint."""
     store = scratch_store(spark, data_dir, CLEAN, SNAPSHOTS, CHANGES)
-    raw = read_table(spark, data_dir, RAW)
+    raw = raw_pages(spark, data_dir)
     replay = Replay.in_order(raw, "fetched_at", batches=2)
     replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint), batches=1)
     replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint))
@@ -54,7 +54,7 @@ def stream_restart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as shortages open, close and reopen in a stream of records."""
     store = scratch_store(spark, data_dir)
-    replay = Replay.in_order(read_table(spark, data_dir, ARCHIVE), "fetched_at")
+    replay = Replay.in_order(archive(spark, data_dir), "fetched_at")
     records = archive_records(replay.stream)
     replay.play(notices.raise_status_alerts(records, store, replay.checkpoint))
     return store.read(notices.ALERTS)
@@ -63,7 +63,7 @@ def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct version of a shortage in a stream of records, once."""
     store = scratch_store(spark, data_dir)
-    replay = Replay.shuffled(read_table(spark, data_dir, ARCHIVE), "page_id")
+    replay = Replay.shuffled(archive(spark, data_dir), "page_id")
     replay.play(notices.pass_new_versions(archive_records(replay.stream), store, replay.checkpoint))
     return store.read(notices.VERSIONS)
 

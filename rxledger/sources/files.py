@@ -22,8 +22,7 @@ class Files:
         return self._fs.exists(self._path(location))
 
     def size(self, location: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._path(location)).getLength()
+        return self._fs.getFileStatus(self._path(location)).getLen()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.sources.files import Files
@@ -29,21 +31,20 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_parquet(spark, table_path(folder, table), table)
 
 
-def read_for_parsing(spark: SparkSession, folder: str, table: Table, spread_by: str) -> DataFrame:
-    """Like ``read_table``, for jobs that do much work per row.
+def spread(scan: DataFrame, by: str) -> DataFrame:
+    """Prepare a file scan for a job that does much work per row.
 
-    Feed text compresses so well that a few megabytes keep one core busy for seconds. A table too
-    small to be split over all cores is therefore spread by a shuffle; a larger one is just scanned.
+    Feed text compresses so well that a few megabytes keep one core busy for seconds. Files too
+    small to be split over the cores are therefore spread by a shuffle; larger ones are left alone.
     """
-    path = table_path(folder, table)
-    rows = read_parquet(spark, path, table)
-    cores = spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    size = Files(spark, path).size(path)
+    spark = scan.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
+    if 2 * len(files) > cores:
+        return scan
+    size = sum(Files(spark, file).size(file) for file in map(unquote, files))
     tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
     splits = 1 + size // _SMALLEST_SPLIT_BYTES
-    return rows.repartition(tasks, spread_by) if tasks >= 2 * splits else rows
+    return scan.repartition(tasks, by) if tasks >= 2 * splits else scan
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -17,7 +17,6 @@ import json
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,11 +28,19 @@ from rxledger.sources.parquet import conform, empty_table, read_parquet
 from rxledger.tables import Table
 
 
-class Written(NamedTuple):
-    """The rows that one write added, read back from storage, and their number."""
+class Written:
+    """The ``rows`` that one write added, read back from storage."""
 
-    rows: DataFrame
-    row_count: int
+    def __init__(self, rows: DataFrame, row_count: int | None = None):
+        self.rows = rows
+        self._row_count = row_count
+
+    @property
+    def row_count(self) -> int:
+        """Known from the check of a table that has rules; counted on demand for any other."""
+        if self._row_count is None:
+            self._row_count = self.rows.count()
+        return self._row_count
 
 
 @dataclass
@@ -84,20 +91,25 @@ class TableStore:
             rows = rows.where(~is_one_of(table.day, replaced))
         return rows.unionByName(self._scan(table, contents.folders)) if contents.folders else rows
 
+    def stream(self, table: Table) -> DataFrame:
+        """The rows appended to a table that is never replaced, as a file stream.
+
+        An append that failed after writing its files is delivered too, so rows may come twice.
+        """
+        self._files.make_folder(self._home(table))
+        reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+        return conform(reader.parquet(self._home(table)), table)
+
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         version = self.version(table)
-        folders, written = self._stage(table, rows, many_days=bool(table.day))
+        folders, written = self._stage(table, rows)
         self._publish(table, _Contents(version, folders))
         return written
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report table, which has its rows' schema and no rules, and read it back."""
-        table = Table(name, dict(rows.dtypes))
-        version = self.version(table)
-        folders = self._write(table, rows)
-        self._publish(table, _Contents(version, folders))
-        return self._scan(table, folders)
+        return self.replace(Table(name, dict(rows.dtypes)), rows).rows
 
     def load(self, name: str) -> DataFrame:
         """The current rows of a report table."""
@@ -128,7 +140,7 @@ class TableStore:
         """Make ``rows`` all that the table holds on ``days``. A day without rows is cleared."""
         contents = self._contents(table)
         replaced = {day.isoformat() for day in days}
-        folders, written = self._stage(table, rows, many_days=len(days) > 1)
+        folders, written = self._stage(table, rows)
         if strays := sorted({_day_of(folder) for folder in folders} - replaced):
             raise ValueError(f"{table.name}: rows for days that are not being replaced: {strays}")
         contents.folders = [f for f in contents.folders if _day_of(f) not in replaced] + folders
@@ -144,18 +156,12 @@ class TableStore:
         writes = (name for name in self._files.names(home) if name.startswith("write="))
         return [f"{home}/{name}" for name in writes if name not in used]
 
-    def _stage(
-        self, table: Table, rows: DataFrame, many_days: bool = False
-    ) -> tuple[list[str], Written]:
+    def _stage(self, table: Table, rows: DataFrame) -> tuple[list[str], Written]:
         """Write and check rows that no reader sees yet. Checking the files computes them once."""
-        rows = conform(rows, table)
-        if many_days:
-            # Keeps every task from writing a sliver of every day, and splits the big days.
-            rows = rows.hint("rebalance", table.day)
-        folders = self._write(table, rows)
+        folders = self._write(table, conform(rows, table))
         staged = self._scan(table, folders)
-        row_count = enforce_constraints(staged, table)
-        return (folders if row_count else []), Written(staged, row_count)
+        row_count = enforce_constraints(staged, table) if table.key or table.required else None
+        return folders, Written(staged, row_count)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"

@@ -11,11 +11,7 @@ from rxledger.sources.scratch import cached
 from rxledger.sources.store import TableStore
 from rxledger.tables import RAW, RESPONSES, Table
 
-REJECTED = Table(
-    "rejected_responses",
-    {**RESPONSES.columns, "outcome": "string"},
-    required=("response_id", "outcome"),
-)
+REJECTED = Table("rejected_responses", {**RESPONSES.columns, "outcome": "string"})
 
 
 def land_responses(responses: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:

@@ -33,7 +33,6 @@ DAY_RECORDS = Table(
         **FIELDS,
         "record_hash": "string",
     },
-    key=("run_date", "shortage_key"),
     day="run_date",
 )
 
@@ -110,7 +109,8 @@ class _DailyRuns:
     def _merge_day_records(self, pages: DataFrame, days: list[date]) -> None:
         new = conform(day_records(page_records(pages)), DAY_RECORDS)
         known = self._work.read(DAY_RECORDS).where(is_one_of("run_date", days))
-        self._work.replace_days(DAY_RECORDS, keep_last(new.union(known), DAY_RECORDS.key), days)
+        merged = keep_last(new.union(known), ["shortage_key", "run_date"])
+        self._work.replace_days(DAY_RECORDS, merged, days)
 
     def _clean_before(self, day: date, progress: _Progress, loads: DataFrame) -> DataFrame:
         """A clean table that has seen every run before ``day`` and none after it."""

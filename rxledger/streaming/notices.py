@@ -17,11 +17,7 @@ from rxledger.operators.records import day_records, normalize
 from rxledger.sources.store import TableStore
 from rxledger.tables import FIELDS, Table
 
-VERSIONS = Table(
-    "shortage_versions",
-    {"shortage_key": "string", **FIELDS, "record_hash": "string"},
-    key=("shortage_key", "record_hash"),
-)
+VERSIONS = Table("shortage_versions", {"shortage_key": "string", **FIELDS, "record_hash": "string"})
 
 ALERTS = Table(
     "status_alerts",
@@ -32,8 +28,6 @@ ALERTS = Table(
         "status": "string",
         "days_since_previous": "bigint",
     },
-    key=("shortage_key", "alert_date"),
-    required=("alert",),
 )
 
 NOTIFICATIONS = Table(
@@ -44,7 +38,6 @@ NOTIFICATIONS = Table(
         "shortage_key": "string",
         "change_type": "string",
     },
-    key=("request_id", "change_date", "shortage_key", "change_type"),
 )
 
 
@@ -53,7 +46,8 @@ def pass_new_versions(records: DataFrame, store: TableStore, checkpoint: str) ->
 
     def process(batch: DataFrame, _: int) -> None:
         spellings = batch.select("shortage_key", *FIELDS).distinct()
-        _append_missing(store, VERSIONS, normalize(spellings).distinct())
+        unseen = normalize(spellings).join(store.read(VERSIONS), "record_hash", "left_anti")
+        store.append(VERSIONS, unseen.distinct())
 
     return records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
 
@@ -79,7 +73,9 @@ def notify_watchlists(
 
     def process(batch: DataFrame, _: int) -> None:
         changed = batch.distinct().join(searchable, "shortage_key")
-        _append_missing(store, NOTIFICATIONS, match_saved_filters(changed, saved, default))
+        matches = match_saved_filters(changed, saved, default)
+        sent = store.read(NOTIFICATIONS)
+        store.append(NOTIFICATIONS, matches.join(sent, sent.columns, "left_anti"))
 
     job = changes.select("change_date", "shortage_key", "change_type").writeStream
     return job.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -90,7 +86,3 @@ def notification_digest(notifications: DataFrame) -> DataFrame:
     return notifications.groupBy("request_id", "change_date", "change_type").agg(
         F.count("*").alias("key_count")
     )
-
-
-def _append_missing(store: TableStore, table: Table, rows: DataFrame) -> None:
-    store.append(table, rows.join(store.read(table), list(table.key), "left_anti"))
