@@ -94,7 +94,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="rxledger", description="Keep a ledger of drug shortages on Spark.")
+    parser = ArgumentParser(prog="rxledger", description="Keep a ledger of drug shortages.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, on_store: bool = True) -> ArgumentParser:
@@ -111,11 +111,11 @@ def build_parser() -> ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="address of the live feed")
     source.add_argument("--responses", help="Parquet file of recorded responses")
-    sub.add_argument("--as-of", type=date.fromisoformat, help="the run's day; by default today, UTC")
+    sub.add_argument("--as-of", type=date.fromisoformat, help="by default today, in UTC")
     sub.add_argument("--max-records", type=int, default=DEFAULT_MAX_RECORDS, help="0 for all")
     sub.add_argument("--connections", type=int, default=1, help="tasks that read the live feed")
-    sub.add_argument("--scope", choices=("run", "page"), default="run")
-    sub.add_argument("--baseline", choices=("yesterday", "previous"), default="yesterday")
+    sub.add_argument("--scope", choices=daily.SCOPES, default="run")
+    sub.add_argument("--baseline", choices=daily.BASELINES, default="yesterday")
     sub.add_argument("--no-new-fallback", action="store_true", help="report 0 on a quiet day")
 
     sub = add(catch_up)

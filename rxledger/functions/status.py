@@ -31,7 +31,7 @@ def is_resolved(status: str = "status") -> Column:
 
 
 def active_age(as_of: Column | date) -> Column:
-    """Days since an active shortage was first posted; null if it is not active or not yet posted."""
+    """Days since a shortage was first posted; null if it is not active or not yet posted."""
     age = F.datediff(F.lit(as_of), "initial_posting_date").cast("bigint")
     return F.when(is_active() & (age >= 0), age)
 

@@ -27,6 +27,11 @@ def canonical_name(text: Column | str) -> Column:
     return F.nullif(fold(text), F.lit(""))
 
 
+def fragments(text: Column | str, size: int) -> Column:
+    """Every run of ``size`` characters in the text, overlapping ones included."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
+
+
 def search_pattern(search: Column | str) -> Column:
     """The LIKE pattern for text typed into the name search; null when nothing was typed.
 

@@ -43,6 +43,6 @@ def as_text(value: Column | str, path: str = "$") -> Column:
 
 
 def first_or_self(value: Column | str) -> Column:
-    """The text of an array's first element (null if it is empty), or of a value that is no array."""
+    """The text of an array's first element, if it has one, or of a value that is no array."""
     is_array = F.isnotnull(F.try_variant_get(value, "$", "array<struct<>>"))
     return F.when(is_array, as_text(value, "$[0]")).otherwise(as_text(value))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.text import canonical_name
+from rxledger.functions.text import canonical_name, fragments
 from rxledger.operators.joins import lookup
 
 # Names whose SHA-1 starts with one of these digits are held out: 3 in 16, with all their rows.
@@ -22,7 +22,7 @@ def fit_fragments(labelled: DataFrame) -> DataFrame:
     sightings = (
         labelled.select("name", "category")
         .distinct()
-        .select(F.explode(_fragments()).alias("fragment"), "category")
+        .select(F.explode(_name_fragments()).alias("fragment"), "category")
         .groupBy("fragment", "category")
         .agg(F.count("*").alias("names"))
     )
@@ -33,11 +33,11 @@ def fit_fragments(labelled: DataFrame) -> DataFrame:
     )
 
 
-def predict_categories(names: DataFrame, fragments: DataFrame) -> DataFrame:
+def predict_categories(names: DataFrame, model: DataFrame) -> DataFrame:
     """The ``predicted_category`` of each distinct ``name``."""
-    ballots = names.select("name").distinct().withColumn("fragment", F.explode(_fragments()))
+    ballots = names.select("name").distinct().withColumn("fragment", F.explode(_name_fragments()))
     return (
-        lookup(ballots, fragments, "fragment")
+        lookup(ballots, model, "fragment")
         .groupBy("name", "category")
         .agg(F.sum("weight").alias("votes"))
         .groupBy("name")
@@ -66,7 +66,7 @@ def held_out_accuracy(imputed: DataFrame) -> float | None:
     return share
 
 
-def _fragments() -> Column:
+def _name_fragments() -> Column:
     """The fragments of ``name``. All names have the empty one, which learns the commonest class."""
-    found = F.regexp_extract_all(F.expr("' ' || name || ' '"), F.lit("(?s)(?=(.{4}))"), 1)
+    found = fragments(F.expr("' ' || name || ' '"), 4)
     return F.array_distinct(F.array_append(found, ""))

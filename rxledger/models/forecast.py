@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_array, is_one_of
+from rxledger.functions.dates import is_one_of
+from rxledger.operators.days import fill_zeros
 from rxledger.sources.scratch import materialize
 
 _CATEGORY = "therapeutic_category"
@@ -26,7 +27,8 @@ def fit_drift(
     active = F.col("active_shortages")
     step = active - F.lag(active).over(Window.partitionBy(_CATEGORY).orderBy("state_date"))
     weight = F.pow(0.5, F.datediff(F.lit(last_day), "state_date") / half_life_days)
-    mean_step = F.try_divide(F.sum(weight * F.col("step")), F.sum(F.when(F.isnotnull("step"), weight)))
+    total_weight = F.sum(F.when(F.isnotnull("step"), weight))
+    mean_step = F.try_divide(F.sum(weight * F.col("step")), total_weight)
     own = (
         series.where(F.col("state_date") <= F.lit(last_day))
         .withColumn("step", step)
@@ -48,18 +50,8 @@ def backtest(counts: DataFrame, days: Sequence[date], horizon_days: int = 28) ->
 
     ``counts`` is the result of ``history.active_by_category`` for those days.
     """
-    counts = materialize(counts, "active-counts")
-    zeros = (
-        counts.select(_CATEGORY)
-        .distinct()
-        .withColumn("state_date", F.explode(day_array(days)))
-        .withColumn("active_shortages", F.lit(0))
-    )
-    series = (
-        counts.unionByName(zeros)
-        .groupBy(_CATEGORY, "state_date")
-        .agg(F.sum("active_shortages").alias("active_shortages"))
-    )
+    series = fill_zeros(counts, _CATEGORY, "state_date", "active_shortages", days)
+    series = materialize(series, "active-series")
     last_training_day = max(days[:-horizon_days], default=None)
     model = fit_drift(series, last_training_day).withColumnRenamed(_CATEGORY, "fitted")
     ahead = F.datediff("state_date", F.lit(last_training_day))

@@ -30,7 +30,8 @@ def company_profiles(clean: DataFrame) -> DataFrame:
 def cluster_companies(clean: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
     """Give each company profile a ``cluster_no``, keeping the best of several seeded ``starts``."""
     profiles = materialize(company_profiles(clean), "company-profiles")
-    [spread] = profiles.selectExpr(*(f"stddev_pop({x}) AS {n}" for n, x in _FEATURES.items())).collect()
+    deviations = (f"stddev_pop({x}) AS {name}" for name, x in _FEATURES.items())
+    [spread] = profiles.selectExpr(*deviations).collect()
     # K-means ignores shifts, so dividing by the deviation is all the scaling that it needs.
     scaled = {name: F.expr(x) / spread[name] for name, x in _FEATURES.items() if spread[name]}
     if not scaled:

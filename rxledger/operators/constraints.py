@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,39 +16,49 @@ class ConstraintViolation(ValueError):
 
 
 def constraint_report(rows: DataFrame, table: Table) -> DataFrame:
-    """One row that counts what ``rows`` hold against the table's rules.
+    """One row that counts what ``rows`` hold against the rules of a keyed table.
 
     ``duplicate_keys`` counts the complete keys that occur more than once, and ``surplus_rows`` the
     rows beyond the first of each. Only the key and required columns are read.
     """
+    return _tally(rows, table).select(
+        F.lit(table.name).alias("dataset"),
+        "row_count",
+        "null_rows",
+        "duplicate_keys",
+        "surplus_rows",
+        F.expr("null_rows = 0 AND duplicate_keys = 0 AS passed"),
+    )
+
+
+def enforce_constraints(rows: DataFrame, table: Table) -> tuple[int, Any]:
+    """Raise ``ConstraintViolation`` if ``rows`` break a rule.
+
+    Otherwise return their number and the highest value of the first key column.
+    """
+    [tally] = _tally(rows, table).collect()
+    if tally.null_rows or tally.duplicate_keys:
+        raise ConstraintViolation(
+            f"{table.name}: {tally.duplicate_keys} repeated keys, "
+            f"{tally.null_rows} rows without a required value"
+        )
+    return tally.row_count, tally.highest_key
+
+
+def _tally(rows: DataFrame, table: Table) -> DataFrame:
     per_key = rows.groupBy(*table.key).agg(
         F.expr("count(*) AS copies"),
         F.expr(f"count_if({_any_null(table.key + table.required)}) AS null_rows"),
     )
-    repeated = f"copies > 1 AND NOT ({_any_null(table.key)})" if table.key else "false"
-    totals = per_key.selectExpr(
+    repeated = f"copies > 1 AND NOT ({_any_null(table.key)})"
+    return per_key.selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "coalesce(sum(null_rows), 0) AS null_rows",
         f"count_if({repeated}) AS duplicate_keys",
         f"coalesce(sum(IF({repeated}, copies - 1, 0)), 0) AS surplus_rows",
+        f"max({table.key[0]}) AS highest_key",
     )
-    return totals.select(
-        F.lit(table.name).alias("dataset"),
-        "*",
-        F.expr("null_rows = 0 AND duplicate_keys = 0 AS passed"),
-    )
-
-
-def enforce_constraints(rows: DataFrame, table: Table) -> int:
-    """Return the number of rows, or raise ``ConstraintViolation`` if they break a rule."""
-    [report] = constraint_report(rows, table).collect()
-    if not report.passed:
-        raise ConstraintViolation(
-            f"{table.name}: {report.duplicate_keys} repeated keys, "
-            f"{report.null_rows} rows without a required value"
-        )
-    return report.row_count
 
 
 def _any_null(columns: Sequence[str]) -> str:
-    return " OR ".join(f"{name} IS NULL" for name in columns) or "false"
+    return " OR ".join(f"{name} IS NULL" for name in columns)

@@ -30,6 +30,11 @@ def calendar_days(rows: DataFrame, column: str) -> list[date]:
     return [first + n * ONE_DAY for n in range((last - first).days + 1)] if first else []
 
 
+def with_eves(days: Sequence[date]) -> list[date]:
+    """The days, and the day before each."""
+    return sorted({*days, *(day - ONE_DAY for day in days)})
+
+
 def latest_day(rows: DataFrame, column: str) -> Column:
     """The day of the greatest value of a column, as a scalar subquery."""
     return rows.agg(F.to_date(F.max(column))).scalar()
@@ -55,6 +60,19 @@ def fill_days(daily: DataFrame, column: str) -> DataFrame:
     )
 
 
+def fill_zeros(
+    counts: DataFrame, group: str, day: str, count: str, days: Sequence[date]
+) -> DataFrame:
+    """From at most one count per group and day, a count for each group on every one of ``days``."""
+    by_day = F.map_from_entries(F.collect_list(F.struct(day, count)))
+    return (
+        counts.groupBy(group)
+        .agg(by_day.alias("by_day"))
+        .withColumn(day, F.explode(day_array(days)))
+        .selectExpr(day, group, f"coalesce(try_element_at(by_day, {day}), 0) AS {count}")
+    )
+
+
 def expand_ranges(ranges: DataFrame, days: Sequence[date], name: str) -> DataFrame:
     """Repeat each row for those of the sorted ``days`` that lie in its range, as column ``name``.
 
@@ -93,7 +111,7 @@ def count_open_ranges(
 
 
 def arrange_by_day(rows: DataFrame, column: str, day_count: int) -> DataFrame:
-    """Partition keyed rows for a write by day: few files for each day, yet several for a big one."""
+    """Partition keyed rows for a write by day: few files per day, yet several for a big one."""
     if day_count <= 1:
         return rows
     if day_count <= _FEW_DAYS:

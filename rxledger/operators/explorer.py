@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.status import ACTIVE_STATUS, is_active
-from rxledger.functions.text import search_pattern
+from rxledger.functions.text import fragments, search_pattern
 from rxledger.operators.dashboard import place
 
 SHOWN_ROWS = 500
@@ -68,14 +68,21 @@ def match_saved_filters(rows: DataFrame, saved: DataFrame, default: Sequence[str
         F.coalesce("statuses", F.lit(list(default)).cast("array<string>")).alias("statuses"),
         F.coalesce("dosage_forms", nothing).alias("dosage_forms"),
         search_pattern("search_text").alias("pattern"),
-    ).withColumn("term", F.explode(F.array_distinct(_filter_terms())))
+    ).select(
+        "*",
+        # A pattern that varies by row is compiled for every row, which plain searches can avoid.
+        F.expr(r"pattern RLIKE r'\A%*[^%_\\]*%*\z' AS is_plain"),
+        F.expr("btrim(pattern, '%') AS plain_text"),
+        F.explode(F.array_distinct(_filter_terms())).alias("term"),
+    )
     return (
-        rows.withColumn("term", F.explode(F.array_distinct(_row_terms())))
+        rows.withColumn("name", F.lower("generic_name"))
+        .withColumn("term", F.explode(F.array_distinct(_row_terms())))
         .join(filters, "term")
         .where(
             """(size(statuses) = 0 OR array_contains(statuses, status))
             AND (size(dosage_forms) = 0 OR array_contains(dosage_forms, dosage_form))
-            AND (pattern IS NULL OR lower(generic_name) LIKE pattern)"""
+            AND (pattern IS NULL OR IF(is_plain, contains(name, plain_text), name LIKE pattern))"""
         )
         .select("request_id", *rows.columns)
     )
@@ -115,9 +122,5 @@ def _filter_terms() -> Column:
 
 
 def _row_terms() -> Column:
-    trigrams = F.regexp_extract_all(
-        F.expr("lower(coalesce(generic_name, ''))"), F.lit("(?s)(?=(.{3}))"), 1
-    )
-    return F.concat(
-        trigrams, F.expr("array('form:' || dosage_form, 'status:' || status, 'anything')")
-    )
+    others = F.expr("array('form:' || dosage_form, 'status:' || status, 'anything')")
+    return F.concat(fragments(F.coalesce("name", F.lit("")), 3), others)

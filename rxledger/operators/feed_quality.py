@@ -12,8 +12,8 @@ from rxledger.functions.dates import is_unreadable_date, parse_feed_date
 from rxledger.functions.variants import is_object, json_type
 from rxledger.operators.joins import lookup
 from rxledger.operators.pages import (
+    FAILURES,
     LANDED,
-    OUTCOMES,
     explode_elements,
     judge_responses,
     page_results,
@@ -35,7 +35,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
         .groupBy("page_offset")
         .agg(
             F.count("*").alias("tries"),
-            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
+            *(F.count_if(F.col("outcome") == name).alias(name) for name in (*FAILURES, LANDED)),
             F.timestamp_diff("SECOND", F.min("requested_at"), first_good).alias("delay_seconds"),
         )
     )

@@ -144,6 +144,6 @@ def active_by_category(daily: DataFrame, days: Sequence[date]) -> DataFrame:
     """The active keys per therapeutic category on each of ``days``, which include all run days."""
     held = daily.withColumns(
         {"valid_from": F.col("run_date"), "valid_to": F.lead("run_date").over(key_history())}
-    )
-    counts = count_open_ranges(held.where(is_active()), ["therapeutic_category"], days, "state_date")
+    ).where(is_active())
+    counts = count_open_ranges(held, ["therapeutic_category"], days, "state_date")
     return counts.withColumnRenamed("key_count", "active_shortages")

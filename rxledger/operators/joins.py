@@ -11,9 +11,10 @@ def lookup(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") ->
 
     Adaptive execution splits a hot partition over many tasks, but only if both sides of the join
     come straight from a shuffle. An aggregate is already partitioned by its key and would get
-    none. Joining on the key wrapped in a struct gives it one, unless it is small enough for Spark
+    none. Adding the key's hash to the join key gives it one, unless it is small enough for Spark
     to broadcast.
     """
-    probe = rows.withColumn("lookup_key", F.struct(key))
-    table = per_key.withColumn("lookup_key", F.struct(key)).drop(key)
-    return probe.join(table, "lookup_key", how).drop("lookup_key")
+    probe, table = (side.withColumn("key_hash", F.xxhash64(key)) for side in (rows, per_key))
+    joined = probe.join(table, ["key_hash", key], how)
+    looked_up = (name for name in per_key.columns if name != key and name in joined.columns)
+    return joined.selectExpr(*rows.columns, *looked_up)

@@ -7,9 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_array
 from rxledger.functions.status import NEW, UPDATED, is_active
-from rxledger.operators.days import distinct_days, fill_days, latest_day
+from rxledger.operators.days import distinct_days, fill_days, fill_zeros, latest_day
 from rxledger.operators.records import page_records, record_hash
 
 
@@ -69,7 +68,7 @@ def genuinely_new(changes: DataFrame, kpis: DataFrame) -> DataFrame:
 def stage_coverage(
     raw: DataFrame, snapshots: DataFrame, changes: DataFrame, kpis: DataFrame
 ) -> DataFrame:
-    """For every calendar day, the rows that each stage left, and whether its baseline is missing."""
+    """Per calendar day, the rows that each stage left, and whether its baseline is missing."""
     stages = {
         "raw_pages": (raw, "run_date"),
         "snapshot_rows": (snapshots, "snapshot_date"),
@@ -105,25 +104,16 @@ def update_spikes(
     least_updates: int = 5,
 ) -> DataFrame:
     """Each category's daily updates against its ``baseline_days`` previous days in the log."""
-    per_key = (
-        changes.where(F.col("change_type") == UPDATED).groupBy("shortage_key", "change_date").count()
-    )
     counts = (
-        per_key.join(clean.select("shortage_key", "therapeutic_category"), "shortage_key", "left")
+        changes.where(F.col("change_type") == UPDATED)
+        .groupBy("shortage_key", "change_date")
+        .count()
+        .join(clean.select("shortage_key", "therapeutic_category"), "shortage_key", "left")
         .groupBy("therapeutic_category", "change_date")
-        .agg(F.sum("count").alias("updates"))
-    )
-    # A category's map has at most one entry per day.
-    series = counts.groupBy("therapeutic_category").agg(
-        F.map_from_entries(F.collect_list(F.struct("change_date", "updates"))).alias("by_day")
-    )
-    grid = series.withColumn(
-        "change_date", F.explode(day_array(distinct_days(changes, "change_date")))
-    ).selectExpr(
-        "change_date",
-        "therapeutic_category",
-        "coalesce(try_element_at(by_day, change_date), 0) AS update_count",
+        .agg(F.sum("count").alias("update_count"))
     )
+    days = distinct_days(changes, "change_date")
+    grid = fill_zeros(counts, "therapeutic_category", "change_date", "update_count", days)
     in_time = Window.partitionBy("therapeutic_category").orderBy("change_date")
     baseline = in_time.rowsBetween(-baseline_days, -1)
     updates = F.col("update_count")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import parse_iso_date
 from rxledger.functions.variants import as_text, is_object, parse_document
 
-OUTCOMES = HTTP_ERROR, BAD_BODY, BAD_META, LANDED = "http_error", "bad_body", "bad_meta", "landed"
+# What can become of a response.
+LANDED = "landed"
+FAILURES = HTTP_ERROR, BAD_BODY, BAD_META = "http_error", "bad_body", "bad_meta"
 
 
 def with_page(rows: DataFrame, text_column: str) -> DataFrame:
@@ -53,17 +55,14 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def as_raw_pages(landed: DataFrame, raw: DataFrame) -> DataFrame:
-    """Shape landed responses as rows of the raw log.
+def as_raw_pages(landed: DataFrame, first_id: int) -> DataFrame:
+    """Shape landed responses as rows of the raw log, with ids from ``first_id`` up.
 
-    Their ids lie above all ids in ``raw`` and keep the order of the responses, which breaks ties
-    in fetch time.
+    The ids have gaps, but keep the order of the responses, which breaks ties in fetch time.
     """
-    highest_id = raw.selectExpr("coalesce(max(id), 0)").scalar()
-    first_response = landed.selectExpr("min(response_id)").scalar()
-    return landed.withColumns(
+    return landed.orderBy("response_id").withColumns(
         {
-            "id": highest_id + 1 + (F.col("response_id") - first_response),
+            "id": F.monotonically_increasing_id() + first_id,
             "fetched_at": F.col("requested_at"),
             "payload": F.col("body"),
         }

@@ -103,13 +103,17 @@ def category_exposure(latest: DataFrame) -> DataFrame:
 def weekly_changes(changes: DataFrame, clean: DataFrame) -> DataFrame:
     """Per week (from Monday) and category, the distinct keys with each type of change."""
     columns = {f"{kind.lower()}_keys": kind for kind in CHANGE_TYPES}
-    per_key = changes.groupBy("shortage_key", F.trunc("change_date", "week").alias("week_start")).agg(
+    week = F.trunc("change_date", "week").alias("week_start")
+    per_key = changes.groupBy("shortage_key", week).agg(
         *(F.bool_or(F.col("change_type") == kind).alias(name) for name, kind in columns.items())
     )
     return (
         per_key.join(clean.select("shortage_key", "therapeutic_category"), "shortage_key", "left")
         .groupBy("week_start", "therapeutic_category")
-        .agg(*(F.count_if(name).alias(name) for name in columns), F.count("*").alias("changed_keys"))
+        .agg(
+            *(F.count_if(name).alias(name) for name in columns),
+            F.count("*").alias("changed_keys"),
+        )
     )
 
 

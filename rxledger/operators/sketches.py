@@ -77,13 +77,16 @@ def frequent_drugs(records: DataFrame, share: float = 0.002) -> DataFrame:
         )
         .dropna()
         .groupBy("lane")
-        .agg(F.expr(f"approx_top_k_accumulate(drug, {counters}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(drug, {counters}) AS sketch"),
+            F.count("*").alias("records"),
+        )
     )
     # Spark cannot combine zero sketches. Grouping by a constant gives no row where there are none.
     combined = f"approx_top_k_combine(sketch, {counters})"
     merged = lanes.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate({combined}, {candidates}) AS top"),
-        F.sum("n").alias("total_count"),
+        F.sum("records").alias("total_count"),
     )
     return merged.selectExpr("inline(top) AS (drug, estimated_count)", "total_count").where(
         F.col("estimated_count") >= 0.75 * share * F.col("total_count")

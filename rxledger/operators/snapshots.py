@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_one_of
 from rxledger.functions.status import change_type
-from rxledger.operators.days import ONE_DAY
+from rxledger.operators.days import with_eves
 
 SNAPSHOT_VALUES = ("record_hash", "status", "update_date")
 UNCHANGED = "UNCHANGED"
@@ -59,19 +59,22 @@ def changes_between(snapshots: DataFrame, baseline: date | None, day: date) -> D
 
 def changes_since_yesterday(snapshots: DataFrame, days: Sequence[date]) -> DataFrame:
     """The change-log rows of many days, each against the calendar day before, in one shuffle."""
-    needed = sorted({*days, *(day - ONE_DAY for day in days)})
-    relevant = snapshots.where(is_one_of("snapshot_date", needed))
+    relevant = snapshots.where(is_one_of("snapshot_date", with_eves(days)))
     changes = _changes(relevant.withColumn("baseline_date", F.date_sub("snapshot_date", 1)))
     return changes.where(is_one_of("change_date", days))
 
 
 def changes_since_previous(snapshots: DataFrame) -> DataFrame:
     """The changes of each snapshot against the one taken before it, however long ago that was."""
-    return _changes(_with_calendar(snapshots)).where("baseline_date IS NOT NULL")
+    dated = snapshots.join(F.broadcast(snapshot_calendar(snapshots)), "snapshot_date")
+    return _changes(dated).where("baseline_date IS NOT NULL")
 
 
 def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
-    """One row per ``snapshot_date``: its ``snapshot_no`` and the ``baseline_date`` before it."""
+    """One row per ``snapshot_date``: its ``snapshot_no`` and the ``baseline_date`` before it.
+
+    Its size depends on the days kept and not on the keys, so it is always safe to broadcast.
+    """
     in_time = Window.orderBy("snapshot_date")
     return (
         snapshots.select("snapshot_date")
@@ -86,7 +89,7 @@ def snapshot_calendar(snapshots: DataFrame) -> DataFrame:
 
 
 def compact(snapshots: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Merge each key's equal rows on neighbouring dates of the ``snapshot_calendar`` into ranges."""
+    """Merge each key's equal rows on neighbouring dates of the calendar into ranges."""
     in_time = _key_in_time()
     values = F.struct(*SNAPSHOT_VALUES)
     continues = (F.lag("snapshot_date").over(in_time) == F.col("baseline_date")) & (
@@ -118,10 +121,6 @@ def restore(ranges: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def _with_calendar(snapshots: DataFrame) -> DataFrame:
-    return snapshots.join(F.broadcast(snapshot_calendar(snapshots)), "snapshot_date")
-
-
 def _key_in_time() -> WindowSpec:
     return Window.partitionBy("shortage_key").orderBy("snapshot_date")
 

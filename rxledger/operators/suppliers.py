@@ -19,7 +19,9 @@ def with_names(clean: DataFrame) -> DataFrame:
     return clean.withColumns({name: canonical_name(source) for name, source in sources.items()})
 
 
-def scorecard(clean: DataFrame, changes: DataFrame, as_of: date, recent_days: int = 90) -> DataFrame:
+def scorecard(
+    clean: DataFrame, changes: DataFrame, as_of: date, recent_days: int = 90
+) -> DataFrame:
     """Per company: its shortages, the drugs affected, their age and its recent resolutions."""
     recent = F.col("change_date").between(as_of - timedelta(days=recent_days - 1), as_of)
     resolutions = (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import day_array, is_one_of
 from rxledger.functions.status import NEW, change_type
 from rxledger.operators.days import ONE_DAY, expand_ranges
-from rxledger.operators.snapshots import SNAPSHOT_VALUES
 
 
 def build_timeline(
@@ -40,11 +39,12 @@ def build_timeline(
     )
 
 
-def timeline_snapshots(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The snapshot of every run day."""
-    return expand_ranges(timeline, days, "snapshot_date").select(
-        "snapshot_date", "shortage_key", *SNAPSHOT_VALUES
-    )
+def timeline_snapshots(timeline: DataFrame, days: Sequence[date], stored: DataFrame) -> DataFrame:
+    """The snapshot of every run day, upserted into the rows already ``stored`` for those days."""
+    known = timeline.selectExpr("shortage_key AS known_key", "valid_from")
+    overwritten = F.expr("known_key = shortage_key AND valid_from <= snapshot_date")
+    taken = expand_ranges(timeline, days, "snapshot_date").select(*stored.columns)
+    return taken.union(stored.join(known, overwritten, "left_anti"))
 
 
 def timeline_changes(timeline: DataFrame, days: Sequence[date]) -> DataFrame:

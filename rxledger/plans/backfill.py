@@ -4,20 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_array, is_one_of
 from rxledger.operators import kpis
-from rxledger.operators.days import count_open_ranges, distinct_days
+from rxledger.operators.days import count_open_ranges, distinct_days, with_eves
 from rxledger.operators.merge import merge_newest
 from rxledger.operators.records import day_records, keep_last, normalize, page_records
 from rxledger.operators.snapshots import changes_since_yesterday
 from rxledger.operators.timeline import build_timeline, timeline_changes, timeline_snapshots
 from rxledger.plans.daily import store_changes, store_kpis, store_snapshots
+from rxledger.plans.parallel import in_parallel
 from rxledger.sources.parquet import spread
-from rxledger.sources.scratch import cached, materialize
+from rxledger.sources.scratch import materialize
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CLEAN, FIELDS, RAW, SNAPSHOTS
 
@@ -39,38 +41,42 @@ def backfill(store: TableStore, run_time: datetime, since: date | None = None) -
 
     The tables end up as if the daily stages had run for each of those days in turn.
     """
-    pages = store.read(RAW)
-    if since:
-        pages = pages.where(F.col("run_date") >= F.lit(since))
+    pages = store.read(RAW, since and [day for day in store.days(RAW) if day >= since])
     runs = last_fetches(pages)
     days = sorted(runs)
     if days:
         loads = as_loads(day_records(page_records(spread(pages, "id"))), runs)
-        replay_runs(store, store.read(CLEAN), loads, days, run_time)
+        timeline = materialize(build_timeline(loads, days, store.read(CLEAN)), "timeline")
+        store_runs(store, timeline, days, run_time)
     return days
 
 
-def replay_runs(
-    store: TableStore, clean: DataFrame, loads: DataFrame, days: Sequence[date], run_time: datetime
+def store_runs(
+    store: TableStore, timeline: DataFrame, days: Sequence[date], run_time: datetime
 ) -> None:
-    """Apply the ``loads`` of the runs on the sorted ``days`` to ``clean``, and store the outcome.
+    """Store all that the runs on the sorted ``days`` would have written.
 
-    The clean table is written last, so a job that fails starts again from the same state.
+    ``timeline`` is read several times, and should be stored or cached. The clean table is written
+    last, so a job that fails starts again from the same state.
     """
-    with cached(build_timeline(loads, days, clean)) as timeline:
-        store_snapshots(store, timeline_snapshots(timeline, days), days)
-        changes = changes_since_yesterday(store.read(SNAPSHOTS), days)
+    snapshots = timeline_snapshots(timeline, days, store.read(SNAPSHOTS, days))
+    baselines = store.read(SNAPSHOTS, set(with_eves(days)) - set(days))
+
+    def log_and_measure() -> None:
+        changes = changes_since_yesterday(snapshots.union(baselines), days)
         logged = store_changes(store, changes, days, run_time).rows
-        rows = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
-        store_kpis(store, rows, days, run_time)
-        store.replace(CLEAN, timeline.where("valid_to IS NULL"))
+        figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
+        store_kpis(store, figures, days, run_time)
+
+    in_parallel(store.spark, [partial(store_snapshots, store, snapshots, days), log_and_measure])
+    store.replace(CLEAN, timeline.where("valid_to IS NULL"))
 
 
 def backfill_changes(store: TableStore, run_time: datetime) -> Written:
     """Recompute the changes of every stored snapshot but the oldest, which has no baseline."""
-    snapshots = store.read(SNAPSHOTS)
-    days = distinct_days(snapshots, "snapshot_date")[1:]
-    return store_changes(store, changes_since_yesterday(snapshots, days), days, run_time)
+    days = store.days(SNAPSHOTS)[1:]
+    changes = changes_since_yesterday(store.read(SNAPSHOTS), days)
+    return store_changes(store, changes, days, run_time)
 
 
 def rebuild_history(store: TableStore, records: DataFrame, run_time: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,10 @@ from rxledger.functions.dates import is_one_of, utc_literal
 from rxledger.operators import kpis, snapshots
 from rxledger.operators.days import ONE_DAY, arrange_by_day
 from rxledger.operators.merge import upsert
-from rxledger.operators.pages import LANDED, as_raw_pages, judge_responses
+from rxledger.operators.pages import FAILURES, LANDED, as_raw_pages, judge_responses
 from rxledger.operators.records import page_records, winning_records
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
+from rxledger.sources.parquet import spread
 from rxledger.sources.scratch import cached
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, SNAPSHOTS
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 
 Scope = Literal["run", "page"]
 Baseline = Literal["yesterday", "previous"]
+SCOPES, BASELINES = get_args(Scope), get_args(Baseline)
 STAGES = ("ingest", "transform", "snapshot", "changes", "kpis")
 
 
@@ -45,31 +47,27 @@ class Landing:
 def ingest(store: TableStore, feed: Feed, max_records: int | None = DEFAULT_MAX_RECORDS) -> Landing:
     """Append the feed's good responses to the raw log, up to and including its first empty page."""
     with cached(judge_responses(feed.fetch(store.spark, max_records))) as responses:
-        tally = responses.groupBy("outcome").agg(
-            F.count("*").alias("responses"),
+        [tally] = responses.agg(
             F.expr("min(page_offset) FILTER (WHERE element_count = 0) AS end_offset"),
-        )
-        outcomes = {row.outcome: row for row in tally.collect()}
-        good = outcomes.pop(LANDED, None)
+            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in FAILURES),
+        ).collect()
         landed = responses.where(F.col("outcome") == LANDED)
-        if good and good.end_offset is not None:
-            landed = landed.where(F.col("page_offset") <= good.end_offset)
-        pages = store.append(RAW, as_raw_pages(landed, store.read(RAW)))
-    failures = {outcome: row.responses for outcome, row in outcomes.items()}
+        if tally.end_offset is not None:
+            landed = landed.where(F.col("page_offset") <= tally.end_offset)
+        pages = store.append(RAW, as_raw_pages(landed, store.next_id(RAW)))
+    failures = {outcome: tally[outcome] for outcome in FAILURES if tally[outcome]}
     log.info("stored %d pages", pages.row_count)
     if failures:
         log.warning("failed responses: %s", failures)
     return Landing(pages.rows, pages.row_count, failures)
 
 
-def latest_pages(raw: DataFrame, scope: Scope = "run") -> tuple[DataFrame, datetime | None]:
-    """All pages of the latest run, or just the latest page, and the time of the last fetch."""
-    newest = raw.select("id", "run_date", "fetched_at").orderBy(F.desc("fetched_at"), F.desc("id"))
-    last = newest.first()
-    if last is None:
-        return raw, None
-    column = {"run": "run_date", "page": "id"}[scope]
-    return raw.where(F.col(column) == F.lit(last[column])), last.fetched_at
+def in_scope(run: DataFrame, scope: Scope) -> DataFrame:
+    """All pages of a run, or only the one that was fetched last."""
+    if scope == "page":
+        last_id = run.agg(F.max_by("id", F.struct("fetched_at", "id"))).scalar()
+        return run.where(F.col("id") == last_id)
+    return spread(run, "id")
 
 
 def load_pages(store: TableStore, pages: DataFrame, run_time: datetime) -> int:
@@ -80,20 +78,23 @@ def load_pages(store: TableStore, pages: DataFrame, run_time: datetime) -> int:
     with cached(winning_records(page_records(pages))) as winners:
         [(loaded,)] = winners.selectExpr("coalesce(sum(deliveries), 0)").collect()
         if loaded:
-            upsert_clean(store, winners.withColumn("ingested_at", utc_literal(run_time)))
+            batch = winners.withColumn("ingested_at", utc_literal(run_time))
+            store.replace(CLEAN, upsert(store.read(CLEAN), batch, CLEAN.key))
     log.info("loaded %d records", loaded)
     return loaded
 
 
 def load_latest(store: TableStore, scope: Scope = "run") -> int:
     """Load the newest run, or the newest page, of the raw log as of its fetch time."""
-    pages, fetched_at = latest_pages(store.read(RAW), scope)
-    return load_pages(store, pages, fetched_at) if fetched_at else 0
+    run = store.read(RAW, store.days(RAW)[-1:])
+    [(fetched_at,)] = run.agg(F.max("fetched_at")).collect()
+    return load_pages(store, in_scope(run, scope), fetched_at) if fetched_at else 0
 
 
 def take_snapshot(store: TableStore, as_of: date) -> int:
-    """Store the snapshot of ``as_of`` and return its number of rows."""
-    rows = snapshots.take_snapshot(store.read(CLEAN), as_of)
+    """Upsert every clean key into the snapshot of ``as_of``, and return its number of rows."""
+    taken = snapshots.take_snapshot(store.read(CLEAN), as_of)
+    rows = upsert(store.read(SNAPSHOTS, [as_of]), taken, SNAPSHOTS.key)
     return store_snapshots(store, rows, [as_of]).row_count
 
 
@@ -105,19 +106,21 @@ def detect_changes(
     After a skipped day, the baseline ``yesterday`` makes every key new, whereas ``previous``
     compares with the last snapshot that was taken.
     """
-    stored = store.read(SNAPSHOTS)
     baseline_day = as_of - ONE_DAY
     if baseline == "previous":
-        earlier = stored.where(F.col("snapshot_date") < F.lit(as_of))
-        [(baseline_day,)] = earlier.agg(F.max("snapshot_date")).collect()
-    changes = snapshots.changes_between(stored, baseline_day, as_of)
+        earlier = (day for day in store.days(SNAPSHOTS) if day < as_of)
+        baseline_day = max(earlier, default=baseline_day)
+    both_days = store.read(SNAPSHOTS, [baseline_day, as_of])
+    changes = snapshots.changes_between(both_days, baseline_day, as_of)
     return store_changes(store, changes, [as_of], run_time).row_count
 
 
-def update_kpis(store: TableStore, as_of: date, run_time: datetime, new_fallback: bool = True) -> int:
+def update_kpis(
+    store: TableStore, as_of: date, run_time: datetime, new_fallback: bool = True
+) -> int:
     """Replace the KPI row of ``as_of``, and return the number of days that have one."""
     cohorts = kpis.clean_cohorts(store.read(CLEAN), as_of)
-    row = kpis.daily_kpis(cohorts, store.read(CHANGES), [as_of], new_fallback)
+    row = kpis.daily_kpis(cohorts, store.read(CHANGES, [as_of]), [as_of], new_fallback)
     return store_kpis(store, row, [as_of], run_time).row_count
 
 
@@ -137,41 +140,35 @@ def run_daily(
 
     All stages share ``as_of`` and ``run_time``, so a run that crosses midnight stays on one day.
     """
-    wanted = STAGES[: STAGES.index(stop_after) + 1]
+    for value, allowed in ((scope, SCOPES), (baseline, BASELINES), (stop_after, STAGES)):
+        if value not in allowed:
+            raise ValueError(f"{value!r} is not one of {allowed}")
     for table in LEDGER:
         store.create(table)
     landing = ingest(store, feed, max_records)
-    pages = landing.pages if scope == "run" else latest_pages(landing.pages, scope)[0]
     stages = {
         "ingest": lambda: landing.page_count,
-        "transform": lambda: load_pages(store, pages, run_time),
+        "transform": lambda: load_pages(store, in_scope(landing.pages, scope), run_time),
         "snapshot": lambda: take_snapshot(store, as_of),
         "changes": lambda: detect_changes(store, as_of, run_time, baseline),
         "kpis": lambda: update_kpis(store, as_of, run_time, new_fallback),
     }
-    return {stage: stages[stage]() for stage in wanted}
+    return {stage: stages[stage]() for stage in STAGES[: STAGES.index(stop_after) + 1]}
 
 
 def summarize_runs(store: TableStore, days: Collection[date]) -> DataFrame:
     """What the store holds for each of ``days``: KPIs, snapshot size and changes by type."""
-    keys = store.read(SNAPSHOTS).where(is_one_of("snapshot_date", days))
+    keys = store.read(SNAPSHOTS, days)
     return kpis.run_summary(
         store.read(KPIS).where(is_one_of("kpi_date", days)),
         keys.selectExpr("snapshot_date AS kpi_date", "1L AS key_count"),
-        store.read(CHANGES).where(is_one_of("change_date", days)),
+        store.read(CHANGES, days),
     )
 
 
-def upsert_clean(store: TableStore, rows: DataFrame) -> Written:
-    """Insert or overwrite clean rows."""
-    return store.replace(CLEAN, upsert(store.read(CLEAN), rows, CLEAN.key))
-
-
 def store_snapshots(store: TableStore, rows: DataFrame, days: Collection[date]) -> Written:
-    """Insert or overwrite snapshot rows. Only the partitions of ``days`` are read and written."""
-    stored = store.read(SNAPSHOTS).where(is_one_of("snapshot_date", days))
-    merged = arrange_by_day(upsert(stored, rows, SNAPSHOTS.key), "snapshot_date", len(days))
-    written = store.replace_days(SNAPSHOTS, merged, days)
+    """Replace the snapshots of ``days``."""
+    written = store.replace_days(SNAPSHOTS, arrange_by_day(rows, "snapshot_date", len(days)), days)
     log.info("stored %d snapshot rows", written.row_count)
     return written
 
@@ -180,10 +177,9 @@ def store_changes(
     store: TableStore, rows: DataFrame, days: Collection[date], run_time: datetime
 ) -> Written:
     """Replace the changes of ``days``. New ids lie above all stored ones, and have gaps."""
-    highest_id = store.read(CHANGES).selectExpr("coalesce(max(id), 0)").scalar()
     stamped = arrange_by_day(rows, "change_date", len(days)).withColumns(
         {
-            "id": highest_id + 1 + F.monotonically_increasing_id(),
+            "id": F.monotonically_increasing_id() + store.next_id(CHANGES),
             "created_at": utc_literal(run_time),
         }
     )

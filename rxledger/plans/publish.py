@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from rxledger.operators import dashboard, explorer
+from rxledger.plans.parallel import in_parallel
 from rxledger.sources.store import TableStore
 from rxledger.tables import CHANGES, CLEAN, KPIS, RAW
 
@@ -23,7 +22,7 @@ CONTROL_TOTALS = {
 
 
 def dashboard_panels(store: TableStore) -> dict[str, DataFrame]:
-    """Every panel by name, from one reading of each table. Without KPIs there is only the header."""
+    """Every panel by name, from one reading of each table. Without KPIs, only the header."""
     raw, clean, changes, kpis = (store.read(table) for table in (RAW, CLEAN, CHANGES, KPIS))
     header = {"refresh_status": dashboard.refresh_status(raw)}
     if kpis.isEmpty():
@@ -40,18 +39,10 @@ def dashboard_panels(store: TableStore) -> dict[str, DataFrame]:
 
 
 def publish_dashboard(store: TableStore, target: TableStore) -> dict[str, DataFrame]:
-    """Replace each panel's table in ``target``, and return the panels as they were written.
-
-    The panels are independent and end in a single task, so their jobs run side by side.
-    """
+    """Replace each panel's table in ``target``, and return the panels as they were written."""
     panels = dashboard_panels(store)
-
-    @inheritable_thread_target(store.spark)
-    def publish(name: str) -> DataFrame:
-        return target.save(name, panels[name])
-
-    with ThreadPoolExecutor(len(panels)) as pool:
-        return dict(zip(panels, pool.map(publish, panels)))
+    writes = [partial(target.save, name, rows) for name, rows in panels.items()]
+    return dict(zip(panels, in_parallel(store.spark, writes)))
 
 
 def control_totals(panels: dict[str, DataFrame]) -> DataFrame:

@@ -48,7 +48,7 @@ def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys delivered with differing content within a day, where the last record hides others."""
+    """The keys delivered with differing content in one day, where the last record hides some."""
     return feed_quality.key_conflicts(keyed_archive(spark, data_dir))
 
 

@@ -102,7 +102,7 @@ def approx_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distinct shortages per day, per 30 days and to date, from stored sketches."""
+    """The distinct shortages per day, per 30 days and to date, estimated from stored sketches."""
     daily = sketches.daily_key_sketches(keyed_archive(spark, data_dir))
     return sketches.distinct_keys(scratch_store(spark, data_dir).save("daily_key_sketches", daily))
 

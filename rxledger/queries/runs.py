@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import utc_now
-from rxledger.operators.snapshots import snapshot_slice
 from rxledger.plans import backfill, daily
 from rxledger.plans.migrate import migrate
 from rxledger.queries.inputs import (
@@ -97,14 +96,12 @@ def daily_run_restart(
     feed, as_of = recorded_feed(data_dir), run_time.date()
     daily.run_daily(store, feed, as_of, run_time, max_records=None, stop_after="snapshot")
     daily.run_daily(store, feed, as_of, run_time + timedelta(hours=2), max_records=None)
-    snapshot = snapshot_slice(store.read(SNAPSHOTS), as_of).selectExpr(
-        "shortage_key", "record_hash AS snapshot_hash"
-    )
-    changes = store.read(CHANGES).where(F.col("change_date") == F.lit(as_of))
+    snapshot, changes = (store.read(table, [as_of]) for table in (SNAPSHOTS, CHANGES))
+    hashes = snapshot.selectExpr("shortage_key", "record_hash AS snapshot_hash")
     return (
         store.read(CLEAN)
         .select("shortage_key", "status", "record_hash", "ingested_at")
-        .join(snapshot, "shortage_key", "left")
+        .join(hashes, "shortage_key", "left")
         .join(changes.select("shortage_key", "change_type"), "shortage_key", "left")
     )
 

@@ -11,7 +11,8 @@ cells AS (
     SELECT *, 1 FROM updates
 ),
 grid AS (
-    SELECT change_date, therapeutic_category, sum(counted)::BIGINT AS update_count FROM cells GROUP BY ALL
+    SELECT change_date, therapeutic_category, sum(counted)::BIGINT AS update_count
+    FROM cells GROUP BY ALL
 )
 SELECT *, avg(update_count) OVER baseline AS baseline_mean,
        stddev_samp(update_count) OVER baseline AS baseline_sd,

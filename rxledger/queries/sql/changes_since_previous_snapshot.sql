@@ -4,13 +4,15 @@ WITH days AS (
     GROUP BY snapshot_date
 ),
 baselines AS (
-    SELECT snapshot_date AS baseline_date, shortage_key, record_hash AS old_hash, status AS old_status
+    SELECT snapshot_date AS baseline_date, shortage_key, record_hash AS old_hash,
+           status AS old_status
     FROM shortages_snapshot
 )
 SELECT snapshot_date AS change_date, shortage_key,
        CASE
            WHEN old_hash IS NULL THEN 'NEW'
-           WHEN contains(lower(status), 'resolved') AND old_status IS DISTINCT FROM status THEN 'RESOLVED'
+           WHEN contains(lower(status), 'resolved') AND old_status IS DISTINCT
+           FROM status THEN 'RESOLVED'
            WHEN old_hash != record_hash THEN 'UPDATED'
        END AS change_type,
        baseline_date, old_status, status AS new_status

@@ -6,7 +6,8 @@ WITH records AS (
     FROM normalized
     WHERE origin = 'archive'
 )
-SELECT run_date, shortage_key, count(*) AS record_count, count(DISTINCT record_hash) AS version_count,
+SELECT run_date, shortage_key, count(*) AS record_count,
+       count(DISTINCT record_hash) AS version_count,
        count(DISTINCT [status]) AS status_count, winning_hash,
        count(*) FILTER (record_hash != winning_hash) AS overruled_count
 FROM records

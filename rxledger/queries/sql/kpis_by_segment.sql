@@ -1,5 +1,6 @@
 -- uses: named_shortages
-SELECT ['category_form', 'category', 'form', 'total'][grouping(therapeutic_category, dosage_form) + 1]
+SELECT ['category_form', 'category', 'form', 'total'][grouping(therapeutic_category,
+         dosage_form) + 1]
            AS level,
        therapeutic_category, dosage_form, count(*) AS shortage_count,
        count(*) FILTER (active) AS active_shortages,

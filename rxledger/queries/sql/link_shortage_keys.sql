@@ -16,6 +16,7 @@ reached (shortage_key, source) AS (
     UNION
     SELECT linked_key, source FROM reached JOIN links USING (shortage_key)
 )
-SELECT shortage_key, min(source) AS group_key, count(*) OVER (PARTITION BY min(source)) AS group_size
+SELECT shortage_key, min(source) AS group_key,
+       count(*) OVER (PARTITION BY min(source)) AS group_size
 FROM reached
 GROUP BY shortage_key

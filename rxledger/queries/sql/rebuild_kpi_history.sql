@@ -12,7 +12,8 @@ WITH compared AS (
     WINDOW in_time AS (PARTITION BY shortage_key ORDER BY state_date)
 )
 SELECT state_date AS kpi_date,
-       coalesce(nullif(count(*) FILTER (change_type = 'NEW'), 0), count(*) FILTER (run_date = state_date))
+       coalesce(nullif(count(*) FILTER (change_type = 'NEW'), 0),
+                count(*) FILTER (run_date = state_date))
            AS new_shortages,
        count(*) FILTER (status = 'Current') AS active_shortages,
        count(*) FILTER (status = 'Resolved') AS resolved_shortages,

@@ -5,7 +5,9 @@ WITH days AS (
     FROM day_records
 ),
 held AS (
-    SELECT *, lead(run_date, 1, 'infinity') OVER (PARTITION BY shortage_key ORDER BY run_date) AS next_date
+    SELECT *,
+           lead(run_date, 1, 'infinity') OVER (PARTITION BY shortage_key ORDER BY run_date)
+               AS next_date
     FROM day_records
 )
 SELECT state_date, run_date, shortage_key, record_hash, status, therapeutic_category,

@@ -10,8 +10,10 @@ SELECT raw_text,
        CASE
            WHEN regexp_full_match(text, '\d{1,2}/\d{1,2}/\d{4}') THEN try_strptime(text, '%m/%d/%Y')
            WHEN regexp_full_match(text, '\d{8}') THEN try_strptime(text, '%Y%m%d')
-           WHEN regexp_full_match(text, '[a-z]+ \d{1,2}, \d{4}') THEN try_strptime(text, '%B %d, %Y')
-           WHEN regexp_full_match(text, '(?s)\d{4}-\d\d-\d\d([t ].*)?') THEN try_strptime(text[:10], '%Y-%m-%d')
+           WHEN regexp_full_match(text, '[a-z]+ \d{1,2}, \d{4}')
+               THEN try_strptime(text, '%B %d, %Y')
+           WHEN regexp_full_match(text, '(?s)\d{4}-\d\d-\d\d([t ].*)?')
+               THEN try_strptime(text[:10], '%Y-%m-%d')
        END::DATE AS parsed_date,
        text != '' AND parsed_date IS NULL AS failed
 FROM stripped

@@ -3,7 +3,8 @@ WITH parsed AS (
     FROM feed_responses
 )
 SELECT response_id, requested_at, page_offset,
-       if(regexp_full_match(feed_date, '\d{4}-\d\d-\d\d'), TRY_CAST(feed_date AS DATE), NULL) AS meta_last_updated,
+       if(regexp_full_match(feed_date, '\d{4}-\d\d-\d\d'), TRY_CAST(feed_date AS DATE), NULL)
+           AS meta_last_updated,
        coalesce(json_array_length(page, '$.results'), 0)::BIGINT AS element_count,
        CASE
            WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'

@@ -3,7 +3,8 @@ WITH typed AS (
     SELECT origin, page_id, pos, fetched_at,
            CASE
                WHEN package_ndc != '' THEN 'ndc:' || package_ndc
-               ELSE 'hash:' || sha1(lower(trim(array_to_string(description, '|'), (FROM white_space))))
+               ELSE 'hash:'
+                   || sha1(lower(trim(array_to_string(description, '|'), (FROM white_space))))
            END AS shortage_key,
            generic_name, proprietary_name, dosage_form, status, therapeutic_category,
            posted.parsed_date AS initial_posting_date, updated.parsed_date AS update_date,

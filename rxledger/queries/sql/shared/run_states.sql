@@ -8,7 +8,8 @@ WITH loads AS (
 candidates AS (
     SELECT run_date, loads.* FROM runs JOIN loads USING (origin) WHERE load_date <= run_date
     UNION ALL BY NAME
-    SELECT *, unnest((SELECT list({'origin': origin, 'run_date': run_date}) FROM runs), max_depth := 2)
+    SELECT *,
+           unnest((SELECT list({'origin': origin, 'run_date': run_date}) FROM runs), max_depth := 2)
     FROM shortages_clean
 )
 SELECT *

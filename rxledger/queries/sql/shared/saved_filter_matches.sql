@@ -1,8 +1,11 @@
 -- uses: white_space
 WITH filters AS (
     SELECT request_id,
-           coalesce(statuses, (SELECT list(DISTINCT status) FROM shortages_clean WHERE status = 'Current'), [])
-               AS statuses,
+           coalesce(
+               statuses,
+               (SELECT list(DISTINCT status) FROM shortages_clean WHERE status = 'Current'),
+               []
+           ) AS statuses,
            coalesce(dosage_forms, []) AS dosage_forms,
            lower(trim(coalesce(search_text, ''), (FROM white_space))) AS search
     FROM explorer_requests

@@ -3,7 +3,8 @@ WITH starts AS (
     SELECT shortage_key, run_date AS start_date, therapeutic_category
     FROM day_records
     QUALIFY status = 'Current'
-        AND lag(status) OVER (PARTITION BY shortage_key ORDER BY run_date) IS DISTINCT FROM 'Current'
+        AND lag(status) OVER (PARTITION BY shortage_key ORDER BY run_date) IS DISTINCT
+        FROM 'Current'
 ),
 ends AS (
     SELECT shortage_key, run_date AS end_date, status AS end_status

@@ -6,7 +6,8 @@ WITH RECURSIVE reached (node, source) AS (
     WHERE neighbour > ['company', source]
 ),
 labelled AS (
-    SELECT node[1] AS node_type, node[2] AS name, min(source) AS component FROM reached GROUP BY node
+    SELECT node[1] AS node_type, node[2] AS name, min(source) AS component
+    FROM reached GROUP BY node
 )
 SELECT *, count(*) FILTER (node_type = 'company') OVER (PARTITION BY component) AS company_count,
        count(*) FILTER (node_type = 'drug') OVER (PARTITION BY component) AS drug_count

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.dates import is_one_of
 from rxledger.operators.days import distinct_days
 from rxledger.operators.records import archive_records
 from rxledger.plans.daily import summarize_runs
@@ -12,7 +11,7 @@ from rxledger.queries.inputs import archive, raw_pages, scratch_store
 from rxledger.sources.parquet import read_table
 from rxledger.streaming import landing, ledger, monitor, notices
 from rxledger.streaming.replay import Replay
-from rxledger.tables import ARCHIVE, CHANGES, CLEAN, KPIS, RAW, RESPONSES, SAVED_FILTERS, SNAPSHOTS
+from rxledger.tables import ARCHIVE, CHANGES, CLEAN, KPIS, RESPONSES, SAVED_FILTERS, SNAPSHOTS
 
 
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def stream_restart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_order(raw, "fetched_at", batches=2)
     replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint), batches=1)
     replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint))
-    logged = store.read(CHANGES).where(is_one_of("change_date", distinct_days(raw, "run_date")))
+    logged = store.read(CHANGES, distinct_days(raw, "run_date"))
     return logged.select("change_date", "shortage_key", "change_type")
 
 

@@ -21,9 +21,6 @@ class Files:
     def exists(self, location: str) -> bool:
         return self._fs.exists(self._path(location))
 
-    def size(self, location: str) -> int:
-        return self._fs.getFileStatus(self._path(location)).getLen()
-
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

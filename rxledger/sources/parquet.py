@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.sources.files import Files
 from rxledger.tables import Table
 
 # By default, Spark never cuts files into splits smaller than this.
@@ -37,14 +34,11 @@ def spread(scan: DataFrame, by: str) -> DataFrame:
     Feed text compresses so well that a few megabytes keep one core busy for seconds. Files too
     small to be split over the cores are therefore spread by a shuffle; larger ones are left alone.
     """
-    spark = scan.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, scan.inputFiles()
-    if 2 * len(files) > cores:
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
+    if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES) or tasks < 2 * len(scan.inputFiles()):
         return scan
-    size = sum(Files(spark, file).size(file) for file in map(unquote, files))
-    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
-    splits = 1 + size // _SMALLEST_SPLIT_BYTES
-    return scan.repartition(tasks, by) if tasks >= 2 * splits else scan
+    return scan.repartition(tasks, by)
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:

@@ -10,11 +10,18 @@ from rxledger.sources.store import TableStore
 from rxledger.tables import LEDGER
 
 
-def run_sql(store: TableStore, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def run_sql(
+    store: TableStore, sql: str, parameters: Mapping[str, object] | None = None
+) -> DataFrame:
     """Run ``sql`` with the ledger's tables as temporary views under their own names.
 
     ``:name`` markers are bound to ``parameters`` as values; they are never pasted into the text.
     """
     for table in LEDGER:
         store.read(table).createOrReplaceTempView(table.name)
-    return store.spark.sql(sql, args=dict(parameters or {}))
+    try:
+        return store.spark.sql(sql, args=dict(parameters or {}))
+    finally:
+        # The result is bound to the tables by now. The views would go stale with the next write.
+        for table in LEDGER:
+            store.spark.catalog.dropTempView(table.name)

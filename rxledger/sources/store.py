@@ -1,11 +1,11 @@
 """Parquet tables that can be appended to and replaced safely.
 
 Overwriting a Parquet folder destroys it before the new rows exist, so nothing here overwrites or
-deletes. A write goes to a new folder, is checked against the table's key and required columns, and
-only then becomes part of the table, through a small file that lists the table's current folders::
+deletes. Spark writes to a new folder, the rows are checked against the table's key and required
+columns, and only then do they join the table, through a small file that lists its folders::
 
     <root>/<table>/write=<id>/[<day column>=<day>/]part-*.parquet
-    <root>/<table>/_versions/0000000007.json
+    <root>/<table>/_versions/7.json
 
 A failed write changes nothing, and a DataFrame keeps reading the version it was made from. Each
 table has one writer at a time.
@@ -14,6 +14,7 @@ table has one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -23,24 +24,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.functions.dates import is_one_of
 from rxledger.operators.constraints import enforce_constraints
+from rxledger.operators.days import distinct_days
 from rxledger.sources.files import Files
 from rxledger.sources.parquet import conform, empty_table, read_parquet
 from rxledger.tables import Table
 
 
+@dataclass(frozen=True)
 class Written:
-    """The ``rows`` that one write added, read back from storage."""
+    """The rows that a write added, read back. Only the check of a keyed table counts them."""
 
-    def __init__(self, rows: DataFrame, row_count: int | None = None):
-        self.rows = rows
-        self._row_count = row_count
-
-    @property
-    def row_count(self) -> int:
-        """Known from the check of a table that has rules; counted on demand for any other."""
-        if self._row_count is None:
-            self._row_count = self.rows.count()
-        return self._row_count
+    rows: DataFrame
+    row_count: int | None = None
 
 
 @dataclass
@@ -48,10 +43,11 @@ class _Contents:
     """What one version of a table consists of."""
 
     version: int = 0
-    folders: list[str] = field(default_factory=list)
     columns: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
     adopted_path: str | None = None
     replaced_adopted_days: list[str] = field(default_factory=list)
+    highest_id: int | None = 0
     last_batches: dict[str, int] = field(default_factory=dict)
 
 
@@ -63,33 +59,52 @@ class TableStore:
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
 
+    # Reading
+
     def version(self, table: Table) -> int:
         """The number of the table's current version; 0 if the table is absent."""
-        names = self._files.names(f"{self._home(table)}/_versions")
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
-    def create(self, table: Table, adopt: str | None = None) -> bool:
-        """Create the table unless it exists, and tell whether it was created.
+        def is_free(version: int) -> bool:
+            return not self._files.exists(self._version_file(table, version))
 
-        It starts empty, or with the rows of the Parquet files at ``adopt``. Those are read in
-        place, and never copied or changed.
-        """
-        if self.version(table):
-            return False
-        adopted_path = adopt and Files(self.spark, adopt).qualified(adopt)
-        self._publish(table, _Contents(adopted_path=adopted_path))
-        return True
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
+
+    def read(
+        self, table: Table, days: Collection[date] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The table's rows, now or at an earlier version. An absent table reads as empty.
 
-    def read(self, table: Table, version: int | None = None) -> DataFrame:
-        """The table's rows, now or at an earlier version. An absent table reads as empty."""
+        With ``days``, the files of all other days are not even listed.
+        """
         contents = self._contents(table, version)
-        if not contents.adopted_path:
-            return self._scan(table, contents.folders)
-        rows = read_parquet(self.spark, contents.adopted_path, table)
-        if contents.replaced_adopted_days:
-            replaced = map(date.fromisoformat, contents.replaced_adopted_days)
-            rows = rows.where(~is_one_of(table.day, replaced))
-        return rows.unionByName(self._scan(table, contents.folders)) if contents.folders else rows
+        folders = contents.folders
+        if days is not None:
+            wanted = set(days)
+            folders = [folder for folder in folders if _day_of(folder) in wanted]
+        rows = self._adopted(table, contents)
+        if rows is None:
+            return self._scan(table, folders)
+        if days is not None:
+            rows = rows.where(is_one_of(table.day, days))
+        return rows.union(self._scan(table, folders)) if folders else rows
+
+    def days(self, table: Table) -> list[date]:
+        """The days on which a partitioned table has rows, oldest first."""
+        contents = self._contents(table)
+        adopted = self._adopted(table, contents)
+        adopted_days = [] if adopted is None else distinct_days(adopted, table.day)
+        return sorted({*adopted_days, *map(_day_of, contents.folders)})
+
+    def next_id(self, table: Table) -> int:
+        """A number above every ``id`` in the table. Only the first call has to scan it."""
+        contents = self._contents(table)
+        if contents.highest_id is None:
+            [(contents.highest_id,)] = self.read(table).selectExpr("coalesce(max(id), 0)").collect()
+            self._publish(table, contents)
+        return contents.highest_id + 1
 
     def stream(self, table: Table) -> DataFrame:
         """The rows appended to a table that is never replaced, as a file stream.
@@ -100,30 +115,52 @@ class TableStore:
         reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
         return conform(reader.parquet(self._home(table)), table)
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        version = self.version(table)
-        folders, written = self._stage(table, rows)
-        self._publish(table, _Contents(version, folders))
-        return written
-
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a report table, which has its rows' schema and no rules, and read it back."""
-        return self.replace(Table(name, dict(rows.dtypes)), rows).rows
-
     def load(self, name: str) -> DataFrame:
-        """The current rows of a report table."""
+        """The current rows of a table that ``save`` wrote."""
         contents = self._contents(Table(name, {}))
         if not contents.version:
             raise FileNotFoundError(f"{self.root} has no table {name}")
         return self._scan(Table(name, contents.columns), contents.folders)
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """Writes that are no part of the current version, for a retention job to expire."""
+        used = {folder.partition("/")[0] for folder in self._contents(table).folders}
+        home = self._home(table)
+        writes = (name for name in self._files.names(home) if name.startswith("write="))
+        return [f"{home}/{name}" for name in writes if name not in used]
+
+    # Writing
+
+    def create(self, table: Table, adopt: str | None = None) -> bool:
+        """Create the table unless it exists, and tell whether it was created.
+
+        It starts empty, or with the rows of the Parquet files at ``adopt``. Those are read in
+        place, and never copied or changed.
+        """
+        if self.version(table):
+            return False
+        contents = _Contents()
+        if adopt:
+            contents.adopted_path = Files(self.spark, adopt).qualified(adopt)
+            contents.highest_id = None
+        self._publish(table, contents)
+        return True
+
+    def replace(self, table: Table, rows: DataFrame) -> Written:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        old = self._contents(table)
+        return self._add(table, _Contents(old.version, last_batches=old.last_batches), rows)
+
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a report table, which has its rows' schema and no key, and read it back."""
+        return self.replace(Table(name, dict(rows.dtypes)), rows).rows
+
     def append(
         self, table: Table, rows: DataFrame, batch: tuple[str, int] | None = None
     ) -> Written:
         """Add ``rows``, whose keys the caller knows to be new.
 
-        ``batch`` is a stream's name and batch number; a batch that was appended before is skipped.
+        ``batch`` is a stream's id and batch number; a batch that was appended before is skipped.
         """
         contents = self._contents(table)
         if batch:
@@ -131,37 +168,32 @@ class TableStore:
             if number <= contents.last_batches.get(stream, -1):
                 return Written(empty_table(self.spark, table), 0)
             contents.last_batches[stream] = number
-        folders, written = self._stage(table, rows)
-        contents.folders += folders
-        self._publish(table, contents)
-        return written
+        return self._add(table, contents, rows)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> Written:
         """Make ``rows`` all that the table holds on ``days``. A day without rows is cleared."""
-        contents = self._contents(table)
-        replaced = {day.isoformat() for day in days}
-        folders, written = self._stage(table, rows)
-        if strays := sorted({_day_of(folder) for folder in folders} - replaced):
-            raise ValueError(f"{table.name}: rows for days that are not being replaced: {strays}")
-        contents.folders = [f for f in contents.folders if _day_of(f) not in replaced] + folders
+        contents, days = self._contents(table), set(days)
+        contents.folders = [folder for folder in contents.folders if _day_of(folder) not in days]
         if contents.adopted_path:
-            contents.replaced_adopted_days = sorted(replaced.union(contents.replaced_adopted_days))
-        self._publish(table, contents)
-        return written
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """Writes that are no part of the current version, for a retention job to expire."""
-        used = {folder.partition("/")[0] for folder in self._contents(table).folders}
-        home = self._home(table)
-        writes = (name for name in self._files.names(home) if name.startswith("write="))
-        return [f"{home}/{name}" for name in writes if name not in used]
+            replaced = {*contents.replaced_adopted_days, *map(date.isoformat, days)}
+            contents.replaced_adopted_days = sorted(replaced)
+        return self._add(table, contents, rows, days)
 
-    def _stage(self, table: Table, rows: DataFrame) -> tuple[list[str], Written]:
-        """Write and check rows that no reader sees yet. Checking the files computes them once."""
+    def _add(
+        self, table: Table, contents: _Contents, rows: DataFrame, days: set[date] | None = None
+    ) -> Written:
+        """Write ``rows``, check the files, and publish them together with ``contents``."""
         folders = self._write(table, conform(rows, table))
-        staged = self._scan(table, folders)
-        row_count = enforce_constraints(staged, table) if table.key or table.required else None
-        return folders, Written(staged, row_count)
+        staged, row_count = self._scan(table, folders), None
+        if table.key:
+            row_count, highest_key = enforce_constraints(staged, table)
+            if table.key == ("id",) and row_count and contents.highest_id is not None:
+                contents.highest_id = max(contents.highest_id, highest_key)
+        if days is not None and not days.issuperset(map(_day_of, folders)):
+            raise ValueError(f"{table.name}: there are rows for days that are not being replaced")
+        contents.folders += folders
+        self._publish(table, contents)
+        return Written(staged, row_count)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         write = f"write=w{uuid4().hex}"
@@ -177,8 +209,14 @@ class TableStore:
             return empty_table(self.spark, table)
         home = self._home(table)
         reader = self.spark.read.schema(table.ddl).option("basePath", home)
-        rows = reader.parquet(*(f"{home}/{folder}" for folder in folders))
-        return rows.selectExpr(*table.columns)
+        return reader.parquet(*(f"{home}/{name}" for name in folders)).selectExpr(*table.columns)
+
+    def _adopted(self, table: Table, contents: _Contents) -> DataFrame | None:
+        if not contents.adopted_path:
+            return None
+        rows = read_parquet(self.spark, contents.adopted_path, table)
+        replaced = list(map(date.fromisoformat, contents.replaced_adopted_days))
+        return rows.where(~is_one_of(table.day, replaced)) if replaced else rows
 
     def _contents(self, table: Table, version: int | None = None) -> _Contents:
         version = self.version(table) if version is None else version
@@ -197,8 +235,8 @@ class TableStore:
         return f"{self.root}/{table.name}"
 
     def _version_file(self, table: Table, version: int) -> str:
-        return f"{self._home(table)}/_versions/{version:010d}.json"
+        return f"{self._home(table)}/_versions/{version}.json"
 
 
-def _day_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])

@@ -21,11 +21,13 @@ def land_responses(responses: DataFrame, store: TableStore, checkpoint: str) ->
     """
 
     def land(batch: DataFrame, number: int) -> None:
+        # The query's id lasts as long as its checkpoint, and so do its batch numbers.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        tag = (query_id or checkpoint, number)
         lands = F.col("outcome") == LANDED
         with cached(batch):
-            pages = as_raw_pages(batch.where(lands), store.read(RAW))
-            store.append(RAW, pages, batch=(checkpoint, number))
-            store.append(REJECTED, batch.where(~lands), batch=(checkpoint, number))
+            store.append(RAW, as_raw_pages(batch.where(lands), store.next_id(RAW)), tag)
+            store.append(REJECTED, batch.where(~lands), tag)
 
     judged = judge_responses(responses)
     return judged.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rxledger.functions.dates import is_one_of, utc_now
+from rxledger.functions.dates import utc_now
 from rxledger.operators.merge import upsert
 from rxledger.operators.records import day_records, keep_last, page_records, winning_records
-from rxledger.plans.backfill import as_loads, last_fetches, replay_runs
-from rxledger.plans.daily import upsert_clean
+from rxledger.operators.timeline import build_timeline
+from rxledger.plans.backfill import as_loads, last_fetches, store_runs
 from rxledger.sources.files import Files
 from rxledger.sources.parquet import conform
 from rxledger.sources.scratch import cached
@@ -44,8 +44,10 @@ def maintain_clean(pages: DataFrame, store: TableStore, checkpoint: str) -> Data
     """
 
     def load(winners: DataFrame, _: int) -> None:
-        with cached(winners):
-            upsert_clean(store, winners.withColumnRenamed("fetched_at", "ingested_at"))
+        # Unlike an anti join, a union reads the batch, and with it the state, only once.
+        streamed = winners.withColumn("ingested_at", F.col("fetched_at"))
+        both = streamed.unionByName(store.read(CLEAN), allowMissingColumns=True)
+        store.replace(CLEAN, keep_last(both, CLEAN.key, order=["fetched_at"]))
 
     job = winning_records(page_records(pages)).writeStream.outputMode("update")
     return job.foreachBatch(load).option("checkpointLocation", checkpoint)
@@ -99,26 +101,27 @@ class _DailyRuns:
         if arrived:
             self._merge_day_records(pages, list(arrived))
             days = sorted(day for day in runs if day >= min(arrived))
-            loads = as_loads(self._work.read(DAY_RECORDS), runs)
-            start = self._clean_before(days[0], before, loads)
-            replayed = loads.where(is_one_of("run_date", days))
-            replay_runs(self._store, start, replayed, days, self._clock())
+            loads = as_loads(self._work.read(DAY_RECORDS, days), runs)
+            start = self._clean_before(days[0], before)
+            with cached(build_timeline(loads, days, start), eager=True) as timeline:
+                store_runs(self._store, timeline, days, self._clock())
         after = _Progress(before.first_clean_version, self._store.version(CLEAN), runs)
         self._remember(number + 1, after)
 
     def _merge_day_records(self, pages: DataFrame, days: list[date]) -> None:
         new = conform(day_records(page_records(pages)), DAY_RECORDS)
-        known = self._work.read(DAY_RECORDS).where(is_one_of("run_date", days))
+        known = self._work.read(DAY_RECORDS, days)
         merged = keep_last(new.union(known), ["shortage_key", "run_date"])
         self._work.replace_days(DAY_RECORDS, merged, days)
 
-    def _clean_before(self, day: date, progress: _Progress, loads: DataFrame) -> DataFrame:
+    def _clean_before(self, day: date, progress: _Progress) -> DataFrame:
         """A clean table that has seen every run before ``day`` and none after it."""
         if all(known <= day for known in progress.runs):
-            return self._store.read(CLEAN, progress.clean_version)
-        earlier = keep_last(loads.where(F.col("run_date") < F.lit(day)), CLEAN.key)
-        first = self._store.read(CLEAN, progress.first_clean_version)
-        return upsert(first, conform(earlier, CLEAN), CLEAN.key)
+            return self._store.read(CLEAN, version=progress.clean_version)
+        earlier = self._work.read(DAY_RECORDS, [known for known in progress.runs if known < day])
+        loaded = as_loads(keep_last(earlier, CLEAN.key), progress.runs)
+        first = self._store.read(CLEAN, version=progress.first_clean_version)
+        return upsert(first, conform(loaded, CLEAN), CLEAN.key)
 
     def _remember(self, number: int, progress: _Progress) -> None:
         if not self._files.exists(self._progress_file(number)):

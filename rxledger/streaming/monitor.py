@@ -14,7 +14,11 @@ _COUNTS = ("record_count", "current_count", "resolved_count", "uncoded_count")
 
 WEEKLY_COUNTS = Table(
     "weekly_feed_counts",
-    {"window_start": "date", **dict.fromkeys(_COUNTS, "bigint"), "last_fetched_at": "timestamp_ntz"},
+    {
+        "window_start": "date",
+        **dict.fromkeys(_COUNTS, "bigint"),
+        "last_fetched_at": "timestamp_ntz",
+    },
 )
 
 

@@ -21,7 +21,8 @@ CATEGORIES = [["Pain", "Eye"], ["Eye"], ["Eye", "Eye", "Pain"], [None, "Eye"], [
 DATES = [
     *("3/4/2024", "03/04/2024", " 2024-03-04\xa0", "20240304", "MARCH 4, 2024", "May 05, 2023"),
     *("2024-01-31t23:30:00-05:00", "2024-02-29 10:00", "12/31/2030", "4/2/2025", "2025-03-31"),
-    *("TBD", "02/30/2024", "2024-3-4", "3/4/24", "2024", "Mar 4, 2024", "13/04/2024", "", " ", None),
+    *("TBD", "02/30/2024", "2024-3-4", "3/4/24", "2024", "Mar 4, 2024", "13/04/2024"),
+    *("", " ", None),
 ]
 CODES = [*(f"{n:03}" for n in range(25)), *["hot"] * 12, " 001", "", None, None]
 STRANGE_VALUES = [7, 2.5, True, ["x", 1], {"a": None}, 20240304]
@@ -29,7 +30,10 @@ BROKEN_PAGES = [
     *("", "null", "[]", '"text"', '{"results": [{"status": "Cur', '{"results": [{}]} trailing'),
     *('{"results": {"a": 1}}', '{"results": "[{}]"}', '{"Results": [{}]}', '{"results": null}'),
 ]
-SEARCHES = [None, "", " ", "OXIL", "o_i", "5\\%", "5\\", "\\a\\mox", "k\\\\s", "%", "É", "药_品", "o\nl"]
+SEARCHES = [
+    *(None, "", " ", "OXIL", "o_i", "%", "É", "药_品", "o\nl"),
+    *("5\\%", "5\\", "\\a\\mox", "k\\\\s"),
+]
 
 
 def write_odd_tables(folder, seed=0):

@@ -37,7 +37,9 @@ PAGES = [
         "2024-03-01 06:00:01",
         [_C | _CURRENT | {"initial_posting_date": "03/03/2024"}, _H | _CURRENT, _E],
     ),
-    raw_page(3, "2024-03-02 06:00", [_A | _RESOLVED, _B, _E | {"status": "resolved"}, _F | _CURRENT]),
+    raw_page(
+        3, "2024-03-02 06:00", [_A | _RESOLVED, _B, _E | {"status": "resolved"}, _F | _CURRENT]
+    ),
     raw_page(4, "2024-03-03 06:00", [_A | _CURRENT, _B_RESPELLED]),
     raw_page(5, "2024-03-05 06:00", []),
 ]

@@ -109,7 +109,8 @@ def test_options_for_skipped_and_quiet_days(copy_of_ledger):
     assert daily.detect_changes(store, RUN_DAYS[3], NOW, baseline="previous") == 0
     assert daily.detect_changes(store, RUN_DAYS[0], NOW, baseline="previous") == 5
     daily.update_kpis(store, RUN_DAYS[2], NOW, new_fallback=False)
-    assert [new for _, new in rows_of(store.read(KPIS), "kpi_date", "new_shortages")] == [5, 1, 0, 6]
+    reported = rows_of(store.read(KPIS), "kpi_date", "new_shortages")
+    assert reported == list(zip(RUN_DAYS, [5, 1, 0, 6]))
 
 
 def test_a_rerun_that_undoes_the_days_only_change_clears_the_day(store, run_day):
@@ -139,7 +140,8 @@ def test_a_second_refresh_replaces_the_panels(store, day_by_day):
 
 
 def test_migrating_twice_changes_nothing(spark, store):
-    legacy = frame(spark, LEGACY_KPIS, [dict(zip(LEGACY_KPIS.columns, (date.min, 1, 2, 3, 4, NOW)))])
+    row = dict(zip(LEGACY_KPIS.columns, (date.min, 1, 2, 3, 4, NOW)))
+    legacy = frame(spark, LEGACY_KPIS, [row])
     for _ in range(2):
         migrate(store, legacy)
         assert all(store.version(table) for table in LEDGER)

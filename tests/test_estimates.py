@@ -117,8 +117,8 @@ def test_categories_are_learned_from_the_training_rows_alone(spark, large):
 
 
 def test_the_forecast_beats_repeating_the_last_value(spark, large):
-    series = defaultdict(int)
-    series.update({(d, c): n for d, c, n in exact(large, "FROM source", "daily_active_by_category")})
+    counts = exact(large, "FROM source", "daily_active_by_category")
+    series = defaultdict(int, {(day, category): active for day, category, active in counts})
     rows = models.forecast_active_shortages(spark, large).collect()
     last_training_day = min(row.forecast_date for row in rows) - timedelta(days=1)
     assert len(rows) == 28 * len({c for d, c in series if d <= last_training_day})

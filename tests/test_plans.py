@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from rxledger.operators import snapshots
 from rxledger.operators.joins import lookup
@@ -59,7 +58,7 @@ def test_change_detection_reads_two_partitions(spark, store, folder):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_lookup_splits_its_hot_partition(spark, how):
-    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.expr("IF(id % 2 = 0, 0, id)"))
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id) AS key")
     with settings(
         spark,
         autoBroadcastJoinThreshold="-1",

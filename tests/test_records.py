@@ -18,7 +18,8 @@ def column_of(spark, results, column):
 
 def test_keys_tell_null_members_from_missing_ones(spark):
     heparin = {"package_ndc": "", "generic_name": " Heparin", "company_name": "Acme "}
-    results = [heparin | {"dosage_form": None}, heparin, {}, {"package_ndc": " aB"}, {"package_ndc": 7}]
+    results = [heparin | {"dosage_form": None}, heparin, {}]
+    results += [{"package_ndc": " aB"}, {"package_ndc": 7}]
     assert column_of(spark, results, "shortage_key") == [
         "hash:a0e26414afb0570415624fe88fb42e7b3dc47ce4",
         "hash:8c288286d520f74f4d4b7e7ef8349d86591cccfb",

@@ -26,7 +26,7 @@ def snapshot_rows(spark, *rows):
 
 
 def stored(store, version=None):
-    return rows_of(store.read(SNAPSHOTS, version), "snapshot_date", "shortage_key")
+    return rows_of(store.read(SNAPSHOTS, version=version), "snapshot_date", "shortage_key")
 
 
 def test_an_absent_table_is_empty_and_has_its_schema(store):
