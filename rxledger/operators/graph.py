@@ -87,10 +87,12 @@ def bipartite_pagerank(
     update just one side. The edges of a node with more than ``edges_per_task`` are salted into
     several groups, and its score is sent to each.
     """
-    both_ways = edges.selectExpr(
-        f"stack(2, true, {other}, {ranked}, false, {ranked}, {other}) AS (inward, node, neighbour)"
-    ).withColumn("sender", F.struct("inward", "node"))
-    both_ways = materialize(both_ways, "edges")
+    directions = F.array(
+        F.expr(f"struct(true AS inward, {other} AS node, {ranked} AS neighbour)"),
+        F.expr(f"struct(false AS inward, {ranked} AS node, {other} AS neighbour)"),
+    )
+    both_ways = materialize(edges.select(F.inline(directions)), "edges")
+    both_ways = both_ways.withColumn("sender", F.struct("inward", "node"))
     degrees = both_ways.groupBy("sender").agg(F.count("*").alias("degree"))
     node_count = max(degrees.count(), 1)
     groups = f"int(ceil(degree / {edges_per_task}))"

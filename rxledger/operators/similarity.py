@@ -1,19 +1,19 @@
 """An exact self-join on edit distance that never compares all pairs.
 
-Cut a text into three segments. Two edits leave one of them intact, and it then occurs at almost
-the same place in the other text (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts are put into
-buckets by segment, and only texts within a bucket are compared.
+Cut a text anywhere into three segments. Two edits leave one of them intact, and it then occurs at
+almost the same place in the other text (Li, Deng, Wang and Feng, "Pass-Join", 2011). So texts are
+put into buckets by segment, and only texts within a bucket are compared.
 
 A segment that many texts share, such as a common suffix, makes a crowded bucket. Its texts are not
 compared. They drop that segment, which cannot add to their distance, and what is left of them is
-cut again, until every bucket is small.
+cut again, this time where they differ, until every bucket is small.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.operators.joins import lookup
@@ -23,32 +23,28 @@ MAX_EDITS = 2
 
 
 def close_pairs(rows: DataFrame, column: str, crowd: int = 128) -> DataFrame:
-    """The pairs of rows whose distinct texts in ``column`` are one or two edits apart.
+    """The pairs of rows whose distinct, non-empty texts in ``column`` are one or two edits apart.
 
     The result has both rows as structs ``a`` and ``b``, the smaller text first, and their
     ``distance``. ``crowd`` trades comparisons against passes and has no effect on the result.
     """
-    # A text owns the buckets cut to its own length, and visits those of texts up to two shorter.
-    pending = rows.selectExpr(
-        "struct(*) AS item", f"{column} AS rest", f"explode(sequence(0, {MAX_EDITS})) AS surplus"
-    ).selectExpr("*", "bigint(length(rest) - surplus) AS bucket", "surplus = 0 AS owns")
-    pending = pending.where("bucket >= 0")
-
-    candidates = []
+    pending, candidates = _first_entries(rows, column), []
     while True:
         entries = materialize(_cut(pending), "segments")
         owners = entries.where("owns")
-        crowded = owners.where("length(rest) > 2").groupBy("bucket").count()
-        crowded = crowded.where(F.col("count") > crowd).select("bucket")
+        crowded = owners.groupBy("bucket").count().where(F.col("count") > crowd)
         if crowded.isEmpty():
             candidates.append(_meet(owners, entries))
             break
-        candidates.append(_meet(lookup(owners, crowded, "bucket", "left_anti"), entries))
-        pending = lookup(entries, crowded, "bucket", "left_semi")
+        cuts = materialize(_next_cuts(lookup(owners, crowded, "bucket", "left_semi")), "cuts")
+        candidates.append(_meet(lookup(owners, cuts, "bucket", "left_anti"), entries))
+        pending = lookup(entries, cuts, "bucket")
 
     owner, visitor = f"owner.{column}", f"item.{column}"
     return (
         reduce(DataFrame.union, candidates)
+        # Texts of equal length visit each other, and one comparison is enough.
+        .where(f"surplus > 0 OR {owner} < {visitor}")
         .selectExpr(
             f"IF({owner} < {visitor}, owner, item) AS a",
             f"IF({owner} < {visitor}, item, owner) AS b",
@@ -59,6 +55,16 @@ def close_pairs(rows: DataFrame, column: str, crowd: int = 128) -> DataFrame:
     )
 
 
+def _first_entries(rows: DataFrame, column: str) -> DataFrame:
+    """A text owns the buckets of its own length, and visits those of texts up to two shorter."""
+    sized = rows.selectExpr(
+        "struct(*) AS item", f"{column} AS rest", f"explode(sequence(0, {MAX_EDITS})) AS surplus"
+    ).withColumn("bucket", F.expr("bigint(length(rest) - surplus)"))
+    return sized.where("bucket > 0").selectExpr(
+        "*", "surplus = 0 AS owns", "int(bucket DIV 3) AS cut_1", "int(2 * bucket DIV 3) AS cut_2"
+    )
+
+
 def _cut(pending: DataFrame) -> DataFrame:
     """Move each entry into the buckets of its segments, taking the segment out of its ``rest``.
 
@@ -68,15 +74,11 @@ def _cut(pending: DataFrame) -> DataFrame:
     return (
         pending.selectExpr(
             "*",
-            "length(rest) - surplus AS span",
+            "array(0, cut_1, cut_2, length(rest) - surplus) AS cuts",
             "stack(5, 0, 0, 1, -1, 1, 0, 1, 1, 2, surplus) AS (segment, shift)",
         )
         .where("segment != 1 OR surplus - shift <= 1")
-        .selectExpr(
-            "*",
-            "int(segment * span DIV 3) + shift AS head",
-            "int((segment + 1) * span DIV 3) + shift AS tail",
-        )
+        .selectExpr("*", "cuts[segment] + shift AS head", "cuts[segment + 1] + shift AS tail")
         .where("head >= 0 AND tail <= length(rest)")
         .selectExpr(
             "item",
@@ -88,7 +90,41 @@ def _cut(pending: DataFrame) -> DataFrame:
     )
 
 
+def _next_cuts(owners: DataFrame) -> DataFrame:
+    """Per bucket, two cuts that share out the owners' differences from one of them evenly.
+
+    A bucket whose owners differ in just two places gets none: they all pair up anyway.
+    """
+    pivots = owners.groupBy("bucket").agg(F.expr("min_by(rest, xxhash64(rest)) AS pivot_text"))
+    differs = F.expr("zip_with(split(rest, ''), split(pivot_text, ''), (a, b) -> a != b)")
+    places = (
+        lookup(owners, pivots, "bucket")
+        .select("bucket", F.posexplode(differs).alias("place", "differs"))
+        .where("differs")
+        .groupBy("bucket", "place")
+        .count()
+    )
+    bucket = Window.partitionBy("bucket")
+    in_order = bucket.orderBy("place")
+    # Each segment gets at least one place, so every pass makes progress.
+    first = F.expr("IF(share >= 1 / 3 OR places_left = 2, struct(place, share), NULL)")
+    return (
+        places.withColumns(
+            {
+                "share": F.sum("count").over(in_order) / F.sum("count").over(bucket),
+                "places": F.count("*").over(bucket),
+                "places_left": F.count("*").over(bucket) - F.row_number().over(in_order),
+            }
+        )
+        .where(F.col("places") > MAX_EDITS)
+        .withColumn("first", F.min(first).over(bucket))
+        .where("place > first.place AND (share >= (1 + first.share) / 2 OR places_left = 1)")
+        .groupBy("bucket")
+        .agg(F.expr("min(first.place) + 1 AS cut_1"), F.expr("min(place) + 1 AS cut_2"))
+    )
+
+
 def _meet(owners: DataFrame, entries: DataFrame) -> DataFrame:
     """Pair the few owners of each bucket with its entries."""
     named = owners.selectExpr("bucket", "item AS owner")
-    return entries.join(named, "bucket").select("owner", "item")
+    return entries.join(named, "bucket").select("owner", "item", "surplus")

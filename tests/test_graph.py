@@ -76,3 +76,16 @@ def test_close_pairs_finds_exactly_the_pairs_within_two_edits(spark, crowd):
 
     pairs = close_pairs(table_of(spark, zip(names), name="string"), "name", crowd)
     assert rows_of(pairs, "a.name", "b.name", "distance") == [d for d in distances if d[2] <= 2]
+
+
+def test_long_shared_text_does_not_multiply_the_work(spark):
+    boilerplate = " hydrochloride extended release" * 40
+    random = Random(3)
+    stems = sorted({"".join(random.choices("ABCDEF", k=6)) for _ in range(300)})
+    distances = ((a, b, edit_distance(a, b)) for a, b in combinations(stems, 2))
+
+    names = table_of(spark, ([stem + boilerplate] for stem in stems), name="string")
+    pairs = close_pairs(names, "name").selectExpr("left(a.name, 6)", "left(b.name, 6)", "distance")
+    assert rows_of(pairs) == [pair for pair in distances if pair[2] <= 2]
+    passes = {path.rpartition("/")[0] for path in pairs.inputFiles() if "/segments-" in path}
+    assert len(passes) == 2
