@@ -6,9 +6,10 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxledger.functions.dates import utc_now
 from rxledger.plans import backfill, daily, publish, sync
@@ -21,7 +22,8 @@ from rxledger.sources.files import Files
 from rxledger.sources.parquet import read_table, table_path
 from rxledger.sources.sql import run_sql
 from rxledger.sources.store import TableStore
-from rxledger.tables import LEDGER, LEGACY_KPIS
+from rxledger.streaming.ledger import maintain_daily_runs
+from rxledger.tables import LEDGER, LEGACY_KPIS, RAW
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -51,11 +53,12 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
         store,
         feed,
         as_of,
-        now,
+        datetime.combine(as_of, now.time()),
         max_records=args.max_records or None,
         scope=args.scope,
         baseline=args.baseline,
         new_fallback=not args.no_new_fallback,
+        stop_after=args.stop_after,
     )
     return daily.summarize_runs(store, [as_of])
 
@@ -66,6 +69,15 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     return daily.summarize_runs(store, backfill.backfill(store, utc_now(), args.since))
 
 
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Process pages as they land in the raw log. This takes the place of run and catch-up."""
+    store = TableStore(spark, args.store)
+    pages = store.stream(RAW).where(F.col("run_date") >= F.lit(args.since))
+    job = maintain_daily_runs(pages, store, args.checkpoint)
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job.trigger(**trigger).start().awaitTermination()
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's panels."""
     store, target = TableStore(spark, args.store), TableStore(spark, args.target or args.store)
@@ -117,10 +129,16 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--scope", choices=daily.SCOPES, default="run")
     sub.add_argument("--baseline", choices=daily.BASELINES, default="yesterday")
     sub.add_argument("--no-new-fallback", action="store_true", help="report 0 on a quiet day")
+    sub.add_argument("--stop-after", choices=daily.STAGES, default=daily.STAGES[-1])
 
     sub = add(catch_up)
     sub.add_argument("--since", type=date.fromisoformat, required=True, help="first waiting day")
 
+    sub = add(follow)
+    sub.add_argument("--since", type=date.fromisoformat, required=True, help="first waiting day")
+    sub.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    sub.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
+
     add(dashboard).add_argument("--target", help="store for the panels; by default the same")
 
     sub = add(sql)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_one_of
 from rxledger.operators.days import fill_zeros
-from rxledger.sources.scratch import materialize
+from rxledger.scratch import materialize
 
 _CATEGORY = "therapeutic_category"
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import parse_feed_date
 from rxledger.functions.status import is_active, is_resolved
 from rxledger.functions.text import canonical_name
-from rxledger.sources.scratch import materialize
+from rxledger.scratch import materialize
 from rxledger.tables import ARRIVAL_ORDER
 
 _STATE = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.status import is_active, is_resolved
 from rxledger.functions.text import canonical_name
-from rxledger.sources.scratch import materialize
+from rxledger.parallel import in_parallel
+from rxledger.scratch import materialize
 
 _FEATURES = {"size": "ln(shortage_count)", "active": "active_share", "resolved": "resolved_share"}
 
@@ -38,9 +41,7 @@ def cluster_companies(clean: DataFrame, clusters: int = 5, starts: int = 3) -> D
         return profiles.withColumn("cluster_no", F.lit(0))
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(profiles.withColumns(scaled))
-    fits = (
-        KMeans(k=clusters, seed=seed, predictionCol="cluster_no").fit(points)
-        for seed in range(starts)
-    )
+    trials = (KMeans(k=clusters, seed=seed, predictionCol="cluster_no") for seed in range(starts))
+    fits = in_parallel(clean.sparkSession, [partial(trial.fit, points) for trial in trials])
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, "cluster_no")

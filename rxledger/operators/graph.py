@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.operators.joins import lookup
-from rxledger.sources.scratch import materialize
+from rxledger.scratch import materialize
 
 _ITERATIONS_PER_PLAN = 5
 

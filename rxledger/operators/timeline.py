@@ -52,7 +52,7 @@ def timeline_changes(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
 
     A run that had none on the day before has no baseline, and logs every known key as new.
     """
-    fresh_starts = sorted(set(days) - {day + ONE_DAY for day in days[:-1]})
+    fresh_starts = sorted(set(days) - {day + ONE_DAY for day in days})
     compared = timeline.where("change_type IS NOT NULL").where(
         ~is_one_of("valid_from", fresh_starts)
     )

@@ -16,10 +16,10 @@ from rxledger.operators.merge import merge_newest
 from rxledger.operators.records import day_records, keep_last, normalize, page_records
 from rxledger.operators.snapshots import changes_since_yesterday
 from rxledger.operators.timeline import build_timeline, timeline_changes, timeline_snapshots
+from rxledger.parallel import in_parallel
 from rxledger.plans.daily import store_changes, store_kpis, store_snapshots
-from rxledger.plans.parallel import in_parallel
+from rxledger.scratch import materialize
 from rxledger.sources.parquet import spread
-from rxledger.sources.scratch import materialize
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CLEAN, FIELDS, RAW, SNAPSHOTS
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rxledger.operators.feed_quality import validate_elements
 from rxledger.operators.snapshots import compact, snapshot_calendar
-from rxledger.sources.scratch import cached
+from rxledger.scratch import cached
 from rxledger.sources.store import TableStore
 from rxledger.tables import SNAPSHOTS
 

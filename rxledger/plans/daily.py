@@ -21,9 +21,9 @@ from rxledger.operators.days import ONE_DAY, arrange_by_day
 from rxledger.operators.merge import upsert
 from rxledger.operators.pages import FAILURES, LANDED, as_raw_pages, judge_responses
 from rxledger.operators.records import page_records, winning_records
+from rxledger.scratch import cached
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
 from rxledger.sources.parquet import spread
-from rxledger.sources.scratch import cached
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, SNAPSHOTS
 

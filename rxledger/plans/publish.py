@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 
 from rxledger.operators import dashboard, explorer
-from rxledger.plans.parallel import in_parallel
+from rxledger.parallel import in_parallel
 from rxledger.sources.store import TableStore
 from rxledger.tables import CHANGES, CLEAN, KPIS, RAW
 

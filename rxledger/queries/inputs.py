@@ -7,9 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators.records import archive_records
+from rxledger.scratch import scratch_folder
 from rxledger.sources.feed import RecordedFeed
 from rxledger.sources.parquet import read_table, spread, table_path
-from rxledger.sources.scratch import scratch_folder
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARCHIVE, RAW, RESPONSES, Table
 

@@ -12,8 +12,8 @@ from rxledger.operators.days import calendar_days
 from rxledger.operators.history import active_by_category
 from rxledger.operators.records import day_records
 from rxledger.queries.inputs import keyed_archive
+from rxledger.scratch import materialize
 from rxledger.sources.parquet import read_table
-from rxledger.sources.scratch import materialize
 from rxledger.tables import ARCHIVE, CLEAN
 
 log = logging.getLogger(__name__)

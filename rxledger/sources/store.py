@@ -109,7 +109,8 @@ class TableStore:
     def stream(self, table: Table) -> DataFrame:
         """The rows appended to a table that is never replaced, as a file stream.
 
-        An append that failed after writing its files is delivered too, so rows may come twice.
+        Adopted rows are not part of it. An append that failed after writing its files is, so rows
+        may come twice.
         """
         self._files.make_folder(self._home(table))
         reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)

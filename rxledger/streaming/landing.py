@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.operators.pages import LANDED, as_raw_pages, judge_responses
-from rxledger.sources.scratch import cached
+from rxledger.scratch import cached
 from rxledger.sources.store import TableStore
 from rxledger.tables import RAW, RESPONSES, Table
 

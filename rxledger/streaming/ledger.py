@@ -16,9 +16,9 @@ from rxledger.operators.merge import upsert
 from rxledger.operators.records import day_records, keep_last, page_records, winning_records
 from rxledger.operators.timeline import build_timeline
 from rxledger.plans.backfill import as_loads, last_fetches, store_runs
+from rxledger.scratch import cached
 from rxledger.sources.files import Files
 from rxledger.sources.parquet import conform
-from rxledger.sources.scratch import cached
 from rxledger.sources.store import TableStore
 from rxledger.tables import CLEAN, FIELDS, RAW, Table
 
@@ -59,7 +59,8 @@ def maintain_daily_runs(
     """Keep the clean, snapshot, change and KPI tables equal to a backfill of the pages so far.
 
     A batch may hold several runs, a piece of one, or pages of a run long past. The days from the
-    earliest one in the batch on are recomputed; pages are parsed only once.
+    earliest one in the batch on are recomputed; pages are parsed only once. The stream starts
+    from the tables as they stand, so it must not be given runs older than those.
     """
     runs = _DailyRuns(store, checkpoint, clock)
     return pages.writeStream.foreachBatch(runs.process).option("checkpointLocation", checkpoint)

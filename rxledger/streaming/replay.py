@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rxledger.scratch import scratch_folder
 from rxledger.sources.files import Files
-from rxledger.sources.scratch import scratch_folder
 
 BATCHES = 3
 

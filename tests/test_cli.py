@@ -1,7 +1,11 @@
 """The command line, from adopting exported tables to asking questions of them."""
 
+from datetime import date
+
 from rxledger.cli import main
+from rxledger.plans.daily import summarize_runs
 from rxledger.queries.sql import load_sql
+from rxledger.sources.store import TableStore
 from tests.support import assert_same_rows, duck
 
 
@@ -19,6 +23,19 @@ def test_adopt_run_catch_up_publish_and_ask(spark, data_root, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).first().days == 8
 
 
+def test_following_the_raw_log_equals_the_whole_run(spark, data_root, tmp_path):
+    fetch = ["--responses", f"{data_root}/sf0.001/feed_responses.parquet", "--as-of", "2025-04-01"]
+    batch, stream, progress = (str(tmp_path / name) for name in ("batch", "stream", "progress"))
+    main(["run", "--store", batch, *fetch])
+    main(["run", "--store", stream, *fetch, "--stop-after", "ingest"])
+    main(["follow", "--store", stream, "--since", "2025-04-01", "--checkpoint", progress])
+    [whole], [followed] = (
+        summarize_runs(TableStore(spark, root), [date(2025, 4, 1)]).collect()
+        for root in (batch, stream)
+    )
+    assert followed == whole
+
+
 def test_a_ready_made_query_is_written_where_asked(spark, data_root, tmp_path):
     data, output = f"{data_root}/sf0.001", str(tmp_path / "out")
     main(["query", "status_counts", "--data", data, "--output", output])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxledger.models import categories, forecast, resolution
+from rxledger.operators.sketches import frequent_drugs
 from rxledger.queries import models, reports
 from rxledger.queries.inputs import keyed_archive
 from rxledger.queries.sql import load_sql
@@ -79,6 +80,14 @@ def test_frequent_drugs_respect_their_bounds(spark, folder):
         assert abs(estimate - counts[drug]) <= 0.001 * total <= counts[drug]
 
 
+def test_frequent_drugs_among_more_names_than_counters(spark):
+    name = """CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 300 = 1 THEN 'warm'
+              WHEN id % 1200 = 2 THEN 'cool' ELSE string(id) END AS generic_name"""
+    records = spark.range(0, 300_000, numPartitions=5).selectExpr(name)
+    found = dict(rows_of(frequent_drugs(records), "drug", "estimated_count"))
+    assert found == pytest.approx({"hot": 100_000, "warm": 1000}, abs=300)
+
+
 def test_resolution_outcomes_are_exact(spark, folder):
     expected = exact(
         folder,

@@ -87,13 +87,13 @@ def test_http_failures_become_answers(monkeypatch, error, answer):
 
 def test_pages_are_appended_whole_under_new_ids(store, tmp_path):
     body = '{"results": [{"unknown": [1.50, {}]}],   "extra": "é"}'
-    answers = [response(7, 0, body), response(-2, 0, body), response(9, 500, body)]
+    answers = [response(2**62, 0, body), response(-(2**63), 0, body), response(9, 500, body)]
     recorded = RecordedFeed(export(tmp_path, RESPONSES, answers))
     ingest(store, recorded)
     ingest(store, recorded)
     pages = rows_of(store.read(RAW), "id", "response_id", "payload")
     assert len({page_id for page_id, _, _ in pages}) == 4
-    assert [page[1:] for page in pages] == [(-2, body), (7, body)] * 2
+    assert [page[1:] for page in pages] == [(-(2**63), body), (2**62, body)] * 2
 
 
 def test_the_recorded_fetch_lands_its_good_pages(spark, data_root):

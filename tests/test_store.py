@@ -1,17 +1,18 @@
 """Writes are all or nothing, and leave the rest of a table alone."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from rxledger.operators.constraints import ConstraintViolation, constraint_report
+from rxledger.scratch import scratch_folder
 from rxledger.sources.files import Files
-from rxledger.sources.scratch import scratch_folder
 from rxledger.sources.sql import run_sql
 from rxledger.sources.store import TableStore
-from rxledger.tables import SNAPSHOTS
+from rxledger.tables import CHANGES, SNAPSHOTS
 from tests.support import export, frame, rows_of
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -50,6 +51,26 @@ def test_replacing_days_of_an_adopted_table_leaves_its_files_alone(spark, store,
     assert Path(path).read_bytes() == original
 
 
+def test_reading_some_days_touches_no_others(spark, store, tmp_path):
+    store.create(SNAPSHOTS, adopt=export(tmp_path, SNAPSHOTS, entries((date.min, "old", "h"))))
+    store.append(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "a", "h"), (TUESDAY, "b", "h")))
+    assert store.days(SNAPSHOTS) == [date.min, MONDAY, TUESDAY]
+    tuesday = store.read(SNAPSHOTS, [TUESDAY])
+    assert rows_of(tuesday, "shortage_key") == [("b",)]
+    assert not any(str(MONDAY) in path for path in tuesday.inputFiles())
+    assert store.read(SNAPSHOTS, []).isEmpty()
+
+
+def test_the_next_id_lies_above_adopted_and_written_ones(spark, store, tmp_path):
+    def change(change_id):
+        return dict(zip(CHANGES.columns, (change_id, MONDAY, "a", "NEW", datetime.min)))
+
+    store.create(CHANGES, adopt=export(tmp_path, CHANGES, [change(40)]))
+    for written, expected in ((7, 41), (90, 91), (8, 91)):
+        store.append(CHANGES, frame(spark, CHANGES, [change(written)]))
+        assert store.next_id(CHANGES) == expected
+
+
 def test_a_table_can_be_replaced_by_a_query_over_itself(spark, store):
     store.replace(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "a", "h")))
     before = store.read(SNAPSHOTS)
@@ -121,3 +142,9 @@ def test_sql_parameters_are_values(spark, store):
 
 def test_scratch_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
