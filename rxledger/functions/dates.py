@@ -58,16 +58,18 @@ def utc_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def array_constant(texts: Iterable[str], kind: str) -> Column:
+    """Dates or times as an array that stays one node in the plan, however long it is."""
+    listed = ",".join(texts)
+    return (F.split(F.lit(listed), ",") if listed else F.array()).cast(f"array<{kind}>")
+
+
 def day_array(days: Iterable[date]) -> Column:
-    """The days as one array literal."""
-    return F.expr(f"CAST(array({_date_list(days)}) AS array<date>)")
+    """The days as an array constant."""
+    return array_constant((day.isoformat() for day in days), "date")
 
 
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """A filter on a date column that Spark can use to prune partitions."""
-    listed = _date_list(days)
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
     return F.expr(f"{column} IN ({listed})" if listed else "false")
-
-
-def _date_list(days: Iterable[date]) -> str:
-    return ", ".join(f"DATE '{day.isoformat()}'" for day in days)

@@ -14,8 +14,8 @@ from rxledger.operators.joins import lookup
 from rxledger.operators.pages import (
     FAILURES,
     LANDED,
+    classify_responses,
     explode_elements,
-    judge_responses,
     page_results,
     with_page,
 )
@@ -31,7 +31,7 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     lands = F.col("outcome") == LANDED
     first_good = F.min(F.when(lands, F.col("requested_at")))
     return (
-        judge_responses(responses)
+        classify_responses(responses)
         .groupBy("page_offset")
         .agg(
             F.count("*").alias("tries"),

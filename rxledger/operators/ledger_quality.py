@@ -33,7 +33,7 @@ def vanished_active(clean: DataFrame, raw: DataFrame) -> DataFrame:
 def fingerprint_integrity(clean: DataFrame) -> DataFrame:
     """Per load day, the clean rows whose stored fingerprint is not that of their content.
 
-    Such a row was edited by hand or imported badly, and its next delivery will be misjudged.
+    Such a row was edited by hand or imported badly, and its next delivery will be compared wrongly.
     """
     checked = clean.withColumn("broken", F.col("record_hash") != record_hash())
     return checked.groupBy(F.to_date("ingested_at").alias("load_date")).agg(

@@ -28,7 +28,7 @@ def page_results(element_type: str) -> Column:
     return F.try_variant_get("page", "$.results", f"array<{element_type}>")
 
 
-def judge_responses(responses: DataFrame) -> DataFrame:
+def classify_responses(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome``: ``http_error``, ``bad_body``, ``bad_meta`` or ``landed``.
 
     Responses that land also get the feed's own date, ``meta_last_updated``, and ``element_count``.

@@ -78,10 +78,15 @@ def keep_last(
     return ranked.where("recency = 1").drop("recency")
 
 
-def day_records(records: DataFrame) -> DataFrame:
-    """What a daily run would keep: each key's last record of each ``run_date``, normalized."""
+def last_of_day(records: DataFrame) -> DataFrame:
+    """What a daily run would keep: each key's last record of each ``run_date``."""
     dated = records.withColumn("run_date", F.to_date("fetched_at"))
-    return normalize(keep_last(dated, ["shortage_key", "run_date"]))
+    return keep_last(dated, ["shortage_key", "run_date"])
+
+
+def day_records(records: DataFrame) -> DataFrame:
+    """The ``last_of_day`` records, normalized."""
+    return normalize(last_of_day(records))
 
 
 def winning_records(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_array, is_one_of
+from rxledger.functions.dates import array_constant, day_array, is_one_of
 from rxledger.operators import kpis
 from rxledger.operators.days import count_open_ranges, distinct_days, with_eves
 from rxledger.operators.merge import merge_newest
@@ -31,7 +31,7 @@ def last_fetches(pages: DataFrame) -> dict[date, datetime]:
 
 def as_loads(daily: DataFrame, runs: Mapping[date, datetime]) -> DataFrame:
     """Stamp day records with ``ingested_at``, the ``last_fetches`` time of their run."""
-    times = F.lit([moment.isoformat() for moment in runs.values()]).cast("array<timestamp_ntz>")
+    times = array_constant((moment.isoformat() for moment in runs.values()), "timestamp_ntz")
     by_day = F.map_from_arrays(day_array(runs), times)
     return daily.withColumn("ingested_at", by_day[F.col("run_date")])
 
@@ -41,7 +41,8 @@ def backfill(store: TableStore, run_time: datetime, since: date | None = None) -
 
     The tables end up as if the daily stages had run for each of those days in turn.
     """
-    pages = store.read(RAW, since and [day for day in store.days(RAW) if day >= since])
+    waiting = [day for day in store.days(RAW) if day >= since] if since else None
+    pages = store.read(RAW, waiting)
     runs = last_fetches(pages)
     days = sorted(runs)
     if days:
@@ -95,10 +96,18 @@ def rebuild_history(store: TableStore, records: DataFrame, run_time: datetime) -
         *kpis.COHORT,
     )
     timeline = materialize(build_timeline(loads, days).drop("record_hash"), "timeline")
-    logged = store_changes(store, timeline_changes(timeline, days), days, run_time).rows
-    rows = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
-    stored = store_kpis(store, rows, days, run_time).rows.where(is_one_of("kpi_date", days))
-    return kpis.run_summary(stored, count_open_ranges(timeline, [], days, "kpi_date"), logged)
+    changes = timeline_changes(timeline, days)
+    figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), changes, days)
+    writes = [
+        partial(store_changes, store, changes, days, run_time),
+        partial(store_kpis, store, figures, days, run_time),
+    ]
+    logged, measured = in_parallel(store.spark, writes)
+    return kpis.run_summary(
+        measured.rows.where(is_one_of("kpi_date", days)),
+        count_open_ranges(timeline, [], days, "kpi_date"),
+        logged.rows,
+    )
 
 
 def rebuild_clean(store: TableStore, records: DataFrame) -> Written:

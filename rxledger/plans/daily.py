@@ -19,7 +19,7 @@ from rxledger.functions.dates import is_one_of, utc_literal
 from rxledger.operators import kpis, snapshots
 from rxledger.operators.days import ONE_DAY, arrange_by_day
 from rxledger.operators.merge import upsert
-from rxledger.operators.pages import FAILURES, LANDED, as_raw_pages, judge_responses
+from rxledger.operators.pages import FAILURES, LANDED, as_raw_pages, classify_responses
 from rxledger.operators.records import page_records, winning_records
 from rxledger.scratch import cached
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
@@ -46,7 +46,7 @@ class Landing:
 
 def ingest(store: TableStore, feed: Feed, max_records: int | None = DEFAULT_MAX_RECORDS) -> Landing:
     """Append the feed's good responses to the raw log, up to and including its first empty page."""
-    with cached(judge_responses(feed.fetch(store.spark, max_records))) as responses:
+    with cached(classify_responses(feed.fetch(store.spark, max_records))) as responses:
         [tally] = responses.agg(
             F.expr("min(page_offset) FILTER (WHERE element_count = 0) AS end_offset"),
             *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in FAILURES),

@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: classified_responses
 SELECT page_offset, count(*) AS tries,
        count(*) FILTER (outcome = 'http_error') AS http_error,
        count(*) FILTER (outcome = 'bad_body') AS bad_body,
@@ -6,5 +6,5 @@ SELECT page_offset, count(*) AS tries,
        count(*) FILTER (outcome = 'landed') AS landed,
        date_sub('second', min(requested_at), min(requested_at) FILTER (outcome = 'landed'))
            AS delay_seconds
-FROM judged_responses
+FROM classified_responses
 GROUP BY page_offset

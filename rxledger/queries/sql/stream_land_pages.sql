@@ -1,4 +1,4 @@
--- uses: judged_responses
+-- uses: classified_responses
 SELECT response_id, outcome, if(outcome = 'landed', meta_last_updated, NULL) AS meta_last_updated,
        if(outcome = 'landed', element_count, NULL) AS element_count
-FROM judged_responses
+FROM classified_responses

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rxledger.operators.pages import LANDED, as_raw_pages, judge_responses
+from rxledger.operators.pages import LANDED, as_raw_pages, classify_responses
 from rxledger.scratch import cached
 from rxledger.sources.store import TableStore
 from rxledger.tables import RAW, RESPONSES, Table
@@ -29,8 +29,8 @@ def land_responses(responses: DataFrame, store: TableStore, checkpoint: str) ->
             store.append(RAW, as_raw_pages(batch.where(lands), store.next_id(RAW)), tag)
             store.append(REJECTED, batch.where(~lands), tag)
 
-    judged = judge_responses(responses)
-    return judged.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    classified = classify_responses(responses)
+    return classified.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
 
 
 def response_outcomes(store: TableStore) -> DataFrame:

@@ -22,6 +22,8 @@ from rxledger.sources.parquet import conform
 from rxledger.sources.store import TableStore
 from rxledger.tables import CLEAN, FIELDS, RAW, Table
 
+# What the stream of daily runs keeps beside its checkpoint in order to correct past days.
+STARTING_CLEAN = Table("starting_clean", CLEAN.columns)
 DAY_RECORDS = Table(
     "day_records",
     {
@@ -70,7 +72,6 @@ def maintain_daily_runs(
 class _Progress:
     """The state in which a batch finds the stream. Kept per batch, so a replay finds it too."""
 
-    first_clean_version: int
     clean_version: int
     runs: dict[date, datetime]
 
@@ -93,9 +94,9 @@ class _DailyRuns:
         self._clock = clock
 
     def process(self, pages: DataFrame, number: int) -> None:
-        if number == 0:
-            version = self._store.version(CLEAN)
-            self._remember(0, _Progress(version, version, {}))
+        if not self._files.exists(self._progress_file(0)):
+            self._work.replace(STARTING_CLEAN, self._store.read(CLEAN))
+            self._remember(0, runs={})
         before = _Progress.loads(self._files.read_text(self._progress_file(number)))
         arrived = last_fetches(conform(pages, RAW))
         runs = before.runs | {d: max(at, before.runs.get(d, at)) for d, at in arrived.items()}
@@ -106,14 +107,12 @@ class _DailyRuns:
             start = self._clean_before(days[0], before)
             with cached(build_timeline(loads, days, start), eager=True) as timeline:
                 store_runs(self._store, timeline, days, self._clock())
-        after = _Progress(before.first_clean_version, self._store.version(CLEAN), runs)
-        self._remember(number + 1, after)
+        self._remember(number + 1, runs)
 
     def _merge_day_records(self, pages: DataFrame, days: list[date]) -> None:
         new = conform(day_records(page_records(pages)), DAY_RECORDS)
         known = self._work.read(DAY_RECORDS, days)
-        merged = keep_last(new.union(known), ["shortage_key", "run_date"])
-        self._work.replace_days(DAY_RECORDS, merged, days)
+        self._work.replace_days(DAY_RECORDS, last_of_day(new.union(known)), days)
 
     def _clean_before(self, day: date, progress: _Progress) -> DataFrame:
         """A clean table that has seen every run before ``day`` and none after it."""
@@ -121,11 +120,11 @@ class _DailyRuns:
             return self._store.read(CLEAN, version=progress.clean_version)
         earlier = self._work.read(DAY_RECORDS, [known for known in progress.runs if known < day])
         loaded = as_loads(keep_last(earlier, CLEAN.key), progress.runs)
-        first = self._store.read(CLEAN, version=progress.first_clean_version)
-        return upsert(first, conform(loaded, CLEAN), CLEAN.key)
+        return upsert(self._work.read(STARTING_CLEAN), conform(loaded, CLEAN), CLEAN.key)
 
-    def _remember(self, number: int, progress: _Progress) -> None:
+    def _remember(self, number: int, runs: dict[date, datetime]) -> None:
         if not self._files.exists(self._progress_file(number)):
+            progress = _Progress(self._store.version(CLEAN), runs)
             self._files.create_text(self._progress_file(number), progress.dumps())
 
     def _progress_file(self, number: int) -> str:

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.operators.episodes import new_alerts
 from rxledger.operators.explorer import default_statuses, match_saved_filters
-from rxledger.operators.records import day_records, normalize
+from rxledger.operators.records import last_of_day, normalize
 from rxledger.sources.store import TableStore
-from rxledger.tables import FIELDS, Table
+from rxledger.tables import ARRIVAL_ORDER, FIELDS, Table
 
 VERSIONS = Table("shortage_versions", {"shortage_key": "string", **FIELDS, "record_hash": "string"})
 
@@ -45,11 +45,11 @@ def pass_new_versions(records: DataFrame, store: TableStore, checkpoint: str) ->
     """Append each distinct version of a shortage to ``VERSIONS``, when it is first delivered."""
 
     def process(batch: DataFrame, _: int) -> None:
-        spellings = batch.select("shortage_key", *FIELDS).distinct()
-        unseen = normalize(spellings).join(store.read(VERSIONS), "record_hash", "left_anti")
+        unseen = normalize(batch.distinct()).join(store.read(VERSIONS), "record_hash", "left_anti")
         store.append(VERSIONS, unseen.distinct())
 
-    return records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    job = records.select("shortage_key", *FIELDS).writeStream
+    return job.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
 def raise_status_alerts(records: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
@@ -59,9 +59,10 @@ def raise_status_alerts(records: DataFrame, store: TableStore, checkpoint: str)
     """
 
     def process(batch: DataFrame, _: int) -> None:
-        store.append(ALERTS, new_alerts(day_records(batch), store.read(ALERTS)))
+        store.append(ALERTS, new_alerts(last_of_day(batch), store.read(ALERTS)))
 
-    return records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    job = records.select("shortage_key", "status", *ARRIVAL_ORDER).writeStream
+    return job.foreachBatch(process).option("checkpointLocation", checkpoint)
 
 
 def notify_watchlists(

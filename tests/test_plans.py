@@ -2,11 +2,13 @@
 
 import re
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
+from rxledger.functions.dates import is_one_of
 from rxledger.operators import snapshots
+from rxledger.operators.days import day_frame
 from rxledger.operators.joins import lookup
 from rxledger.queries import dashboard, history, reports
 from rxledger.sources.parquet import read_table
@@ -71,6 +73,14 @@ def test_a_lookup_splits_its_hot_partition(spark, how):
         assert "skew=true" in plan_of(joined)
 
 
+def test_a_filter_on_years_of_scattered_days_still_runs(spark):
+    days = [date(2000, 1, 1) + timedelta(days=n) for n in range(4000)]
+    chosen = days[:10] + days[20::3]
+    calendar = day_frame(spark, days, "day")
+    assert rows_of(calendar.where(is_one_of("day", chosen))) == list(zip(chosen))
+    assert calendar.where(~is_one_of("day", chosen)).count() == len(days) - len(chosen)
+
+
 def test_compacted_snapshots_restore_exactly(spark, tmp_path):
     write_odd_tables(tmp_path)
     stored = read_table(spark, str(tmp_path), SNAPSHOTS)

@@ -134,6 +134,7 @@ def test_null_keys_are_missing_values_and_not_duplicates(spark):
 
 
 def test_sql_parameters_are_values(spark, store):
+    # An injection attempt, made up for the test.
     hostile = "x' OR '1'='1"
     store.append(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "a", "h"), (MONDAY, hostile, "h")))
     text = "SELECT shortage_key FROM shortages_snapshot WHERE shortage_key = :key"
