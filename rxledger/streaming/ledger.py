@@ -13,7 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.functions.dates import utc_now
 from rxledger.operators.merge import upsert
-from rxledger.operators.records import day_records, keep_last, page_records, winning_records
+from rxledger.operators.records import (
+    day_records,
+    keep_last,
+    last_of_day,
+    page_records,
+    winning_records,
+)
 from rxledger.operators.timeline import build_timeline
 from rxledger.plans.backfill import as_loads, last_fetches, store_runs
 from rxledger.scratch import cached
