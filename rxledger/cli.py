@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -153,7 +153,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("days", nargs="+", type=date.fromisoformat)
 
     sub = add(query, on_store=False)
-    sub.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    sub.formatter_class = RawDescriptionHelpFormatter
+    sub.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
+    sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those listed below")
     sub.add_argument("--data", required=True, help="folder of exported tables")
     sub.add_argument("--output", help="new folder to write the result to, as Parquet")
     return parser

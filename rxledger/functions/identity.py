@@ -39,9 +39,9 @@ def shortage_key(code: Column, description: Sequence[Column]) -> Column:
     ``description`` holds the unparsed text of ``DESCRIBING_FIELDS``; nulls count as empty.
     """
     described = fold(F.array_join(F.array(*description), "|", null_replacement=""))
-    return F.when(code != "", F.concat(F.lit("ndc:"), code)).otherwise(
-        F.concat(F.lit("hash:"), F.sha1(described))
-    )
+    # Spark knows that concat_ws is never null, so a join on the key does not compute it twice.
+    coded = F.concat_ws(":", F.lit("ndc"), code)
+    return F.when(code != "", coded).otherwise(F.concat_ws(":", F.lit("hash"), F.sha1(described)))
 
 
 def fingerprint(columns: Mapping[str, str]) -> Column:

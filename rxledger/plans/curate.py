@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rxledger.operators.feed_quality import validate_elements
 from rxledger.operators.snapshots import compact, snapshot_calendar
-from rxledger.scratch import cached
+from rxledger.scratch import materialize
 from rxledger.sources.store import TableStore
 from rxledger.tables import SNAPSHOTS
 
@@ -16,12 +16,12 @@ def quarantine(store: TableStore, pages: DataFrame) -> tuple[DataFrame, DataFram
 
     Both tables keep each element's origin and JSON text, and are returned in that order.
     """
-    with cached(validate_elements(pages)) as elements:
-        accepted = elements.where("size(reasons) = 0").drop("reasons")
-        return (
-            store.save("accepted_records", accepted),
-            store.save("quarantined_elements", elements.where("size(reasons) > 0")),
-        )
+    elements = materialize(validate_elements(pages), "validated-elements")
+    accepted = elements.where("size(reasons) = 0").drop("reasons")
+    return (
+        store.save("accepted_records", accepted),
+        store.save("quarantined_elements", elements.where("size(reasons) > 0")),
+    )
 
 
 def compact_snapshots(store: TableStore) -> tuple[DataFrame, DataFrame]:
