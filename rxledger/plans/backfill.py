@@ -47,19 +47,18 @@ def backfill(store: TableStore, run_time: datetime, since: date | None = None) -
     days = sorted(runs)
     if days:
         loads = as_loads(day_records(page_records(spread(pages, "id"))), runs)
-        timeline = materialize(build_timeline(loads, days, store.read(CLEAN)), "timeline")
-        store_runs(store, timeline, days, run_time)
+        replay_runs(store, store.read(CLEAN), loads, days, run_time)
     return days
 
 
-def store_runs(
-    store: TableStore, timeline: DataFrame, days: Sequence[date], run_time: datetime
+def replay_runs(
+    store: TableStore, clean: DataFrame, loads: DataFrame, days: Sequence[date], run_time: datetime
 ) -> None:
-    """Store all that the runs on the sorted ``days`` would have written.
+    """Store all that the runs on the sorted ``days`` write when they start from ``clean``.
 
-    ``timeline`` is read several times, and should be stored or cached. The clean table is written
-    last, so a job that fails starts again from the same state.
+    The clean table is written last, so a job that fails starts again from the same state.
     """
+    timeline = materialize(build_timeline(loads, days, clean), "timeline")
     snapshots = timeline_snapshots(timeline, days, store.read(SNAPSHOTS, days))
     baselines = store.read(SNAPSHOTS, set(with_eves(days)) - set(days))
 

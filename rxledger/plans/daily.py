@@ -21,7 +21,7 @@ from rxledger.operators.days import ONE_DAY, arrange_by_day
 from rxledger.operators.merge import upsert
 from rxledger.operators.pages import FAILURES, LANDED, as_raw_pages, classify_responses
 from rxledger.operators.records import page_records, winning_records
-from rxledger.scratch import cached
+from rxledger.scratch import cached, materialize
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
 from rxledger.sources.parquet import spread
 from rxledger.sources.store import TableStore, Written
@@ -75,11 +75,11 @@ def load_pages(store: TableStore, pages: DataFrame, run_time: datetime) -> int:
 
     A key's last record wins whole, whatever its update date. Keys are never removed.
     """
-    with cached(winning_records(page_records(pages))) as winners:
-        [(loaded,)] = winners.selectExpr("coalesce(sum(deliveries), 0)").collect()
-        if loaded:
-            batch = winners.withColumn("ingested_at", utc_literal(run_time))
-            store.replace(CLEAN, upsert(store.read(CLEAN), batch, CLEAN.key))
+    winners = materialize(winning_records(page_records(pages)), "batch")
+    [(loaded,)] = winners.selectExpr("coalesce(sum(deliveries), 0)").collect()
+    if loaded:
+        batch = winners.withColumn("ingested_at", utc_literal(run_time))
+        store.replace(CLEAN, upsert(store.read(CLEAN), batch, CLEAN.key))
     log.info("loaded %d records", loaded)
     return loaded
 

@@ -37,15 +37,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions within the block. Lost partitions are recomputed.
-
-    Use ``eager`` if the first action reads them twice: both scans would race to fill the cache.
-    """
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep one fetch or micro-batch for the actions in the block. Lost parts are recomputed."""
     rows.persist()
     try:
-        if eager:
-            rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

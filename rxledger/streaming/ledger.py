@@ -20,9 +20,7 @@ from rxledger.operators.records import (
     page_records,
     winning_records,
 )
-from rxledger.operators.timeline import build_timeline
-from rxledger.plans.backfill import as_loads, last_fetches, store_runs
-from rxledger.scratch import cached
+from rxledger.plans.backfill import as_loads, last_fetches, replay_runs
 from rxledger.sources.files import Files
 from rxledger.sources.parquet import conform
 from rxledger.sources.store import TableStore
@@ -111,8 +109,7 @@ class _DailyRuns:
             days = sorted(day for day in runs if day >= min(arrived))
             loads = as_loads(self._work.read(DAY_RECORDS, days), runs)
             start = self._clean_before(days[0], before)
-            with cached(build_timeline(loads, days, start), eager=True) as timeline:
-                store_runs(self._store, timeline, days, self._clock())
+            replay_runs(self._store, start, loads, days, self._clock())
         self._remember(number + 1, runs)
 
     def _merge_day_records(self, pages: DataFrame, days: list[date]) -> None:

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rxledger.scratch import scratch_folder
 from rxledger.sources.files import Files
 
 BATCHES = 3
-
-
-def drain(job: DataStreamWriter) -> None:
-    """Start or resume a job, let it process what has arrived, and stop it."""
-    job.trigger(availableNow=True).start().awaitTermination()
+_STARTING = Lock()
 
 
 class Replay:
     """A file ``stream`` that delivers ``rows`` one ``batch_no`` at a time, lowest first."""
 
     def __init__(self, rows: DataFrame, batch_no: Column):
-        spark = rows.sparkSession
+        self._spark = spark = rows.sparkSession
         self._folder = scratch_folder(spark, "replay")
         self._files = Files(spark, self._folder)
         self.checkpoint = f"{self._folder}/checkpoint"
@@ -54,4 +52,23 @@ class Replay:
             self._files.rename(
                 f"{self._folder}/waiting/batch={number}", f"{self._folder}/inbox/{number}"
             )
-            drain(job)
+            self.resume(job)
+
+    def resume(self, job: DataStreamWriter) -> None:
+        """Start ``job`` from its checkpoint, let it process what was delivered, and stop it."""
+        self._start(job.trigger(availableNow=True)).awaitTermination()
+
+    def _start(self, job: DataStreamWriter) -> StreamingQuery:
+        """Start with at most one shuffle partition per core.
+
+        Adaptive execution cannot merge partitions that hold state, and each of them writes files
+        in every batch. A query copies the session's settings when it starts.
+        """
+        setting, conf = "spark.sql.shuffle.partitions", self._spark.conf
+        with _STARTING:
+            configured = conf.get(setting)
+            conf.set(setting, min(int(configured), self._spark.sparkContext.defaultParallelism))
+            try:
+                return job.start()
+            finally:
+                conf.set(setting, configured)

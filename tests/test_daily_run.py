@@ -13,7 +13,7 @@ from rxledger.plans.publish import publish_dashboard
 from rxledger.sources.feed import RecordedFeed
 from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
-from rxledger.streaming.replay import Replay, drain
+from rxledger.streaming.replay import Replay
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, LEGACY_KPIS, RAW, RESPONSES
 from tests.scenario import HEPARIN, NOW, PAGES, RUN_DAYS, SUMMARIES
 from tests.support import export, frame, ledger_state, raw_page, response, rows_of
@@ -94,7 +94,7 @@ def test_a_batch_that_dies_after_its_last_write_is_replayed_safely(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(store, "replace", replace_and_die)
         replay.play(job)
-    drain(job)
+    replay.resume(job)
     assert ledger_state(store) == ledger_state(day_by_day)
 
 

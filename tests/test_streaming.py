@@ -8,7 +8,7 @@ from rxledger.queries.sql import load_sql
 from rxledger.sources.parquet import read_table
 from rxledger.sources.store import TableStore
 from rxledger.streaming import landing, ledger, notices
-from rxledger.streaming.replay import Replay, drain
+from rxledger.streaming.replay import Replay
 from rxledger.tables import ARCHIVE, CHANGES, CLEAN, RAW, RESPONSES, SAVED_FILTERS
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, duck, frame, response, rows_of
@@ -82,5 +82,5 @@ def test_the_raw_log_can_be_followed_as_a_stream(spark, store, tmp_path):
     load = ledger.maintain_clean(store.stream(RAW), store, str(tmp_path / "checkpoint"))
     for _ in answers:
         replay.play(land, batches=1)
-        drain(load)
+        load.trigger(availableNow=True).start().awaitTermination()
         assert rows_of(store.read(CLEAN), "status") == [("Resolved",)]
