@@ -17,7 +17,7 @@ from rxledger.plans.migrate import migrate
 from rxledger.queries.catalog import QUERIES
 from rxledger.session import build_session
 from rxledger.sources.database import Database
-from rxledger.sources.feed import DEFAULT_MAX_RECORDS, HttpFeed, RecordedFeed
+from rxledger.sources.feed import DEFAULT_MAX_RECORDS, HttpFeed, PageFiles, RecordedFeed
 from rxledger.sources.files import Files
 from rxledger.sources.parquet import read_table, table_path
 from rxledger.sources.sql import run_sql
@@ -47,6 +47,8 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
     as_of = args.as_of or now.date()
     if args.url:
         feed = HttpFeed(args.url, os.environ.get("FEED_API_KEY"), connections=args.connections)
+    elif args.pages:
+        feed = PageFiles(args.pages)
     else:
         feed = RecordedFeed(args.responses)
     daily.run_daily(
@@ -117,11 +119,16 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--store", required=True, help="folder of the table store")
         return sub
 
+    def add_output(sub: ArgumentParser) -> None:
+        sub.add_argument("--output", help="new folder to write the whole result to")
+        sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+
     add(init).add_argument("--adopt", help="folder of exported tables to start from")
 
     sub = add(run)
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="address of the live feed")
+    source.add_argument("--pages", help="folder of downloaded pages, named <offset>.json")
     source.add_argument("--responses", help="Parquet file of recorded responses")
     sub.add_argument("--as-of", type=date.fromisoformat, help="by default today, in UTC")
     sub.add_argument("--max-records", type=int, default=DEFAULT_MAX_RECORDS, help="0 for all")
@@ -144,7 +151,7 @@ def build_parser() -> ArgumentParser:
     sub = add(sql)
     sub.add_argument("text")
     sub.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    sub.add_argument("--output", help="new folder to write the result to, as Parquet")
+    add_output(sub)
 
     add(import_db).add_argument("--jdbc-url", required=True)
 
@@ -157,7 +164,7 @@ def build_parser() -> ArgumentParser:
     sub.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those listed below")
     sub.add_argument("--data", required=True, help="folder of exported tables")
-    sub.add_argument("--output", help="new folder to write the result to, as Parquet")
+    add_output(sub)
     return parser
 
 
@@ -167,7 +174,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("rxledger").setLevel(logging.INFO)
     result = args.command(build_session(), args)
     if args.output:
-        result.write.parquet(args.output)
+        result.write.save(args.output, format=args.format, header=True)
     elif result is not None:
         result.show(truncate=60)
 

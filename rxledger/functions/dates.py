@@ -58,6 +58,12 @@ def utc_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """A zoned timestamp as the tables store it. A cast would use the session's zone."""
+    epoch = utc_literal(datetime(1970, 1, 1))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def array_constant(texts: Iterable[str], kind: str) -> Column:
     """Dates or times as an array that stays one node in the plan, however long it is."""
     listed = ",".join(texts)

@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import is_unreadable_date, parse_feed_date
-from rxledger.functions.variants import is_object, json_type
+from rxledger.functions.dates import is_unreadable_date, parse_feed_date, parse_iso_date
+from rxledger.functions.variants import as_text, is_object, json_type
 from rxledger.operators.joins import lookup
 from rxledger.operators.pages import (
     FAILURES,
@@ -41,23 +41,31 @@ def fetch_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def run_completeness(raw: DataFrame) -> DataFrame:
-    """Per run day: its pages and records, and the empty, unplaced, repeated and missing pages.
+def page_metadata(raw: DataFrame) -> DataFrame:
+    """What each page says of itself: its ``feed_date``, ``page_offset`` and ``record_count``.
 
-    A page's place is its ``meta.skip``, if that is a whole number of pages.
+    The offset is its ``meta.skip``, if that is a whole number of pages.
     """
+    records = F.array_size(F.array_compact(page_results("struct<>")))
     pages = with_page(raw, "payload").select(
+        F.col("id").alias("page_id"),
         "run_date",
         "meta_last_updated",
-        F.array_size(F.array_compact(page_results("struct<>"))).alias("records"),
+        parse_iso_date(as_text("page", "$.meta.last_updated")).alias("feed_date"),
+        F.coalesce(records, F.lit(0)).cast("bigint").alias("record_count"),
         F.try_variant_get("page", "$.meta.skip", "variant").alias("skip"),
     )
     skip = F.when(F.schema_of_variant("skip") == "BIGINT", F.col("skip").try_cast("bigint"))
     offset = F.when((skip >= 0) & (skip % PAGE_SIZE == 0), skip)
+    return pages.withColumn("page_offset", offset).drop("skip")
+
+
+def run_completeness(raw: DataFrame) -> DataFrame:
+    """Per run day: its pages and records, and the empty, unplaced, repeated and missing pages."""
     figures = {
         "page_count": "count(*)",
-        "record_count": "coalesce(sum(records), 0)",
-        "empty_pages": "count(*) - count_if(records > 0)",
+        "record_count": "sum(record_count)",
+        "empty_pages": "count_if(record_count = 0)",
         "unplaced_pages": "count_if(page_offset IS NULL)",
         "repeated_pages": "count(page_offset) - count(DISTINCT page_offset)",
         "missing_offsets": (
@@ -66,7 +74,7 @@ def run_completeness(raw: DataFrame) -> DataFrame:
         "feed_lag_days": "bigint(datediff(run_date, max(meta_last_updated)))",
     }
     return (
-        pages.withColumn("page_offset", offset)
+        page_metadata(raw)
         .groupBy("run_date")
         .agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
     )

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.operators.feed_quality import date_spellings
+from rxledger.operators import feed_quality
 from rxledger.operators.records import normalize, page_records
 from rxledger.queries.inputs import keyed_archive, raw_pages
 from rxledger.sources.parquet import read_table
 from rxledger.tables import ARCHIVE, FEED_FIELDS, FIELDS
 
 
+def page_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An index of the raw log: each page's feed date as stored and as stated, size and offset."""
+    return feed_quality.page_metadata(raw_pages(spark, data_dir))
+
+
 def explode_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every raw page, with its place in the page and its fields as text."""
     records = page_records(raw_pages(spark, data_dir))
@@ -24,7 +29,7 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date spelling in the archive, what it is read as, and how often it occurs."""
-    return date_spellings(read_table(spark, data_dir, ARCHIVE))
+    return feed_quality.date_spellings(read_table(spark, data_dir, ARCHIVE))
 
 
 def fingerprint_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,9 @@
--- uses: explode_results
-WITH parsed AS (
-    SELECT fetched_at, meta_last_updated, TRY_CAST(payload AS JSON) -> '$.meta.skip' AS skip_json,
-           if(json_type(skip_json) LIKE '%BIGINT', TRY_CAST(skip_json AS BIGINT), NULL) AS skipped,
-           if(skipped >= 0 AND skipped % 100 = 0, skipped, NULL) AS page_offset,
-           (SELECT count(*) FROM explode_results WHERE page_id = id) AS records
-    FROM raw_shortages
-)
-SELECT fetched_at::DATE AS run_date, count(*) AS page_count, sum(records)::BIGINT AS record_count,
-       count(*) FILTER (records = 0) AS empty_pages,
+-- uses: page_metadata
+SELECT run_date, count(*) AS page_count, sum(record_count)::BIGINT AS record_count,
+       count(*) FILTER (record_count = 0) AS empty_pages,
        count(*) FILTER (page_offset IS NULL) AS unplaced_pages,
        count(page_offset) - count(DISTINCT page_offset) AS repeated_pages,
        coalesce(max(page_offset) // 100 + 1 - count(DISTINCT page_offset), 0) AS missing_offsets,
        run_date - max(meta_last_updated) AS feed_lag_days
-FROM parsed
+FROM page_metadata
 GROUP BY run_date

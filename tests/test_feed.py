@@ -1,6 +1,8 @@
 """Paging, retries and landing. The live feed is given a stand-in for its HTTP call."""
 
 import json
+import os
+from datetime import datetime
 from urllib.error import HTTPError, URLError
 from urllib.parse import parse_qs, urlsplit
 
@@ -10,7 +12,7 @@ from rxledger.plans.daily import ingest
 from rxledger.queries.runs import ingest_feed_pages
 from rxledger.queries.sql import load_sql
 from rxledger.sources import feed
-from rxledger.sources.feed import HttpFeed, RecordedFeed
+from rxledger.sources.feed import HttpFeed, PageFiles, RecordedFeed
 from rxledger.tables import RAW, RESPONSES
 from tests.support import assert_same_rows, duck, export, response, rows_of
 
@@ -96,6 +98,19 @@ def test_pages_are_appended_whole_under_new_ids(store, tmp_path):
     assert [page[1:] for page in pages] == [(-(2**63), body), (2**62, body)] * 2
 
 
+def test_downloaded_pages_land_like_a_fetch(store, tmp_path):
+    folder = tmp_path / "pages"
+    folder.mkdir()
+    sizes = {"v2-0.json": 2, "v2 100.json": 1, "200.json": 0, "300.json": 5, "notes.json": 9}
+    for name, size in sizes.items():
+        (folder / name).write_text(json.dumps({"results": [{}] * size}, indent=2))
+        os.utime(folder / name, (86400, 86400))
+    assert landed(ingest(store, PageFiles(str(folder)), max_records=100)) == [(0, 2)]
+    landing = ingest(store, PageFiles(str(folder)))
+    assert landed(landing) == [(0, 2), (100, 1), (200, 0)]
+    assert set(rows_of(landing.pages, "fetched_at")) == {(datetime(1970, 1, 2),)}
+
+
 def test_the_recorded_fetch_lands_its_good_pages(spark, data_root):
     folder = f"{data_root}/sf0.01"
     pages, tables = ingest_feed_pages(spark, folder), duck(folder)
