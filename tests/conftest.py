@@ -4,6 +4,7 @@ import pytest
 
 from rxledger.session import build_session
 from rxledger.sources.store import TableStore
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +29,16 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session", params=["ordinary", "odd"])
+def folder(request, data_root, tmp_path_factory):
+    """A folder of exported tables: first ordinary ones, then deliberately awkward ones."""
+    if request.param == "ordinary":
+        return f"{data_root}/sf0.01"
+    path = tmp_path_factory.mktemp("odd")
+    write_odd_tables(path)
+    return str(path)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

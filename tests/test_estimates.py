@@ -14,19 +14,9 @@ from rxledger.queries.inputs import keyed_archive
 from rxledger.queries.sql import load_sql
 from rxledger.sources.parquet import read_table
 from rxledger.tables import CLEAN, Table
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, duck, frame, rows_of
 
 
-@pytest.fixture(scope="module", params=["ordinary", "odd"])
-def folder(request, data_root, tmp_path_factory):
-    if request.param == "ordinary":
-        return f"{data_root}/sf0.01"
-    path = tmp_path_factory.mktemp("odd")
-    write_odd_tables(path)
-    return str(path)
-
-
 @pytest.fixture(scope="module")
 def large(data_root):
     return f"{data_root}/sf0.1"
@@ -112,6 +102,17 @@ def test_resolution_model_ranks_well_without_seeing_the_future(spark, large):
     assert seen == pytest.approx(unseen, abs=1e-4)
 
 
+def test_every_unlabelled_or_held_out_row_gets_a_category_from_training(spark, folder):
+    query = """SELECT shortage_key, therapeutic_category,
+                      therapeutic_category IS NULL OR sha1(drug) < '3'
+               FROM source WHERE drug IS NOT NULL"""
+    named = exact(folder, query, "named_shortages")
+    imputed = models.impute_category(spark, folder).collect()
+    assert_same_rows((row[:2] for row in imputed), (row[:2] for row in named if row[2]))
+    trained_on = {category for _, category, asked in named if not asked}
+    assert {row.predicted_category for row in imputed} <= trained_on
+
+
 def test_categories_are_learned_from_the_training_rows_alone(spark, large):
     clean = read_table(spark, large, CLEAN)
     imputed = categories.impute_categories(clean)
@@ -125,15 +126,25 @@ def test_categories_are_learned_from_the_training_rows_alone(spark, large):
     assert rows_of(categories.impute_categories(scrambled), *columns) == rows_of(imputed, *columns)
 
 
-def test_the_forecast_beats_repeating_the_last_value(spark, large):
-    counts = exact(large, "FROM source", "daily_active_by_category")
+def forecast_errors(spark, folder):
+    """Check the forecast's rows; return its summed error and that of repeating the last value."""
+    counts = exact(folder, "FROM source", "daily_active_by_category")
     series = defaultdict(int, {(day, category): active for day, category, active in counts})
-    rows = models.forecast_active_shortages(spark, large).collect()
+    rows = models.forecast_active_shortages(spark, folder).collect()
     last_training_day = min(row.forecast_date for row in rows) - timedelta(days=1)
     assert len(rows) == 28 * len({c for d, c in series if d <= last_training_day})
     assert all(actual == series[day, category] for day, category, actual, _ in rows)
     model = sum(abs(actual - predicted) for _, _, actual, predicted in rows)
-    assert model < sum(abs(actual - series[last_training_day, c]) for _, c, actual, _ in rows)
+    return model, sum(abs(actual - series[last_training_day, c]) for _, c, actual, _ in rows)
+
+
+def test_the_forecast_beats_repeating_the_last_value(spark, large):
+    model, repeating = forecast_errors(spark, large)
+    assert model < repeating
+
+
+def test_the_forecast_covers_every_category_with_finite_values(spark, folder):
+    assert np.isfinite(forecast_errors(spark, folder)).all()
 
 
 def test_the_forecast_extends_a_trend_and_ignores_the_horizon(spark):
@@ -146,14 +157,18 @@ def test_the_forecast_extends_a_trend_and_ignores_the_horizon(spark):
     assert_same_rows(result, zip(days[10:], [None] * 4, [0, 500, 0, 0], [3.0, 1.0, 0.0, 0.0]))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_supplier_clusters_are_tight(spark, data_root, scale):
-    folder = f"{data_root}/{scale}"
+def test_equal_supplier_profiles_share_a_cluster(spark, folder):
     rows = models.cluster_companies(spark, folder).collect()
-    query = """SELECT company, count(*), avg(active::INT), count_if(status IS NOT DISTINCT FROM
-               'Resolved') / count(*) FROM source WHERE company IS NOT NULL GROUP BY ALL"""
+    query = """SELECT company, count(*), avg(active::INT),
+                      count(*) FILTER (status = 'Resolved') / count(*)
+               FROM source WHERE company IS NOT NULL GROUP BY ALL"""
     assert_same_rows((row[:4] for row in rows), exact(folder, query, "named_shortages"))
+    assert len({row[1:] for row in rows}) == len({row[1:4] for row in rows})
 
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_supplier_clusters_are_tight(spark, data_root, scale):
+    rows = models.cluster_companies(spark, f"{data_root}/{scale}").collect()
     points = np.array([(np.log(row.shortage_count), *row[2:4]) for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     labels = np.array([row.cluster_no for row in rows])

@@ -111,8 +111,7 @@ def test_downloaded_pages_land_like_a_fetch(store, tmp_path):
     assert set(rows_of(landing.pages, "fetched_at")) == {(datetime(1970, 1, 2),)}
 
 
-def test_the_recorded_fetch_lands_its_good_pages(spark, data_root):
-    folder = f"{data_root}/sf0.01"
+def test_the_recorded_fetch_lands_its_good_pages(spark, folder):
     pages, tables = ingest_feed_pages(spark, folder), duck(folder)
     columns = "response_id, page_offset, requested_at, meta_last_updated, element_count"
     expected = tables.sql(f"SELECT {columns} FROM ({load_sql('fetched_pages')})").fetchall()
