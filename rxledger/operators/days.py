@@ -115,7 +115,8 @@ def arrange_by_day(rows: DataFrame, column: str, day_count: int) -> DataFrame:
     if day_count <= 1:
         return rows
     if day_count <= _FEW_DAYS:
-        return rows.hint("rebalance", column)
+        # Enough partitions that days seldom hash together; the empty ones are merged away.
+        return rows.hint("rebalance", 4 * day_count**2, column)
     # Rebalancing looks at bytes only, and would have one task create the files of all small days.
     return rows.repartitionByRange(_shuffle_width(rows), column, "shortage_key")
 
