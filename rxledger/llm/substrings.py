@@ -85,7 +85,12 @@ def _find_repeats(documents: DataFrame, min_words: int, seed_words: int) -> Data
     )
     seeded = documents.join(per_document, "doc_id").sortWithinPartitions("doc_id")
     found = _tie_across_batches(map_batches(seeded, extend, f"{_PLACES}, length int"))
-    return found.where("source_id < doc_id").drop("key")
+    # A window that was tied to an equal one of its own document shares that one's source.
+    lead = F.expr("IF(source_id = doc_id, source_start, start)")
+    alike = Window.partitionBy("doc_id", lead, "length")
+    source = F.min(F.struct("source_id", "source_start")).over(alike)
+    sourced = found.repartition("doc_id").withColumn("source", source)
+    return sourced.select("doc_id", "start", "length", "source.*").where("source_id < doc_id")
 
 
 def _seed_links(documents: DataFrame, min_words: int, seed_words: int) -> DataFrame:
@@ -103,8 +108,8 @@ def _seed_links(documents: DataFrame, min_words: int, seed_words: int) -> DataFr
 
     # Sorted rows also make a retried task form the same batches.
     seeds = map_batches(documents.sortWithinPartitions("doc_id"), seed, _PLACES)
-    links = _tie_across_batches(seeds).where("doc_id != source_id OR start != source_start")
-    links = materialize(links.withColumn("local", F.isnull("key")).drop("key"), "seed-links")
+    links = _tie_across_batches(seeds).withColumn("local", F.isnull("key")).drop("key")
+    links = materialize(links, "seed-links")
     direct, local = (links.where(F.col("local") == kind).drop("local") for kind in (False, True))
     onward = direct.toDF("source_id", "source_start", "origin_id", "origin_start")
     forwarded = local.join(onward, ["source_id", "source_start"], "left").selectExpr(
@@ -176,7 +181,7 @@ def _tie_within_batch(places: list[np.ndarray]) -> Columns:
 
 
 def _tie_across_batches(places: DataFrame) -> DataFrame:
-    """Give the places that have a key its first place in the corpus as source."""
+    """Give the places that have a key its first place in the corpus as source; drop that one."""
     spread = places.withColumn("key", F.coalesce("key", F.xxhash64("doc_id", "start")))
     so_far = Window.unboundedPreceding, Window.currentRow
     in_order = Window.partitionBy("key").orderBy("doc_id", "start").rowsBetween(*so_far)
@@ -186,7 +191,7 @@ def _tie_across_batches(places: DataFrame) -> DataFrame:
             "source_id": F.coalesce("source_id", F.first("doc_id").over(in_order)),
             "source_start": F.coalesce("source_start", F.first("start").over(in_order)),
         }
-    )
+    ).where("doc_id != source_id OR start != source_start")
 
 
 def _unnest(lists: pa.ListArray, *names: str) -> list[np.ndarray]:
