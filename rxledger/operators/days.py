@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import day_array
 
 ONE_DAY = timedelta(days=1)
-_FEW_DAYS = 31
 
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
@@ -110,15 +109,9 @@ def count_open_ranges(
     return expand_ranges(levels.where("key_count > 0"), days, name).select(name, *by, "key_count")
 
 
-def arrange_by_day(rows: DataFrame, column: str, day_count: int) -> DataFrame:
-    """Partition keyed rows for a write by day: few files per day, yet several for a big one."""
-    if day_count <= 1:
-        return rows
-    if day_count <= _FEW_DAYS:
-        # Enough partitions that days seldom hash together; the empty ones are merged away.
-        return rows.hint("rebalance", 4 * day_count**2, column)
-    # Rebalancing looks at bytes only, and would have one task create the files of all small days.
-    return rows.repartitionByRange(_shuffle_width(rows), column, "shortage_key")
+def arrange_by_day(rows: DataFrame, column: str) -> DataFrame:
+    """Partition the rows of many days for a write: few files per day, yet several for a big one."""
+    return rows.hint("rebalance", column)
 
 
 def _shuffle_width(rows: DataFrame) -> int:

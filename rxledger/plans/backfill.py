@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import array_constant, day_array, is_one_of
 from rxledger.operators import kpis
-from rxledger.operators.days import count_open_ranges, distinct_days, with_eves
+from rxledger.operators.days import arrange_by_day, count_open_ranges, distinct_days, with_eves
 from rxledger.operators.merge import merge_newest
 from rxledger.operators.records import day_records, keep_last, normalize, page_records
 from rxledger.operators.snapshots import changes_since_yesterday
@@ -19,9 +19,8 @@ from rxledger.operators.timeline import build_timeline, timeline_changes, timeli
 from rxledger.parallel import in_parallel
 from rxledger.plans.daily import store_changes, store_kpis, store_snapshots
 from rxledger.scratch import materialize
-from rxledger.sources.parquet import spread
 from rxledger.sources.store import TableStore, Written
-from rxledger.tables import CLEAN, FIELDS, RAW, SNAPSHOTS
+from rxledger.tables import CHANGES, CLEAN, FIELDS, RAW, SNAPSHOTS
 
 
 def last_fetches(pages: DataFrame) -> dict[date, datetime]:
@@ -46,7 +45,7 @@ def backfill(store: TableStore, run_time: datetime, since: date | None = None) -
     runs = last_fetches(pages)
     days = sorted(runs)
     if days:
-        loads = as_loads(day_records(page_records(spread(pages, "id"))), runs)
+        loads = as_loads(day_records(page_records(pages)), runs)
         replay_runs(store, store.read(CLEAN), loads, days, run_time)
     return days
 
@@ -64,11 +63,12 @@ def replay_runs(
 
     def log_and_measure() -> None:
         changes = changes_since_yesterday(snapshots.union(baselines), days)
-        logged = store_changes(store, changes, days, run_time).rows
+        logged = store_changes(store, arrange_by_day(changes, CHANGES.day), days, run_time).rows
         figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
         store_kpis(store, figures, days, run_time)
 
-    in_parallel(store.spark, [partial(store_snapshots, store, snapshots, days), log_and_measure])
+    arranged = arrange_by_day(snapshots, SNAPSHOTS.day)
+    in_parallel(store.spark, [partial(store_snapshots, store, arranged, days), log_and_measure])
     store.replace(CLEAN, timeline.where("valid_to IS NULL"))
 
 
@@ -76,7 +76,7 @@ def backfill_changes(store: TableStore, run_time: datetime) -> Written:
     """Recompute the changes of every stored snapshot but the oldest, which has no baseline."""
     days = store.days(SNAPSHOTS)[1:]
     changes = changes_since_yesterday(store.read(SNAPSHOTS), days)
-    return store_changes(store, changes, days, run_time)
+    return store_changes(store, arrange_by_day(changes, CHANGES.day), days, run_time)
 
 
 def rebuild_history(store: TableStore, records: DataFrame, run_time: datetime) -> DataFrame:
@@ -98,7 +98,7 @@ def rebuild_history(store: TableStore, records: DataFrame, run_time: datetime) -
     changes = timeline_changes(timeline, days)
     figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), changes, days)
     writes = [
-        partial(store_changes, store, changes, days, run_time),
+        partial(store_changes, store, arrange_by_day(changes, CHANGES.day), days, run_time),
         partial(store_kpis, store, figures, days, run_time),
     ]
     logged, measured = in_parallel(store.spark, writes)
@@ -117,5 +117,5 @@ def rebuild_clean(store: TableStore, records: DataFrame) -> Written:
 
 def merge_raw_log(store: TableStore) -> Written:
     """Merge the whole raw log into the clean table, never replacing newer by older information."""
-    records = normalize(page_records(spread(store.read(RAW), "id")))
+    records = normalize(page_records(store.read(RAW)))
     return store.replace(CLEAN, merge_newest(store.read(CLEAN), records))

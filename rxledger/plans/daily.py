@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_one_of, utc_literal
 from rxledger.operators import kpis, snapshots
-from rxledger.operators.days import ONE_DAY, arrange_by_day
+from rxledger.operators.days import ONE_DAY
 from rxledger.operators.merge import upsert
 from rxledger.operators.pages import FAILURES, LANDED, as_raw_pages, classify_responses
 from rxledger.operators.records import page_records, winning_records
 from rxledger.scratch import cached, materialize
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
-from rxledger.sources.parquet import spread
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, SNAPSHOTS
 
@@ -67,7 +66,7 @@ def in_scope(run: DataFrame, scope: Scope) -> DataFrame:
     if scope == "page":
         last_id = run.agg(F.max_by("id", F.struct("fetched_at", "id"))).scalar()
         return run.where(F.col("id") == last_id)
-    return spread(run, "id")
+    return run
 
 
 def load_pages(store: TableStore, pages: DataFrame, run_time: datetime) -> int:
@@ -168,7 +167,7 @@ def summarize_runs(store: TableStore, days: Collection[date]) -> DataFrame:
 
 def store_snapshots(store: TableStore, rows: DataFrame, days: Collection[date]) -> Written:
     """Replace the snapshots of ``days``."""
-    written = store.replace_days(SNAPSHOTS, arrange_by_day(rows, "snapshot_date", len(days)), days)
+    written = store.replace_days(SNAPSHOTS, rows, days)
     log.info("stored %d snapshot rows", written.row_count)
     return written
 
@@ -177,7 +176,7 @@ def store_changes(
     store: TableStore, rows: DataFrame, days: Collection[date], run_time: datetime
 ) -> Written:
     """Replace the changes of ``days``. New ids lie above all stored ones, and have gaps."""
-    stamped = arrange_by_day(rows, "change_date", len(days)).withColumns(
+    stamped = rows.withColumns(
         {
             "id": F.monotonically_increasing_id() + store.next_id(CHANGES),
             "created_at": utc_literal(run_time),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger.operators.records import archive_records
 from rxledger.scratch import scratch_folder
 from rxledger.sources.feed import RecordedFeed
-from rxledger.sources.parquet import read_table, spread, table_path
+from rxledger.sources.parquet import read_table, table_path
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARCHIVE, RAW, RESPONSES, Table
 
@@ -32,13 +32,13 @@ def recorded_feed(data_dir: str) -> RecordedFeed:
 
 
 def raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw log, for queries that parse it."""
-    return spread(read_table(spark, data_dir, RAW), "id")
+    """The raw log."""
+    return read_table(spark, data_dir, RAW)
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived records, for queries that key or normalize them."""
-    return spread(read_table(spark, data_dir, ARCHIVE), "page_id")
+    """The archived records."""
+    return read_table(spark, data_dir, ARCHIVE)
 
 
 def keyed_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.tables import Table
 
-# By default, Spark never cuts files into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-# Compressed input that is worth a task of its own when every row has to be parsed and hashed.
-_BYTES_PER_PARSING_TASK = 256 * 1024
-
 
 def table_path(folder: str, table: Table) -> str:
     """Where a folder of exported tables keeps ``table``."""
@@ -28,19 +23,6 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_parquet(spark, table_path(folder, table), table)
 
 
-def spread(scan: DataFrame, by: str) -> DataFrame:
-    """Prepare a file scan for a job that does much work per row.
-
-    Feed text compresses so well that a few megabytes keep one core busy for seconds. Files too
-    small to be split over the cores are therefore spread by a shuffle; larger ones are left alone.
-    """
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_PARSING_TASK)
-    if tasks < 2 * (1 + size // _SMALLEST_SPLIT_BYTES) or tasks < 2 * len(scan.inputFiles()):
-        return scan
-    return scan.repartition(tasks, by)
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Give ``rows`` exactly the table's columns and types; absent columns become null."""
     sources = {name: name for name in rows.columns}
