@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date, datetime
 from typing import Literal, get_args
 
@@ -19,9 +18,9 @@ from rxledger.functions.dates import is_one_of, utc_literal
 from rxledger.operators import kpis, snapshots
 from rxledger.operators.days import ONE_DAY
 from rxledger.operators.merge import upsert
-from rxledger.operators.pages import FAILURES, LANDED, as_raw_pages, classify_responses
 from rxledger.operators.records import page_records, winning_records
-from rxledger.scratch import cached, materialize
+from rxledger.plans.fetch import FeedOutage, ingest
+from rxledger.scratch import materialize
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, SNAPSHOTS
@@ -34,33 +33,6 @@ SCOPES, BASELINES = get_args(Scope), get_args(Baseline)
 STAGES = ("ingest", "transform", "snapshot", "changes", "kpis")
 
 
-@dataclass(frozen=True)
-class Landing:
-    """The pages that a fetch added to the raw log, and its failed responses by outcome."""
-
-    pages: DataFrame
-    page_count: int
-    failures: dict[str, int]
-
-
-def ingest(store: TableStore, feed: Feed, max_records: int | None = DEFAULT_MAX_RECORDS) -> Landing:
-    """Append the feed's good responses to the raw log, up to and including its first empty page."""
-    with cached(classify_responses(feed.fetch(store.spark, max_records))) as responses:
-        [tally] = responses.agg(
-            F.expr("min(page_offset) FILTER (WHERE element_count = 0) AS end_offset"),
-            *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in FAILURES),
-        ).collect()
-        landed = responses.where(F.col("outcome") == LANDED)
-        if tally.end_offset is not None:
-            landed = landed.where(F.col("page_offset") <= tally.end_offset)
-        pages = store.append(RAW, as_raw_pages(landed, store.next_id(RAW)))
-    failures = {outcome: tally[outcome] for outcome in FAILURES if tally[outcome]}
-    log.info("stored %d pages", pages.row_count)
-    if failures:
-        log.warning("failed responses: %s", failures)
-    return Landing(pages.rows, pages.row_count, failures)
-
-
 def in_scope(run: DataFrame, scope: Scope) -> DataFrame:
     """All pages of a run, or only the one that was fetched last."""
     if scope == "page":
@@ -138,6 +110,7 @@ def run_daily(
     """Run the ``STAGES`` up to ``stop_after`` and return the count that each one reported.
 
     All stages share ``as_of`` and ``run_time``, so a run that crosses midnight stays on one day.
+    If the feed dies, the pages that came are kept and ``FeedOutage`` is raised before any is loaded.
     """
     for value, allowed in ((scope, SCOPES), (baseline, BASELINES), (stop_after, STAGES)):
         if value not in allowed:
@@ -145,6 +118,8 @@ def run_daily(
     for table in LEDGER:
         store.create(table)
     landing = ingest(store, feed, max_records)
+    if landing.feed_died:
+        raise FeedOutage(landing)
     stages = {
         "ingest": lambda: landing.page_count,
         "transform": lambda: load_pages(store, in_scope(landing.pages, scope), run_time),

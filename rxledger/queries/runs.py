@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import utc_now
 from rxledger.plans import backfill, daily
+from rxledger.plans.fetch import ingest
 from rxledger.plans.migrate import migrate
 from rxledger.queries.inputs import (
     REPORT_DAY,
@@ -29,7 +30,7 @@ def ingest_feed_pages(
 ) -> DataFrame:
     """Land the recorded fetch in the raw log, and list the pages that were appended."""
     store = scratch_store(spark, data_dir, RAW)
-    return daily.ingest(store, recorded_feed(data_dir), max_records).pages.select(
+    return ingest(store, recorded_feed(data_dir), max_records).pages.select(
         "response_id", "page_offset", "fetched_at", "meta_last_updated", "element_count", "id"
     )
 

@@ -8,13 +8,15 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from rxledger.plans.daily import ingest
+from rxledger.plans.daily import run_daily
+from rxledger.plans.fetch import FeedOutage, ingest
 from rxledger.queries.runs import ingest_feed_pages
 from rxledger.queries.sql import load_sql
 from rxledger.sources import feed
 from rxledger.sources.feed import HttpFeed, PageFiles, RecordedFeed
-from rxledger.tables import RAW, RESPONSES
-from tests.support import assert_same_rows, duck, export, response, rows_of
+from rxledger.tables import KPIS, RAW, RESPONSES
+from tests.scenario import NOW
+from tests.support import assert_same_rows, duck, export, ledger_state, response, rows_of
 
 # Made up for the test.
 API_KEY = "not-a-real-key"
@@ -49,6 +51,11 @@ def test_max_records_bounds_the_offset(store):
     assert ingest(store, live_feed(1000)).page_count == 5
 
 
+def test_reaching_max_records_is_reported(store, caplog):
+    assert not ingest(store, live_feed(400)).capped and "max_records" not in caplog.text
+    assert ingest(store, live_feed(401)).capped and "max_records=500" in caplog.text
+
+
 @pytest.mark.parametrize("connections", [1, 4])
 def test_the_first_empty_page_is_stored_and_ends_the_fetch(store, connections):
     landing = ingest(store, live_feed(150, connections=connections), max_records=None)
@@ -61,10 +68,31 @@ def test_failed_tries_are_repeated_and_reported(store):
     assert landing.failures == {"http_error": 2, "bad_body": 2, "bad_meta": 1}
 
 
-def test_a_dead_feed_is_given_up(store):
-    dead = live_feed(10**6, failures=dict.fromkeys(range(0, 10**6, 100), 3))
-    landing = ingest(store, dead, max_records=None)
-    assert (landing.page_count, sum(landing.failures.values())) == (0, 9)
+def test_the_fetch_goes_on_past_an_outage_and_reports_the_gap(store, caplog):
+    landing = ingest(store, live_feed(1000, dict.fromkeys([100, 200, 300], 3)), max_records=None)
+    assert [offset for offset, _ in landed(landing)] == [0, *range(400, 1001, 100)]
+    assert rows_of(landing.unanswered) == [(100,), (200,), (300,)]
+    assert not landing.feed_died and "100, 200, 300" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "failing, connections, max_records, pages",
+    [
+        (range(0, 10**4, 100), 1, None, 0),
+        (range(200, 10**4, 100), 1, None, 2),
+        (range(300, 10**4, 100), 1, 500, 3),
+        (range(100, 10**4, 200), 2, None, 21),
+    ],
+    ids=["from the start", "midway", "before the cap", "one of two connections"],
+)
+def test_a_dead_feed_fails_the_run_until_it_is_back(store, failing, connections, max_records, pages):
+    dead = live_feed(4000, dict.fromkeys(failing, 3), connections=connections)
+    with pytest.raises(FeedOutage, match=f"starting with {failing[0]}, {failing[1]}"):
+        run_daily(store, dead, NOW.date(), NOW, max_records=max_records)
+    assert store.read(RAW).count() == pages and not any(ledger_state(store).values())
+    if pages == 2:
+        run_daily(store, live_feed(4000), NOW.date(), NOW, max_records=None)
+        assert rows_of(store.read(KPIS), "new_shortages") == [(4000,)]
 
 
 def test_the_api_key_is_not_shown():
