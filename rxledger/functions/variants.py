@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's names for variant types, and JSON's. All other variant types are numbers.
@@ -14,15 +16,35 @@ _JSON_TYPES = {
     "BOOLEAN": "boolean",
 }
 
+# No text can contain this by design, since it is drawn when the library is loaded.
+_END_MARKER = uuid4().hex
+
+# Spark's parser refuses a whole document for one huge member name or number. This pattern walks
+# over all strings; it empties such a name, which no known member has, and shortens such a number.
+_STRING_CONTENT = r"""(?: [^"\\\x00-\x1F]++ | \\["\\/bfnrt] | \\u\p{XDigit}{4} )*+"""
+_OVERSIZED = rf"""(?sx)
+      (") (?= (?: [^"\\] | \\. ){{10000}}+ ) {_STRING_CONTENT} (" \s*+ :)
+    | (" (?: [^"\\]++ | \\. )*+ "?)
+    | (\d{{300}}) \d++
+"""
+
 
-def parse_document(text: Column | str) -> Column:
-    """JSON text as a variant, or null if it is not valid.
+def with_document(rows: DataFrame, text_column: str, name: str) -> DataFrame:
+    """Add a column of JSON text as the variant ``name``, which is null if the text is not valid.
 
-    Spark stops reading after the first value and would accept ``{} junk``. Nesting the text in an
-    envelope makes the parser read to its end.
+    Spark stops reading after the first value and would accept ``{} junk``. So the text is put in
+    an array, and counts only if the next element is the marker that was put after it. Text is read
+    a second time, without oversized names and numbers, only if the first reading fails.
     """
-    envelope = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(envelope), "$[0].document", "variant")
+
+    def enclosed(text: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+
+    text = F.col(text_column)
+    envelope = F.coalesce(enclosed(text), enclosed(F.regexp_replace(text, _OVERSIZED, "$1$2$3$4")))
+    whole = as_text(name, "$[1]") == _END_MARKER
+    document = F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
+    return rows.withColumn(name, envelope).withColumn(name, document)
 
 
 def is_object(value: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import parse_iso_date
-from rxledger.functions.variants import as_text, is_object, parse_document
+from rxledger.functions.variants import as_text, is_object, with_document
 
 # What can become of a response.
 LANDED = "landed"
@@ -20,7 +20,7 @@ def with_page(rows: DataFrame, text_column: str) -> DataFrame:
     whole, and offers the other behaviour only as a session setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn("page", parse_document(text_column))
+    return with_document(rows, text_column, "page")
 
 
 def page_results(element_type: str) -> Column:

@@ -1,14 +1,19 @@
 """Keys, page parsing and fingerprints of stored rows."""
 
+import json
 from datetime import datetime
 
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rxledger.operators.ledger_quality import fingerprint_integrity
+from rxledger.operators.pages import classify_responses
 from rxledger.operators.records import page_records
 from rxledger.sources.parquet import read_table
-from rxledger.tables import CLEAN, RAW
-from tests.support import frame, raw_page, rows_of
+from rxledger.tables import CLEAN, RAW, RESPONSES
+from tests.support import frame, raw_page, response, rows_of
 
 
 def column_of(spark, results, column):
@@ -46,6 +51,41 @@ def test_the_last_of_two_equally_named_members_counts(spark):
     assert rows_of(page_records(raw), "status") == [("Resolved",)]
 
 
+def outcomes_of(spark, bodies):
+    responses = frame(spark, RESPONSES, (response(n, 0, body) for n, body in enumerate(bodies)))
+    return [outcome for _, outcome in rows_of(classify_responses(responses), "response_id", "outcome")]
+
+
+def test_nothing_may_follow_a_page(spark):
+    # Deliberately corrupted pages, made up for the test.
+    tails = [',"x":1', "}]<html>502", "]", ",1", ',"x"]', "{}", " \n"]
+    assert outcomes_of(spark, ['{"results": [{}]}' + tail for tail in tails]) == ["bad_body"] * 6 + ["landed"]
+
+
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@given(st.text('{}[],:"\\ 0-.e\n', max_size=3), st.integers(0, 2))
+@settings(deadline=None, max_examples=25)
+def test_a_damaged_page_lands_exactly_if_it_is_still_a_json_object(spark, inserted, removed):
+    page = '{"results": [{"a": "b\\"", "c": -10.5e1}, null], "d": {}}'
+    bodies = [page[:at] + inserted + page[at + removed :] for at in range(len(page) + 1)]
+    assert [outcome == "landed" for outcome in outcomes_of(spark, bodies)] == list(map(is_json_object, bodies))
+
+
+@pytest.mark.parametrize("member", ['"n": 1' + "0" * 1200, '"' + 'n\\"' * 30_000 + '" : 1'], ids=["number", "name"])
+def test_an_oversized_unknown_member_does_not_cost_the_page(spark, member):
+    name = "7" * 20_000
+    payload = f'{{"results": [{{"generic_name": "{name}", {member}, "status": "Current"}}]}}'
+    raw = frame(spark, RAW, [{"id": 1, "fetched_at": datetime(2024, 3, 1), "payload": payload}])
+    assert rows_of(page_records(raw), "generic_name", "status") == [(name, "Current")]
+    assert outcomes_of(spark, [payload, payload[:-1]]) == ["landed", "bad_body"]
+
+
 def test_only_an_edited_row_fails_its_stored_fingerprint(spark, data_root):
     clean = read_table(spark, f"{data_root}/sf0.01", CLEAN)
     victim = clean.first().shortage_key
