@@ -40,10 +40,15 @@ def runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
 
 
+def depths(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How many of the half-open intervals each position lies in."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps[:size])
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Whether each position lies in any of the half-open intervals."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
+    return depths(starts, ends, size) > 0
 
 
 def index_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:

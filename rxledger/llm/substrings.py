@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.llm.arrays import covered, owners_of, ranges, runs, struct_lists
+from rxledger.llm.arrays import covered, depths, owners_of, ranges, runs, struct_lists
 from rxledger.llm.corpus import Columns, map_batches, map_texts, text_chunks, texts
 from rxledger.llm.words import Words, ngram_hashes
 from rxledger.scratch import materialize
@@ -218,38 +218,38 @@ def _extend(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> tuple[Col
     ids, words = chunk["doc_id"].to_numpy(), Words(chunk["text"])
     hashes = words.hashes()
     quoted = Words(chunk["stretches"].flatten().field("passage"))
-    *per_stretch, source_from = _unnest(
-        chunk["stretches"], "source_id", "shift", "first_seed", "last_seed", "source_from"
+    row, source, source_from, shift, first_seed, last_seed = _unnest(
+        chunk["stretches"], "source_id", "source_from", "shift", "first_seed", "last_seed"
     )
-    row, source, shift, first_seed, last_seed = (np.repeat(x, quoted.counts) for x in per_stretch)
-
-    # Lay each quoted word beside the word on its diagonal.
-    source_position = ranges(source_from, quoted.counts)
-    position, origin = source_position + shift, words.bounds[row]
-    inside = (position >= 0) & (position < words.counts[row])
-    beside = origin + np.where(inside, position, 0)
-    begin, end = runs(inside & (hashes[beside] == quoted.hashes()), quoted.bounds)
-    long = end - begin >= min_words
-    begin, windows = begin[long], (end - begin)[long] - min_words + 1
-
-    anchor = _winnow(ngram_hashes(hashes, seed_words), min_words - seed_words + 1)[beside] - origin
-    seeded = inside & (position + min_words <= words.counts[row])
-    seeded &= (first_seed <= anchor) & (anchor <= last_seed)
-    doubt = np.zeros(len(words), bool)
-    doubt[beside[seeded & ~covered(begin, begin + windows, len(quoted))]] = True
+    origin, limit = words.bounds[row], words.bounds[row + 1]
 
-    foreign = source[begin] != ids[row[begin]]
-    begin, windows = begin[foreign], windows[foreign]
-    doubt &= ~covered(beside[begin], beside[begin] + windows, len(words))
+    # Lay each quoted word beside the word on its diagonal, and find the long runs of equal ones.
+    stretch, beside = owners_of(quoted.counts), ranges(origin + source_from + shift, quoted.counts)
+    equal = hashes.take(beside, mode="clip") == quoted.hashes()
+    begin, end = runs(equal & (origin[stretch] <= beside) & (beside < limit[stretch]), quoted.bounds)
+    long = end - begin >= min_words
+    stretch, start, length = stretch[begin[long]], beside[begin[long]], (end - begin)[long]
+    matched = np.stack([start, start + length - min_words + 1])
+    foreign = source[stretch] != ids[row[stretch]]
+
+    # A window is in doubt if a stretch holds its anchor and yet does not match it.
+    anchors = _winnow(ngram_hashes(hashes, seed_words), min_words - seed_words + 1)
+    seeded = np.searchsorted(anchors, [origin + first_seed, origin + last_seed + 1])
+    settled = matched.clip(*seeded[:, stretch])
+    doubt = depths(*seeded, len(words)) > depths(*settled, len(words))
+    doubt &= ~covered(*matched[:, foreign], len(words))
+    windows = words.window_starts(min_words)
+
+    stretch, position = stretch[foreign], (start - origin[stretch])[foreign]
     matches = {
-        "key": pa.nulls(len(begin), pa.int64()),
-        "doc_id": ids[row[begin]],
-        "start": position[begin],
-        "source_id": source[begin],
-        "source_start": source_position[begin],
-        "length": windows + min_words - 1,
+        "key": pa.nulls(len(stretch), pa.int64()),
+        "doc_id": ids[row[stretch]],
+        "start": position,
+        "source_id": source[stretch],
+        "source_start": position - shift[stretch],
+        "length": length[foreign],
     }
-    return matches, _places(chunk, words, ngram_hashes(hashes, min_words), np.flatnonzero(doubt))
+    return matches, _places(chunk, words, ngram_hashes(hashes, min_words), windows[doubt[windows]])
 
 
 def _cut(text: pa.Array, cuts: pa.Array) -> pa.Array:
