@@ -58,9 +58,9 @@ def slabs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield from (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
-def text_chunks(column: pa.Array) -> Iterator[slice]:
-    """Slices of about ``CHUNK_BYTES`` of whole texts."""
-    return slabs(pc.binary_length(column).to_numpy(), CHUNK_BYTES)
+def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of whole texts, of about ``size`` bytes each."""
+    return slabs(pc.binary_length(column).to_numpy(), size)
 
 
 def map_batches(

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.llm.arrays import bounds_of, index_in, owners_of, ranges, runs, struct_lists, sums
-from rxledger.llm.corpus import Columns, map_batches, map_texts, slabs, texts, without
+from rxledger.llm.corpus import Columns, map_batches, map_texts, text_chunks, texts, without
 from rxledger.llm.crf import ChainCrf, fit_crf
 from rxledger.llm.words import Words, mix, ngram_hashes
 from rxledger.scratch import materialize
@@ -24,6 +24,7 @@ from rxledger.scratch import materialize
 _STEM_BYTES = (4, 5, 6, 7)
 _SNIPPET_WORDS = 16
 _FAMILY_HASHES = 3
+_MAX_VOTES = 3
 _COUNTED_AT_ONCE_BYTES = 2 << 20
 # A cue is marked only if it has this share of the evidence of its document's strongest one.
 _RELATIVE_EVIDENCE = 0.1
@@ -92,7 +93,7 @@ def fit_tagger(snippets: DataFrame, max_snippets: int = 6000) -> ChainCrf:
     return fit_crf(_token_features(words), flat, words.bounds, np.array(importance))
 
 
-def label_tokens(labelled: DataFrame, min_evidence: float = 8.0, max_cues: int = 50_000) -> DataFrame:
+def label_tokens(labelled: DataFrame, min_evidence: float = 7.0, max_cues: int = 50_000) -> DataFrame:
     """Cut ``text``s with a boolean ``toxic`` into snippets, and tag their words.
 
     A cue is a word or stem whose documents are mostly toxic, with a log-likelihood ratio of
@@ -156,31 +157,40 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int
 def _cues(labelled: DataFrame, min_evidence: float) -> DataFrame:
     """Every ``cue`` with its ``evidence``."""
 
-    def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in slabs(batch["bytes"].to_numpy(), _COUNTED_AT_ONCE_BYTES):
-                words = Words(batch["text"][part], folded=True)
-                owners = owners_of(words.counts)
-                toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)[owners]
-                for feature in _token_features(words):
-                    _, once = np.unique(feature + owners.view(np.uint64), return_index=True)
-                    cues, kinds, counts = np.unique(
-                        feature[once], return_inverse=True, return_counts=True
-                    )
-                    hits = np.bincount(kinds[toxic[once]], minlength=len(cues))
-                    yield {"cue": cues.view(np.int64), "hits": hits, "seen": counts}
+            for part in text_chunks(batch["text"], _COUNTED_AT_ONCE_BYTES):
+                yield from _votes(batch[part])
 
     total, positives = labelled.agg(F.count("*"), F.count_if("toxic")).first()
     chance = (positives + 0.5) / (total + 1)
-    sized = labelled.select("text", "toxic", F.octet_length("text").alias("bytes"))
-    counted = map_batches(sized, count_documents, "cue long, hits int, seen int")
-    hits, seen = F.sum("hits"), F.sum("seen")
+    counted = map_batches(labelled, count_votes, "cue long, toxic_votes int, votes int")
+    toxic, votes = F.sum("toxic_votes"), F.sum("votes")
     evidence = sum(
-        F.zeroifnull(count * F.log(count / (seen * share)))
-        for count, share in ((hits, chance), (seen - hits, 1 - chance))
+        F.zeroifnull(count * F.log(count / (votes * share)))
+        for count, share in ((toxic, chance), (votes - toxic, 1 - chance))
     )
-    weighed = counted.groupBy("cue").agg(evidence.alias("evidence"), (hits / seen).alias("purity"))
-    return weighed.where((F.col("evidence") >= min_evidence) & (F.col("purity") >= (1 + chance) / 2))
+    mostly_toxic = toxic / votes >= (1 + chance) / 2
+    weighed = counted.groupBy("cue").agg(F.when(mostly_toxic, evidence).alias("evidence"))
+    return weighed.where(F.col("evidence") >= min_evidence)
+
+
+def _votes(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    """A document votes for a word once, and for a stem once per different word, within a limit."""
+    words = Words(chunk["text"], folded=True)
+    features, owners = _token_features(words), owners_of(words.counts).view(np.uint64)
+    _, distinct = np.unique(features[0] + owners, return_index=True)
+    owners = owners[distinct]
+    toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[owners]
+    for feature in features[:, distinct]:
+        _, first, forms = np.unique(feature + owners, return_index=True, return_counts=True)
+        cues, kinds = np.unique(feature[first], return_inverse=True)
+        votes = np.minimum(forms, _MAX_VOTES)
+        yield {
+            "cue": cues.view(np.int64),
+            "toxic_votes": np.bincount(kinds, votes * toxic[first]).astype(np.int32),
+            "votes": np.bincount(kinds, votes).astype(np.int32),
+        }
 
 
 def _tag(documents: DataFrame, model: ToxicityModel) -> DataFrame:
