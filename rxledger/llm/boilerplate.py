@@ -69,7 +69,9 @@ def _normalized(line: Column) -> Column:
 
 
 def _verdicts(pages: DataFrame, limits: LineLimits) -> DataFrame:
-    lines = pages.select("doc_id", "host", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    lines = pages.select(
+        "doc_id", "host", F.posexplode(F.split("text", "\n")).alias("number", "raw")
+    )
     lines = lines.select(
         "doc_id",
         "host",

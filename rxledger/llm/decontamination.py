@@ -86,8 +86,10 @@ def find_leaks(
     items = with_offsets(items, ["doc_id"], before=F.octet_length("text").cast("long"))
     items = materialize(items.withColumn("block", F.expr(f"before DIV {block_bytes}")), "items")
     blocks = sorted(row.block for row in items.select("block").distinct().collect())
-    found = [_search(documents, items.where(F.col("block") == n), criteria) for n in blocks]
-    return reduce(DataFrame.union, found) if found else docs.sparkSession.createDataFrame([], _LEAKS)
+    if not blocks:
+        return docs.sparkSession.createDataFrame([], _LEAKS)
+    found = (_search(documents, items.where(F.col("block") == n), criteria) for n in blocks)
+    return reduce(DataFrame.union, found)
 
 
 def drop_contaminated(
@@ -120,7 +122,8 @@ def _search(documents: DataFrame, block: DataFrame, criteria: Criteria) -> DataF
         for row, number, first, end in _passages(words, hashes, items, criteria.seed_words):
             item = items.words[items.bounds[number] : items.bounds[number + 1]]
             score, length = smith_waterman(item, hashes[first:end])
-            if score >= max(criteria.required_score(len(item)), best.get((row, number), [0])[0] + 1):
+            so_far = best.get((row, number), [0])[0]
+            if score > so_far and score >= criteria.required_score(len(item)):
                 end = first + length
                 _, length = smith_waterman(item[::-1], hashes[first:end][::-1])
                 best[row, number] = score, end - length, end

@@ -55,7 +55,7 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest their turns and trained text as read back from the output."""
+    """Format conversations, and digest the turns and trained text that are read back."""
     template = chat.ChatTemplate(train_when_rejected=True)
     lines = F.transform(
         chat.parse_turns(F.col("text"), template),

@@ -77,7 +77,7 @@ def assign_shards(docs: DataFrame, shards: int, probes: int = 1024) -> DataFrame
 
 
 def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
-    """Write the documents to ``folder/shard=N`` in slot order. These two columns replace any own."""
+    """Write the documents to ``folder/shard=N`` in slot order. Both columns replace any own."""
     places = assign_shards(docs, shards).select("doc_id", "shard", "slot")
     placed = unique_documents(docs).drop("shard", "slot").join(places, "doc_id")
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")

@@ -28,6 +28,7 @@ from rxledger.scratch import materialize
 
 # A place has either its source already, or a key under which the source is still to be found.
 _PLACES = "key long, doc_id long, start int, source_id long, source_start int"
+_LEFT = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 _STRETCH_WORDS = 1024
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -46,9 +47,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) ->
     documents = texts(docs)
     repeats = _find_repeats(documents, min_words, seed_words)
     cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
-    result = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
     # Were it deterministic, a filter on the result would be given a second call of its own.
-    cut = F.arrow_udf(_cut, result).asNondeterministic()
+    cut = F.arrow_udf(_cut, _LEFT).asNondeterministic()
     marked = documents.join(cuts, "doc_id", "left")
     return marked.select("doc_id", cut("text", "cuts").alias("left")).select("doc_id", "left.*")
 
@@ -226,7 +226,8 @@ def _extend(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> tuple[Col
     # Lay each quoted word beside the word on its diagonal, and find the long runs of equal ones.
     stretch, beside = owners_of(quoted.counts), ranges(origin + source_from + shift, quoted.counts)
     equal = hashes.take(beside, mode="clip") == quoted.hashes()
-    begin, end = runs(equal & (origin[stretch] <= beside) & (beside < limit[stretch]), quoted.bounds)
+    inside = (origin[stretch] <= beside) & (beside < limit[stretch])
+    begin, end = runs(equal & inside, quoted.bounds)
     long = end - begin >= min_words
     stretch, start, length = stretch[begin[long]], beside[begin[long]], (end - begin)[long]
     matched = np.stack([start, start + length - min_words + 1])

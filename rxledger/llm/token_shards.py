@@ -32,7 +32,9 @@ from rxledger.llm.tokens import Encoded, Vocabulary, as_binary
 from rxledger.scratch import materialize
 
 _MANIFEST = "manifest.json"
-_INDEX = "slot long, shard int, byte_offset long, n_tokens long, ids_crc32 long, doc_ids array<long>"
+_INDEX = (
+    "slot long, shard int, byte_offset long, n_tokens long, ids_crc32 long, doc_ids array<long>"
+)
 _MAX_BROADCAST_RUNS = 2_000_000
 
 

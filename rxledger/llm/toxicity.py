@@ -93,13 +93,15 @@ def fit_tagger(snippets: DataFrame, max_snippets: int = 6000) -> ChainCrf:
     return fit_crf(_token_features(words), flat, words.bounds, np.array(importance))
 
 
-def label_tokens(labelled: DataFrame, min_evidence: float = 7.0, max_cues: int = 50_000) -> DataFrame:
+def label_tokens(
+    labelled: DataFrame, min_evidence: float = 7.0, max_cues: int = 50_000
+) -> DataFrame:
     """Cut ``text``s with a boolean ``toxic`` into snippets, and tag their words.
 
     A cue is a word or stem whose documents are mostly toxic, with a log-likelihood ratio of
     ``min_evidence`` or more against chance. The ``max_cues`` strongest are broadcast.
     """
-    cues = _cues(labelled, min_evidence).orderBy(F.desc("evidence"), "cue").limit(max_cues).collect()
+    cues = _cues(labelled, min_evidence).orderBy(F.desc("evidence"), "cue").take(max_cues)
     hashes = np.array([row.cue for row in cues], np.int64).view(np.uint64)
     evidence = np.array([*(row.evidence for row in cues), 0.0])
     shared = labelled.sparkSession.sparkContext.broadcast((hashes, evidence))

@@ -44,7 +44,9 @@ def test_edited_copies_are_found_and_mere_overlaps_are_not(spark, block_bytes):
         7: items[1].rpartition(" ")[0],
     }
     texts = {n: f"é {prose(n, 90)}\n{copy}. {prose(-n - 1, 60)}" for n, copy in planted.items()}
-    leaks = decontamination.find_leaks(corpus(spark, texts), benchmark(spark, items), block_bytes=block_bytes)
+    leaks = decontamination.find_leaks(
+        corpus(spark, texts), benchmark(spark, items), block_bytes=block_bytes
+    )
     rows = rows_of(leaks)
     assert [row[:3] for row in rows] == [(0, 0, 80), (1, 0, 56), (2, 0, 69), (3, 1, 10), (4, 2, 60)]
     assert all(texts[n][start:end] == planted[n] for n, *_, start, end in rows)
@@ -53,7 +55,9 @@ def test_edited_copies_are_found_and_mere_overlaps_are_not(spark, block_bytes):
 def test_an_item_that_has_leaked_everywhere_is_still_found(spark):
     item = prose("item", 30)
     docs = corpus(spark, [f"{item} {n}" if n else prose(0, 50) for n in range(300)])
-    assert rows_of(decontamination.drop_contaminated(docs, benchmark(spark, [item])), "doc_id") == [(0,)]
+    assert rows_of(
+        decontamination.drop_contaminated(docs, benchmark(spark, [item])), "doc_id"
+    ) == [(0,)]
 
 
 def test_the_query_finds_every_verbatim_copy(spark, data_root):

@@ -37,7 +37,10 @@ MESSY = [*SOUND, *SOUND[:-1:2], (None, prose(4, 50), "host"), (7, "a lesser text
 
 def write_tables(folder, documents, extra_columns=()):
     def write(name, schema, rows):
-        columns = {field: pa.array([row[n] for row in rows], schema[field]) for n, field in enumerate(schema)}
+        columns = {
+            field: pa.array([row[n] for row in rows], schema[field])
+            for n, field in enumerate(schema)
+        }
         extras = {extra: pa.array(["?"] * len(rows), pa.string()) for extra in extra_columns}
         pq.write_table(pa.table(extras | columns), folder / f"{name}.parquet")
 
@@ -65,15 +68,25 @@ def outcomes(request, spark, tmp_path_factory):
         assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
         return [row.asDict() for row in result.collect()]
 
-    jobs = {item.callspec.params["job"] for item in request.session.items if item.module is request.module}
+    jobs = {
+        item.callspec.params["job"]
+        for item in request.session.items
+        if item.module is request.module
+    }
     with ThreadPoolExecutor(6) as pool:
-        yield {(job, name): pool.submit(run, job, path) for job in jobs for name, path in folders.items()}
+        yield {
+            (job, name): pool.submit(run, job, path)
+            for job in jobs
+            for name, path in folders.items()
+        }
 
 
 @pytest.mark.parametrize("job", QUERIES + STAGES)
 def test_null_ids_repeated_rows_and_extra_columns_change_nothing(outcomes, job):
     sound, messy = outcomes[job, "sound"].result(), outcomes[job, "messy"].result()
-    assert sorted(repr({name: row[name] for name in sound[0]}) for row in messy) == sorted(map(repr, sound))
+    assert sorted(
+        repr({name: row[name] for name in sound[0]}) for row in messy
+    ) == sorted(map(repr, sound))
 
 
 @pytest.mark.parametrize("job", STAGES[:-1])

@@ -64,8 +64,11 @@ def test_a_piece_that_cannot_fit_is_refused(spark):
 
 def test_the_query_wastes_almost_nothing(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    texts, rows = by_id(read(spark, folder, "documents"), "text"), queries.packed_pieces(spark, folder).collect()
+    texts = by_id(read(spark, folder, "documents"), "text")
+    rows = queries.packed_pieces(spark, folder).collect()
     for row in rows:
         ids = [*token_ids(texts[row.doc_id]), 1][row.start : row.start + 4096]
         assert (row.length, row.ids_crc32) == (len(ids), crc32(np.array(ids, "<u4")))
-    assert len({row.sequence_id for row in rows}) <= ceil(sum(row.length for row in rows) / 4096) + 1
+    assert len({row.sequence_id for row in rows}) <= ceil(
+        sum(row.length for row in rows) / 4096
+    ) + 1

@@ -10,25 +10,42 @@ from tests.support import rows_of
 
 def test_planted_cases_go_and_clean_documents_arrive_whole(spark, tmp_path):
     item, passage = prose("item", 40), prose("passage", 60)
-    clean = {n: prose(n, 80) for n in range(100)} | {100: prose(100, 4000), 101: f"{prose(101, 90)} {passage}"}
+    clean = {n: prose(n, 80) for n in range(100)} | {
+        100: prose(100, 4000), 101: f"{prose(101, 90)} {passage}"
+    }
     # Made-up insults.
     toxic = {n: f"{prose(n, 30)} blorf snarg {prose(-n, 30)}" for n in range(200, 230)}
-    planted = {300: clean[5], 301: f"{clean[100]} more", 302: f"{passage} {prose(302, 90)}", 303: f"{prose(303, 70)} {item}"}
+    planted = {
+        300: clean[5],
+        301: f"{clean[100]} more",
+        302: f"{passage} {prose(302, 90)}",
+        303: f"{prose(303, 70)} {item}",
+    }
     tables = {
         "documents": corpus(spark, clean | toxic | planted),
-        "labels": table(spark, "doc_id long, toxic int", [(n, int(n in toxic)) for n in [*clean, *range(200, 225)]]),
+        "labels": table(
+            spark,
+            "doc_id long, toxic int",
+            [(n, int(n in toxic)) for n in [*clean, *range(200, 225)]],
+        ),
         "benchmark": table(spark, "item_id long, text string", [(0, item)]),
     }
     for name, rows in tables.items():
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
 
     found = {}
-    for doc_id, _, ids in rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "ids"):
+    for doc_id, _, ids in rows_of(
+        corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece", "ids"
+    ):
         found.setdefault(doc_id, []).extend(np.frombuffer(ids, "<u4").tolist())
-    assert found == {n: [*token_ids(text), 1] for n, text in (clean | {302: prose(302, 90)}).items()}
+    assert found == {
+        n: [*token_ids(text), 1] for n, text in (clean | {302: prose(302, 90)}).items()
+    }
 
 
 def test_a_cut_document_gets_its_new_length_and_an_emptied_one_goes(spark):
     passage = prose(0, 20)
     docs = corpus(spark, [passage, f"{passage} né", passage, None]).withColumn("n_chars", F.lit(-1))
-    assert by_id(corpus_pipeline.cut_repeated_passages(spark, docs, ""), "n_chars") == {0: -1, 1: 2, 3: -1}
+    assert by_id(
+        corpus_pipeline.cut_repeated_passages(spark, docs, ""), "n_chars"
+    ) == {0: -1, 1: 2, 3: -1}

@@ -16,7 +16,9 @@ def plain_statistics(text):
     lines = [line for line in text.split("\n") if words_of(line)]
     windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
     counts = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(8)}
+    repeated = {
+        n + step for n, window in enumerate(windows) if counts[window] > 1 for step in range(8)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -40,7 +42,8 @@ def test_a_hosts_frequent_lines_go_and_take_depleted_pages_with_them(spark):
         *((n + 1, f"footer\n{body[n]}", None) for n in (6, 7, 8)),
     ]
     limits = boilerplate.LineLimits(max_documents=2, max_share=1)
-    assert by_id(boilerplate.strip_boilerplate(table(spark, PAGES, pages), limits=limits), "text") == {
+    stripped = boilerplate.strip_boilerplate(table(spark, PAGES, pages), limits=limits)
+    assert by_id(stripped, "text") == {
         0: f"{body[0]}\n\n{body[1]}",
         1: body[2],
         **{n: pages[n][1] for n in (3, 4, 5)},
@@ -59,8 +62,11 @@ def test_a_small_host_is_judged_by_share(spark):
 
 def test_the_query_keeps_ordinary_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    texts, rows = by_id(read(spark, folder, "documents"), "text"), queries.quality_verdicts(spark, folder).collect()
-    assert {row.doc_id: row[1:6] for row in rows} == {n: plain_statistics(t) for n, t in texts.items()}
+    texts = by_id(read(spark, folder, "documents"), "text")
+    rows = queries.quality_verdicts(spark, folder).collect()
+    assert {row.doc_id: row[1:6] for row in rows} == {
+        n: plain_statistics(t) for n, t in texts.items()
+    }
     for row in rows:
         assert row.base_failed == (row.n_words < 20 or row.n_repeat_words > 0.3 * row.n_words)
         assert not (row.base_failed and row.kept)

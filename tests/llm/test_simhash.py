@@ -28,7 +28,9 @@ def smallest_reachable(nodes, edges):
 
 
 def all_close_pairs(prints, distance):
-    return [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return [
+        (a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= distance
+    ]
 
 
 def as_points(spark, prints):
@@ -60,7 +62,9 @@ def test_a_crowded_anchor_is_tiled_without_losing_a_link(spark):
         values |= {high << 32, (high ^ sum(1 << n for n in chance.sample(range(32), 2))) << 32 | 4}
     prints = dict(enumerate(values))
     links = rows_of(simhash.close_links(as_points(spark, prints), 3, tile_rows=30))
-    assert smallest_reachable(prints, links) == smallest_reachable(prints, all_close_pairs(prints, 3))
+    assert smallest_reachable(prints, links) == smallest_reachable(
+        prints, all_close_pairs(prints, 3)
+    )
 
 
 def test_a_dense_cluster_gives_links_in_proportion_to_its_size(spark):
@@ -72,7 +76,9 @@ def test_a_dense_cluster_gives_links_in_proportion_to_its_size(spark):
 
 def test_the_query_equals_brute_force(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    prints = {n: plain_fingerprint(t) for n, t in by_id(read(spark, folder, "documents"), "text").items()}
+    prints = {
+        n: plain_fingerprint(t) for n, t in by_id(read(spark, folder, "documents"), "text").items()
+    }
     groups = smallest_reachable(prints, all_close_pairs(prints, 3))
     found = rows_of(queries.near_duplicate_groups(spark, folder))
     assert found == sorted((n, f"{prints[n]:016x}", groups[n]) for n in prints)

@@ -41,7 +41,9 @@ def patchwork(seed, vocabulary):
 def test_exactly_the_repeated_windows_go(spark, size, seed_words, vocabulary):
     texts = patchwork(size, vocabulary)
     expected = plain_removals(texts, size)
-    rows = substrings.remove_repeats(corpus(spark, texts).repartition(5), size, seed_words).collect()
+    rows = substrings.remove_repeats(
+        corpus(spark, texts).repartition(5), size, seed_words
+    ).collect()
     assert len(rows) == len(texts)
     for row in rows:
         words, gone = words_of(texts[row.doc_id]), expected[row.doc_id]

@@ -22,7 +22,9 @@ def lengths():
 
 @pytest.fixture(scope="module")
 def histogram(spark):
-    return token_counts.length_histogram(token_counts.token_lengths(corpus(spark, TEXTS), word_vocabulary()))
+    return token_counts.length_histogram(
+        token_counts.token_lengths(corpus(spark, TEXTS), word_vocabulary())
+    )
 
 
 def test_every_length_has_its_sums(histogram, lengths):
@@ -50,7 +52,9 @@ def test_quantiles_are_exact(histogram, lengths):
 def test_any_context_limit_is_answered(histogram, lengths):
     limits = [0, 1, 17, 500, 10**10]
     assert rows_of(token_counts.truncated_totals(histogram, limits)) == [
-        (n, sum(lengths > n), sum(np.minimum(lengths, n)), sum(np.maximum(lengths - n, 0))) for n in limits
+        (
+            n, sum(lengths > n), sum(np.minimum(lengths, n)), sum(np.maximum(lengths - n, 0))
+        ) for n in limits
     ]
 
 
@@ -63,5 +67,9 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    found = token_counts.token_lengths(corpus(spark, TEXTS), Vocabulary(path, literal_specials=True))
-    assert by_id(found, "length") == {n: len(plain.encode(text or "")) for n, text in enumerate(TEXTS)}
+    found = token_counts.token_lengths(
+        corpus(spark, TEXTS), Vocabulary(path, literal_specials=True)
+    )
+    assert by_id(found, "length") == {
+        n: len(plain.encode(text or "")) for n, text in enumerate(TEXTS)
+    }

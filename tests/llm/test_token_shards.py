@@ -33,7 +33,9 @@ def test_orders_are_unrelated_to_the_input_and_to_other_keys():
 
 
 def write(docs, folder, **options):
-    return token_shards.write_training_order(docs, word_vocabulary(END), str(folder), "k", 50, 16, **options)
+    return token_shards.write_training_order(
+        docs, word_vocabulary(END), str(folder), "k", 50, 16, **options
+    )
 
 
 def shard_bytes(folder):
@@ -61,7 +63,9 @@ def test_the_files_hold_the_permuted_stream(written):
 
 @pytest.mark.parametrize("slot", [1, 16, 37, 10_000])
 def test_reading_resumes_at_any_slot(written, slot):
-    whole, rest = (list(map(bytes, token_shards.read_sequences(str(written[0]), n))) for n in (0, slot))
+    whole, rest = (
+        list(map(bytes, token_shards.read_sequences(str(written[0]), n))) for n in (0, slot)
+    )
     assert rest == whole[slot:]
 
 
@@ -78,7 +82,9 @@ def test_a_folder_is_never_overwritten(spark, written):
 
 def test_input_that_changes_between_the_readings_leaves_no_manifest(spark, tmp_path):
     chance = "int(double(reflect('java.lang.Math', 'random')) * 500)"
-    docs = spark.range(40).select(F.col("id").alias("doc_id"), F.expr(f"repeat('a ', {chance}) AS text"))
+    docs = spark.range(40).select(
+        F.col("id").alias("doc_id"), F.expr(f"repeat('a ', {chance}) AS text")
+    )
     with pytest.raises(Exception, match="two readings|numbers must be"):
         write(docs, tmp_path / "shards")
     assert not (tmp_path / "shards" / "manifest.json").exists()

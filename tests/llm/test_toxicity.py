@@ -40,9 +40,14 @@ def test_a_long_and_extreme_chain_stays_finite():
 
 def test_the_tagger_learns_from_labelled_spans_that_a_word_depends_on_its_neighbour(spark):
     # Made-up insults: "blorf" always is one, and "head" only directly after it.
-    insults = [(f"{prose(n, 3)} blorf head {prose(-n, 1)}", [False] * 3 + [True, True, False]) for n in range(99)]
+    insults = [
+        (f"{prose(n, 3)} blorf head {prose(-n, 1)}", [False] * 3 + [True, True, False])
+        for n in range(99)
+    ]
     harmless = [(f"{prose(n, 3)} head {prose(-n, 1)}", [False] * 5) for n in range(99, 300)]
-    tagger = toxicity.fit_tagger(table(spark, "text string, tags array<boolean>", insults + harmless))
+    tagger = toxicity.fit_tagger(
+        table(spark, "text string, tags array<boolean>", insults + harmless)
+    )
     texts = ["Où? You BLORF head, mind your head."]
     model = toxicity.ToxicityModel(tagger, np.zeros(3))
     [span] = by_id(toxicity.score_documents(corpus(spark, texts), model), "spans")[0]
@@ -52,7 +57,9 @@ def test_the_tagger_learns_from_labelled_spans_that_a_word_depends_on_its_neighb
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Every fifth document has made-up insults, and one of those is copied forty times.
-    texts = [f"{prose(n, 40)} {'' if n % 5 else 'blorf and snarg'} {prose(-n, 20)}" for n in range(300)]
+    texts = [
+        f"{prose(n, 40)} {'' if n % 5 else 'blorf and snarg'} {prose(-n, 20)}" for n in range(300)
+    ]
     texts += [f"copy {n} of a harmless lighthouse {texts[0]}" for n in range(40)]
     labels = [(n, int("blorf" in text)) for n, text in enumerate(texts)]
     docs, labels = corpus(spark, texts), table(spark, "doc_id long, toxic int", labels)
@@ -60,7 +67,13 @@ def labelled(spark):
 
 
 def test_cues_are_learned_from_document_labels_but_not_from_copies(spark, labelled):
-    texts = [f"{prose('x', 30)} Snarg, blorf!", "a copy of a harmless lighthouse", "", None, prose("y", 9000)]
+    texts = [
+        f"{prose('x', 30)} Snarg, blorf!",
+        "a copy of a harmless lighthouse",
+        "",
+        None,
+        prose("y", 9000),
+    ]
     scores = by_id(toxicity.score_documents(corpus(spark, texts), labelled[2]), "score")
     assert scores.pop(0) > 0.7 and all(0 < score < 0.1 for score in scores.values())
 
@@ -75,7 +88,8 @@ def test_held_out_labels_are_never_used(labelled):
 
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    labels, rows = by_id(read(spark, folder, "labels"), "toxic"), queries.toxicity_scores(spark, folder).collect()
+    labels = by_id(read(spark, folder, "labels"), "toxic")
+    rows = queries.toxicity_scores(spark, folder).collect()
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     held_out = [(labels[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in labels]

@@ -14,7 +14,7 @@ from rxledger.llm.words import Words
 from tests.llm.support import ODD_TEXTS, prose, token_ids, tokenizer, words_of
 from tests.support import rows_of
 
-TEXTS = st.lists(st.text("ab \n\t\x00é😀", max_size=40) | st.text(), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aB \n\t\x00Éßİĳµ😀.,'s", max_size=40) | st.text(), min_size=1, max_size=6)
 
 
 @given(TEXTS)
@@ -42,10 +42,14 @@ def test_encoding_by_word_gives_the_tokenizers_ids_even_when_its_table_overflows
     encoder = WordEncoder(tokenizer(), slot_bits=4, max_ids=50)
     for chunk in (texts, [prose(1, 200, 30)], texts, ODD_TEXTS[1:8], texts):
         ids, counts = encoder.encode(pa.array(chunk))
-        assert [part.tolist() for part in np.split(ids, counts.cumsum()[:-1])] == list(map(token_ids, chunk))
+        assert [
+            part.tolist() for part in np.split(ids, counts.cumsum()[:-1])
+        ] == list(map(token_ids, chunk))
 
 
 def test_offsets_run_across_partitions(spark):
-    rows = spark.range(0, 200_000, numPartitions=7).selectExpr("id", "IF(id % 3 = 0, 0, hash(id)) AS k")
+    rows = spark.range(0, 200_000, numPartitions=7).selectExpr(
+        "id", "IF(id % 3 = 0, 0, hash(id)) AS k"
+    )
     found = rows_of(with_offsets(rows, ["k", "id"], before=F.col("id")), "k", "id", "before")
     assert [row[2] for row in found] == [0, *accumulate(row[1] for row in found[:-1])]
