@@ -86,7 +86,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     Such shards are cut anew when their number changes, so there is no ``grown_shard``.
     """
     return sharding.assign_shards(read(spark, folder, "documents"), SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
