@@ -29,9 +29,9 @@ def link_keys(records: DataFrame) -> DataFrame:
     ).selectExpr(
         "shortage_key",
         """CASE WHEN drug != '' AND company != '' AND posted IS NOT NULL
-           THEN struct(drug, form, company, posted) END AS description""",
+           THEN unhex(md5(to_json(struct(drug, form, company, posted)))) END AS description""",
     )
-    grouped = linked_groups(described, "shortage_key", "description")
+    grouped = linked_groups(described.distinct(), "shortage_key", "description")
     keys = grouped.selectExpr("shortage_key", "component AS group_key").distinct()
     sizes = keys.groupBy("group_key").agg(F.count("*").alias("group_size"))
     return lookup(keys, sizes, "group_key")

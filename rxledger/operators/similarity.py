@@ -6,7 +6,8 @@ put into buckets by segment, and only texts within a bucket are compared.
 
 A segment that many texts share, such as a common suffix, makes a crowded bucket. Its texts are not
 compared. They drop that segment, which cannot add to their distance, and what is left of them is
-cut again, this time where they differ, until every bucket is small.
+cut again, this time where they differ, until every bucket is small. A crowd that cannot be cut, as
+all its texts do pair up, is salted over many tasks.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ def close_pairs(rows: DataFrame, column: str, crowd: int = 128) -> DataFrame:
             candidates.append(_meet(owners, entries))
             break
         cuts = materialize(_next_cuts(lookup(owners, crowded, "bucket", "left_semi")), "cuts")
-        candidates.append(_meet(lookup(owners, cuts, "bucket", "left_anti"), entries))
+        candidates.append(_meet(lookup(owners, crowded, "bucket", "left_anti"), entries))
+        candidates.append(_meet_salted(entries, crowded.join(cuts, "bucket", "left_anti"), crowd))
         pending = lookup(entries, cuts, "bucket")
 
     owner, visitor = f"owner.{column}", f"item.{column}"
@@ -128,3 +130,17 @@ def _meet(owners: DataFrame, entries: DataFrame) -> DataFrame:
     """Pair the few owners of each bucket with its entries."""
     named = owners.selectExpr("bucket", "item AS owner")
     return entries.join(named, "bucket").select("owner", "item", "surplus")
+
+
+def _meet_salted(entries: DataFrame, crowded: DataFrame, crowd: int) -> DataFrame:
+    """Deal each crowded bucket's owners into small buckets, and send its entries to all of them."""
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = f"ceil(`count` / {crowd})"
+    salted = (
+        lookup(entries, crowded, "bucket")
+        .withColumn("salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+        .withColumn("bucket", F.xxhash64("bucket", "salt"))
+        # Adaptive execution sees only the small input, and would merge it back into one task.
+        .repartition(tasks, "bucket")
+    )
+    return _meet(salted.where(f"owns AND salt = pmod(xxhash64(item), {salts})"), salted)
