@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, datetime, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,16 +23,17 @@ _NAMED_MONTH_SPELLING = r"\A[A-Za-z]+ \d\d?, (?!0000)\d{4}\z"
 _ISO_SPELLING = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def parse_feed_date(text: Column | str) -> Column:
+def parse_feed_date(text: Column | str, more_patterns: Iterable[str] = ()) -> Column:
     """Read ``3/4/2024`` (month first), ``20240304``, ``2024-03-04`` or ``March 4, 2024``.
 
-    A time after an ISO date is ignored, so a zone never shifts the day. Other text and impossible
-    days give null.
+    A time after an ISO date is ignored, so a zone never shifts the day. Impossible days give
+    null, as does other text unless one of Spark's date patterns in ``more_patterns`` reads it.
     """
     text = strip(text)
     return F.coalesce(
         F.regexp_replace(text, _NUMERIC_SPELLINGS, _YEAR_MONTH_DAY).try_cast("date"),
         F.when(text.rlike(_NAMED_MONTH_SPELLING), F.try_to_date(text, "MMMM d, yyyy")),
+        *(F.try_to_date(text, pattern) for pattern in more_patterns),
     )
 
 
@@ -79,3 +80,9 @@ def is_one_of(column: str, days: Iterable[date]) -> Column:
     """A filter on a date column that Spark can use to prune partitions."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
     return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
+def within_days(column: str, first: date, last: date) -> Column:
+    """A filter on a timestamp column that Spark can push down to the files."""
+    start, end = datetime.combine(first, time.min), datetime.combine(last, time.max)
+    return F.col(column).between(utc_literal(start), utc_literal(end))

@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.status import NEW, UPDATED, is_active
+from rxledger.functions.dates import is_one_of
+from rxledger.functions.status import NEW, UPDATED, is_active, is_resolved
 from rxledger.operators.days import distinct_days, fill_days, fill_zeros, latest_day
 from rxledger.operators.records import page_records, record_hash
+from rxledger.operators.snapshots import changes_since_yesterday, snapshot_slice, take_snapshot
 
 
 def vanished_active(clean: DataFrame, raw: DataFrame) -> DataFrame:
@@ -130,3 +132,56 @@ def update_spikes(
         .withColumn("is_spike", (updates >= least_updates) & (updates > threshold))
         .drop("day_no")
     )
+
+
+def discrepancies(
+    clean: DataFrame, snapshots: DataFrame, changes: DataFrame, kpis: DataFrame
+) -> DataFrame:
+    """The stored values that differ from what their sources give, or are missing or repeated.
+
+    The newest snapshot is held against the clean table, each day's logged changes against the
+    snapshots, and each snapshot's status counts against that day's KPIs.
+    """
+    days = distinct_days(snapshots, "snapshot_date")
+    newest = max(days, default=None)
+    totals = ["active_shortages", "resolved_shortages"]
+    counted = snapshots.groupBy("snapshot_date").agg(
+        F.count_if(is_active()).alias(totals[0]), F.count_if(is_resolved()).alias(totals[1])
+    )
+    measured = kpis.where(is_one_of("kpi_date", days))
+    hashes = "snapshot_date", "shortage_key", "record_hash"
+    types = "change_date", "shortage_key", "change_type"
+    checks = {
+        "snapshot": (
+            snapshot_slice(snapshots, newest).select(*hashes),
+            snapshot_slice(take_snapshot(clean, newest), newest).select(*hashes),
+        ),
+        "changes": (
+            changes.where(is_one_of("change_date", days[1:])).select(*types),
+            changes_since_yesterday(snapshots, days[1:]).select(*types),
+        ),
+        "kpis": (
+            measured.unpivot("kpi_date", totals, "item", "value"),
+            counted.unpivot("snapshot_date", totals, "item", "value"),
+        ),
+    }
+    values = (
+        rows.toDF("day", "item", "value").selectExpr(
+            f"'{check}' AS check_name",
+            "date(day) AS check_date",
+            "item",
+            f"string(value) AS {side}",
+        )
+        for check, sides in checks.items()
+        for side, rows in zip(("stored", "expected"), sides)
+    )
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), values)
+        .groupBy("check_name", "check_date", "item")
+        .agg(
+            F.min("stored").alias("stored_value"),
+            F.min("expected").alias("expected_value"),
+            F.count("stored").alias("stored_rows"),
+        )
+        .where("stored_value IS DISTINCT FROM expected_value OR stored_rows > 1")
+    )

@@ -15,7 +15,7 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
 
     A column that only one side has is null in the rows of the other.
     """
-    untouched = stored.join(batch.select(*key), list(key), "left_anti")
+    untouched = stored.join(batch.select(*key), list(key), "left_anti").select(*stored.columns)
     return untouched.unionByName(batch, allowMissingColumns=True)
 
 

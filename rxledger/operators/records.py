@@ -20,6 +20,9 @@ from rxledger.tables import ARRIVAL_ORDER, DATE_FIELDS, FEED_FIELDS, FIELDS
 # What a member that is present but null contributes to a key. A missing one contributes nothing.
 _NULL_IN_KEY = "none"
 
+# A session setting with Spark date patterns between bars, such as "MMM d, yyyy|d.M.yyyy".
+MORE_DATE_PATTERNS = "spark.rxledger.datePatterns"
+
 
 def page_records(pages: DataFrame) -> DataFrame:
     """The JSON objects in raw pages: their origin, ``shortage_key`` and feed fields as text."""
@@ -54,10 +57,16 @@ def archive_records(archive: DataFrame) -> DataFrame:
     )
 
 
+def with_dates(records: DataFrame) -> DataFrame:
+    """Parse the date fields, also in the spellings that the setting ``MORE_DATE_PATTERNS`` adds."""
+    patterns = records.sparkSession.conf.get(MORE_DATE_PATTERNS, "")
+    more = list(filter(None, patterns.split("|")))
+    return records.withColumns({name: parse_feed_date(name, more) for name in DATE_FIELDS})
+
+
 def normalize(records: DataFrame) -> DataFrame:
     """Parse the dates of keyed records and add ``record_hash``. No record is rejected."""
-    typed = records.withColumns({name: parse_feed_date(name) for name in DATE_FIELDS})
-    return typed.withColumn("record_hash", record_hash())
+    return with_dates(records).withColumn("record_hash", record_hash())
 
 
 def record_hash() -> Column:

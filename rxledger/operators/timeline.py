@@ -21,14 +21,16 @@ from rxledger.operators.days import ONE_DAY, expand_ranges
 def build_timeline(
     loads: DataFrame, days: Sequence[date], clean: DataFrame | None = None
 ) -> DataFrame:
-    """The timeline of the runs on ``days``, starting from ``clean`` or from nothing.
+    """The timeline of the keys that the runs on ``days`` load, starting from ``clean`` or nothing.
 
     ``loads`` has the clean rows that the runs upsert, one per key and ``run_date``. Each row of
     the result also tells, as ``change_type``, how it differs from the row that it replaced.
     """
     rows = loads
     if clean is not None:
-        rows = loads.select("run_date", *clean.columns).unionByName(clean, allowMissingColumns=True)
+        touched = clean.join(loads, "shortage_key", "left_semi")
+        rows = loads.select("run_date", *clean.columns)
+        rows = rows.unionByName(touched, allowMissingColumns=True)
     in_time = Window.partitionBy("shortage_key").orderBy(F.asc_nulls_first("run_date"))
     previous_hash, previous_status = (F.lag(c).over(in_time) for c in ("record_hash", "status"))
     return rows.select(
@@ -39,12 +41,47 @@ def build_timeline(
     )
 
 
-def timeline_snapshots(timeline: DataFrame, days: Sequence[date], stored: DataFrame) -> DataFrame:
-    """The snapshot of every run day, upserted into the rows already ``stored`` for those days."""
+def with_untouched(timeline: DataFrame, clean: DataFrame, first_day: date) -> DataFrame:
+    """Add the clean rows of the keys that no run loads. They hold throughout."""
+    untouched = clean.join(timeline, "shortage_key", "left_anti")
+    standing = untouched.withColumn("valid_from", F.lit(first_day))
+    return timeline.unionByName(standing, allowMissingColumns=True)
+
+
+def stray_snapshots(timeline: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``stored`` snapshot rows that the runs leave, as their keys are not clean on that day."""
     known = timeline.selectExpr("shortage_key AS known_key", "valid_from")
     overwritten = F.expr("known_key = shortage_key AND valid_from <= snapshot_date")
-    taken = expand_ranges(timeline, days, "snapshot_date").select(*stored.columns)
-    return taken.union(stored.join(known, overwritten, "left_anti"))
+    return stored.join(known, overwritten, "left_anti")
+
+
+def changes_against_stored(
+    timeline: DataFrame, days: Sequence[date], strays: DataFrame, baselines: DataFrame
+) -> DataFrame:
+    """The change log of the run ``days``, given the stored snapshot rows that the runs leave.
+
+    Between runs on consecutive days the timeline knows what changed. Only the rows whose day before
+    is not in the timeline are compared with ``strays`` and with the ``baselines`` of other days.
+    """
+    fresh_starts = _fresh_starts(days)
+    followed = timeline.where(~is_one_of("valid_from", fresh_starts))
+    followed = followed.withColumn("snapshot_date", F.col("valid_from"))
+    is_new = F.col("change_type") == NEW
+    unsettled = strays
+    daily = expand_ranges(timeline, days, "snapshot_date")
+    for rows in (daily.where(is_one_of("snapshot_date", fresh_starts)), followed.where(is_new)):
+        unsettled = unsettled.union(rows.select(*strays.columns))
+    eves = baselines.union(strays).selectExpr(
+        "date_add(snapshot_date, 1) AS snapshot_date",
+        "shortage_key",
+        "record_hash AS old_hash",
+        "status AS old_status",
+    )
+    compared = unsettled.join(eves, ["snapshot_date", "shortage_key"], "left").withColumn(
+        "change_type", change_type(F.col("old_hash"), F.col("old_status"))
+    )
+    logged = "snapshot_date AS change_date", "shortage_key", "change_type"
+    return compared.selectExpr(*logged).union(followed.where(~is_new).selectExpr(*logged)).dropna()
 
 
 def timeline_changes(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -52,7 +89,7 @@ def timeline_changes(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
 
     A run that had none on the day before has no baseline, and logs every known key as new.
     """
-    fresh_starts = sorted(set(days) - {day + ONE_DAY for day in days})
+    fresh_starts = _fresh_starts(days)
     compared = timeline.where("change_type IS NOT NULL").where(
         ~is_one_of("valid_from", fresh_starts)
     )
@@ -67,3 +104,8 @@ def timeline_changes(timeline: DataFrame, days: Sequence[date]) -> DataFrame:
         F.lit(NEW).alias("change_type"),
     )
     return relisted.union(compared.select("valid_from", "shortage_key", "change_type"))
+
+
+def _fresh_starts(days: Sequence[date]) -> list[date]:
+    """The run days that had no run on the day before."""
+    return sorted(set(days) - {day + ONE_DAY for day in days})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from functools import partial
@@ -11,17 +12,38 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import array_constant, day_array, is_one_of
 from rxledger.operators import kpis
-from rxledger.operators.days import arrange_by_day, count_open_ranges, distinct_days, with_eves
+from rxledger.operators.days import (
+    arrange_by_day,
+    count_open_ranges,
+    distinct_days,
+    expand_ranges,
+    with_eves,
+)
 from rxledger.operators.merge import merge_newest
-from rxledger.operators.records import day_records, keep_last, normalize, page_records
+from rxledger.operators.records import (
+    day_records,
+    keep_last,
+    normalize,
+    page_records,
+    record_hash,
+    with_dates,
+)
 from rxledger.operators.snapshots import changes_since_yesterday
-from rxledger.operators.timeline import build_timeline, timeline_changes, timeline_snapshots
+from rxledger.operators.timeline import (
+    build_timeline,
+    changes_against_stored,
+    stray_snapshots,
+    timeline_changes,
+    with_untouched,
+)
 from rxledger.parallel import in_parallel
 from rxledger.plans.daily import store_changes, store_kpis, store_snapshots
 from rxledger.scratch import materialize
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CHANGES, CLEAN, FIELDS, RAW, SNAPSHOTS
 
+log = logging.getLogger(__name__)
+
 
 def last_fetches(pages: DataFrame) -> dict[date, datetime]:
     """The run days of raw pages, each with the time of its last fetch."""
@@ -35,41 +57,81 @@ def as_loads(daily: DataFrame, runs: Mapping[date, datetime]) -> DataFrame:
     return daily.withColumn("ingested_at", by_day[F.col("run_date")])
 
 
-def backfill(store: TableStore, run_time: datetime, since: date | None = None) -> list[date]:
-    """Process the runs in the raw log, or those from ``since`` on, and return their days.
+def last_loaded_day(clean: DataFrame) -> date:
+    """The day of the newest run in the clean table. Runs before it are no longer waiting."""
+    return clean.agg(F.to_date(F.max("ingested_at"))).first()[0] or date.min
+
+
+def still_waiting(runs: Mapping[date, datetime], first_day: date) -> dict[date, datetime]:
+    """The runs from ``first_day`` on. Repeating an earlier one would put later keys in its day."""
+    if past := sorted(day.isoformat() for day in runs if day < first_day):
+        log.warning("skipped the runs of %s: the tables stand at %s", ", ".join(past), first_day)
+    return {day: moment for day, moment in runs.items() if day >= first_day}
+
 
-    The tables end up as if the daily stages had run for each of those days in turn.
+def backfill(
+    store: TableStore, run_time: datetime, since: date | None = None, all_waiting: bool = False
+) -> list[date]:
+    """Process the runs that wait in the raw log, or those from ``since`` on; return their days.
+
+    The tables end up as if the daily stages had run for each of those days in turn. Days before
+    the clean table's last load are skipped, so a backfill can be repeated, unless ``all_waiting``
+    vouches that none of the runs has been loaded.
     """
-    waiting = [day for day in store.days(RAW) if day >= since] if since else None
-    pages = store.read(RAW, waiting)
-    runs = last_fetches(pages)
-    days = sorted(runs)
+    wanted = [day for day in store.days(RAW) if day >= since] if since else None
+    runs, clean = last_fetches(store.read(RAW, wanted)), store.read(CLEAN)
+    days = sorted(runs if all_waiting else still_waiting(runs, last_loaded_day(clean)))
     if days:
-        loads = as_loads(day_records(page_records(pages)), runs)
-        replay_runs(store, store.read(CLEAN), loads, days, run_time)
+        loads = as_loads(day_records(page_records(store.read(RAW, days))), runs)
+        loads = materialize(loads.select("run_date", *CLEAN.columns), "loads")
+        replay_runs(store, clean, loads, days, run_time)
     return days
 
 
 def replay_runs(
-    store: TableStore, clean: DataFrame, loads: DataFrame, days: Sequence[date], run_time: datetime
+    store: TableStore,
+    clean: DataFrame,
+    loads: DataFrame,
+    days: Sequence[date],
+    run_time: datetime,
+    changed_keys: DataFrame | None = None,
 ) -> None:
     """Store all that the runs on the sorted ``days`` write when they start from ``clean``.
 
-    The clean table is written last, so a job that fails starts again from the same state.
+    If those days are stored already and differ only in ``changed_keys``, the snapshots and changes
+    of other keys are not recomputed. The clean table is written last, so a job that fails starts
+    again from the same state.
     """
-    timeline = materialize(build_timeline(loads, days, clean), "timeline")
-    snapshots = timeline_snapshots(timeline, days, store.read(SNAPSHOTS, days))
-    baselines = store.read(SNAPSHOTS, set(with_eves(days)) - set(days))
+
+    def in_question(rows: DataFrame) -> DataFrame:
+        if changed_keys is None:
+            return rows
+        return rows.join(changed_keys, "shortage_key", "left_semi").select(*rows.columns)
+
+    loaded = materialize(build_timeline(loads, days, clean), "timeline")
+    timeline = with_untouched(loaded, clean, days[0])
+    stored = in_question(store.read(SNAPSHOTS, days))
+    strays = stray_snapshots(in_question(timeline), stored)
+
+    def take_snapshots() -> None:
+        taken = expand_ranges(in_question(timeline), days, SNAPSHOTS.day).select(*stored.columns)
+        if changed_keys is None:
+            store_snapshots(store, arrange_by_day(taken.union(strays), SNAPSHOTS.day), days)
+        else:
+            store.upsert(SNAPSHOTS, arrange_by_day(taken, SNAPSHOTS.day))
 
     def log_and_measure() -> None:
-        changes = changes_since_yesterday(snapshots.union(baselines), days)
+        baselines = in_question(store.read(SNAPSHOTS, set(with_eves(days)) - set(days)))
+        changes = changes_against_stored(in_question(timeline), days, strays, baselines)
+        if changed_keys is not None:
+            others = store.read(CHANGES, days).join(changed_keys, "shortage_key", "left_anti")
+            changes = changes.union(others.select(*changes.columns))
         logged = store_changes(store, arrange_by_day(changes, CHANGES.day), days, run_time).rows
         figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
         store_kpis(store, figures, days, run_time)
 
-    arranged = arrange_by_day(snapshots, SNAPSHOTS.day)
-    in_parallel(store.spark, [partial(store_snapshots, store, arranged, days), log_and_measure])
-    store.replace(CLEAN, timeline.where("valid_to IS NULL"))
+    in_parallel(store.spark, [take_snapshots, log_and_measure])
+    store.upsert(CLEAN, loaded.where("valid_to IS NULL"))
 
 
 def backfill_changes(store: TableStore, run_time: datetime) -> Written:
@@ -117,5 +179,7 @@ def rebuild_clean(store: TableStore, records: DataFrame) -> Written:
 
 def merge_raw_log(store: TableStore) -> Written:
     """Merge the whole raw log into the clean table, never replacing newer by older information."""
-    records = normalize(page_records(store.read(RAW)))
-    return store.replace(CLEAN, merge_newest(store.read(CLEAN), records))
+    merged = merge_newest(store.read(CLEAN), with_dates(page_records(store.read(RAW))))
+    # Only the deliveries that won lack a fingerprint, so no others are hashed.
+    hashed = merged.withColumn("record_hash", F.coalesce("record_hash", record_hash()))
+    return store.replace(CLEAN, hashed)

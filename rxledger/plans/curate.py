@@ -3,25 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxledger.operators.feed_quality import validate_elements
 from rxledger.operators.snapshots import compact, snapshot_calendar
-from rxledger.scratch import materialize
 from rxledger.sources.store import TableStore
 from rxledger.tables import SNAPSHOTS
 
 
 def quarantine(store: TableStore, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the pages' elements into ``accepted_records`` and ``quarantined_elements``.
+    """Store the pages' elements as ``validated_elements``, and return the accepted and the rest.
 
-    Both tables keep each element's origin and JSON text, and are returned in that order.
+    Both keep each element's origin and JSON text. One write puts them into separate folders.
     """
-    elements = materialize(validate_elements(pages), "validated-elements")
-    accepted = elements.where("size(reasons) = 0").drop("reasons")
-    return (
-        store.save("accepted_records", accepted),
-        store.save("quarantined_elements", elements.where("size(reasons) > 0")),
+    elements = validate_elements(pages).withColumn(
+        "verdict", F.when(F.size("reasons") == 0, "accepted").otherwise("quarantined")
     )
+    stored = store.save("validated_elements", elements, split_by="verdict")
+    accepted = F.col("verdict") == "accepted"
+    return stored.where(accepted).drop("reasons"), stored.where(~accepted)
 
 
 def compact_snapshots(store: TableStore) -> tuple[DataFrame, DataFrame]:

@@ -41,15 +41,18 @@ def in_scope(run: DataFrame, scope: Scope) -> DataFrame:
     return run
 
 
-def load_pages(store: TableStore, pages: DataFrame, run_time: datetime) -> int:
-    """Upsert the pages' records into the clean table; return their number, repeats included.
+def load_pages(store: TableStore, run: DataFrame, run_time: datetime, scope: Scope = "run") -> int:
+    """Upsert the records in scope into the clean table; return their number, repeats included.
 
-    A key's last record wins whole, whatever its update date. Keys are never removed.
+    A key's last record wins whole, whatever its update date. Keys are never removed. A whole run
+    lists most keys, so the table is rewritten; a single page is only patched in.
     """
-    winners = materialize(winning_records(page_records(pages)), "batch")
+    winners = materialize(winning_records(page_records(in_scope(run, scope))), "batch")
     [(loaded,)] = winners.selectExpr("coalesce(sum(deliveries), 0)").collect()
-    if loaded:
-        batch = winners.withColumn("ingested_at", utc_literal(run_time))
+    batch = winners.withColumn("ingested_at", utc_literal(run_time))
+    if loaded and scope == "page":
+        store.upsert(CLEAN, batch)
+    elif loaded:
         store.replace(CLEAN, upsert(store.read(CLEAN), batch, CLEAN.key))
     log.info("loaded %d records", loaded)
     return loaded
@@ -59,7 +62,7 @@ def load_latest(store: TableStore, scope: Scope = "run") -> int:
     """Load the newest run, or the newest page, of the raw log as of its fetch time."""
     run = store.read(RAW, store.days(RAW)[-1:])
     [(fetched_at,)] = run.agg(F.max("fetched_at")).collect()
-    return load_pages(store, in_scope(run, scope), fetched_at) if fetched_at else 0
+    return load_pages(store, run, fetched_at, scope) if fetched_at else 0
 
 
 def take_snapshot(store: TableStore, as_of: date) -> int:
@@ -110,7 +113,7 @@ def run_daily(
     """Run the ``STAGES`` up to ``stop_after`` and return the count that each one reported.
 
     All stages share ``as_of`` and ``run_time``, so a run that crosses midnight stays on one day.
-    If the feed dies, the pages that came are kept and ``FeedOutage`` is raised before any is loaded.
+    If the feed dies, its pages are kept, and ``FeedOutage`` is raised before any is loaded.
     """
     for value, allowed in ((scope, SCOPES), (baseline, BASELINES), (stop_after, STAGES)):
         if value not in allowed:
@@ -122,7 +125,7 @@ def run_daily(
         raise FeedOutage(landing)
     stages = {
         "ingest": lambda: landing.page_count,
-        "transform": lambda: load_pages(store, in_scope(landing.pages, scope), run_time),
+        "transform": lambda: load_pages(store, landing.pages, run_time, scope),
         "snapshot": lambda: take_snapshot(store, as_of),
         "changes": lambda: detect_changes(store, as_of, run_time, baseline),
         "kpis": lambda: update_kpis(store, as_of, run_time, new_fallback),

@@ -20,27 +20,35 @@ CONTROL_TOTALS = {
     "status_counts": "shortage_count",
 }
 
+# The panels below the header, each with the table that it is made from.
+_BODY = {
+    "latest_kpi_cards": (KPIS, dashboard.kpi_cards),
+    "kpi_trend_long": (KPIS, dashboard.kpi_trend),
+    "change_dates": (CHANGES, dashboard.change_dates),
+    "change_counts": (CHANGES, dashboard.change_counts),
+    "filter_options": (CLEAN, dashboard.filter_options),
+    "explorer_top": (CLEAN, lambda clean: explorer.most_recent(explorer.search(clean))),
+    "status_counts": (CLEAN, dashboard.status_counts),
+}
+
 
 def dashboard_panels(store: TableStore) -> dict[str, DataFrame]:
     """Every panel by name, from one reading of each table. Without KPIs, only the header."""
-    raw, clean, changes, kpis = (store.read(table) for table in (RAW, CLEAN, CHANGES, KPIS))
-    header = {"refresh_status": dashboard.refresh_status(raw)}
-    if kpis.isEmpty():
+    tables = {table.name: store.read(table) for table in (RAW, CLEAN, CHANGES, KPIS)}
+    header = {"refresh_status": dashboard.refresh_status(tables[RAW.name])}
+    if tables[KPIS.name].isEmpty():
         return header
-    return header | {
-        "latest_kpi_cards": dashboard.kpi_cards(kpis),
-        "kpi_trend_long": dashboard.kpi_trend(kpis),
-        "change_dates": dashboard.change_dates(changes),
-        "change_counts": dashboard.change_counts(changes),
-        "filter_options": dashboard.filter_options(clean),
-        "explorer_top": explorer.most_recent(explorer.search(clean)),
-        "status_counts": dashboard.status_counts(clean),
-    }
+    return header | {name: panel(tables[table.name]) for name, (table, panel) in _BODY.items()}
 
 
 def publish_dashboard(store: TableStore, target: TableStore) -> dict[str, DataFrame]:
-    """Replace each panel's table in ``target``, and return the panels as they were written."""
+    """Replace each panel's table in ``target``, and return the panels as they were written.
+
+    Panels that this refresh does not have are withdrawn.
+    """
     panels = dashboard_panels(store)
+    for name in _BODY.keys() - panels.keys():
+        target.withdraw(name)
     writes = [partial(target.save, name, rows) for name, rows in panels.items()]
     return dict(zip(panels, in_parallel(store.spark, writes)))
 

@@ -11,8 +11,7 @@ from rxledger.operators import feed_quality, ledger_quality
 from rxledger.operators.constraints import constraint_report
 from rxledger.operators.records import normalize, page_records
 from rxledger.plans.curate import quarantine
-from rxledger.queries.inputs import keyed_archive, raw_pages, scratch_store
-from rxledger.sources.parquet import read_table
+from rxledger.queries.inputs import keyed_archive, raw_pages, read_input, scratch_store
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, RESPONSES, SNAPSHOTS, Table
 
 # Normalized records on their way into the clean table, before their keys are made unique.
@@ -21,14 +20,14 @@ PENDING_BATCH = Table("pending_batch", CLEAN.columns, CLEAN.key, required=("reco
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables and the raw log's records, checked for repeated keys and missing values."""
-    reports = [constraint_report(read_table(spark, data_dir, table), table) for table in LEDGER]
+    reports = [constraint_report(read_input(spark, data_dir, table), table) for table in LEDGER]
     pending = normalize(page_records(raw_pages(spark, data_dir)))
     return reduce(DataFrame.union, [*reports, constraint_report(pending, PENDING_BATCH)])
 
 
 def fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each offset of the recorded fetch, its tries, their failures and the delay."""
-    return feed_quality.fetch_health(read_table(spark, data_dir, RESPONSES))
+    return feed_quality.fetch_health(read_input(spark, data_dir, RESPONSES))
 
 
 def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,28 +53,34 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vanished_active_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortages that still count as active although the feed no longer lists them."""
-    clean = read_table(spark, data_dir, CLEAN)
+    clean = read_input(spark, data_dir, CLEAN)
     return ledger_quality.vanished_active(clean, raw_pages(spark, data_dir))
 
 
 def fingerprint_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, the clean rows whose content no longer matches their fingerprint."""
-    return ledger_quality.fingerprint_integrity(read_table(spark, data_dir, CLEAN))
+    return ledger_quality.fingerprint_integrity(read_input(spark, data_dir, CLEAN))
 
 
 def genuinely_new_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the reported new shortages beside the first-time and the merely relisted ones."""
-    changes, kpis = (read_table(spark, data_dir, table) for table in (CHANGES, KPIS))
+    changes, kpis = (read_input(spark, data_dir, table) for table in (CHANGES, KPIS))
     return ledger_quality.genuinely_new(changes, kpis)
 
 
+def reconcile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot, change and KPI rows that disagree with the data that they were made from."""
+    stored = (read_input(spark, data_dir, table) for table in (CLEAN, SNAPSHOTS, CHANGES, KPIS))
+    return ledger_quality.discrepancies(*stored)
+
+
 def stage_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each calendar day, which stages left output."""
-    stored = (read_table(spark, data_dir, table) for table in (RAW, SNAPSHOTS, CHANGES, KPIS))
+    stored = (read_input(spark, data_dir, table) for table in (RAW, SNAPSHOTS, CHANGES, KPIS))
     return ledger_quality.stage_coverage(*stored)
 
 
 def change_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily updates against its recent past, with the spikes flagged."""
-    changes, clean = (read_table(spark, data_dir, table) for table in (CHANGES, CLEAN))
+    changes, clean = (read_input(spark, data_dir, table) for table in (CHANGES, CLEAN))
     return ledger_quality.update_spikes(changes, clean)

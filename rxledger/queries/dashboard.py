@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger.functions.status import RESOLVED
 from rxledger.operators import dashboard, explorer
 from rxledger.plans.publish import control_totals, publish_dashboard
-from rxledger.queries.inputs import REPORT_DAY, scratch_store
-from rxledger.sources.parquet import read_table
+from rxledger.queries.inputs import REPORT_DAY, read_input, scratch_store, store_to_read
 from rxledger.sources.sql import run_sql
 from rxledger.tables import CHANGES, CLEAN, KPIS, RAW, SAVED_FILTERS
 
@@ -32,51 +31,51 @@ CHANGES_BY_COMPANY = """
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every panel as a table, and list their row counts and control totals."""
-    store = scratch_store(spark, data_dir, RAW, CLEAN, CHANGES, KPIS)
-    return control_totals(publish_dashboard(store, target=store))
+    store = store_to_read(spark, data_dir, RAW, CLEAN, CHANGES, KPIS)
+    return control_totals(publish_dashboard(store, target=scratch_store(spark, data_dir)))
 
 
 def query_tables(
     spark: SparkSession, data_dir: str, kind: str = RESOLVED, until: date = REPORT_DAY
 ) -> DataFrame:
     """Each company's changes of one kind up to a day, asked in SQL with named parameters."""
-    store = scratch_store(spark, data_dir, CHANGES, CLEAN)
+    store = store_to_read(spark, data_dir, CHANGES, CLEAN)
     return run_sql(store, CHANGES_BY_COMPANY, {"kind": kind, "until": until})
 
 
 def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """When the feed was last fetched, and how many raw pages are stored."""
-    return dashboard.refresh_status(read_table(spark, data_dir, RAW))
+    return dashboard.refresh_status(read_input(spark, data_dir, RAW))
 
 
 def latest_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest KPIs, with the durations spelled out in days and years."""
-    return dashboard.kpi_cards(read_table(spark, data_dir, KPIS))
+    return dashboard.kpi_cards(read_input(spark, data_dir, KPIS))
 
 
 def kpi_trend_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily new, active and resolved counts in long form."""
-    return dashboard.kpi_trend(read_table(spark, data_dir, KPIS))
+    return dashboard.kpi_trend(read_input(spark, data_dir, KPIS))
 
 
 def change_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that have logged changes, newest first."""
-    return dashboard.change_dates(read_table(spark, data_dir, CHANGES))
+    return dashboard.change_dates(read_input(spark, data_dir, CHANGES))
 
 
 def change_counts(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """One day's changes by type; by default those of the latest day."""
-    return dashboard.change_counts(read_table(spark, data_dir, CHANGES), day)
+    return dashboard.change_counts(read_input(spark, data_dir, CHANGES), day)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statuses and dosage forms that the explorer offers."""
-    return dashboard.filter_options(read_table(spark, data_dir, CLEAN))
+    return dashboard.filter_options(read_input(spark, data_dir, CLEAN))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shortages by status, largest group first."""
-    return dashboard.status_counts(read_table(spark, data_dir, CLEAN))
+    return dashboard.status_counts(read_input(spark, data_dir, CLEAN))
 
 
 def explorer_filter(
@@ -87,15 +86,15 @@ def explorer_filter(
     search: str | None = " O_E ",
 ) -> DataFrame:
     """All shortages that match the chosen statuses, dosage forms and name search."""
-    return explorer.search(read_table(spark, data_dir, CLEAN), statuses, dosage_forms, search)
+    return explorer.search(read_input(spark, data_dir, CLEAN), statuses, dosage_forms, search)
 
 
 def explorer_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explorer's opening view: the most recently ingested shortages under the preselection."""
-    return explorer.most_recent(explorer.search(read_table(spark, data_dir, CLEAN)))
+    return explorer.most_recent(explorer.search(read_input(spark, data_dir, CLEAN)))
 
 
 def explorer_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of matches and the top match of every saved filter."""
-    clean, saved = (read_table(spark, data_dir, table) for table in (CLEAN, SAVED_FILTERS))
+    clean, saved = (read_input(spark, data_dir, table) for table in (CLEAN, SAVED_FILTERS))
     return explorer.saved_filter_counts(clean, saved)

@@ -11,21 +11,20 @@ from rxledger.operators import episodes, history, snapshots
 from rxledger.operators.days import calendar_days, latest_day
 from rxledger.operators.records import day_records
 from rxledger.plans import curate
-from rxledger.queries.inputs import keyed_archive, scratch_store
-from rxledger.sources.parquet import read_table
+from rxledger.queries.inputs import keyed_archive, read_input, scratch_store
 from rxledger.tables import ARCHIVE, SNAPSHOTS
 
 
 def changes_since_previous_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's changes against the one before, so that a skipped day makes nothing new."""
-    return snapshots.changes_since_previous(read_table(spark, data_dir, SNAPSHOTS))
+    return snapshots.changes_since_previous(read_input(spark, data_dir, SNAPSHOTS))
 
 
 def snapshot_diff(
     spark: SparkSession, data_dir: str, earlier: date | None = None, later: date | None = None
 ) -> DataFrame:
     """Every key's net change between two snapshots; by default the oldest and the newest."""
-    stored = read_table(spark, data_dir, SNAPSHOTS)
+    stored = read_input(spark, data_dir, SNAPSHOTS)
     if not (earlier and later):
         [(oldest, newest)] = stored.agg(F.min("snapshot_date"), F.max("snapshot_date")).collect()
         earlier, later = earlier or oldest, later or newest
@@ -71,7 +70,7 @@ def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_active_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active shortages of each therapeutic category on every day of the archive."""
-    days = calendar_days(read_table(spark, data_dir, ARCHIVE), "fetched_at")
+    days = calendar_days(read_input(spark, data_dir, ARCHIVE), "fetched_at")
     return history.active_by_category(_day_records(spark, data_dir), days)
 
 
@@ -95,7 +94,7 @@ def _day_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_day(spark: SparkSession, data_dir: str) -> Column:
-    return latest_day(read_table(spark, data_dir, ARCHIVE), "fetched_at")
+    return latest_day(read_input(spark, data_dir, ARCHIVE), "fetched_at")
 
 
 def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,26 +6,50 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxledger.operators.days import arrange_by_day
 from rxledger.operators.records import archive_records
 from rxledger.scratch import scratch_folder
 from rxledger.sources.feed import RecordedFeed
 from rxledger.sources.parquet import read_table, table_path
 from rxledger.sources.store import TableStore
-from rxledger.tables import ARCHIVE, RAW, RESPONSES, Table
+from rxledger.tables import ARCHIVE, CLEAN, RAW, RESPONSES, Table
 
 # The day and time that reports describe unless they are given others.
 REPORT_DAY = date(2025, 3, 31)
 REPORT_TIME = datetime(2025, 3, 31, 23)
 
 
-def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
-    """A new store that starts with ``tables`` as they are in ``data_dir``, without copying them."""
+def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """``table`` as it is in ``data_dir``, which is a table store or a folder of exported tables."""
+    live = TableStore(spark, data_dir)
+    return live.read(table) if live.version(table) else read_table(spark, data_dir, table)
+
+
+def store_to_read(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
+    """The store in ``data_dir``, or a new one that reads the exported ``tables`` in place."""
+    store = TableStore(spark, data_dir)
+    if not store.version(CLEAN):
+        store = TableStore(spark, scratch_folder(spark, "store"))
+        for table in tables:
+            store.create(table, adopt=table_path(data_dir, table))
+    return store
+
+
+def copied_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
+    """A new store with its own copy of ``tables``."""
     store = TableStore(spark, scratch_folder(spark, "store"))
     for table in tables:
-        store.create(table, adopt=table_path(data_dir, table))
+        rows = read_input(spark, data_dir, table)
+        store.replace(table, arrange_by_day(rows, table.day) if table.day else rows)
     return store
 
 
+def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
+    """A new store to write to that starts with ``tables``. Only a live store's are copied."""
+    is_live = TableStore(spark, data_dir).version(CLEAN)
+    return (copied_store if is_live else store_to_read)(spark, data_dir, *tables)
+
+
 def recorded_feed(data_dir: str) -> RecordedFeed:
     """The fetch that is recorded in ``data_dir``."""
     return RecordedFeed(table_path(data_dir, RESPONSES))
@@ -33,12 +57,12 @@ def recorded_feed(data_dir: str) -> RecordedFeed:
 
 def raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log."""
-    return read_table(spark, data_dir, RAW)
+    return read_input(spark, data_dir, RAW)
 
 
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records."""
-    return read_table(spark, data_dir, ARCHIVE)
+    return read_input(spark, data_dir, ARCHIVE)
 
 
 def keyed_archive(spark: SparkSession, data_dir: str) -> DataFrame:

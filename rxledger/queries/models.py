@@ -11,9 +11,8 @@ from rxledger.models import categories, forecast, resolution, segmentation
 from rxledger.operators.days import calendar_days
 from rxledger.operators.history import active_by_category
 from rxledger.operators.records import day_records
-from rxledger.queries.inputs import keyed_archive
+from rxledger.queries.inputs import keyed_archive, read_input
 from rxledger.scratch import materialize
-from rxledger.sources.parquet import read_table
 from rxledger.tables import ARCHIVE, CLEAN
 
 log = logging.getLogger(__name__)
@@ -32,7 +31,7 @@ def predict_resolution(
 
 def impute_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted therapeutic categories for shortages without one, and for a held-out share."""
-    clean = read_table(spark, data_dir, CLEAN)
+    clean = read_input(spark, data_dir, CLEAN)
     imputed = materialize(categories.impute_categories(clean), "imputed-categories")
     log.info("accuracy on held-out rows: %s", categories.held_out_accuracy(imputed))
     return imputed
@@ -40,7 +39,7 @@ def impute_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_active_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of each category's active shortages over the archive's last four weeks."""
-    days = calendar_days(read_table(spark, data_dir, ARCHIVE), "fetched_at")
+    days = calendar_days(read_input(spark, data_dir, ARCHIVE), "fetched_at")
     counts = active_by_category(day_records(keyed_archive(spark, data_dir)), days)
     backtested = materialize(forecast.backtest(counts, days), "forecast")
     log.info("summed absolute errors: %s", forecast.absolute_errors(backtested))
@@ -49,4 +48,4 @@ def forecast_active_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers in five groups with similar shortage profiles."""
-    return segmentation.cluster_companies(read_table(spark, data_dir, CLEAN))
+    return segmentation.cluster_companies(read_input(spark, data_dir, CLEAN))

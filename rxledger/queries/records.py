@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxledger.operators import feed_quality
 from rxledger.operators.records import normalize, page_records
-from rxledger.queries.inputs import keyed_archive, raw_pages
-from rxledger.sources.parquet import read_table
+from rxledger.queries.inputs import keyed_archive, raw_pages, read_input
 from rxledger.tables import ARCHIVE, FEED_FIELDS, FIELDS
 
 
@@ -29,7 +28,7 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date spelling in the archive, what it is read as, and how often it occurs."""
-    return feed_quality.date_spellings(read_table(spark, data_dir, ARCHIVE))
+    return feed_quality.date_spellings(read_input(spark, data_dir, ARCHIVE))
 
 
 def fingerprint_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from rxledger.functions.status import duration_label
 from rxledger.operators import linkage, segments, sketches, suppliers
 from rxledger.operators.records import keep_last
-from rxledger.queries.inputs import REPORT_DAY, keyed_archive, scratch_store
-from rxledger.sources.parquet import read_table
+from rxledger.queries.inputs import REPORT_DAY, keyed_archive, read_input, scratch_store
 from rxledger.tables import ARCHIVE, CHANGES, CLEAN, KPIS
 
 
 def active_durations(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The age of every active shortage, in days and as a label."""
-    return segments.active_with_age(read_table(spark, data_dir, CLEAN), as_of).select(
+    return segments.active_with_age(read_input(spark, data_dir, CLEAN), as_of).select(
         "shortage_key",
         "initial_posting_date",
         "duration_days",
@@ -27,19 +26,19 @@ def active_durations(spark: SparkSession, data_dir: str, as_of: date = REPORT_DA
 
 def kpis_by_segment(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """The headline KPIs per category and dosage form, with subtotals and a grand total."""
-    return segments.segment_kpis(read_table(spark, data_dir, CLEAN), as_of)
+    return segments.segment_kpis(read_input(spark, data_dir, CLEAN), as_of)
 
 
 def active_age_buckets(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """An aging report of the active shortages per dosage form."""
-    return segments.age_buckets(read_table(spark, data_dir, CLEAN), as_of)
+    return segments.age_buckets(read_input(spark, data_dir, CLEAN), as_of)
 
 
 def longest_active_per_category(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """The ten longest-running active shortages of each category."""
-    return segments.longest_active(read_table(spark, data_dir, CLEAN), as_of)
+    return segments.longest_active(read_input(spark, data_dir, CLEAN), as_of)
 
 
 def category_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,41 +48,41 @@ def category_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_changes_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weekly digest of new, resolved and updated shortages per category."""
-    changes, clean = (read_table(spark, data_dir, table) for table in (CHANGES, CLEAN))
+    changes, clean = (read_input(spark, data_dir, table) for table in (CHANGES, CLEAN))
     return segments.weekly_changes(changes, clean)
 
 
 def kpi_rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI history as an unbroken daily trend, with seven-day figures."""
-    return segments.rolling_trend(read_table(spark, data_dir, KPIS))
+    return segments.rolling_trend(read_input(spark, data_dir, KPIS))
 
 
 def company_scorecard(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each supplier's active shortages, their age, the drugs affected and recent resolutions."""
-    clean, changes = (read_table(spark, data_dir, table) for table in (CLEAN, CHANGES))
+    clean, changes = (read_input(spark, data_dir, table) for table in (CLEAN, CHANGES))
     return suppliers.scorecard(clean, changes, as_of)
 
 
 def drug_supply_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drug in shortage, how many suppliers are affected and whether any is left."""
-    return suppliers.supply_risk(read_table(spark, data_dir, CLEAN))
+    return suppliers.supply_risk(read_input(spark, data_dir, CLEAN))
 
 
 def upcoming_discontinuations(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY
 ) -> DataFrame:
     """The drugs that lose packages within half a year, and how many suppliers will be left."""
-    return suppliers.discontinuations(read_table(spark, data_dir, CLEAN), as_of)
+    return suppliers.discontinuations(read_input(spark, data_dir, CLEAN), as_of)
 
 
 def supply_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of suppliers and drugs that active shortages tie together."""
-    return suppliers.supply_components(read_table(spark, data_dir, CLEAN))
+    return suppliers.supply_components(read_input(spark, data_dir, CLEAN))
 
 
 def supplier_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers scored by how central they are among the drugs in active shortage."""
-    return suppliers.criticality(read_table(spark, data_dir, CLEAN))
+    return suppliers.criticality(read_input(spark, data_dir, CLEAN))
 
 
 def link_shortage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +92,7 @@ def link_shortage_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_drug_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of generic names that are probably misspellings of each other."""
-    return linkage.similar_names(read_table(spark, data_dir, CLEAN))
+    return linkage.similar_names(read_input(spark, data_dir, CLEAN))
 
 
 def approx_age_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +108,4 @@ def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_drugs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drugs that dominate the feed's traffic, with estimated counts."""
-    return sketches.frequent_drugs(read_table(spark, data_dir, ARCHIVE))
+    return sketches.frequent_drugs(read_input(spark, data_dir, ARCHIVE))

@@ -14,11 +14,13 @@ from rxledger.plans.migrate import migrate
 from rxledger.queries.inputs import (
     REPORT_DAY,
     REPORT_TIME,
+    copied_store,
     keyed_archive,
+    read_input,
     recorded_feed,
     scratch_store,
 )
-from rxledger.sources.parquet import read_table
+from rxledger.plans.retention import expire_replaced
 from rxledger.tables import CHANGES, CLEAN, KPI_METRICS, KPIS, LEDGER, LEGACY_KPIS, RAW, SNAPSHOTS
 
 NEXT_RUN_TIME = datetime(2025, 4, 1, 7)
@@ -110,7 +112,14 @@ def daily_run_restart(
 def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch the tables up with every run in the raw log, and sum up each run day."""
     store = scratch_store(spark, data_dir, *LEDGER)
-    return daily.summarize_runs(store, backfill.backfill(store, utc_now()))
+    return daily.summarize_runs(store, backfill.backfill(store, utc_now(), all_waiting=True))
+
+
+def expire_replaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a copy of the tables, free what that replaced, and measure what is left."""
+    store = copied_store(spark, data_dir, *LEDGER)
+    backfill.backfill(store, utc_now(), all_waiting=True)
+    return expire_replaced(store)
 
 
 def backfill_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +148,5 @@ def upsert_newest_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_kpi_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table after taking in the history from before the median was recorded."""
     store = scratch_store(spark, data_dir, KPIS)
-    migrate(store, read_table(spark, data_dir, LEGACY_KPIS))
+    migrate(store, read_input(spark, data_dir, LEGACY_KPIS))
     return store.read(KPIS)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.operators.days import distinct_days
 from rxledger.operators.records import archive_records
 from rxledger.plans.daily import summarize_runs
-from rxledger.queries.inputs import archive, raw_pages, scratch_store
-from rxledger.sources.parquet import read_table
+from rxledger.queries.inputs import archive, raw_pages, read_input, scratch_store
+from rxledger.sources.store import TableStore
 from rxledger.streaming import landing, ledger, monitor, notices
 from rxledger.streaming.replay import Replay
 from rxledger.tables import ARCHIVE, CHANGES, CLEAN, KPIS, RESPONSES, SAVED_FILTERS, SNAPSHOTS
@@ -17,7 +18,7 @@ from rxledger.tables import ARCHIVE, CHANGES, CLEAN, KPIS, RESPONSES, SAVED_FILT
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a stream of responses, and list what became of each."""
     store = scratch_store(spark, data_dir)
-    replay = Replay.shuffled(read_table(spark, data_dir, RESPONSES), "response_id")
+    replay = Replay.shuffled(read_input(spark, data_dir, RESPONSES), "response_id")
     replay.play(landing.land_responses(replay.stream, store, replay.checkpoint))
     return landing.response_outcomes(store)
 
@@ -34,18 +35,18 @@ def stream_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain all derived tables from a stream of raw pages, and sum up each run day."""
     store = scratch_store(spark, data_dir, CLEAN, SNAPSHOTS, CHANGES, KPIS)
     raw = raw_pages(spark, data_dir)
-    replay = Replay.in_order(raw, "fetched_at")
-    replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint))
+    replay = Replay.with_stragglers(raw, "fetched_at", "id")
+    replay.play(_daily_runs(replay, store))
     return summarize_runs(store, distinct_days(raw, "run_date"))
 
 
 def stream_restart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes logged by a stream that is stopped halfway and resumed from its checkpoint."""
+    """The changes logged by a stream that is stopped inside its run days and then resumed."""
     store = scratch_store(spark, data_dir, CLEAN, SNAPSHOTS, CHANGES)
     raw = raw_pages(spark, data_dir)
-    replay = Replay.in_order(raw, "fetched_at", batches=2)
-    replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint), batches=1)
-    replay.play(ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint))
+    replay = Replay.with_stragglers(raw, "fetched_at", "id", batches=2)
+    replay.play(_daily_runs(replay, store), batches=1)
+    replay.play(_daily_runs(replay, store))
     logged = store.read(CHANGES, distinct_days(raw, "run_date"))
     return logged.select("change_date", "shortage_key", "change_type")
 
@@ -70,7 +71,7 @@ def stream_new_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and quality of a stream of records over sliding seven-day windows."""
     store = scratch_store(spark, data_dir)
-    records = read_table(spark, data_dir, ARCHIVE).select("fetched_at", "status", "package_ndc")
+    records = read_input(spark, data_dir, ARCHIVE).select("fetched_at", "status", "package_ndc")
     replay = Replay.shuffled(records, "fetched_at")
     replay.play(monitor.monitor_feed(replay.stream, store, replay.checkpoint))
     return store.read(monitor.WEEKLY_COUNTS)
@@ -79,7 +80,11 @@ def stream_weekly_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watchlist_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per saved filter and day, the streamed changes that concern it."""
     store = scratch_store(spark, data_dir)
-    clean, saved = (read_table(spark, data_dir, table) for table in (CLEAN, SAVED_FILTERS))
-    replay = Replay.shuffled(read_table(spark, data_dir, CHANGES), "id")
+    clean, saved = (read_input(spark, data_dir, table) for table in (CLEAN, SAVED_FILTERS))
+    replay = Replay.shuffled(read_input(spark, data_dir, CHANGES), "id")
     replay.play(notices.notify_watchlists(replay.stream, clean, saved, store, replay.checkpoint))
     return notices.notification_digest(store.read(notices.NOTIFICATIONS))
+
+
+def _daily_runs(replay: Replay, store: TableStore) -> DataStreamWriter:
+    return ledger.maintain_daily_runs(replay.stream, store, replay.checkpoint, all_waiting=True)

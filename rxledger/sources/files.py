@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -21,21 +22,35 @@ class Files:
     def exists(self, location: str) -> bool:
         return self._fs.exists(self._path(location))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
+    def names(self, folder: str, prefix: str = "") -> list[str]:
+        """The sorted names in a folder that start with ``prefix``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+        names = (item.getPath().getName() for item in self._fs.listStatus(self._path(folder)))
+        return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
-    def rename(self, source: str, target: str) -> None:
-        """Rename a file or folder, but never onto one that exists."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not rename {source} to {target}")
+    def rename(self, source: str, target: str, done_ok: bool = False) -> None:
+        """Rename a file or folder, but never onto one that exists.
+
+        With ``done_ok``, it is no error if someone else has just made the same move.
+        """
+        try:
+            if self.exists(target):
+                raise FileExistsError(target)
+            if not self._fs.rename(self._path(source), self._path(target)):
+                raise OSError(f"could not rename {source} to {target}")
+        except (OSError, Py4JJavaError):
+            if not done_ok or self.exists(source):
+                raise
+
+    def remove(self, folder: str) -> int:
+        """Remove a folder, and return the bytes that it held."""
+        size = self._fs.getContentSummary(self._path(folder)).getLength()
+        self._fs.delete(self._path(folder), True)
+        return size
 
     def read_text(self, location: str) -> str:
         stream = self._fs.open(self._path(location))

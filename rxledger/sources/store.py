@@ -1,8 +1,8 @@
 """Parquet tables that can be appended to and replaced safely.
 
-Overwriting a Parquet folder destroys it before the new rows exist, so nothing here overwrites or
-deletes. Spark writes to a new folder, the rows are checked against the table's key and required
-columns, and only then do they join the table, through a small file that lists its folders::
+Overwriting a Parquet folder destroys it before the new rows exist, so nothing here overwrites.
+Spark writes to a new folder, the rows are checked against the table's key and required columns,
+and only then do they join the table, through a small file that lists its folders::
 
     <root>/<table>/write=<id>/[<day column>=<day>/]part-*.parquet
     <root>/<table>/_versions/7.json
@@ -18,17 +18,22 @@ from bisect import bisect_left
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.functions.dates import is_one_of
+from rxledger.functions.dates import is_one_of, within_days
 from rxledger.operators.constraints import enforce_constraints
 from rxledger.operators.days import distinct_days
+from rxledger.operators.merge import upsert
 from rxledger.sources.files import Files
 from rxledger.sources.parquet import conform, empty_table, read_parquet
 from rxledger.tables import Table
 
+# Spark skips folders whose names start with an underscore.
+_WAITING = "_waiting"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -40,15 +45,30 @@ class Written:
 
 @dataclass
 class _Contents:
-    """What one version of a table consists of."""
+    """What one version of a table consists of.
+
+    Each of the ``patches`` is a row count and folders, whose rows overrule older ones by key.
+    ``arriving`` names an append that may not have been moved into place yet.
+    """
 
     version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    patches: list[tuple[int, list[str]]] = field(default_factory=list)
+    arriving: str | None = None
     adopted_path: str | None = None
     replaced_adopted_days: list[str] = field(default_factory=list)
     highest_id: int | None = 0
     last_batches: dict[str, int] = field(default_factory=dict)
+    holds: dict[str, int] = field(default_factory=dict)
+
+    def all_folders(self) -> list[str]:
+        return [*self.folders, *(folder for _, folders in self.patches for folder in folders)]
+
+    def drop_days(self, gone: Collection[date]) -> None:
+        for folders in (self.folders, *(folders for _, folders in self.patches)):
+            folders[:] = [folder for folder in folders if _day_of(folder) not in gone]
+        self.patches = [(count, folders) for count, folders in self.patches if folders]
 
 
 class TableStore:
@@ -58,6 +78,7 @@ class TableStore:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
+        self._own_writes: set[str] = set()
 
     # Reading
 
@@ -80,47 +101,43 @@ class TableStore:
         With ``days``, the files of all other days are not even listed.
         """
         contents = self._contents(table, version)
-        folders = contents.folders
-        if days is not None:
-            wanted = set(days)
-            folders = [folder for folder in folders if _day_of(folder) in wanted]
-        rows = self._adopted(table, contents)
-        if rows is None:
-            return self._scan(table, folders)
         if days is not None:
-            rows = rows.where(is_one_of(table.day, days))
-        return rows.union(self._scan(table, folders)) if folders else rows
+            contents.drop_days(set(map(_day_of, contents.all_folders())) - set(days))
+        rows, adopted = self._scan(table, contents.folders), self._adopted(table, contents, days)
+        if adopted is not None:
+            rows = adopted.union(rows) if contents.folders else adopted
+        patches = (self._scan(table, folders) for _, folders in contents.patches)
+        return reduce(lambda older, newer: upsert(older, newer, table.key), patches, rows)
 
     def days(self, table: Table) -> list[date]:
         """The days on which a partitioned table has rows, oldest first."""
         contents = self._contents(table)
         adopted = self._adopted(table, contents)
         adopted_days = [] if adopted is None else distinct_days(adopted, table.day)
-        return sorted({*adopted_days, *map(_day_of, contents.folders)})
+        return sorted({*adopted_days, *map(_day_of, contents.all_folders())})
 
     def stream(self, table: Table) -> DataFrame:
-        """The rows appended to a table that is never replaced, as a file stream.
-
-        Adopted rows are not part of it. An append that failed after writing its files is, so rows
-        may come twice.
-        """
+        """The adopted and appended rows of a table that is never replaced, as a file stream."""
         self._files.make_folder(self._home(table))
+        paths = [self._home(table)]
+        if adopted := self._contents(table).adopted_path:
+            # A file stream takes a single file only by way of a pattern.
+            paths.append(f"{adopted[:-1]}[{adopted[-1]}]")
         reader = self.spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
-        return conform(reader.parquet(self._home(table)), table)
+        return conform(reduce(DataFrame.union, map(reader.parquet, paths)), table)
 
     def load(self, name: str) -> DataFrame:
         """The current rows of a table that ``save`` wrote."""
         contents = self._contents(Table(name, {}))
-        if not contents.version:
+        if not contents.columns:
             raise FileNotFoundError(f"{self.root} has no table {name}")
         return self._scan(Table(name, contents.columns), contents.folders)
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Writes that are no part of the current version, for a retention job to expire."""
-        used = {folder.partition("/")[0] for folder in self._contents(table).folders}
-        home = self._home(table)
-        writes = (name for name in self._files.names(home) if name.startswith("write="))
-        return [f"{home}/{name}" for name in writes if name not in used]
+    def held_rows(self, table: Table) -> DataFrame:
+        """The rows of all finished writes that are still in storage, whether current or not."""
+        reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+        writes = self._writes(table)
+        return reader.parquet(*writes) if writes else empty_table(self.spark, table)
 
     # Writing
 
@@ -150,11 +167,40 @@ class TableStore:
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         old = self._contents(table)
-        return self._add(table, _Contents(old.version, last_batches=old.last_batches), rows)
+        emptied = _Contents(old.version, last_batches=old.last_batches, holds=old.holds)
+        return self._add(table, emptied, rows)
 
-    def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a report table, which has its rows' schema and no key, and read it back."""
-        return self.replace(Table(name, dict(rows.dtypes)), rows).rows
+    def upsert(self, table: Table, rows: DataFrame) -> Written:
+        """Insert or replace ``rows`` by key, writing and checking them and not the table.
+
+        They become a patch. Patches of similar size are merged, so that their number and the
+        times that a row is rewritten grow with the logarithm of the rows upserted.
+        """
+        contents = self._contents(table)
+        folders, written = self._write(table, contents, rows)
+        count = written.row_count
+        while contents.patches and contents.patches[-1][0] < 2 * count:
+            older, newer = self._scan(table, contents.patches.pop()[1]), self._scan(table, folders)
+            folders, merged = self._write(table, contents, upsert(older, newer, table.key))
+            count = merged.row_count
+        if count:
+            contents.patches.append((count, folders))
+            self._publish(table, contents)
+        return written
+
+    def save(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Replace a report table, which has its rows' schema and no key, and read it back.
+
+        Each value of the column ``split_by`` gets a folder of its own.
+        """
+        return self.replace(Table(name, dict(rows.dtypes), day=split_by), rows).rows
+
+    def withdraw(self, name: str) -> None:
+        """Make a table that ``save`` wrote absent again."""
+        nothing = Table(name, {})
+        contents = self._contents(nothing)
+        if contents.columns:
+            self._publish(nothing, _Contents(contents.version))
 
     def append(
         self, table: Table, rows: DataFrame, batch: tuple[str, int] | None = None
@@ -169,41 +215,109 @@ class TableStore:
             if number <= contents.last_batches.get(stream, -1):
                 return Written(empty_table(self.spark, table), 0)
             contents.last_batches[stream] = number
-        return self._add(table, contents, rows)
+        # Streams watch the table's folder, so the files go there only once they are committed.
+        contents.arriving = write = _new_write()
+        folders, written = self._write(table, contents, rows, f"{_WAITING}/{write}")
+        folders = [folder.removeprefix(f"{_WAITING}/") for folder in folders]
+        contents.folders += folders
+        self._publish(table, contents)
+        self._finish_append(table, contents)
+        return Written(self._scan(table, folders), written.row_count)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> Written:
         """Make ``rows`` all that the table holds on ``days``. A day without rows is cleared."""
         contents, days = self._contents(table), set(days)
-        contents.folders = [folder for folder in contents.folders if _day_of(folder) not in days]
+        contents.drop_days(days)
         if contents.adopted_path:
             replaced = {*contents.replaced_adopted_days, *map(date.isoformat, days)}
             contents.replaced_adopted_days = sorted(replaced)
         return self._add(table, contents, rows, days)
 
+    # Freeing storage
+
+    def hold(self, table: Table, holder: str) -> int:
+        """Protect the current version until ``release``, unless ``holder`` has one; return it."""
+        contents = self._contents(table)
+        if holder not in contents.holds:
+            contents.holds[holder] = contents.version
+            self._publish(table, contents)
+        return contents.holds[holder]
+
+    def release(self, table: Table, holder: str) -> None:
+        contents = self._contents(table)
+        if contents.holds.pop(holder, None) is not None:
+            self._publish(table, contents)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite what patches have overruled, so that no current file holds a replaced row."""
+        patched = [folder for _, folders in self._contents(table).patches for folder in folders]
+        if patched and table.day:
+            days = set(map(_day_of, patched))
+            self.replace_days(table, self.read(table, days), days)
+        elif patched:
+            self.replace(table, self.read(table))
+
+    def unused_folders(self, table: Table) -> list[str]:
+        """The superseded and failed writes, or days of writes, that no held version needs."""
+        contents, home = self._contents(table), self._home(table)
+        versions = [contents, *(self._contents(table, held) for held in contents.holds.values())]
+        used = {f"{home}/{folder}" for version in versions for folder in version.all_folders()}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        folders = (
+            self._day_folders(table, write) if write in partly_used else [write]
+            for write in self._writes(table)
+        )
+        return [folder for some in folders for folder in some if folder not in used]
+
+    def expire(self, table: Table) -> int:
+        """Remove the unused folders that this very object wrote, and return the bytes freed.
+
+        Adopted files and the writes of earlier runs are never touched. DataFrames that were made
+        from superseded versions stop working.
+        """
+        own = (path for path in self.unused_folders(table) if self._own_writes & {*path.split("/")})
+        return sum(map(self._files.remove, own))
+
     def _add(
         self, table: Table, contents: _Contents, rows: DataFrame, days: set[date] | None = None
     ) -> Written:
-        """Write ``rows``, check the files, and publish them together with ``contents``."""
-        folders = self._write(table, conform(rows, table))
+        """Write ``rows``, and publish them together with ``contents``."""
+        folders, written = self._write(table, contents, rows)
+        if days is not None and not days.issuperset(map(_day_of, folders)):
+            raise ValueError(f"{table.name}: there are rows for days that are not being replaced")
+        contents.folders += folders
+        self._publish(table, contents)
+        return written
+
+    def _write(
+        self, table: Table, contents: _Contents, rows: DataFrame, write: str | None = None
+    ) -> tuple[list[str], Written]:
+        """Put ``rows`` into new folders and check the files, noting their highest id."""
+        home, write = self._home(table), write or _new_write()
+        self._own_writes.add(write.rpartition("/")[2])
+        conform(rows, table).write.parquet(f"{home}/{write}", partitionBy=table.day)
+        paths = self._day_folders(table, f"{home}/{write}") if table.day else [write]
+        folders = [path.removeprefix(f"{home}/") for path in paths]
         staged, row_count = self._scan(table, folders), None
         if table.key:
             row_count, highest_key = enforce_constraints(staged, table)
             if table.key == ("id",) and row_count and contents.highest_id is not None:
                 contents.highest_id = max(contents.highest_id, highest_key)
-        if days is not None and not days.issuperset(map(_day_of, folders)):
-            raise ValueError(f"{table.name}: there are rows for days that are not being replaced")
-        contents.folders += folders
-        self._publish(table, contents)
-        return Written(staged, row_count)
+        return folders, Written(staged, row_count)
+
+    def _finish_append(self, table: Table, contents: _Contents) -> None:
+        """Move a committed append into place. If its writer died first, the next reader does."""
+        home, write = self._home(table), contents.arriving
+        if write and self._files.exists(f"{home}/{_WAITING}/{write}"):
+            self._files.rename(f"{home}/{_WAITING}/{write}", f"{home}/{write}", done_ok=True)
+        contents.arriving = None
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        write = f"write=w{uuid4().hex}"
-        path = f"{self._home(table)}/{write}"
-        rows.write.parquet(path, partitionBy=table.day)
-        if not table.day:
-            return [write]
-        days = (name for name in self._files.names(path) if name.startswith(f"{table.day}="))
-        return [f"{write}/{day}" for day in days]
+    def _writes(self, table: Table) -> list[str]:
+        places = self._home(table), f"{self._home(table)}/{_WAITING}"
+        return [f"{at}/{name}" for at in places for name in self._files.names(at, "write=")]
+
+    def _day_folders(self, table: Table, path: str) -> list[str]:
+        return [f"{path}/{name}" for name in self._files.names(path, f"{table.day}=")]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
@@ -212,10 +326,17 @@ class TableStore:
         reader = self.spark.read.schema(table.ddl).option("basePath", home)
         return reader.parquet(*(f"{home}/{name}" for name in folders)).selectExpr(*table.columns)
 
-    def _adopted(self, table: Table, contents: _Contents) -> DataFrame | None:
+    def _adopted(
+        self, table: Table, contents: _Contents, days: Collection[date] | None = None
+    ) -> DataFrame | None:
         if not contents.adopted_path:
             return None
         rows = read_parquet(self.spark, contents.adopted_path, table)
+        if days is not None:
+            rows = rows.where(is_one_of(table.day, days))
+        if days and table.day_from:
+            # A filter on the derived day cannot skip any of the file; one on its source can.
+            rows = rows.where(within_days(table.day_from, min(days), max(days)))
         replaced = list(map(date.fromisoformat, contents.replaced_adopted_days))
         return rows.where(~is_one_of(table.day, replaced)) if replaced else rows
 
@@ -223,7 +344,9 @@ class TableStore:
         version = self.version(table) if version is None else version
         if not version:
             return _Contents()
-        return _Contents(**json.loads(self._files.read_text(self._version_file(table, version))))
+        saved = json.loads(self._files.read_text(self._version_file(table, version)))
+        self._finish_append(table, contents := _Contents(**saved))
+        return contents
 
     def _publish(self, table: Table, contents: _Contents) -> None:
         """Store the next version; ``FileExistsError`` means that another writer got there first."""
@@ -239,5 +362,9 @@ class TableStore:
         return f"{self._home(table)}/_versions/{version}.json"
 
 
+def _new_write() -> str:
+    return f"write=w{uuid4().hex}"
+
+
 def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rxledger.operators.pages import LANDED, as_raw_pages, classify_responses
 from rxledger.scratch import cached
 from rxledger.sources.store import TableStore
+from rxledger.streaming.batches import BatchTag, for_batches
 from rxledger.tables import RAW, RESPONSES, Table
 
 REJECTED = Table("rejected_responses", {**RESPONSES.columns, "outcome": "string"})
@@ -20,17 +21,13 @@ def land_responses(responses: DataFrame, store: TableStore, checkpoint: str) ->
     A stream has no end, so unlike a single fetch it also lands what follows an empty page.
     """
 
-    def land(batch: DataFrame, number: int) -> None:
-        # The query's id lasts as long as its checkpoint, and so do its batch numbers.
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        tag = (query_id or checkpoint, number)
+    def land(batch: DataFrame, tag: BatchTag) -> None:
         lands = F.col("outcome") == LANDED
         with cached(batch):
             store.append(RAW, as_raw_pages(batch.where(lands), store.next_id(RAW)), tag)
             store.append(REJECTED, batch.where(~lands), tag)
 
-    classified = classify_responses(responses)
-    return classified.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    return for_batches(classify_responses(responses), checkpoint, land)
 
 
 def response_outcomes(store: TableStore) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rxledger.functions.dates import utc_now
+from rxledger.functions.dates import is_one_of, utc_now
 from rxledger.operators.merge import upsert
 from rxledger.operators.records import (
     day_records,
@@ -20,7 +20,13 @@ from rxledger.operators.records import (
     page_records,
     winning_records,
 )
-from rxledger.plans.backfill import as_loads, last_fetches, replay_runs
+from rxledger.plans.backfill import (
+    as_loads,
+    last_fetches,
+    last_loaded_day,
+    replay_runs,
+    still_waiting,
+)
 from rxledger.sources.files import Files
 from rxledger.sources.parquet import conform
 from rxledger.sources.store import TableStore
@@ -41,34 +47,38 @@ DAY_RECORDS = Table(
     },
     day="run_date",
 )
+BATCH_RECORDS = Table("batch_records", DAY_RECORDS.columns)
 
 
 def maintain_clean(pages: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
     """Upsert each key's last streamed record into the clean table.
 
-    The stream's state holds that record, so a late page cannot overwrite a newer one.
+    The stream's state holds that record, so a late page cannot overwrite a newer one. A batch
+    writes only its own keys and does not read the table.
     """
 
     def load(winners: DataFrame, _: int) -> None:
-        # Unlike an anti join, a union reads the batch, and with it the state, only once.
-        streamed = winners.withColumn("ingested_at", F.col("fetched_at"))
-        both = streamed.unionByName(store.read(CLEAN), allowMissingColumns=True)
-        store.replace(CLEAN, keep_last(both, CLEAN.key, order=["fetched_at"]))
+        store.upsert(CLEAN, winners.withColumn("ingested_at", F.col("fetched_at")))
 
     job = winning_records(page_records(pages)).writeStream.outputMode("update")
     return job.foreachBatch(load).option("checkpointLocation", checkpoint)
 
 
 def maintain_daily_runs(
-    pages: DataFrame, store: TableStore, checkpoint: str, clock: Callable[[], datetime] = utc_now
+    pages: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    clock: Callable[[], datetime] = utc_now,
+    all_waiting: bool = False,
 ) -> DataStreamWriter:
     """Keep the clean, snapshot, change and KPI tables equal to a backfill of the pages so far.
 
     A batch may hold several runs, a piece of one, or pages of a run long past. The days from the
-    earliest one in the batch on are recomputed; pages are parsed only once. The stream starts
-    from the tables as they stand, so it must not be given runs older than those.
+    earliest one in the batch on are recomputed: for all keys if the batch opens a new day, and
+    otherwise for its own. Pages are parsed only once. As in a backfill, runs older than the clean
+    table that the stream started from are skipped, unless they are ``all_waiting``.
     """
-    runs = _DailyRuns(store, checkpoint, clock)
+    runs = _DailyRuns(store, checkpoint, clock, all_waiting)
     return pages.writeStream.foreachBatch(runs.process).option("checkpointLocation", checkpoint)
 
 
@@ -76,59 +86,69 @@ def maintain_daily_runs(
 class _Progress:
     """The state in which a batch finds the stream. Kept per batch, so a replay finds it too."""
 
-    clean_version: int
+    first_day: date
     runs: dict[date, datetime]
 
     def dumps(self) -> str:
         fetches = [moment.isoformat() for moment in self.runs.values()]
-        return json.dumps({**vars(self), "runs": fetches})
+        return json.dumps({"first_day": self.first_day.isoformat(), "runs": fetches})
 
     @classmethod
     def loads(cls, text: str) -> _Progress:
         saved = json.loads(text)
-        fetches = map(datetime.fromisoformat, saved.pop("runs"))
-        return cls(**saved, runs={moment.date(): moment for moment in fetches})
+        fetches = map(datetime.fromisoformat, saved["runs"])
+        first_day = date.fromisoformat(saved.get("first_day", date.min.isoformat()))
+        return cls(first_day, {moment.date(): moment for moment in fetches})
 
 
 class _DailyRuns:
-    def __init__(self, store: TableStore, checkpoint: str, clock: Callable[[], datetime]):
+    def __init__(
+        self, store: TableStore, checkpoint: str, clock: Callable[[], datetime], all_waiting: bool
+    ):
         self._store = store
         self._work = TableStore(store.spark, f"{checkpoint}/ledger")
         self._files = Files(store.spark, checkpoint)
         self._clock = clock
+        self._all_waiting = all_waiting
 
     def process(self, pages: DataFrame, number: int) -> None:
         if not self._files.exists(self._progress_file(0)):
-            self._work.replace(STARTING_CLEAN, self._store.read(CLEAN))
-            self._remember(0, runs={})
-        before = _Progress.loads(self._files.read_text(self._progress_file(number)))
-        arrived = last_fetches(conform(pages, RAW))
+            clean = self._work.replace(STARTING_CLEAN, self._store.read(CLEAN)).rows
+            first_day = date.min if self._all_waiting else last_loaded_day(clean)
+            self._files.create_text(self._progress_file(0), _Progress(first_day, {}).dumps())
+        if not self._files.exists(self._progress_file(number + 1)):
+            before = _Progress.loads(self._files.read_text(self._progress_file(number)))
+            # A replay of this batch must find the clean table as its first attempt did.
+            clean = self._store.read(CLEAN, version=self._store.hold(CLEAN, self._work.root))
+            after = self._apply(conform(pages, RAW), clean, before)
+            self._files.create_text(self._progress_file(number + 1), after.dumps())
+        self._store.release(CLEAN, self._work.root)
+        self._work.expire(DAY_RECORDS)
+        self._work.expire(BATCH_RECORDS)
+
+    def _apply(self, pages: DataFrame, clean: DataFrame, before: _Progress) -> _Progress:
+        arrived = still_waiting(last_fetches(pages), before.first_day)
+        if not arrived:
+            return before
         runs = before.runs | {d: max(at, before.runs.get(d, at)) for d, at in arrived.items()}
-        if arrived:
-            self._merge_day_records(pages, list(arrived))
-            days = sorted(day for day in runs if day >= min(arrived))
-            loads = as_loads(self._work.read(DAY_RECORDS, days), runs)
-            start = self._clean_before(days[0], before)
-            replay_runs(self._store, start, loads, days, self._clock())
-        self._remember(number + 1, runs)
-
-    def _merge_day_records(self, pages: DataFrame, days: list[date]) -> None:
-        new = conform(day_records(page_records(pages)), DAY_RECORDS)
-        known = self._work.read(DAY_RECORDS, days)
-        self._work.replace_days(DAY_RECORDS, last_of_day(new.union(known)), days)
+        parsed = day_records(page_records(pages.where(is_one_of(RAW.day, arrived))))
+        records = self._work.replace(BATCH_RECORDS, parsed).rows
+        merged = last_of_day(records.union(self._work.read(DAY_RECORDS, arrived)))
+        self._work.replace_days(DAY_RECORDS, merged, arrived)
+
+        days = sorted(day for day in runs if day >= min(arrived))
+        if any(known > days[0] for known in before.runs):
+            clean = self._clean_before(days[0], before)
+        loads = as_loads(self._work.read(DAY_RECORDS, days), runs)
+        keys = records.select(*CLEAN.key) if arrived.keys() <= before.runs.keys() else None
+        replay_runs(self._store, clean, loads, days, self._clock(), keys)
+        return _Progress(before.first_day, runs)
 
     def _clean_before(self, day: date, progress: _Progress) -> DataFrame:
         """A clean table that has seen every run before ``day`` and none after it."""
-        if all(known <= day for known in progress.runs):
-            return self._store.read(CLEAN, version=progress.clean_version)
         earlier = self._work.read(DAY_RECORDS, [known for known in progress.runs if known < day])
         loaded = as_loads(keep_last(earlier, CLEAN.key), progress.runs)
         return upsert(self._work.read(STARTING_CLEAN), conform(loaded, CLEAN), CLEAN.key)
 
-    def _remember(self, number: int, runs: dict[date, datetime]) -> None:
-        if not self._files.exists(self._progress_file(number)):
-            progress = _Progress(self._store.version(CLEAN), runs)
-            self._files.create_text(self._progress_file(number), progress.dumps())
-
     def _progress_file(self, number: int) -> str:
         return f"{self._work.root}/progress/{number}.json"

@@ -1,8 +1,7 @@
 """Streams that tell people something once: a new version, a status alert, a watchlist match.
 
-Their memory never expires, so it is kept in the table that they append to and not in the state
-store. A batch is first reduced to distinct rows, which tames hot keys, and then only what the table
-lacks is appended. A replayed batch thus adds nothing, even if the checkpoint was lost.
+Their memory never expires, and none of them reads its own past output. Batches are appended under
+their numbers, so a replayed batch adds nothing.
 """
 
 from __future__ import annotations
@@ -13,8 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.operators.episodes import new_alerts
 from rxledger.operators.explorer import default_statuses, match_saved_filters
-from rxledger.operators.records import last_of_day, normalize
+from rxledger.operators.records import keep_last, last_of_day, record_hash, with_dates
+from rxledger.scratch import cached
 from rxledger.sources.store import TableStore
+from rxledger.streaming.batches import BatchTag, for_batches, for_first_arrivals
 from rxledger.tables import ARRIVAL_ORDER, FIELDS, Table
 
 VERSIONS = Table("shortage_versions", {"shortage_key": "string", **FIELDS, "record_hash": "string"})
@@ -29,6 +30,7 @@ ALERTS = Table(
         "days_since_previous": "bigint",
     },
 )
+LAST_ALERTS = Table("last_status_alerts", ALERTS.columns, key=("shortage_key",))
 
 NOTIFICATIONS = Table(
     "watchlist_notifications",
@@ -44,12 +46,11 @@ NOTIFICATIONS = Table(
 def pass_new_versions(records: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
     """Append each distinct version of a shortage to ``VERSIONS``, when it is first delivered."""
 
-    def process(batch: DataFrame, _: int) -> None:
-        unseen = normalize(batch.distinct()).join(store.read(VERSIONS), "record_hash", "left_anti")
-        store.append(VERSIONS, unseen.distinct())
+    def pass_on(unseen: DataFrame, batch: BatchTag) -> None:
+        store.append(VERSIONS, unseen.withColumn("record_hash", record_hash()), batch)
 
-    job = records.select("shortage_key", *FIELDS).writeStream
-    return job.foreachBatch(process).option("checkpointLocation", checkpoint)
+    contents = with_dates(records.select("shortage_key", *FIELDS))
+    return for_first_arrivals(contents, checkpoint, pass_on)
 
 
 def raise_status_alerts(records: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
@@ -58,11 +59,16 @@ def raise_status_alerts(records: DataFrame, store: TableStore, checkpoint: str)
     Days must arrive whole and in order, because an alert is never taken back.
     """
 
-    def process(batch: DataFrame, _: int) -> None:
-        store.append(ALERTS, new_alerts(last_of_day(batch), store.read(ALERTS)))
+    def process(arrived: DataFrame, batch: BatchTag) -> None:
+        with cached(last_of_day(arrived)) as daily:
+            known = store.read(LAST_ALERTS).join(daily, "shortage_key", "left_semi")
+            with cached(new_alerts(daily, known)) as alerts:
+                store.append(ALERTS, alerts, batch)
+                store.upsert(LAST_ALERTS, keep_last(alerts, LAST_ALERTS.key, ["alert_date"]))
 
-    job = records.select("shortage_key", "status", *ARRIVAL_ORDER).writeStream
-    return job.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return for_batches(
+        records.select("shortage_key", "status", *ARRIVAL_ORDER), checkpoint, process
+    )
 
 
 def notify_watchlists(
@@ -72,14 +78,12 @@ def notify_watchlists(
     searchable = clean.select("shortage_key", "status", "dosage_form", "generic_name")
     default = default_statuses(clean)
 
-    def process(batch: DataFrame, _: int) -> None:
-        changed = batch.distinct().join(searchable, "shortage_key")
-        matches = match_saved_filters(changed, saved, default)
-        sent = store.read(NOTIFICATIONS)
-        store.append(NOTIFICATIONS, matches.join(sent, sent.columns, "left_anti"))
+    def notify(unseen: DataFrame, batch: BatchTag) -> None:
+        changed = unseen.join(searchable, "shortage_key")
+        store.append(NOTIFICATIONS, match_saved_filters(changed, saved, default), batch)
 
-    job = changes.select("change_date", "shortage_key", "change_type").writeStream
-    return job.foreachBatch(process).option("checkpointLocation", checkpoint)
+    logged = changes.select("change_date", "shortage_key", "change_type")
+    return for_first_arrivals(logged, checkpoint, notify)
 
 
 def notification_digest(notifications: DataFrame) -> DataFrame:

@@ -29,9 +29,15 @@ class Replay:
     @classmethod
     def in_order(cls, rows: DataFrame, time: str, batches: int = BATCHES) -> Replay:
         """Deliver whole days in date order, in batches that span equally many days."""
-        day = F.unix_date(F.to_date(time))
-        [(first, last)] = rows.agg(F.min(day), F.max(day)).fillna(0).collect()
-        return cls(rows, F.floor((day - first) * batches / (last - first + 1)))
+        return cls(rows, _period(rows, time, batches))
+
+    @classmethod
+    def with_stragglers(
+        cls, rows: DataFrame, time: str, unit: str, batches: int = BATCHES
+    ) -> Replay:
+        """Deliver days in date order, but hold a tenth of each day back until the last batch."""
+        late = F.pmod(F.xxhash64(unit), 10) == 0
+        return cls(rows, F.when(late, batches - 1).otherwise(_period(rows, time, batches - 1)))
 
     @classmethod
     def shuffled(cls, rows: DataFrame, unit: str, batches: int = BATCHES) -> Replay:
@@ -40,8 +46,8 @@ class Replay:
 
     def waiting(self) -> list[int]:
         """The numbers of the batches that have not been delivered."""
-        names = self._files.names(f"{self._folder}/waiting")
-        return sorted(int(n.removeprefix("batch=")) for n in names if n.startswith("batch="))
+        names = self._files.names(f"{self._folder}/waiting", "batch=")
+        return sorted(int(name.removeprefix("batch=")) for name in names)
 
     def play(self, job: DataStreamWriter, batches: int | None = None) -> None:
         """Deliver the next ``batches`` (by default all that wait), running ``job`` after each."""
@@ -54,3 +60,10 @@ class Replay:
     def resume(self, job: DataStreamWriter) -> None:
         """Start ``job`` from its checkpoint, let it process what was delivered, and stop it."""
         job.trigger(availableNow=True).start().awaitTermination()
+
+
+def _period(rows: DataFrame, time: str, periods: int) -> Column:
+    """Which of so many equally long spans of days a row lies in."""
+    day = F.unix_date(F.to_date(time))
+    [(first, last)] = rows.agg(F.min(day), F.max(day)).fillna(0).collect()
+    return F.floor((day - first) * periods / (last - first + 1))

@@ -10,14 +10,17 @@ from rxledger.operators import explorer
 from rxledger.plans import backfill, daily
 from rxledger.plans.migrate import migrate
 from rxledger.plans.publish import publish_dashboard
+from rxledger.plans.retention import expire_replaced
 from rxledger.sources.feed import RecordedFeed
 from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
 from rxledger.streaming.replay import Replay
-from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, LEGACY_KPIS, RAW, RESPONSES
+from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, LEGACY_KPIS, RAW, RESPONSES, SNAPSHOTS
 from tests.scenario import HEPARIN, NOW, PAGES, RUN_DAYS, SUMMARIES
 from tests.support import export, frame, ledger_state, raw_page, response, rows_of
 
+LAST_WORD = raw_page(9, "2024-03-01 23:00", [{"package_ndc": "A", "status": "Resolved"}])
+
 
 @pytest.fixture(scope="module")
 def run_day(tmp_path_factory):
@@ -69,6 +72,29 @@ def test_backfill_equals_the_daily_runs(spark, store, day_by_day):
     assert ledger_state(store) == ledger_state(day_by_day)
 
 
+def test_a_second_backfill_or_stream_leaves_the_past_alone(spark, store, day_by_day, tmp_path):
+    store.create(RAW, adopt=export(tmp_path, RAW, PAGES))
+    assert backfill.backfill(store, NOW) == RUN_DAYS
+    assert backfill.backfill(store, NOW, since=RUN_DAYS[0]) == RUN_DAYS[2:]
+    assert ledger_state(store) == ledger_state(day_by_day)
+    job = maintain_daily_runs(store.stream(RAW), store, str(tmp_path / "checkpoint"))
+    job.trigger(availableNow=True).start().awaitTermination()
+    assert ledger_state(store) == ledger_state(day_by_day)
+
+
+def test_one_more_page_of_a_day_rewrites_no_stored_row(spark, store):
+    replay = Replay(frame(spark, RAW, PAGES[:2] + [LAST_WORD]), F.expr("int(id > 2)"))
+    job = maintain_daily_runs(replay.stream, store, replay.checkpoint)
+    replay.play(job, batches=1)
+    files = set(store.read(SNAPSHOTS).inputFiles())
+    replay.play(job)
+    assert files < set(store.read(SNAPSHOTS).inputFiles())
+    assert store.held_rows(SNAPSHOTS).count() == 5 + 1
+    assert rows_of(daily.summarize_runs(store, RUN_DAYS[:1])) == [
+        (RUN_DAYS[0], 5, 3, 1, 30.0, 30.0, 5, 5, 0, 0)
+    ]
+
+
 @pytest.mark.parametrize(
     "batch_of_page", [[0, 1, 1, 2, 2], [2, 0, 1, 0, 0]], ids=["cut inside a run", "late pages"]
 )
@@ -85,15 +111,16 @@ def test_a_batch_that_dies_after_its_last_write_is_replayed_safely(
     job = maintain_daily_runs(replay.stream, store, replay.checkpoint)
     replay.play(job, batches=1)
 
-    def replace_and_die(table, rows):
-        written = TableStore.replace(store, table, rows)
+    def upsert_and_die(table, rows):
+        written = TableStore.upsert(store, table, rows)
         if table is CLEAN:
             raise OSError("power cut")
         return written
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(store, "replace", replace_and_die)
+        patch.setattr(store, "upsert", upsert_and_die)
         replay.play(job)
+    expire_replaced(store)
     replay.resume(job)
     assert ledger_state(store) == ledger_state(day_by_day)
 
@@ -137,6 +164,21 @@ def test_a_second_refresh_replaces_the_panels(store, day_by_day):
     assert list(publish_dashboard(store, target=store)) == ["refresh_status"]
     assert len(publish_dashboard(day_by_day, target=store)) == 8
     assert rows_of(store.load("refresh_status")) == [(datetime(2024, 3, 5, 6), 5)]
+    publish_dashboard(store, target=store)
+    assert rows_of(store.load("refresh_status")) == [(None, 0)]
+    with pytest.raises(FileNotFoundError):
+        store.load("latest_kpi_cards")
+
+
+def test_expiry_frees_all_replaced_rows_and_changes_no_table(spark, copy_of_ledger):
+    store = copy_of_ledger
+    backfill.backfill(store, NOW)
+    before, freed = ledger_state(store), rows_of(expire_replaced(store))
+    assert all(
+        live == held and (size > 0) == (name != RAW.name) for name, live, held, size in freed
+    )
+    assert ledger_state(store) == before
+    assert rows_of(expire_replaced(store)) == [(*row[:3], 0) for row in freed]
 
 
 def test_migrating_twice_changes_nothing(spark, store):

@@ -127,7 +127,7 @@ def test_categories_are_learned_from_the_training_rows_alone(spark, large):
 
 
 def forecast_errors(spark, folder):
-    """Check the forecast's rows; return its summed error and that of repeating the last value."""
+    """Check the forecast's rows; sum its errors, those of repeating, and the actual values."""
     counts = exact(folder, "FROM source", "daily_active_by_category")
     series = defaultdict(int, {(day, category): active for day, category, active in counts})
     rows = models.forecast_active_shortages(spark, folder).collect()
@@ -135,12 +135,18 @@ def forecast_errors(spark, folder):
     assert len(rows) == 28 * len({c for d, c in series if d <= last_training_day})
     assert all(actual == series[day, category] for day, category, actual, _ in rows)
     model = sum(abs(actual - predicted) for _, _, actual, predicted in rows)
-    return model, sum(abs(actual - series[last_training_day, c]) for _, c, actual, _ in rows)
+    repeating = sum(abs(actual - series[last_training_day, c]) for _, c, actual, _ in rows)
+    return model, repeating, sum(row.actual_active for row in rows)
 
 
 def test_the_forecast_beats_repeating_the_last_value(spark, large):
-    model, repeating = forecast_errors(spark, large)
-    assert model < repeating
+    model, repeating, total = forecast_errors(spark, large)
+    assert model < repeating and model <= 0.1 * total
+
+
+def test_the_forecast_stays_close_on_few_keys(spark, data_root):
+    model, repeating, total = forecast_errors(spark, f"{data_root}/sf0.01")
+    assert model <= 1.5 * repeating and model <= 0.1 * total
 
 
 def test_the_forecast_covers_every_category_with_finite_values(spark, folder):

@@ -85,7 +85,9 @@ def test_the_fetch_goes_on_past_an_outage_and_reports_the_gap(store, caplog):
     ],
     ids=["from the start", "midway", "before the cap", "one of two connections"],
 )
-def test_a_dead_feed_fails_the_run_until_it_is_back(store, failing, connections, max_records, pages):
+def test_a_dead_feed_fails_the_run_until_it_is_back(
+    store, failing, connections, max_records, pages
+):
     dead = live_feed(4000, dict.fromkeys(failing, 3), connections=connections)
     with pytest.raises(FeedOutage, match=f"starting with {failing[0]}, {failing[1]}"):
         run_daily(store, dead, NOW.date(), NOW, max_records=max_records)

@@ -53,13 +53,17 @@ def test_the_last_of_two_equally_named_members_counts(spark):
 
 def outcomes_of(spark, bodies):
     responses = frame(spark, RESPONSES, (response(n, 0, body) for n, body in enumerate(bodies)))
-    return [outcome for _, outcome in rows_of(classify_responses(responses), "response_id", "outcome")]
+    return [
+        outcome for _, outcome in rows_of(classify_responses(responses), "response_id", "outcome")
+    ]
 
 
 def test_nothing_may_follow_a_page(spark):
     # Deliberately corrupted pages, made up for the test.
     tails = [',"x":1', "}]<html>502", "]", ",1", ',"x"]', "{}", " \n"]
-    assert outcomes_of(spark, ['{"results": [{}]}' + tail for tail in tails]) == ["bad_body"] * 6 + ["landed"]
+    assert outcomes_of(
+        spark, ['{"results": [{}]}' + tail for tail in tails]
+    ) == ["bad_body"] * 6 + ["landed"]
 
 
 def is_json_object(text):
@@ -74,10 +78,14 @@ def is_json_object(text):
 def test_a_damaged_page_lands_exactly_if_it_is_still_a_json_object(spark, inserted, removed):
     page = '{"results": [{"a": "b\\"", "c": -10.5e1}, null], "d": {}}'
     bodies = [page[:at] + inserted + page[at + removed :] for at in range(len(page) + 1)]
-    assert [outcome == "landed" for outcome in outcomes_of(spark, bodies)] == list(map(is_json_object, bodies))
+    assert [
+        outcome == "landed" for outcome in outcomes_of(spark, bodies)
+    ] == list(map(is_json_object, bodies))
 
 
-@pytest.mark.parametrize("member", ['"n": 1' + "0" * 1200, '"' + 'n\\"' * 30_000 + '" : 1'], ids=["number", "name"])
+@pytest.mark.parametrize(
+    "member", ['"n": 1' + "0" * 1200, '"' + 'n\\"' * 30_000 + '" : 1'], ids=["number", "name"]
+)
 def test_an_oversized_unknown_member_does_not_cost_the_page(spark, member):
     name = "7" * 20_000
     payload = f'{{"results": [{{"generic_name": "{name}", {member}, "status": "Current"}}]}}'

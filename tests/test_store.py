@@ -12,8 +12,8 @@ from rxledger.scratch import scratch_folder
 from rxledger.sources.files import Files
 from rxledger.sources.sql import run_sql
 from rxledger.sources.store import TableStore
-from rxledger.tables import CHANGES, SNAPSHOTS
-from tests.support import export, frame, rows_of
+from rxledger.tables import CHANGES, RAW, SNAPSHOTS
+from tests.support import export, frame, raw_page, rows_of
 
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
 
@@ -105,6 +105,68 @@ def test_a_write_that_fails_midway_leaves_the_table_readable(spark, store):
     assert stored(store) == [(MONDAY, "a")]
 
 
+def test_an_upsert_writes_its_batch_and_leaves_the_tables_files_alone(spark, store):
+    expected = {(day, str(n)): "old" for day in (MONDAY, TUESDAY) for n in range(50)}
+    store.replace(SNAPSHOTS, snapshot_rows(spark, *((*key, "old") for key in expected)))
+    files = set(store.read(SNAPSHOTS).inputFiles())
+    for step, key in enumerate([(MONDAY, "1"), (TUESDAY, "x"), (MONDAY, "1"), (MONDAY, "2")]):
+        assert store.upsert(SNAPSHOTS, snapshot_rows(spark, (*key, str(step)))).row_count == 1
+        expected[key] = str(step)
+    assert {row[:2]: row[2] for row in store.read(SNAPSHOTS).collect()} == expected
+    assert files < set(store.read(SNAPSHOTS).inputFiles())
+    assert store.held_rows(SNAPSHOTS).count() <= 100 + 4 * 3
+
+    store.replace_days(SNAPSHOTS, snapshot_rows(spark), [MONDAY])
+    assert store.days(SNAPSHOTS) == [TUESDAY] and store.read(SNAPSHOTS, [TUESDAY]).count() == 51
+
+
+def test_only_own_unheld_writes_expire(spark, store):
+    TableStore(spark, store.root).replace(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "earlier", "h")))
+    store.replace(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "held", "h"), (TUESDAY, "live", "h")))
+    held = store.hold(SNAPSHOTS, "a stream")
+    store.replace_days(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "new", "h")), [MONDAY])
+    assert store.expire(SNAPSHOTS) == 0 and (MONDAY, "held") in stored(store, held)
+    store.release(SNAPSHOTS, "a stream")
+    assert store.expire(SNAPSHOTS) > 0
+    assert rows_of(
+        store.held_rows(SNAPSHOTS), "shortage_key"
+    ) == [("earlier",), ("live",), ("new",)]
+    assert len(store.unused_folders(SNAPSHOTS)) == 1
+
+
+def test_a_stream_sees_exactly_the_committed_rows(spark, store, tmp_path, monkeypatch):
+    def pages(*ids):
+        return [raw_page(page_id, "2024-03-04", []) for page_id in ids]
+
+    def die_once_committed(table, contents):
+        TableStore._publish(store, table, contents)
+        raise OSError("power cut")
+
+    store.create(RAW, adopt=export(tmp_path, RAW, pages(1)))
+    store.append(RAW, frame(spark, RAW, pages(2)))
+    with pytest.raises(ConstraintViolation):
+        store.append(RAW, frame(spark, RAW, pages(3, 3)))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(store, "_publish", die_once_committed)
+        store.append(RAW, frame(spark, RAW, pages(4)))
+
+    streamed = []
+    job = store.stream(RAW).writeStream.foreachBatch(lambda rows, _: streamed.extend(rows_of(rows)))
+    job.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/c").awaitTermination()
+    assert streamed == rows_of(store.read(RAW)) and [row[0] for row in streamed] == [1, 2, 4]
+
+
+def test_days_of_an_adopted_raw_log_are_pushed_down_as_times(store, tmp_path, capsys):
+    times = ["2024-03-03 23:59", "2024-03-04", "2024-03-05 23:59:59.999999", "2024-03-06"]
+    store.create(
+        RAW, adopt=export(tmp_path, RAW, [raw_page(*page, []) for page in enumerate(times)])
+    )
+    pages = store.read(RAW, [MONDAY, TUESDAY])
+    pages.explain("formatted")
+    assert "GreaterThanOrEqual(fetched_at" in capsys.readouterr().out
+    assert rows_of(pages, "id") == [(1,), (2,)]
+
+
 def test_a_stream_batch_is_appended_once(spark, store):
     for key, batch in (("a", ("s", 0)), ("b", ("s", 0)), ("c", ("s", 1)), ("d", ("t", 0))):
         store.append(SNAPSHOTS, snapshot_rows(spark, (MONDAY, key, "h")), batch)

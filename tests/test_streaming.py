@@ -22,17 +22,26 @@ def folder(tmp_path_factory):
 
 
 def play_with_a_crash(replay, job, store, monkeypatch):
-    """The second batch dies right after its first append, and is run again."""
+    """The second batch dies right after its first append, and is run again.
+
+    No batch may read the stream's past output, which grows without bound.
+    """
+
+    def read(table, *args, **options):
+        assert table not in (notices.ALERTS, notices.VERSIONS, notices.NOTIFICATIONS)
+        return TableStore.read(store, table, *args, **options)
 
     def append_and_die(*args, **options):
         TableStore.append(store, *args, **options)
         raise OSError("power cut")
 
+    monkeypatch.setattr(store, "read", read)
     replay.play(job, batches=1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
         patch.setattr(store, "append", append_and_die)
         replay.play(job, batches=1)
     replay.play(job)
+    monkeypatch.undo()
 
 
 def assert_equals_sql(rows, folder, name):
