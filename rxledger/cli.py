@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import utc_now
 from rxledger.plans import backfill, daily, publish, sync
 from rxledger.plans.migrate import migrate
-from rxledger.queries.catalog import QUERIES
+from rxledger.queries.catalog import QUERIES, parameter_types, read_parameters
 from rxledger.session import build_session
 from rxledger.sources.database import Database
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, HttpFeed, PageFiles, RecordedFeed
@@ -88,8 +88,7 @@ def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL over the store's tables."""
-    parameters = dict(pair.split("=", 1) for pair in args.param)
-    return run_sql(TableStore(spark, args.store), args.text, parameters)
+    return run_sql(TableStore(spark, args.store), args.text, _parameters(args))
 
 
 def import_db(spark: SparkSession, args: Namespace) -> None:
@@ -97,14 +96,32 @@ def import_db(spark: SparkSession, args: Namespace) -> None:
     print(sync.import_ledger(_database(spark, args), TableStore(spark, args.store)))
 
 
+def export_db(spark: SparkSession, args: Namespace) -> None:
+    """Create and fill the tables in an empty database, logging in as import-db does."""
+    sync.export_ledger(TableStore(spark, args.store), _database(spark, args))
+
+
 def publish_db(spark: SparkSession, args: Namespace) -> None:
     """Send some days' runs to a database, logging in with DATABASE_USER and DATABASE_PASSWORD."""
     print(sync.publish_runs(TableStore(spark, args.store), _database(spark, args), args.days))
 
 
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that no table needs any more. Run it while nothing writes to the store."""
+    store = TableStore(spark, args.store)
+    for table in LEDGER:
+        if args.compact:
+            store.compact(table)
+        for folder in store.unused_folders(table):
+            print(folder)
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of exported tables."""
-    return QUERIES[args.name](spark, args.data)
+    """Run a ready-made query on the store, as of today, or on a folder of exported tables."""
+    arguments = read_parameters(args.name, _parameters(args))
+    if args.store and "as_of" in parameter_types(args.name):
+        arguments.setdefault("as_of", utc_now().date())
+    return QUERIES[args.name](spark, args.store or args.data, **arguments)
 
 
 def build_parser() -> ArgumentParser:
@@ -119,7 +136,8 @@ def build_parser() -> ArgumentParser:
             sub.add_argument("--store", required=True, help="folder of the table store")
         return sub
 
-    def add_output(sub: ArgumentParser) -> None:
+    def add_question_options(sub: ArgumentParser) -> None:
+        sub.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
         sub.add_argument("--output", help="new folder to write the whole result to")
         sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
@@ -150,10 +168,12 @@ def build_parser() -> ArgumentParser:
 
     sub = add(sql)
     sub.add_argument("text")
-    sub.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    add_output(sub)
+    add_question_options(sub)
+
+    add(unused).add_argument("--compact", action="store_true", help="fold small upserts in first")
 
     add(import_db).add_argument("--jdbc-url", required=True)
+    add(export_db).add_argument("--jdbc-url", required=True)
 
     sub = add(publish_db)
     sub.add_argument("--jdbc-url", required=True)
@@ -161,10 +181,15 @@ def build_parser() -> ArgumentParser:
 
     sub = add(query, on_store=False)
     sub.formatter_class = RawDescriptionHelpFormatter
-    sub.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
+    sub.epilog = "\n".join(
+        f"{name}({', '.join(parameter_types(name))})\n    {function.__doc__}"
+        for name, function in QUERIES.items()
+    )
     sub.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those listed below")
-    sub.add_argument("--data", required=True, help="folder of exported tables")
-    add_output(sub)
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", help="folder of the table store, which is only read")
+    source.add_argument("--data", help="folder of exported tables")
+    add_question_options(sub)
     return parser
 
 
@@ -179,6 +204,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _parameters(args: Namespace) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in args.param)
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
     variables = {"user": "DATABASE_USER", "password": "DATABASE_PASSWORD"}
     login = {name: os.environ[var] for name, var in variables.items() if var in os.environ}

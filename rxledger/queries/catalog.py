@@ -1,9 +1,12 @@
-"""The ready-made queries by name."""
+"""The ready-made queries by name, and their parameters."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 from inspect import isfunction
+from types import UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +18,28 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, member in vars(module).items()
     if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
 }
+
+_READERS = {
+    str: str,
+    int: int,
+    float: float,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence: lambda text: text.split("|") if text else [],
+}
+
+
+def parameter_types(name: str) -> dict[str, type]:
+    """What the query takes besides the session and the folder, without ``| None``."""
+    hints = get_type_hints(QUERIES[name])
+    given = {key: hint for key, hint in hints.items() if key not in ("spark", "data_dir", "return")}
+    plain = {key: get_args(h)[0] if isinstance(h, UnionType) else h for key, h in given.items()}
+    return {key: get_origin(hint) or hint for key, hint in plain.items()}
+
+
+def read_parameters(name: str, texts: Mapping[str, str]) -> dict[str, object]:
+    """The query's arguments from their texts. Lists have bars between their values."""
+    types = parameter_types(name)
+    if unknown := sorted(texts.keys() - types.keys()):
+        raise ValueError(f"{name} has no parameter {unknown[0]}; it takes {list(types)}")
+    return {key: _READERS[types[key]](text) for key, text in texts.items()}

@@ -2,11 +2,16 @@
 
 from datetime import date
 
+import pytest
+
 from rxledger.cli import main
+from rxledger.functions.dates import utc_now
 from rxledger.plans.daily import summarize_runs
 from rxledger.queries.sql import load_sql
 from rxledger.sources.store import TableStore
-from tests.support import assert_same_rows, duck
+from rxledger.tables import RAW
+from tests.scenario import PAGES, RUN_DAYS, SUMMARIES
+from tests.support import assert_same_rows, duck, export, rows_of
 
 
 def test_adopt_run_catch_up_publish_and_ask(spark, data_root, tmp_path, capsys):
@@ -41,3 +46,60 @@ def test_a_ready_made_query_is_written_where_asked(spark, data_root, tmp_path):
     main(["query", "status_counts", "--data", data, "--output", output])
     expected = duck(data).sql(load_sql("status_counts")).fetchall()
     assert_same_rows(spark.read.parquet(output).collect(), expected)
+
+
+@pytest.fixture(scope="module")
+def followed(spark, tmp_path_factory):
+    """A store that adopted the scenario's raw log and then followed it."""
+    folder = tmp_path_factory.mktemp("followed")
+    export(folder, RAW, PAGES)
+    store = ["--store", str(folder / "store")]
+    main(["init", *store, "--adopt", str(folder)])
+    main(["follow", *store, "--since", "2024-03-01", "--checkpoint", str(folder / "progress")])
+    return store
+
+
+def test_adopted_pages_are_followed(spark, followed):
+    assert rows_of(summarize_runs(TableStore(spark, followed[1]), RUN_DAYS)) == SUMMARIES
+
+
+@pytest.mark.parametrize(
+    "name, parameters, columns, expected",
+    [
+        (
+            "explorer_filter",
+            ["statuses=Current|resolved", "dosage_forms=", "search=ph"],
+            ["shortage_key"],
+            [("ndc:E",)],
+        ),
+        (
+            "change_counts",
+            ["day=2024-03-02"],
+            ["change_type", "change_count"],
+            [("NEW", 1), ("RESOLVED", 2), ("UPDATED", 1)],
+        ),
+        (
+            "active_durations",
+            ["as_of=2024-02-10"],
+            ["shortage_key", "duration_days"],
+            [("ndc:B", 10)],
+        ),
+        ("reconcile_stored_tables", [], [], []),
+    ],
+)
+def test_queries_take_parameters_on_the_live_store(
+    spark, followed, tmp_path, name, parameters, columns, expected
+):
+    options = [f"--param={parameter}" for parameter in parameters]
+    main(["query", name, *followed, *options, "--output", str(tmp_path / "out")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), *columns) == expected
+
+
+def test_ages_on_the_live_store_are_as_of_today(spark, followed, tmp_path):
+    least = (utc_now().date() - date(2024, 1, 31)).days
+    main(["query", "active_durations", *followed, "--output", str(tmp_path / "out")])
+    assert max(
+        rows_of(spark.read.parquet(str(tmp_path / "out")), "duration_days")
+    ) in [(least,), (least + 1,)]
+    with pytest.raises(ValueError, match="as_of"):
+        main(["query", "active_durations", *followed, "--param", "day=2024-01-01"])
