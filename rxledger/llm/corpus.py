@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, "np.ndarray | pa.Array | list"]
 
 # Array code needs some tens of bytes per byte of text; this much stays close to the CPU's caches.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
@@ -18,9 +19,10 @@ from rxledger.llm.words import Words
 # The ids of several texts end to end, and how many each text has.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-# Words are encoded many to a call, with this word between them.
-_DIVIDER = " \x00 "
-_WORDS_PER_CALL = 128
+# A plain word is Latin letters, and perhaps one of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x130))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"[{_LETTERS}]+[{_MARKS}]?")
 
 
 @dataclass(frozen=True)
@@ -70,26 +72,22 @@ class TextEncoder:
         self._tokenizer = tokenizer
 
     def encode(self, texts: pa.Array) -> Encoded:
-        return self._encode_each(texts.to_pylist())
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return _end_to_end([encoding.ids for encoding in encodings])
 
-    def _encode_each(self, strings: list[str]) -> Encoded:
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain(*ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
-
-class WordEncoder(TextEncoder):
+class WordEncoder:
     """Hands the tokenizer only the words that a table of fixed size does not hold.
 
     A word's hash picks its slot, where it displaces any other. The defaults take 112 MB when full.
     """
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = 22, max_ids: int = 12 << 20):
-        super().__init__(tokenizer)
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = _plain_spelling(tokenizer)
         self._shift, self._max_ids = 64 - slot_bits, max_ids
         self._slots = np.zeros(1 << slot_bits, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
         self._ids, self._used = np.empty(max_ids, np.uint32), 0
-        self._divider_ids = self._encode_each([_DIVIDER])[0]
 
     def encode(self, texts: pa.Array) -> Encoded:
         if self._used > self._max_ids * 0.9:
@@ -104,7 +102,7 @@ class WordEncoder(TextEncoder):
         return ids, sums(entries["count"], words.bounds)
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
-        ids, counts = self._encode_words(words)
+        ids, counts = _end_to_end(list(map(self._encode_word, words)))
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._ids):
             self._ids = np.resize(self._ids, self._used)
@@ -114,13 +112,34 @@ class WordEncoder(TextEncoder):
         self._slots[hashes >> self._shift] = entries
         return entries
 
-    def _encode_words(self, words: list[str]) -> Encoded:
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        ids, _ = self._encode_each([_DIVIDER.join([*some, ""]) for some in calls])
-        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
-        if len(self._divider_ids) != 1 or len(dividers) != len(words):
-            return self._encode_each(words)
-        return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
+    def _encode_word(self, word: str) -> list[int]:
+        if self._spelling and _PLAIN_WORD.fullmatch(word):
+            pieces = word.translate(self._spelling).split(" ")
+            return [token.id for piece in pieces for token in self._model.tokenize(piece)]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the tokenizer makes of each character of a plain word before its model sees the word.
+
+    Those steps take most of its time. There is no such table if they are not that simple.
+    """
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(set(text) <= set(_LETTERS + _MARKS) for text in added):
+        return None
+    table = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    table |= {ord(mark): " " + "".join(pieces(mark)) for mark in _MARKS}
+    probes = (2 * _LETTERS + mark for mark in _MARKS)
+    return table if all(pieces(p) == p.translate(table).split(" ") for p in probes) else None
+
+
+def _end_to_end(ids: list[list[int]]) -> Encoded:
+    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
 
 
 def as_binary(ids: np.ndarray, counts: np.ndarray) -> pa.Array:

@@ -85,9 +85,10 @@ class Words:
 
     def strings(self, words: np.ndarray) -> list[str]:
         """The text of some of the words."""
-        data = self.data.tobytes()
-        places = zip(self.starts[words].tolist(), self.ends[words].tolist())
-        return [data[start:end].decode(errors="replace") for start, end in places]
+        sizes = self.ends[words] - self.starts[words] + 1
+        joined = self.data[ranges(self.starts[words], sizes)]
+        joined[np.cumsum(sizes) - 1] = ord(" ")
+        return joined.tobytes().decode(errors="replace").split(" ")[:-1]
 
     def character_spans(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Half-open ranges of words as half-open ranges of code points of their texts."""
