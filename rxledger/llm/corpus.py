@@ -17,6 +17,8 @@ Columns = Mapping[str, "np.ndarray | pa.Array | list"]
 
 # Array code needs some tens of bytes per byte of text; this much stays close to the CPU's caches.
 CHUNK_BYTES = 1 << 18
+# Spark's default batch of 64 MB costs each task several times that outside the JVM's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -66,13 +68,20 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], ddl: str
 ) -> DataFrame:
-    """``mapInArrow`` for a task that yields its columns by name, as arrays or lists."""
+    """``mapInArrow`` for a task that yields its columns by name, as arrays or lists.
+
+    The session's Arrow batches are limited to 4 MB, unless it has been given a limit of its own.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if len(batch)):
             arrays = [pa.array(columns[field.name], field.type) for field in schema]
             yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+        # The worker lives on, idle, while later stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     run.__name__ = task.__name__
     return rows.mapInArrow(run, ddl)

@@ -79,7 +79,7 @@ class TextEncoder:
 class WordEncoder:
     """Hands the tokenizer only the words that a table of fixed size does not hold.
 
-    A word's hash picks its slot, where it displaces any other. The defaults take 112 MB when full.
+    A word's hash picks its slot, where it displaces any other. The defaults take at most 112 MB.
     """
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = 22, max_ids: int = 12 << 20):
@@ -87,7 +87,8 @@ class WordEncoder:
         self._spelling = _plain_spelling(tokenizer)
         self._shift, self._max_ids = 64 - slot_bits, max_ids
         self._slots = np.zeros(1 << slot_bits, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids, self._used = np.empty(max_ids, np.uint32), 0
+        id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
+        self._ids, self._used = np.empty(max_ids, id_type), 0
 
     def encode(self, texts: pa.Array) -> Encoded:
         if self._used > self._max_ids * 0.9:
@@ -99,7 +100,7 @@ class WordEncoder:
         new, first, kinds = np.unique(hashes[missed], return_index=True, return_inverse=True)
         entries[missed] = self._remember(new, words.strings(missed[first]))[kinds]
         ids = self._ids[ranges(entries["start"], entries["count"])]
-        return ids, sums(entries["count"], words.bounds)
+        return ids.astype(np.uint32), sums(entries["count"], words.bounds)
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
         ids, counts = _end_to_end(list(map(self._encode_word, words)))

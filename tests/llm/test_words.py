@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rxledger.llm.corpus import map_batches
 from rxledger.llm.offsets import with_offsets
 from rxledger.llm.tokens import WordEncoder
 from rxledger.llm.words import Words
@@ -53,3 +54,11 @@ def test_offsets_run_across_partitions(spark):
     )
     found = rows_of(with_offsets(rows, ["k", "id"], before=F.col("id")), "k", "id", "before")
     assert [row[2] for row in found] == [0, *accumulate(row[1] for row in found[:-1])]
+
+
+def test_tasks_get_texts_in_small_batches(spark):
+    def sizes(batches):
+        return ({"size": [batch.nbytes]} for batch in batches)
+
+    texts = spark.range(0, 2000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    assert max(rows_of(map_batches(texts, sizes, "size long"))) < (5 << 20,)
