@@ -77,6 +77,8 @@ def _find_repeats(documents: DataFrame, min_words: int, seed_words: int) -> Data
             yield {**windows, "length": np.full(len(windows["key"]), min_words)}
 
     stretches = _stretches(_seed_links(documents, min_words, seed_words), min_words, seed_words)
+    # Spark deletes the seeds' shuffle files, the largest of all, only at a garbage collection.
+    documents.sparkSession._jvm.System.gc()
     per_document = (
         _with_source_words(stretches, documents)
         .select("doc_id", F.struct("*").dropFields("doc_id").alias("stretch"))
