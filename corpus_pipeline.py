@@ -33,13 +33,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars``, if there is such a column, follows a changed text. Other rows stay as they are.
     """
-    old, new = unique_documents(docs).alias("old"), substrings.remove_repeats(docs).alias("new")
+    # The old text is not shuffled again. It only matters whether there was one.
+    old = unique_documents(docs).withColumn("text", F.isnotnull("text")).alias("old")
+    new = substrings.remove_repeats(docs).alias("new")
     changed = F.col("new.n_removed") > 0
-    updates = {"text": F.col("new.text"), "n_chars": F.length("new.text")}
-    row = F.struct("old.*")
-    for name in filter(updates.__contains__, docs.columns):
-        value = updates[name].cast(docs.schema[name].dataType)
-        row = row.withField(name, F.when(changed, value).otherwise(F.col(f"old.{name}")))
+    row = F.struct("old.*").withField("text", F.when(F.col("old.text"), F.col("new.text")))
+    if "n_chars" in docs.columns:
+        length = F.length("new.text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("old.n_chars")))
     paired = old.join(new, F.col("old.doc_id") == F.col("new.doc_id"))
     emptied = changed & (F.col("new.n_removed") == F.col("new.n_words"))
     return paired.where(~emptied).select(row.alias("row")).select("row.*")
