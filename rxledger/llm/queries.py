@@ -150,9 +150,7 @@ def training_order_index(spark: SparkSession, folder: str, key: str = "epoch-0")
     """Write the corpus as shuffled binary token shards in the shared folder, and list each slot."""
     docs, output = read(spark, folder, "documents"), scratch_folder(spark, "token-shards")
     vocabulary = word_vocabulary(_END_OF_TEXT_ID)
-    return token_shards.write_training_order(
-        docs, vocabulary, output, key, CONTEXT_TOKENS, stable_partitions=True
-    )
+    return token_shards.write_training_order(docs, vocabulary, output, key, CONTEXT_TOKENS)
 
 
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:

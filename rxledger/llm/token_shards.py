@@ -4,14 +4,15 @@ The documents, in id order, form one stream of tokens that is cut into sequences
 keyed permutation gives every sequence its slot, and each range of slots is one file of raw ids. A
 trainer reads the files from front to back, and resumes anywhere by seeking to slot x stride.
 
-The permutation needs the number of sequences, so texts are encoded twice: first to count, then to
-send the ids straight to their file. Tokens are shuffled once and never staged.
+The permutation needs the number of sequences, so the encoded documents are cached while they are
+counted. Their ids are then shuffled straight to their file, and the cache is dropped before the
+files are written. Parts of it that are lost with an executor are encoded again.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
@@ -28,14 +29,14 @@ from rxledger.llm.arrays import bounds_of, owners_of, ranges
 from rxledger.llm.corpus import Columns, map_batches, text_chunks, texts
 from rxledger.llm.feistel import FeistelPermutation
 from rxledger.llm.offsets import with_offsets
-from rxledger.llm.tokens import Encoded, Vocabulary, as_binary
-from rxledger.scratch import materialize
+from rxledger.llm.tokens import Vocabulary, as_binary
+from rxledger.scratch import cached, materialize, scratch_folder
 
 _MANIFEST = "manifest.json"
 _INDEX = (
     "slot long, shard int, byte_offset long, n_tokens long, ids_crc32 long, doc_ids array<long>"
 )
-_MAX_BROADCAST_RUNS = 2_000_000
+MAX_BROADCAST_RUNS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,6 @@ def write_training_order(
     key: str,
     sequence_length: int = 4096,
     sequences_per_shard: int = 8192,
-    stable_partitions: bool = False,
 ) -> DataFrame:
     """Write the shards, an index and, last, the manifest into the new ``folder``; return the index.
 
@@ -78,9 +78,6 @@ def write_training_order(
     ``ids_crc32`` of its record and its ``doc_ids``. Only the stream's last sequence is padded, with
     the end id. The files depend on the documents and the ``key``, never on the partitioning.
 
-    ``stable_partitions`` promises that ``docs`` is split alike each time that it is read, as a file
-    scan is. That can spare a shuffle of the texts. A broken promise fails the job.
-
     A null or empty text is just its end id, and an empty table gives a manifest without shards.
     Rows without an id are ignored, a repeated id is one document, and other columns are not read.
     """
@@ -90,26 +87,21 @@ def write_training_order(
     if files.get_file_info(FileSelector(root, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
 
-    spark, documents = docs.sparkSession, texts(docs)
-    encode = vocabulary.encoder(spark)
-    lengths = materialize(_count_tokens(documents, encode), "token-lengths")
-    tokens = lengths.agg(F.zeroifnull(F.sum("length"))).first()[0]
-    id_type, pad_id = vocabulary.id_type().str, vocabulary.end_id
-    layout = Layout(tokens, sequence_length, sequences_per_shard, id_type, pad_id, key)
-
-    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for shard, fragments in groupby(rows, lambda row: row["slot"] // sequences_per_shard):
-            yield _write_shard(folder, layout, shard, fragments)
-
-    placed = _with_stream_positions(documents, lengths, stable_partitions)
-    in_order = (
-        _fragments(placed, encode, layout)
-        .repartitionById(max(layout.shards, 1), F.expr(f"int(slot DIV {sequences_per_shard})"))
-        .sortWithinPartitions("slot", "offset")
-    )
+    spark, id_type = docs.sparkSession, vocabulary.id_type().str
+    with cached(_encode(texts(docs), vocabulary, id_type)) as encoded:
+        lengths = materialize(encoded.drop("ids"), "token-lengths")
+        tokens = lengths.agg(F.zeroifnull(F.sum("length"))).first()[0]
+        sizes = tokens, sequence_length, sequences_per_shard
+        layout = Layout(*sizes, id_type, vocabulary.end_id, key)
+        fragments = _fragments(_with_stream_positions(encoded, lengths), layout)
+        writing = _shard_writers(fragments, folder, layout)
+        # To know its partitions, an adaptive plan runs its shuffles, but not yet its last stage.
+        writing.rdd.getNumPartitions()
     files.create_dir(root)
-    map_batches(in_order, write_shards, _INDEX).write.parquet(f"{folder}/index")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+    # A checkpoint finishes that same plan, whereas a write would plan and shuffle anew.
+    writing.checkpoint().write.parquet(f"{folder}/index")
     with files.open_output_stream(f"{root}/{_MANIFEST}") as manifest:
         manifest.write(json.dumps(asdict(layout), indent=2).encode())
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -138,49 +130,52 @@ def _shard_path(root: str, shard: int) -> str:
     return f"{root}/shard-{shard:07d}.bin"
 
 
-def _count_tokens(documents: DataFrame, encode: Callable[[pa.Array], Encoded]) -> DataFrame:
-    """Each document's ``length``, its ``task``, and the tokens ``before`` it in that task."""
+def _encode(documents: DataFrame, vocabulary: Vocabulary, id_type: str) -> DataFrame:
+    """Each document's ``ids`` and ``length``, its ``task``, and the tokens ``before`` it there."""
+    encode = vocabulary.encoder(documents.sparkSession)
 
-    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def encode_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         so_far = 0
         for chunk in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
-            counts = encode(chunk["text"])[1]
+            ids, counts = encode(chunk["text"])
             before = so_far + bounds_of(counts)
             so_far = before[-1]
-            yield {"doc_id": chunk["doc_id"], "length": counts, "before": before[:-1]}
+            yield {
+                "doc_id": chunk["doc_id"],
+                "ids": as_binary(ids.astype(id_type), counts),
+                "length": counts,
+                "before": before[:-1],
+            }
 
-    in_order = documents.sortWithinPartitions("doc_id")
-    counted = map_batches(in_order, count_tokens, "doc_id long, length long, before long")
-    return counted.withColumn("task", F.spark_partition_id())
+    columns = "doc_id long, ids binary, length long, before long"
+    encoded = map_batches(documents.sortWithinPartitions("doc_id"), encode_in_order, columns)
+    return encoded.withColumn("task", F.spark_partition_id())
 
 
-def _with_stream_positions(documents: DataFrame, lengths: DataFrame, stable: bool) -> DataFrame:
+def _with_stream_positions(encoded: DataFrame, lengths: DataFrame) -> DataFrame:
     """Add each document's ``start`` in the stream, or null where it follows its task's previous.
 
-    A table that was written in id order has one run of consecutive documents per split. Only the
-    runs' first positions are then needed, and they are broadcast if they are few enough.
+    A table that was written in id order has one run of consecutive documents per split. If the
+    runs are few enough, their first positions are broadcast, which spares a shuffle of all ids.
     """
     starts = with_offsets(lengths, ["doc_id"], start=F.col("length"))
-    if stable:
-        heads = starts.groupBy("task", F.col("start") - F.col("before")).agg(
-            F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
-        )
-        heads = materialize(heads.select("doc_id", "start"), "runs")
-        if heads.count() <= _MAX_BROADCAST_RUNS:
-            return documents.join(F.broadcast(heads), "doc_id", "left")
-    return documents.join(starts.select("doc_id", "start"), "doc_id")
-
-
-def _fragments(
-    placed: DataFrame, encode: Callable[[pa.Array], Encoded], layout: Layout
-) -> DataFrame:
+    heads = starts.groupBy("task", F.col("start") - F.col("before")).agg(
+        F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
+    )
+    heads = materialize(heads.select("doc_id", "start"), "runs")
+    if heads.count() <= MAX_BROADCAST_RUNS:
+        return encoded.join(F.broadcast(heads), "doc_id", "left")
+    return encoded.join(starts.select("doc_id", "start"), "doc_id")
+
+
+def _fragments(placed: DataFrame, layout: Layout) -> DataFrame:
     """The documents' ids, cut where sequences end, each part with its ``slot`` and ``offset``."""
     size = layout.sequence_length
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         permutation, position = FeistelPermutation(layout.sequences, layout.key), 0
-        for chunk in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
-            ids, counts = encode(chunk["text"])
+        for chunk in (batch[part] for batch in batches for part in text_chunks(batch["ids"])):
+            counts = chunk["length"].to_numpy()
             ends = np.empty_like(counts)
             for row, start in enumerate(chunk["start"].to_pylist()):
                 ends[row] = position = (position if start is None else start) + counts[row]
@@ -189,15 +184,29 @@ def _fragments(
             rows, sequence = owners_of(touched), ranges(starts // size, touched)
             first = np.maximum(starts[rows], sequence * size)
             lengths = np.minimum(ends[rows], (sequence + 1) * size) - first
+            ids = np.frombuffer(b"".join(chunk["ids"].to_pylist()), layout.id_type)
             yield {
                 "slot": permutation.forward(sequence),
                 "offset": first % size,
                 "doc_id": chunk["doc_id"].take(rows),
-                "ids": as_binary(ids.astype(layout.id_type), lengths),
+                "ids": as_binary(ids, lengths),
             }
 
-    columns = "slot long, offset int, doc_id long, ids binary"
-    return map_batches(placed.sortWithinPartitions("doc_id"), scatter, columns)
+    return map_batches(placed, scatter, "slot long, offset int, doc_id long, ids binary")
+
+
+def _shard_writers(fragments: DataFrame, folder: str, layout: Layout) -> DataFrame:
+    """The index, whose computation writes the files: one partition for each range of slots."""
+    per_shard = layout.sequences_per_shard
+
+    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (batch[part] for batch in batches for part in text_chunks(batch["ids"]))
+        rows = (row for part in parts for row in part.to_pylist())
+        for shard, own in groupby(rows, lambda row: row["slot"] // per_shard):
+            yield _write_shard(folder, layout, shard, own)
+
+    ranged = fragments.repartitionById(max(layout.shards, 1), F.expr(f"int(slot DIV {per_shard})"))
+    return map_batches(ranged.sortWithinPartitions("slot", "offset"), write_shards, _INDEX)
 
 
 def _write_shard(folder: str, layout: Layout, shard: int, fragments: Iterator[dict]) -> Columns:
@@ -214,7 +223,7 @@ def _write_shard(folder: str, layout: Layout, shard: int, fragments: Iterator[di
             record, doc_ids = bytearray(), []
             for part in parts:
                 if part["offset"] * padding.itemsize != len(record):
-                    raise RuntimeError("the documents changed between their two readings")
+                    raise RuntimeError("the documents changed while they were being written")
                 record += part["ids"]
                 doc_ids.append(part["doc_id"])
             filled = len(record) // padding.itemsize
@@ -227,7 +236,7 @@ def _write_shard(folder: str, layout: Layout, shard: int, fragments: Iterator[di
     slots = slots[slots < layout.sequences]
     before = FeistelPermutation(layout.sequences, layout.key).inverse(slots) * len(padding)
     if index["n_tokens"] != np.minimum(layout.tokens - before, len(padding)).tolist():
-        raise RuntimeError("the documents changed between their two readings")
+        raise RuntimeError("the documents changed while they were being written")
     files.move(attempt, _shard_path(root, shard))
     offsets = np.arange(len(slots)) * layout.stride
     return {**index, "shard": np.full(len(slots), shard), "byte_offset": offsets}

@@ -1,5 +1,7 @@
 """The permutation, and a round trip through the binary shards."""
 
+from contextlib import nullcontext
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -32,10 +34,8 @@ def test_orders_are_unrelated_to_the_input_and_to_other_keys():
     assert np.abs(np.corrcoef([numbers, one, other, np.roll(one, 1)]) - np.eye(4)).max() < 0.03
 
 
-def write(docs, folder, **options):
-    return token_shards.write_training_order(
-        docs, word_vocabulary(END), str(folder), "k", 50, 16, **options
-    )
+def write(docs, folder):
+    return token_shards.write_training_order(docs, word_vocabulary(END), str(folder), "k", 50, 16)
 
 
 def shard_bytes(folder):
@@ -69,10 +69,14 @@ def test_reading_resumes_at_any_slot(written, slot):
     assert rest == whole[slot:]
 
 
-def test_the_files_do_not_depend_on_how_the_input_is_split(spark, written, tmp_path):
-    corpus(spark, TEXTS).repartition(4).write.parquet(str(tmp_path / "docs"))
-    write(spark.read.parquet(str(tmp_path / "docs")), tmp_path / "shards", stable_partitions=True)
-    assert shard_bytes(tmp_path / "shards") == shard_bytes(written[0])
+@pytest.mark.parametrize("max_runs", [0, 1000], ids=["joined", "broadcast"])
+def test_the_files_depend_neither_on_the_partitions_nor_on_the_cache(
+    spark, written, tmp_path, monkeypatch, max_runs
+):
+    monkeypatch.setattr(token_shards, "MAX_BROADCAST_RUNS", max_runs)
+    monkeypatch.setattr(token_shards, "cached", nullcontext)
+    write(corpus(spark, TEXTS).repartition(4), tmp_path)
+    assert shard_bytes(tmp_path) == shard_bytes(written[0])
 
 
 def test_a_folder_is_never_overwritten(spark, written):
@@ -80,11 +84,26 @@ def test_a_folder_is_never_overwritten(spark, written):
         write(corpus(spark, TEXTS), written[0])
 
 
-def test_input_that_changes_between_the_readings_leaves_no_manifest(spark, tmp_path):
+def test_input_that_changes_while_the_cache_is_lost_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_shards, "cached", nullcontext)
     chance = "int(double(reflect('java.lang.Math', 'random')) * 500)"
     docs = spark.range(40).select(
         F.col("id").alias("doc_id"), F.expr(f"repeat('a ', {chance}) AS text")
     )
-    with pytest.raises(Exception, match="two readings|numbers must be"):
+    with pytest.raises(Exception, match="documents changed|numbers must be"):
         write(docs, tmp_path / "shards")
     assert not (tmp_path / "shards" / "manifest.json").exists()
+
+
+def test_every_document_is_encoded_once(spark, tmp_path):
+    encoded, encode = spark.sparkContext.accumulator(0), word_vocabulary(END).encoder(spark)
+
+    def counting(texts):
+        encoded.add(len(texts))
+        return encode(texts)
+
+    vocabulary = SimpleNamespace(
+        end_id=END, id_type=word_vocabulary(END).id_type, encoder=lambda _: counting
+    )
+    token_shards.write_training_order(corpus(spark, TEXTS), vocabulary, str(tmp_path), "k")
+    assert encoded.value == len(TEXTS)
