@@ -11,23 +11,30 @@ from rxledger.llm import (
     boilerplate,
     chat,
     decontamination,
+    merkle,
     packing,
+    prefix_forest,
     sharding,
     simhash,
     substrings,
     token_counts,
     token_shards,
     toxicity,
+    whitening,
 )
 from rxledger.llm.corpus import read
 from rxledger.llm.text_statistics import text_statistics
 from rxledger.llm.tokens import Vocabulary
 from rxledger.llm.words import SPACES
-from rxledger.scratch import scratch_folder
+from rxledger.scratch import materialize, scratch_folder
 
 CONTEXT_TOKENS = 4096
 SHARDS = 16
 TOXIC_FROM = 0.3
+NEIGHBOURS = 5
+WHITENED_COMPONENTS = 4
+_QUERY_EVERY = 50
+_GRID_STEPS = 256
 _PACKING_SEPARATOR_ID = 1
 _END_OF_TEXT_ID = 49407
 
@@ -74,6 +81,13 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def proof_digests(sealed: DataFrame, present: DataFrame) -> DataFrame:
+    """Check the ``present`` documents against a manifest of the ``sealed`` ones."""
+    proofs = merkle.prove(merkle.build_manifest(sealed), present)
+    digest = F.sha2(F.array_join("proof.siblings", ""), 256)
+    return proofs.withColumn("proof", digest).withColumnRenamed("proof", "proof_sha256")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash, in hexadecimal, and its group of near duplicates."""
     groups = simhash.near_duplicates(read(spark, folder, "documents"))
@@ -157,3 +171,32 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """The documents by encoded length, with the quantile and truncated total at every length."""
     lengths = token_counts.token_lengths(read(spark, folder, "documents"), word_vocabulary())
     return token_counts.length_histogram(lengths)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours, among all embeddings, of those whose id is divisible by 50."""
+    embeddings = read(spark, folder, "embeddings")
+    asking = embeddings.where(F.col("vec_id") % _QUERY_EVERY == 0)
+    return prefix_forest.nearest_neighbours(embeddings, asking, NEIGHBOURS)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding's first four whitened components, fitted to the distinct grid points.
+
+    ``n`` counts those points, ``deviation`` is the row's squared distance from their mean times
+    ``n`` squared, and ``identity_error`` is measured on them after whitening.
+    """
+    rows = whitening.on_grid(read(spark, folder, "embeddings"), _GRID_STEPS)
+    points = materialize(rows.select("vector").distinct(), "grid-points")
+    whitener = whitening.fit(points, WHITENED_COMPONENTS)
+    deviation = whitening.grid_deviation(points, whitener.moments)
+    whitened = whitening.whiten(rows.withColumn("deviation", deviation), whitener)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitener.moments.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitener.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error(points, whitener)).alias("identity_error"),
+    )

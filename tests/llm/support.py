@@ -34,6 +34,12 @@ def corpus(spark, texts):
     return table(spark, "doc_id long, text string", list(rows))
 
 
+def embeddings(spark, vectors):
+    """Embeddings from a dict by id, or from pairs of an id and a vector."""
+    rows = vectors.items() if isinstance(vectors, dict) else vectors
+    return table(spark, "vec_id long, embedding array<double>", list(rows))
+
+
 def by_id(rows, column):
     return {row.doc_id: row[column] for row in rows.collect()}
 
