@@ -34,7 +34,8 @@ def line_verdicts(
 ) -> DataFrame:
     """Per document, the ``removed_lines`` by number, and whether it is ``depleted`` without them.
 
-    Lines are compared in lower case, with every number alike and without punctuation or spacing.
+    Lines are compared in lower case, with every number alike and without punctuation or spacing. A
+    line with no letter or digit is compared as it stands, less the white space around it.
     ``n_lines``, ``line_chars`` and ``chars_left`` leave out blank lines, which always stay, and the
     white space around lines. A line counts once per document. Only hashes of lines are shuffled,
     counted per task first, and the join back is split where one line is in very many documents.
@@ -65,7 +66,8 @@ def _pages(docs: DataFrame, host: str) -> DataFrame:
 
 def _normalized(line: Column) -> Column:
     letters_and_digits = F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", "")
-    return F.regexp_replace(letters_and_digits, "[0-9]+", "0")
+    wording = F.regexp_replace(letters_and_digits, "[0-9]+", "0")
+    return F.coalesce(F.nullif(wording, F.lit("")), F.btrim(line, F.lit(_WHITE_SPACE)))
 
 
 def _verdicts(pages: DataFrame, limits: LineLimits) -> DataFrame:

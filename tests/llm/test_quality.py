@@ -1,5 +1,7 @@
 """Text statistics and line frequencies against plain Python and worked cases."""
 
+import random
+import re
 from collections import Counter
 
 from rxledger.llm import boilerplate, queries
@@ -23,6 +25,24 @@ def plain_statistics(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_kept(pages):
+    def lines_of(text):
+        trimmed = filter(None, (line.strip(" \t\n\v\f\r") for line in (text or "").split("\n")))
+        for line in trimmed:
+            yield re.sub("[0-9]+", "0", "".join(filter(str.isalnum, line.lower()))) or line, line
+
+    sizes = Counter(host for _, _, host in pages)
+    spread = Counter((host, form) for _, text, host in pages for form in dict(lines_of(text)))
+    frequent = {key for key, n in spread.items() if n > 20 or (n >= 4 and n > 0.1 * sizes[key[0]])}
+    kept = {}
+    for doc_id, text, host in pages:
+        whole = sum(len(line) for _, line in lines_of(text))
+        left = sum(len(line) for form, line in lines_of(text) if (host, form) not in frequent)
+        words, *_, repeated = plain_statistics(text)
+        kept[doc_id] = words >= 20 and 100 * repeated <= 30 * words and 2 * left >= whole
+    return kept
+
+
 def test_statistics_of_odd_texts(spark):
     texts = [*ODD_TEXTS, *(prose(n % 10, 60, 2) for n in range(20))]
     expected = [(n, *plain_statistics(text)) for n, text in enumerate(texts)]
@@ -60,6 +80,30 @@ def test_a_small_host_is_judged_by_share(spark):
     assert {n: lines for n, lines in removed.items() if lines} == dict.fromkeys(range(4), [0])
 
 
+def test_lines_of_signs_alone_are_told_apart(spark):
+    signs = ["}", "---", "😀", "$$ + $$", "* * *", " * * *\r", "* * *"]
+    pages = [(n, f"{line}\n{prose(n, 10)}", "a") for n, line in enumerate(signs)]
+    limits = boilerplate.LineLimits(max_documents=2, max_share=1)
+    verdicts = boilerplate.line_verdicts(table(spark, PAGES, pages), limits=limits)
+    assert by_id(verdicts, "removed_lines") == {n: [0] * (n > 3) for n in range(7)}
+
+
+def test_verdicts_equal_plain_python_where_boilerplate_decides_them(spark, tmp_path):
+    chance, shared = random.Random(0), [prose(f"menu {n}", 9) for n in range(12)]
+
+    def line(seed):
+        recurring = f"{chance.choices(shared, range(12))[0]} {chance.randrange(99)}"
+        return chance.choice([recurring, f" {recurring.upper()}!", prose(seed, 9), "", "--"])
+
+    hosts = ["large"] * 150 + ["small"] * 25 + [None] * 25
+    pages = [(n, "\n".join(line((n, m)) for m in range(7)), host) for n, host in enumerate(hosts)]
+    table(spark, PAGES, pages).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.quality_verdicts(spark, str(tmp_path)).collect()
+    assert {row.doc_id: row.kept for row in rows} == plain_kept(pages)
+    outcomes = Counter(row.kept for row in rows if not row.base_failed)
+    assert min(outcomes[True], outcomes[False]) > 20
+
+
 def test_the_query_keeps_ordinary_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     texts = by_id(read(spark, folder, "documents"), "text")
