@@ -93,21 +93,26 @@ def fit_tagger(snippets: DataFrame, max_snippets: int = 6000) -> ChainCrf:
     return fit_crf(_token_features(words), flat, words.bounds, np.array(importance))
 
 
-def label_tokens(
-    labelled: DataFrame, min_evidence: float = 7.0, max_cues: int = 50_000
-) -> DataFrame:
-    """Cut ``text``s with a boolean ``toxic`` into snippets, and tag their words.
+def label_tokens(labelled: DataFrame, min_evidence: float = 7.0) -> DataFrame:
+    """Cut documents with a boolean ``toxic`` into snippets, and tag their words.
 
     A cue is a word or stem whose documents are mostly toxic, with a log-likelihood ratio of
-    ``min_evidence`` or more against chance. The ``max_cues`` strongest are broadcast.
+    ``min_evidence`` or more against chance. Each toxic document is joined to all that it has.
     """
-    cues = _cues(labelled, min_evidence).orderBy(F.desc("evidence"), "cue").take(max_cues)
-    hashes = np.array([row.cue for row in cues], np.int64).view(np.uint64)
-    evidence = np.array([*(row.evidence for row in cues), 0.0])
-    shared = labelled.sparkSession.sparkContext.broadcast((hashes, evidence))
+
+    def list_features(chunk: pa.RecordBatch) -> Columns:
+        words = Words(chunk["text"], folded=True)
+        features, owners = _token_features(words), owners_of(words.counts)
+        _, distinct = np.unique(features + owners.view(np.uint64), return_index=True)
+        return {
+            "doc_id": chunk["doc_id"].take(np.tile(owners, len(features))[distinct]),
+            "cue": features.ravel()[distinct].view(np.int64),
+        }
 
     def tag_cues(chunk: pa.RecordBatch) -> Columns:
-        (known, strengths), words = shared.value, Words(chunk["text"], folded=True)
+        words, cues = Words(chunk["text"], folded=True), chunk["cues"].flatten()
+        known = cues.field("cue").to_numpy().view(np.uint64)
+        strengths = np.append(cues.field("evidence").to_numpy(), 0.0)
         features, owners = _token_features(words), owners_of(words.counts)
         strength = strengths[index_in(features.ravel(), known)].reshape(features.shape).max(axis=0)
         strongest = np.zeros(len(chunk))
@@ -120,7 +125,11 @@ def label_tokens(
             "tags": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), tags),
         }
 
-    return map_texts(labelled, tag_cues, "text string, tags array<boolean>")
+    listed = map_texts(labelled.where("toxic"), list_features, "doc_id long, cue long")
+    held = listed.join(materialize(_cues(labelled, min_evidence), "cues"), "cue")
+    held = held.groupBy("doc_id").agg(F.collect_list(F.struct("cue", "evidence")).alias("cues"))
+    cued = labelled.join(held, "doc_id", "left")
+    return map_texts(cued, tag_cues, "text string, tags array<boolean>")
 
 
 def _token_features(words: Words) -> np.ndarray:

@@ -4,6 +4,7 @@ from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rxledger.llm import crf, queries, toxicity
 from rxledger.llm.arrays import bounds_of
 from rxledger.llm.corpus import read
+from rxledger.llm.words import Words
 from tests.llm.support import by_id, corpus, prose, table
 
 
@@ -32,6 +34,41 @@ def test_marginals_equal_an_enumeration(sequences, coupling):
             assert found[:, start:end] == pytest.approx(enumerated_marginals(scores, coupling))
 
 
+def test_the_fit_ends_where_the_enumerated_likelihood_is_flat():
+    chance = np.random.default_rng(0)
+    features, importance = chance.integers(0, 3, (30, 4)), chance.uniform(0.5, 2, 30)
+    tags = chance.random((30, 4)) < np.array([0.1, 0.3, 0.9])[features]
+    taggings = np.array(list(product([0, 1], repeat=4)))
+
+    def objective(parameters):
+        weights, (bias, coupling) = parameters[:3], parameters[3:]
+        scores = bias + weights[features]
+        given = (scores * tags).sum(axis=1) + coupling * (tags[:, 1:] & tags[:, :-1]).sum(axis=1)
+        every = scores @ taggings.T + coupling * (taggings[:, 1:] * taggings[:, :-1]).sum(axis=1)
+        likelihood = importance @ (given - np.log(np.exp(every).sum(axis=1)))
+        return likelihood - 0.3 / 2 * (weights @ weights + coupling**2)
+
+    bounds = np.arange(0, 121, 4)
+    model = crf.fit_crf(features.reshape(1, -1), tags.ravel(), bounds, importance, 0.3, 3000)
+    fitted = np.append(model.weights, [model.bias, model.coupling])
+    slopes = [(objective(fitted + h) - objective(fitted - h)) / 2e-5 for h in 1e-5 * np.eye(5)]
+    assert slopes == pytest.approx([0] * 5, abs=1e-4)
+
+
+def test_a_documents_score_follows_from_the_enumerated_marginals(spark):
+    # Made-up insults.
+    weights = {"blorf": 4.0, "snarg": 1.5}
+    known = Words(pa.array(list(weights))).hashes()
+    tagger = crf.ChainCrf(known, np.array(list(weights.values())), -2.0, 0.7)
+    texts = ["you blorf snarg of a snarg", "nothing here", "blorf"]
+    model = toxicity.ToxicityModel(tagger, np.array([-3.0, 2.0, 0.5]))
+    scores = by_id(toxicity.score_documents(corpus(spark, texts), model), "score")
+    for doc_id, words in enumerate(map(str.split, texts)):
+        toxic = enumerated_marginals([weights.get(word, 0) - 2 for word in words], 0.7)[0].sum()
+        odds = np.exp(-3) * (1 + toxic) ** 2 * (1 + 100 * toxic / (len(words) + 50)) ** 0.5
+        assert scores[doc_id] == pytest.approx(odds / (1 + odds))
+
+
 def test_a_long_and_extreme_chain_stays_finite():
     scores = np.tile([500.0, 500.0, -500.0], 100_000)
     marked, _ = crf.forward_backward(scores, 8.0, np.array([0, len(scores)]))
