@@ -1,7 +1,8 @@
 """Finding copies of test items in training documents, edited and paraphrased ones included.
 
 The rare n-grams of each item are its seeds. A seed that occurs in a document joins the passage
-around it to the item, and a Smith-Waterman alignment of their words scores the pair.
+around it to the item, and a Smith-Waterman alignment of their words scores the pair. On both sides,
+an n-gram may also skip words, so a copy with no n words left in a row still has seeds.
 
 An n-gram is rare if its words' frequencies in the whole corpus make it unlikely to occur by
 chance. Its own count would be the wrong measure: the more an item has leaked, the higher it is.
@@ -22,12 +23,16 @@ from pyspark.sql import functions as F
 from rxledger.llm.arrays import index_in, owners_of, ranges
 from rxledger.llm.corpus import Columns, map_batches, map_texts, text_chunks, texts, without
 from rxledger.llm.offsets import with_offsets
-from rxledger.llm.words import Words, ngram_hashes
+from rxledger.llm.words import Words, skip_gram_hashes
 from rxledger.scratch import materialize
 
 # Alignment scores per word.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# The shapes of n-grams: after how many words each one skips a word, if it ever does.
+_ITEM_RUNS, _TEXT_RUNS = (None, 2), (None, 2, 1)
+_SIEVE_BITS = 22
+
 _LEAKS = "doc_id long, item_id long, score long, similarity double, start long, end long"
 
 
@@ -36,10 +41,10 @@ class Criteria:
     """When a passage is a copy of an item.
 
     Seeds have ``seed_words`` words and at most ``max_chance`` of starting at a given place by
-    chance; each item's ``min_seeds`` rarest n-grams are seeds in any case. An alignment must score
-    ``min_similarity`` of what a verbatim copy would. Whatever the item's length, the score of
-    ``ample_words`` matching words is enough, and that of under ``scant_words`` is enough only if
-    they are the whole item.
+    chance; each item's ``min_seeds`` rarest n-grams of each shape are seeds in any case. An
+    alignment must score ``min_similarity`` of what a verbatim copy would. Whatever the item's
+    length, the score of ``ample_words`` matching words is enough, and that of under
+    ``scant_words`` is enough only if they are the whole item.
     """
 
     seed_words: int = 3
@@ -55,11 +60,15 @@ class Criteria:
 
 
 class _Items(NamedTuple):
-    """A block of test items: their words' hashes end to end, and their seeds, sorted by hash."""
+    """A block of test items: their words' hashes end to end, and their seeds, sorted by hash.
+
+    The ``sieve`` tells, by its leading bits, whether a hash can be a seed at all.
+    """
 
     ids: np.ndarray
     words: np.ndarray
     bounds: np.ndarray
+    sieve: np.ndarray
     seeds: np.ndarray
     seed_items: np.ndarray
     seed_positions: np.ndarray
@@ -75,6 +84,7 @@ def find_leaks(
 
     Gives the best alignment's ``score``, its ``similarity`` (1 for a verbatim copy), and its
     ``start`` and ``end`` in the document, in code points. Case and punctuation are disregarded.
+    Of equally good alignments, the one that ends first counts, and of those the shortest.
     Items are broadcast in blocks of ``block_bytes`` of text, plus at most one item. Each block
     costs two scans of the corpus, which is never shuffled, so no seed can be a hot key.
 
@@ -121,9 +131,11 @@ def _search(documents: DataFrame, block: DataFrame, criteria: Criteria) -> DataF
         best: dict[tuple[int, int], tuple[int, int, int]] = {}
         for row, number, first, end in _passages(words, hashes, items, criteria.seed_words):
             item = items.words[items.bounds[number] : items.bounds[number + 1]]
+            required, present = criteria.required_score(len(item)), set(hashes[first:end].tolist())
+            if MATCH * sum(word in present for word in item.tolist()) < required:
+                continue
             score, length = smith_waterman(item, hashes[first:end])
-            so_far = best.get((row, number), [0])[0]
-            if score > so_far and score >= criteria.required_score(len(item)):
+            if score >= required and score > best.get((row, number), [0])[0]:
                 end = first + length
                 _, length = smith_waterman(item[::-1], hashes[first:end][::-1])
                 best[row, number] = score, end - length, end
@@ -149,14 +161,29 @@ def _seeded_items(documents: DataFrame, block: DataFrame, criteria: Criteria) ->
     vocabulary, kinds = np.unique(hashes, return_inverse=True)
     log_chances = np.log(_word_shares(documents, vocabulary))[kinds]
 
-    starts = words.window_starts(criteria.seed_words)
-    log_chance = sum(log_chances[starts + step] for step in range(criteria.seed_words))
-    owners = words.locate(starts)[0]
-    rarest = np.lexsort((log_chance, owners))[ranges(0, np.bincount(owners)) < criteria.min_seeds]
-    chosen = starts[np.union1d(rarest, np.flatnonzero(log_chance <= np.log(criteria.max_chance)))]
-    grams = ngram_hashes(hashes, criteria.seed_words)
-    chosen = chosen[np.argsort(grams[chosen])]
-    return _Items(np.array(ids), hashes, words.bounds, grams[chosen], *words.locate(chosen))
+    seeds = []
+    for run in _ITEM_RUNS:
+        steps = _shape(criteria.seed_words, run)
+        starts = words.window_starts(steps[-1] + 1)
+        log_chance, owners = sum(log_chances[starts + n] for n in steps), words.locate(starts)[0]
+        rare = log_chance <= np.log(criteria.max_chance)
+        by_rarity = np.lexsort((log_chance, owners))
+        rare[by_rarity[ranges(0, np.bincount(owners)) < criteria.min_seeds]] = True
+        seeds.append((starts[rare], skip_gram_hashes(hashes, steps)[starts[rare]]))
+    starts, grams = map(np.concatenate, zip(*seeds))
+    order, sieve = np.argsort(grams), np.zeros(1 << _SIEVE_BITS, bool)
+    sieve[_leading_bits(grams)] = True
+    places = words.locate(starts[order])
+    return _Items(np.array(ids), hashes, words.bounds, sieve, grams[order], *places)
+
+
+def _shape(size: int, run: int | None) -> list[int]:
+    """Where the words of an n-gram lie, if it skips one after every ``run`` of them."""
+    return [step + step // (run or size) for step in range(size)]
+
+
+def _leading_bits(grams: np.ndarray) -> np.ndarray:
+    return (grams >> (64 - _SIEVE_BITS)).view(np.int64)
 
 
 def _word_shares(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -185,13 +212,17 @@ def _passages(
 
     A passage is where a verbatim copy would lie, with the item's length to spare on either side.
     """
-    starts = words.window_starts(seed_words)
-    grams = ngram_hashes(hashes, seed_words)[starts]
+    sifted = []
+    for run in _TEXT_RUNS:
+        steps = _shape(seed_words, run)
+        grams = skip_gram_hashes(hashes, steps)
+        starts = np.flatnonzero(items.sieve.take(_leading_bits(grams)))
+        starts = starts[starts + steps[-1] < words.bounds[words.locate(starts)[0] + 1]]
+        sifted.append((starts, grams[starts]))
+    starts, grams = map(np.concatenate, zip(*sifted))
     lowest = np.searchsorted(items.seeds, grams)
-    hit = np.flatnonzero(lowest < len(items.seeds))
-    hit = hit[items.seeds[lowest[hit]] == grams[hit]]
-    sharing = np.searchsorted(items.seeds, grams[hit], side="right") - lowest[hit]
-    seeds, at = ranges(lowest[hit], sharing), starts[hit[owners_of(sharing)]]
+    sharing = np.searchsorted(items.seeds, grams, side="right") - lowest
+    seeds, at = ranges(lowest, sharing), starts[owners_of(sharing)]
 
     rows, numbers = words.locate(at)[0], items.seed_items[seeds]
     length = items.bounds[numbers + 1] - items.bounds[numbers]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,8 +30,13 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """At each word, a hash of ``size`` words from there on. See ``Words.window_starts``."""
+    return skip_gram_hashes(hashes, range(size))
+
+
+def skip_gram_hashes(hashes: np.ndarray, steps: Sequence[int]) -> np.ndarray:
+    """At each word, a hash of the words that lie so many ``steps`` on; the first step is 0."""
     grams = hashes.copy()
-    for step in range(1, size):
+    for step in steps[1:]:
         grams *= _GOLDEN
         grams[:-step] += hashes[step:]
     return grams

@@ -1,5 +1,9 @@
 """Seeded alignment against the textbook algorithm, and against planted copies."""
 
+import random
+import re
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -52,6 +56,58 @@ def test_edited_copies_are_found_and_mere_overlaps_are_not(spark, block_bytes):
     assert all(texts[n][start:end] == planted[n] for n, *_, start, end in rows)
 
 
+def test_of_two_equally_good_copies_the_first_is_reported(spark):
+    item = prose("item", 20)
+    texts = [f"x {item} {prose(0, gap)} {item}" for gap in (0, 3, 500)]
+    leaks = decontamination.find_leaks(corpus(spark, texts), benchmark(spark, [item]))
+    assert rows_of(leaks, "score", "start", "end") == [(40, 2, 2 + len(item))] * 3
+
+
+def at_random(share):
+    return lambda n, word, chance: "other" if chance.random() < share else word
+
+
+EDITS = {
+    **{f"{share:.0%} replaced at random": at_random(share) for share in (0.1, 0.2, 0.3)},
+    "every fourth replaced": lambda n, word, _: "other" if n % 4 == 3 else word,
+    "every third replaced": lambda n, word, _: "other" if n % 3 == 2 else word,
+    "every third dropped": lambda n, word, _: "" if n % 3 == 2 else word,
+    "one added after every second": lambda n, word, _: f"{word} other" if n % 2 else word,
+    "one added after each": lambda n, word, _: f"{word} other",
+}
+
+
+def test_recall_against_aligning_every_document_with_every_item(spark, data_root):
+    def numbered(text):
+        return np.array([numbers.setdefault(word, len(numbers)) for word in folded(text)])
+
+    def folded(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    folder, chance, numbers = f"{data_root}/sf0.01", random.Random(0), {}
+    items = [text for _, text in rows_of(read(spark, folder, "benchmark"), "item_id", "text")]
+    others = [text for _, text in rows_of(read(spark, folder, "documents"), "doc_id", "text")]
+    copies = [
+        " ".join(edit(n, word, chance) for n, word in enumerate(folded(item)))
+        for edit, item in product(EDITS.values(), items)
+    ]
+    planted = [f"{other[:100]} {copy} {other[-100:]}" for copy, other in zip(copies, others)]
+    pairs = product(enumerate(map(numbered, planted)), enumerate(map(numbered, items)))
+    exact = {
+        (doc_id, item_id, score)
+        for (doc_id, text), (item_id, item) in pairs
+        if (score := decontamination.smith_waterman(item, text)[0])
+        >= decontamination.Criteria().required_score(len(item))
+    }
+    leaks = decontamination.find_leaks(corpus(spark, planted + others), benchmark(spark, items))
+    found = set(rows_of(leaks.where(leaks.doc_id < len(planted)), "doc_id", "item_id", "score"))
+    assert found <= exact
+    for kind, name in enumerate(EDITS):
+        wanted = {pair for pair in exact if pair[0] // len(items) == kind}
+        print(f"{name}: {len(wanted & found)} of {len(wanted)}")
+        assert len(wanted & found) >= 0.9 * len(wanted) > 0
+
+
 def test_an_item_that_has_leaked_everywhere_is_still_found(spark):
     item = prose("item", 30)
     docs = corpus(spark, [f"{item} {n}" if n else prose(0, 50) for n in range(300)])
