@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,9 +162,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_order_index(spark: SparkSession, folder: str, key: str = "epoch-0") -> DataFrame:
-    """Write the corpus as shuffled binary token shards in the shared folder, and list each slot."""
+    """Write the corpus as shuffled binary token shards in the shared folder, and list each slot.
+
+    A special token's string in a text is ordinary text, so no document can forge its own end.
+    """
     docs, output = read(spark, folder, "documents"), scratch_folder(spark, "token-shards")
-    vocabulary = word_vocabulary(_END_OF_TEXT_ID)
+    vocabulary = replace(word_vocabulary(_END_OF_TEXT_ID), literal_specials=True)
     return token_shards.write_training_order(docs, vocabulary, output, key, CONTEXT_TOKENS)
 
 

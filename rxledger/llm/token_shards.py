@@ -4,9 +4,9 @@ The documents, in id order, form one stream of tokens that is cut into sequences
 keyed permutation gives every sequence its slot, and each range of slots is one file of raw ids. A
 trainer reads the files from front to back, and resumes anywhere by seeking to slot x stride.
 
-The permutation needs the number of sequences, so the encoded documents are cached while they are
-counted. Their ids are then shuffled straight to their file, and the cache is dropped before the
-files are written. Parts of it that are lost with an executor are encoded again.
+The permutation needs the number of sequences, so the encoded documents are stored first. Only their
+lengths are put in order; each stored file is then sent its documents' places, and its ids are
+shuffled once, straight to their shard.
 """
 
 from __future__ import annotations
@@ -22,21 +22,22 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.llm.arrays import bounds_of, owners_of, ranges
-from rxledger.llm.corpus import Columns, map_batches, text_chunks, texts
+from rxledger.llm.arrays import owners_of, ranges
+from rxledger.llm.corpus import Columns, map_batches, map_texts, slabs, text_chunks, texts
 from rxledger.llm.feistel import FeistelPermutation
 from rxledger.llm.offsets import with_offsets
 from rxledger.llm.tokens import Vocabulary, as_binary
-from rxledger.scratch import cached, materialize, scratch_folder
 
 _MANIFEST = "manifest.json"
 _INDEX = (
     "slot long, shard int, byte_offset long, n_tokens long, ids_crc32 long, doc_ids array<long>"
 )
-MAX_BROADCAST_RUNS = 2_000_000
+_READ_AT_ONCE = 256
+_SCATTERED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -88,20 +89,19 @@ def write_training_order(
         raise FileExistsError(f"{folder} is not empty")
 
     spark, id_type = docs.sparkSession, vocabulary.id_type().str
-    with cached(_encode(texts(docs), vocabulary, id_type)) as encoded:
-        lengths = materialize(encoded.drop("ids"), "token-lengths")
-        tokens = lengths.agg(F.zeroifnull(F.sum("length"))).first()[0]
-        sizes = tokens, sequence_length, sequences_per_shard
-        layout = Layout(*sizes, id_type, vocabulary.end_id, key)
-        fragments = _fragments(_with_stream_positions(encoded, lengths), layout)
-        writing = _shard_writers(fragments, folder, layout)
-        # To know its partitions, an adaptive plan runs its shuffles, but not yet its last stage.
-        writing.rdd.getNumPartitions()
-    files.create_dir(root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
-    # A checkpoint finishes that same plan, whereas a write would plan and shuffle anew.
-    writing.checkpoint().write.parquet(f"{folder}/index")
+    staging = f"_encoded-{uuid4().hex}"
+    encoded = _encode(texts(docs), vocabulary, id_type)
+    encoded.write.parquet(f"{folder}/{staging}", compression="zstd")
+    lengths = spark.read.schema(encoded.schema).parquet(f"{folder}/{staging}")
+    lengths = lengths.select("doc_id", "length", "_metadata.file_name", "_metadata.row_index")
+    tokens, parts = lengths.agg(F.sum("length"), F.count_distinct("file_name")).fillna(0).first()
+    layout = Layout(tokens, sequence_length, sequences_per_shard, id_type, vocabulary.end_id, key)
+
+    places = with_offsets(lengths, ["doc_id"], start=F.col("length"))
+    by_file = places.repartition(parts or 1, "file_name")
+    fragments = _fragments(by_file, f"{folder}/{staging}", layout)
+    _shard_writers(fragments, folder, layout).write.parquet(f"{folder}/index")
+    files.delete_dir(f"{root}/{staging}")
     with files.open_output_stream(f"{root}/{_MANIFEST}") as manifest:
         manifest.write(json.dumps(asdict(layout), indent=2).encode())
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -131,68 +131,53 @@ def _shard_path(root: str, shard: int) -> str:
 
 
 def _encode(documents: DataFrame, vocabulary: Vocabulary, id_type: str) -> DataFrame:
-    """Each document's ``ids`` and ``length``, its ``task``, and the tokens ``before`` it there."""
-    encode = vocabulary.encoder(documents.sparkSession)
-
-    def encode_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        so_far = 0
-        for chunk in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
-            ids, counts = encode(chunk["text"])
-            before = so_far + bounds_of(counts)
-            so_far = before[-1]
-            yield {
-                "doc_id": chunk["doc_id"],
-                "ids": as_binary(ids.astype(id_type), counts),
-                "length": counts,
-                "before": before[:-1],
-            }
-
-    columns = "doc_id long, ids binary, length long, before long"
-    encoded = map_batches(documents.sortWithinPartitions("doc_id"), encode_in_order, columns)
-    return encoded.withColumn("task", F.spark_partition_id())
-
-
-def _with_stream_positions(encoded: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Add each document's ``start`` in the stream, or null where it follows its task's previous.
-
-    A table that was written in id order has one run of consecutive documents per split. If the
-    runs are few enough, their first positions are broadcast, which spares a shuffle of all ids.
-    """
-    starts = with_offsets(lengths, ["doc_id"], start=F.col("length"))
-    heads = starts.groupBy("task", F.col("start") - F.col("before")).agg(
-        F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
-    )
-    heads = materialize(heads.select("doc_id", "start"), "runs")
-    if heads.count() <= MAX_BROADCAST_RUNS:
-        return encoded.join(F.broadcast(heads), "doc_id", "left")
-    return encoded.join(starts.select("doc_id", "start"), "doc_id")
+    encoder = vocabulary.encoder(documents.sparkSession)
+
+    def encode(chunk: pa.RecordBatch) -> Columns:
+        ids, counts = encoder(chunk["text"])
+        packed = as_binary(ids.astype(id_type), counts)
+        return {"doc_id": chunk["doc_id"], "ids": packed, "length": counts}
+
+    return map_texts(documents, encode, "doc_id long, ids binary, length long")
+
+
+def _stored_ids(location: str) -> Iterator[bytes]:
+    """The ids of each document in one file of encoded documents."""
+    files, path = FileSystem.from_uri(location)
+    with files.open_input_file(path) as source:
+        stored = ParquetFile(source, buffer_size=1 << 20, pre_buffer=False)
+        for batch in stored.iter_batches(_READ_AT_ONCE, columns=["ids"], use_threads=False):
+            yield from batch["ids"].to_pylist()
 
 
-def _fragments(placed: DataFrame, layout: Layout) -> DataFrame:
+def _fragments(places: DataFrame, staging: str, layout: Layout) -> DataFrame:
     """The documents' ids, cut where sequences end, each part with its ``slot`` and ``offset``."""
     size = layout.sequence_length
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        permutation, position = FeistelPermutation(layout.sequences, layout.key), 0
-        for chunk in (batch[part] for batch in batches for part in text_chunks(batch["ids"])):
-            counts = chunk["length"].to_numpy()
-            ends = np.empty_like(counts)
-            for row, start in enumerate(chunk["start"].to_pylist()):
-                ends[row] = position = (position if start is None else start) + counts[row]
-            starts = ends - counts
-            touched = (ends - 1) // size - starts // size + 1
-            rows, sequence = owners_of(touched), ranges(starts // size, touched)
-            first = np.maximum(starts[rows], sequence * size)
-            lengths = np.minimum(ends[rows], (sequence + 1) * size) - first
-            ids = np.frombuffer(b"".join(chunk["ids"].to_pylist()), layout.id_type)
-            yield {
-                "slot": permutation.forward(sequence),
-                "offset": first % size,
-                "doc_id": chunk["doc_id"].take(rows),
-                "ids": as_binary(ids, lengths),
-            }
-
-    return map_batches(placed, scatter, "slot long, offset int, doc_id long, ids binary")
+        permutation = FeistelPermutation(layout.sequences, layout.key)
+        for batch in batches:
+            for part in slabs(batch["length"].to_numpy(), _SCATTERED_AT_ONCE):
+                chunk, ids = batch[part], bytearray()
+                for name, row in zip(chunk["file_name"], chunk["row_index"].to_pylist()):
+                    if row == 0:
+                        stored = _stored_ids(f"{staging}/{name}")
+                    ids += next(stored)
+                starts = chunk["start"].to_numpy()
+                ends = starts + chunk["length"].to_numpy()
+                touched = (ends - 1) // size - starts // size + 1
+                rows, sequence = owners_of(touched), ranges(starts // size, touched)
+                first = np.maximum(starts[rows], sequence * size)
+                lengths = np.minimum(ends[rows], (sequence + 1) * size) - first
+                yield {
+                    "slot": permutation.forward(sequence),
+                    "offset": first % size,
+                    "doc_id": chunk["doc_id"].take(rows),
+                    "ids": as_binary(np.frombuffer(ids, layout.id_type), lengths),
+                }
+
+    in_file_order = places.sortWithinPartitions("file_name", "row_index")
+    return map_batches(in_file_order, scatter, "slot long, offset int, doc_id long, ids binary")
 
 
 def _shard_writers(fragments: DataFrame, folder: str, layout: Layout) -> DataFrame:

@@ -1,6 +1,5 @@
 """The permutation, and a round trip through the binary shards."""
 
-from contextlib import nullcontext
 from types import SimpleNamespace
 from zlib import crc32
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxledger.llm import token_shards
 from rxledger.llm.feistel import FeistelPermutation
-from rxledger.llm.queries import word_vocabulary
+from rxledger.llm.queries import training_order_index, word_vocabulary
 from tests.llm.support import ODD_TEXTS, corpus, prose, token_ids
 from tests.support import rows_of
 
@@ -69,14 +68,24 @@ def test_reading_resumes_at_any_slot(written, slot):
     assert rest == whole[slot:]
 
 
-@pytest.mark.parametrize("max_runs", [0, 1000], ids=["joined", "broadcast"])
-def test_the_files_depend_neither_on_the_partitions_nor_on_the_cache(
-    spark, written, tmp_path, monkeypatch, max_runs
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_the_files_depend_neither_on_the_partitions_nor_on_the_row_order(
+    spark, written, tmp_path, partitions
 ):
-    monkeypatch.setattr(token_shards, "MAX_BROADCAST_RUNS", max_runs)
-    monkeypatch.setattr(token_shards, "cached", nullcontext)
-    write(corpus(spark, TEXTS).repartition(4), tmp_path)
+    docs = corpus(spark, TEXTS).repartition(partitions).sortWithinPartitions(F.hash("doc_id"))
+    write(docs, tmp_path)
     assert shard_bytes(tmp_path) == shard_bytes(written[0])
+    assert [path.name for path in tmp_path.iterdir() if path.is_dir()] == ["index"]
+
+
+def test_no_text_can_forge_the_end_of_a_document(spark, tmp_path):
+    # Forged markers, made up for the test.
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x<|ENDOFTEXT|>y", *ODD_TEXTS]
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    index = training_order_index(spark, str(tmp_path))
+    records = token_shards.read_sequences(index.inputFiles()[0].partition("/index/")[0])
+    unpadded = (ids[:n] for ids, (_, n) in zip(records, rows_of(index, "slot", "n_tokens")))
+    assert sum((ids == END).sum() for ids in unpadded) == len(texts)
 
 
 def test_a_folder_is_never_overwritten(spark, written):
@@ -84,15 +93,14 @@ def test_a_folder_is_never_overwritten(spark, written):
         write(corpus(spark, TEXTS), written[0])
 
 
-def test_input_that_changes_while_the_cache_is_lost_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(token_shards, "cached", nullcontext)
+def test_input_that_changes_between_reads_still_gives_whole_shards(spark, tmp_path):
     chance = "int(double(reflect('java.lang.Math', 'random')) * 500)"
     docs = spark.range(40).select(
         F.col("id").alias("doc_id"), F.expr(f"repeat('a ', {chance}) AS text")
     )
-    with pytest.raises(Exception, match="documents changed|numbers must be"):
-        write(docs, tmp_path / "shards")
-    assert not (tmp_path / "shards" / "manifest.json").exists()
+    tokens = sum(row.n_tokens for row in write(docs, tmp_path).collect())
+    records = np.array(list(token_shards.read_sequences(str(tmp_path))))
+    assert token_shards.read_layout(str(tmp_path)).tokens == tokens == (records != END).sum() + 40
 
 
 def test_every_document_is_encoded_once(spark, tmp_path):
