@@ -15,6 +15,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.llm.offsets import with_offsets
+from rxledger.scratch import materialize
+
 REJECTED = "rejected"
 _ESCAPE = "\\"
 
@@ -91,11 +94,12 @@ def format_turns(
     """
     rows = turns.where(F.col("conv_id").isNotNull()).selectExpr(
         "conv_id",
-        f"coalesce(floor(turn / {section_turns}), {2**63 - 1}) AS section",
+        "isnull(turn) AS unnumbered",
         "turn",
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS text",
     )
+    rows = _with_section(rows, section_turns)
     sections = _sections(rows, "role", "text").join(
         _entry_states(_sections(rows, "role"), template), ["conv_id", "section"]
     )
@@ -151,8 +155,17 @@ def loss_text(segments: Column) -> Column:
     return unescape(F.array_join(F.filter(segments, lambda segment: segment["loss"])["text"], ""))
 
 
+def _with_section(rows: DataFrame, section_turns: int) -> DataFrame:
+    """Cut the conversations that overfill a section by rank, however their turns are numbered."""
+    long = rows.groupBy("conv_id").count().where(F.col("count") > section_turns)
+    long = materialize(long.select("conv_id"), "long-conversations")
+    ranked = with_offsets(rows.join(long, "conv_id", "left_semi"), rows.columns, rank=F.lit(1))
+    whole = rows.join(long, "conv_id", "left_anti").withColumn("section", F.lit(0))
+    return whole.union(ranked.select(*rows.columns, F.expr(f"rank DIV {section_turns}")))
+
+
 def _sections(rows: DataFrame, *fields: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("turn", *fields)))
+    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", *fields)))
     return rows.groupBy("conv_id", "section").agg(in_order.alias("turns"))
 
 
