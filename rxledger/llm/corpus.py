@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ Columns = Mapping[str, "np.ndarray | pa.Array | list"]
 CHUNK_BYTES = 1 << 18
 # Spark's default batch of 64 MB costs each task several times that outside the JVM's heap.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -53,6 +55,19 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return kept.join(gone, F.col("kept.doc_id") == F.col("gone.doc_id"), "left_anti")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as that action ends."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        # Where blocks overlap, only the one that turned the setting on turns it off.
+        if before.lower() != "true":
+            spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def slabs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes, apart from that of the first item, sum to under ``limit``."""
     if len(sizes):

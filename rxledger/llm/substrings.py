@@ -9,7 +9,9 @@
 4. **Check the rest.** Where a match broke off next to a seed, the window may still equal that of
    some other occurrence of the anchor. Those few windows are compared among themselves.
 
-Words and windows are compared by 64-bit hashes.
+A window that comes again within its document shares the fate of its first occurrence there and
+sows no seed, so a periodic text has as few seeds as one period. A long document is extended section
+by section. Words and windows are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -21,15 +23,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.llm.arrays import covered, depths, owners_of, ranges, runs, struct_lists
-from rxledger.llm.corpus import Columns, map_batches, map_texts, text_chunks, texts
-from rxledger.llm.words import Words, ngram_hashes
+from rxledger.llm.arrays import covered, depths, index_in, owners_of, ranges, runs, struct_lists
+from rxledger.llm.corpus import (
+    Columns,
+    freeing_shuffles,
+    map_batches,
+    map_texts,
+    text_chunks,
+    texts,
+)
+from rxledger.llm.words import Words, mix, ngram_hashes
 from rxledger.scratch import materialize
 
 # A place has either its source already, or a key under which the source is still to be found.
 _PLACES = "key long, doc_id long, start int, source_id long, source_start int"
 _LEFT = "text string, n_words long, n_removed long, removed array<struct<start long, end long>>"
 _STRETCH_WORDS = 1024
+_SECTION_WORDS = 256 * _STRETCH_WORDS
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
 
@@ -44,11 +54,19 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) ->
     A null text is empty, and a text without repeats is returned as it is. Rows without an id are
     ignored, a repeated id is one document, and other columns are not read.
     """
+
+    def cut_repeats(text: pa.Array, cuts: pa.Array) -> pa.Array:
+        chunks = text_chunks(text)
+        return pa.concat_arrays([_cut(text[chunk], cuts[chunk], min_words) for chunk in chunks])
+
     documents = texts(docs)
     repeats = _find_repeats(documents, min_words, seed_words)
-    cuts = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("cuts"))
+    # The longest match from each start, in one number: at most eight bytes for a word of the text.
+    longest = repeats.groupBy("doc_id", "start").agg(F.max("length").alias("length"))
+    packed = F.expr("shiftleft(bigint(length), 32) + start")
+    cuts = longest.groupBy("doc_id").agg(F.collect_list(packed).alias("cuts"))
     # Were it deterministic, a filter on the result would be given a second call of its own.
-    cut = F.arrow_udf(_cut, _LEFT).asNondeterministic()
+    cut = F.arrow_udf(cut_repeats, _LEFT).asNondeterministic()
     marked = documents.join(cuts, "doc_id", "left")
     return marked.select("doc_id", cut("text", "cuts").alias("left")).select("doc_id", "left.*")
 
@@ -57,7 +75,8 @@ def find_repeats(docs: DataFrame, min_words: int = 13, seed_words: int = 6) -> D
     """The evidence for ``remove_repeats``, as matches that may overlap.
 
     The ``length`` words of ``doc_id`` from ``start`` on equal those of the earlier document
-    ``source_id`` from ``source_start`` on.
+    ``source_id`` from ``source_start`` on. Words that come several times in a document may be
+    listed only where they come first.
     """
     return _find_repeats(texts(docs), min_words, seed_words)
 
@@ -76,16 +95,16 @@ def _find_repeats(documents: DataFrame, min_words: int, seed_words: int) -> Data
             windows = _tie_within_batch(doubts)
             yield {**windows, "length": np.full(len(windows["key"]), min_words)}
 
-    stretches = _stretches(_seed_links(documents, min_words, seed_words), min_words, seed_words)
-    # Spark deletes the seeds' shuffle files, the largest of all, only at a garbage collection.
-    documents.sparkSession._jvm.System.gc()
-    per_document = (
+    with freeing_shuffles(documents.sparkSession):
+        stretches = _stretches(_seed_links(documents, min_words, seed_words), min_words, seed_words)
+    per_section = (
         _with_source_words(stretches, documents)
         .select("doc_id", F.struct("*").dropFields("doc_id").alias("stretch"))
-        .groupBy("doc_id")
+        .repartition("doc_id")
+        .groupBy("doc_id", F.expr(f"stretch.first_seed DIV {_SECTION_WORDS} AS section"))
         .agg(F.collect_list("stretch").alias("stretches"))
     )
-    seeded = documents.join(per_document, "doc_id").sortWithinPartitions("doc_id")
+    seeded = documents.join(per_section, "doc_id").sortWithinPartitions("doc_id", "section")
     found = _tie_across_batches(map_batches(seeded, extend, f"{_PLACES}, length int"))
     # A window that was tied to an equal one of its own document shares that one's source.
     lead = F.expr("IF(source_id = doc_id, source_start, start)")
@@ -100,8 +119,10 @@ def _seed_links(documents: DataFrame, min_words: int, seed_words: int) -> DataFr
 
     def seeds_of(chunk: pa.RecordBatch) -> np.ndarray:
         words = Words(chunk["text"])
-        grams = ngram_hashes(words.hashes(), seed_words)
-        picks = _winnow(grams, min_words - seed_words + 1)[words.window_starts(min_words)]
+        hashes, windows = words.hashes(), words.window_starts(min_words)
+        grams = ngram_hashes(hashes, seed_words)
+        novel = _comes_first(_windows_by_text(words, hashes, min_words)[windows])
+        picks = _winnow(grams, min_words - seed_words + 1)[windows[novel]]
         return _places(chunk, words, grams, picks[np.diff(picks, prepend=-1) != 0])
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -140,8 +161,12 @@ def _stretches(links: DataFrame, min_words: int, seed_words: int) -> DataFrame:
 
 def _with_source_words(stretches: DataFrame, documents: DataFrame) -> DataFrame:
     """Add each stretch's ``passage``. A passage is cut once, however many documents ask for it."""
-    wanted = stretches.groupBy(F.col("source_id").alias("doc_id")).agg(
-        F.collect_set(F.struct("source_from", "source_to")).alias("wanted")
+    wanted = (
+        stretches.selectExpr("source_id AS doc_id", "source_from", "source_to")
+        .distinct()
+        .repartition("doc_id")
+        .groupBy("doc_id", F.expr(f"source_from DIV {_SECTION_WORDS} AS section"))
+        .agg(F.collect_list(F.struct("source_from", "source_to")).alias("wanted"))
     )
     columns = "source_id long, source_from int, source_to int, passage string"
     passages = map_texts(documents.join(wanted, "doc_id"), _quote, columns)
@@ -159,6 +184,20 @@ def _winnow(grams: np.ndarray, choices: int) -> np.ndarray:
     return (lowest & _POSITION_BITS).astype(np.int64)
 
 
+def _windows_by_text(words: Words, hashes: np.ndarray, size: int) -> np.ndarray:
+    """At each word, a hash of the window from there on that equals only those in the same text."""
+    return ngram_hashes(hashes, size) + mix(owners_of(words.counts).view(np.uint64))
+
+
+def _comes_first(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    first = index_in(values, repeated) == len(repeated)
+    others = np.flatnonzero(~first)
+    first[others[np.unique(values[others], return_index=True)[1]]] = True
+    return first
+
+
 def _places(chunk: pa.RecordBatch, words: Words, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
     rows, starts = words.locate(at)
     return np.stack([keys[at].view(np.int64), chunk["doc_id"].to_numpy()[rows], starts])
@@ -215,20 +254,31 @@ def _quote(chunk: pa.RecordBatch) -> Columns:
     }
 
 
+def _section_words(chunk: pa.RecordBatch, margin: int) -> tuple[Words, np.ndarray]:
+    """The words of each row's section and ``margin`` more on either side, and the number before."""
+    words, start = Words(chunk["text"]), chunk["section"].to_numpy() * _SECTION_WORDS
+    first = np.maximum(start - margin, 0)
+    end = np.minimum(start + _SECTION_WORDS + margin, words.counts)
+    if (end - first < words.counts).any():
+        words = Words(words.passages(words.bounds[:-1] + first, words.bounds[:-1] + end))
+    return words, first
+
+
 def _extend(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> tuple[Columns, np.ndarray]:
     """The long matches with earlier documents, and the places of the windows left in doubt."""
-    ids, words = chunk["doc_id"].to_numpy(), Words(chunk["text"])
-    hashes = words.hashes()
+    words, skipped = _section_words(chunk, min_words)
+    ids, hashes = chunk["doc_id"].to_numpy(), words.hashes()
     quoted = Words(chunk["stretches"].flatten().field("passage"))
     row, source, source_from, shift, first_seed, last_seed = _unnest(
         chunk["stretches"], "source_id", "source_from", "shift", "first_seed", "last_seed"
     )
-    origin, limit = words.bounds[row], words.bounds[row + 1]
+    floor, limit = words.bounds[row], words.bounds[row + 1]
+    origin = floor - skipped[row]
 
     # Lay each quoted word beside the word on its diagonal, and find the long runs of equal ones.
     stretch, beside = owners_of(quoted.counts), ranges(origin + source_from + shift, quoted.counts)
     equal = hashes.take(beside, mode="clip") == quoted.hashes()
-    inside = (origin[stretch] <= beside) & (beside < limit[stretch])
+    inside = (floor[stretch] <= beside) & (beside < limit[stretch])
     begin, end = runs(equal & inside, quoted.bounds)
     long = end - begin >= min_words
     stretch, start, length = stretch[begin[long]], beside[begin[long]], (end - begin)[long]
@@ -242,6 +292,7 @@ def _extend(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> tuple[Col
     doubt = depths(*seeded, len(words)) > depths(*settled, len(words))
     doubt &= ~covered(*matched[:, foreign], len(words))
     windows = words.window_starts(min_words)
+    windows = windows[doubt[windows]]
 
     stretch, position = stretch[foreign], (start - origin[stretch])[foreign]
     matches = {
@@ -252,18 +303,20 @@ def _extend(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> tuple[Col
         "source_start": position - shift[stretch],
         "length": length[foreign],
     }
-    return matches, _places(chunk, words, ngram_hashes(hashes, min_words), windows[doubt[windows]])
-
+    doubts = _places(chunk, words, ngram_hashes(hashes, min_words), windows)
+    doubts[2] += skipped[words.locate(windows)[0]]
+    return matches, doubts
 
-def _cut(text: pa.Array, cuts: pa.Array) -> pa.Array:
-    return pa.concat_arrays([_cut_chunk(text[chunk], cuts[chunk]) for chunk in text_chunks(text)])
 
-
-def _cut_chunk(text: pa.Array, cuts: pa.ListArray) -> pa.StructArray:
+def _cut(text: pa.Array, cuts: pa.ListArray, min_words: int) -> pa.StructArray:
     words = Words(text)
-    rows, starts, lengths = _unnest(cuts, "start", "length")
-    starts = words.bounds[rows] + starts
-    first, end = runs(covered(starts, starts + lengths, len(words)), words.bounds)
+    lengths, starts = np.divmod(cuts.flatten().to_numpy(), 1 << 32)
+    starts += words.bounds[owners_of(cuts.value_lengths().fill_null(0).to_numpy())]
+    hashes = _windows_by_text(words, words.hashes(), min_words)
+    matched = hashes[covered(starts, starts + lengths - min_words + 1, len(words))]
+    windows = words.window_starts(min_words)
+    gone = windows[index_in(hashes[windows], matched) < len(matched)]
+    first, end = runs(covered(gone, gone + min_words, len(words)), words.bounds)
     rows, position = words.locate(first)
     fields = {
         "text": words.texts_without(first, end),

@@ -39,7 +39,26 @@ def patchwork(seed, vocabulary):
     "size, seed_words, vocabulary", [(13, 6, 5000), (13, 6, 2), (5, 1, 12), (4, 4, 6), (20, 3, 40)]
 )
 def test_exactly_the_repeated_windows_go(spark, size, seed_words, vocabulary):
-    texts = patchwork(size, vocabulary)
+    assert_exact(spark, patchwork(size, vocabulary), size, seed_words)
+
+
+def test_texts_of_several_sections_with_seeds_on_every_diagonal(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_SECTION_WORDS", 2048)
+    noise, varied = prose(0, 20_000, 3), prose(1, 20_000)
+    texts = [noise, prose(2, 20_000, 3), varied, f"{varied[50_000:]} {varied[:50_000]}"]
+    assert_exact(spark, dict(enumerate(texts)), 13, 6)
+
+
+@pytest.mark.parametrize("period", ["0", "a b c d e f g"])
+def test_a_periodic_text_has_no_more_matches_than_one_period(spark, period):
+    run = f"{period} " * (1_000_000 // len(period.split()))
+    docs = corpus(spark, [f"x {run}y", f"z {run}z", f"{period} " * 20])
+    assert substrings.find_repeats(docs).count() <= 2 * len(period.split()) + 2
+    left = by_id(substrings.remove_repeats(docs), "text")
+    assert left == {0: f"x {run}y", 1: "z z", 2: ""}
+
+
+def assert_exact(spark, texts, size, seed_words):
     expected = plain_removals(texts, size)
     rows = substrings.remove_repeats(
         corpus(spark, texts).repartition(5), size, seed_words
