@@ -7,6 +7,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.functions import json_scanner
+
 # Spark's names for variant types, and JSON's. All other variant types are numbers.
 _JSON_TYPES = {
     "STRING": "string",
@@ -19,32 +21,37 @@ _JSON_TYPES = {
 # No text can contain this by design, since it is drawn when the library is loaded.
 _END_MARKER = uuid4().hex
 
-# Spark's parser refuses a whole document for one huge member name or number. This pattern walks
-# over all strings; it empties such a name, which no known member has, and shortens such a number.
-_STRING_CONTENT = r"""(?: [^"\\\x00-\x1F]++ | \\["\\/bfnrt] | \\u\p{XDigit}{4} )*+"""
-_OVERSIZED = rf"""(?sx)
-      (") (?= (?: [^"\\] | \\. ){{10000}}+ ) {_STRING_CONTENT} (" \s*+ :)
-    | (" (?: [^"\\]++ | \\. )*+ "?)
-    | (\d{{300}}) \d++
-"""
-
 
-def with_document(rows: DataFrame, text_column: str, name: str) -> DataFrame:
+def with_document(rows: DataFrame, text_column: str, name: str, needed: str) -> DataFrame:
     """Add a column of JSON text as the variant ``name``, which is null if the text is not valid.
 
     Spark stops reading after the first value and would accept ``{} junk``. So the text is put in
-    an array, and counts only if the next element is the marker that was put after it. Text is read
-    a second time, without oversized names and numbers, only if the first reading fails.
-    """
+    an array, and counts only if the next element is the marker that was put after it.
 
-    def enclosed(text: Column) -> Column:
-        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
+    A text that the parser refuses or would round goes through ``json_scanner``; all others are
+    parsed once. Numbers of any length stay whole. A string of over 20 million bytes, a name of over
+    50,000, or nesting beyond 500 levels is omitted there, and if that would change the part of the
+    document that the type ``needed`` describes, the document is null.
+    """
 
-    text = F.col(text_column)
-    envelope = F.coalesce(enclosed(text), enclosed(F.regexp_replace(text, _OVERSIZED, "$1$2$3$4")))
-    whole = as_text(name, "$[1]") == _END_MARKER
+    def opened(text: str) -> str:
+        return f"""concat('[', {text}, ',"{_END_MARKER}"')"""
+
+    def parsed(opened_array: str) -> str:
+        return f"try_parse_json(concat({opened_array}, ']'))"
+
+    scanned = json_scanner.in_shallow_layers(opened(json_scanner.with_small_tokens(text_column)))
+    kept = f"to_json(try_variant_get(shrunk, '$[0]', '{needed}'))"
+    envelope = f"""coalesce(
+        IF({json_scanner.has_unheld_number(text_column)}, NULL, {parsed(opened(text_column))}),
+        transform(
+            array({parsed(scanned)}),
+            shrunk -> IF(contains({kept}, '{json_scanner.OMITTED}'), NULL, shrunk)
+        )[0]
+    )"""
+    whole = F.try_variant_get(name, "$[1]", "string") == _END_MARKER
     document = F.when(whole, F.try_variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, envelope).withColumn(name, document)
+    return rows.withColumn(name, F.expr(envelope)).withColumn(name, document)
 
 
 def is_object(value: Column | str) -> Column:
@@ -52,19 +59,32 @@ def is_object(value: Column | str) -> Column:
     return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
 
-def json_type(value: Column | str) -> Column:
+def variant_type(value: str) -> Column:
+    """Spark's name for a variant's type, in which a number that is kept as text is a number."""
+    marked = f'"{json_scanner.NUMBER_MARK}[^"]*+"'
+    zeroed = f"parse_json(regexp_replace(to_json({value}), '{marked}', '0'))"
+    has_one = f"contains(try_variant_get({value}, '$', 'string'), '{json_scanner.NUMBER_MARK}')"
+    return F.expr(f"schema_of_variant(IF({has_one}, {zeroed}, {value}))")
+
+
+def json_type(value: str) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    outermost = F.substring_index(F.schema_of_variant(value), "<", 1)
+    outermost = F.substring_index(variant_type(value), "<", 1)
     return F.coalesce(F.try_element_at(names, outermost), F.lit("number"))
 
 
-def as_text(value: Column | str, path: str = "$") -> Column:
+def as_written(text: str) -> Column:
+    """Text that was taken out of a document, with every number in it as the document has it."""
+    return F.expr(json_scanner.with_numbers_restored(text))
+
+
+def as_text(value: str, path: str = "$") -> Column:
     """A string as it is, any other value as compact JSON, and null for null or missing."""
-    return F.try_variant_get(value, path, "string")
+    return as_written(f"try_variant_get({value}, '{path}', 'string')")
 
 
-def first_or_self(value: Column | str) -> Column:
+def first_or_self(value: str) -> Column:
     """The text of an array's first element, if it has one, or of a value that is no array."""
     is_array = F.isnotnull(F.try_variant_get(value, "$", "array<struct<>>"))
     return F.when(is_array, as_text(value, "$[0]")).otherwise(as_text(value))

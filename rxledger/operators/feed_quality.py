@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_unreadable_date, parse_feed_date, parse_iso_date
-from rxledger.functions.variants import as_text, is_object, json_type
+from rxledger.functions.variants import as_text, as_written, is_object, json_type, variant_type
 from rxledger.operators.joins import lookup
 from rxledger.operators.pages import (
     FAILURES,
@@ -102,17 +102,17 @@ def validate_elements(raw: DataFrame) -> DataFrame:
     elements = explode_elements(raw).withColumn(
         "member", F.try_variant_get("element", "$", as_members)
     )
-    described = elements.selectExpr(
+    described = elements.select(
         *elements.columns,
-        *(f"string(member.{name}) AS {name}" for name in FEED_FIELDS),
-        *(f"schema_of_variant(member.{name}) AS {name}_type" for name in FEED_FIELDS),
+        *(as_text(f"member.{name}").alias(name) for name in FEED_FIELDS),
+        *(variant_type(f"member.{name}").alias(f"{name}_type") for name in FEED_FIELDS),
     )
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in _faults().items())))
     return described.select(
         "page_id",
         "pos",
         "fetched_at",
-        F.to_json("element").alias("element_json"),
+        as_written("to_json(element)").alias("element_json"),
         F.when(is_object("element"), found).otherwise(F.lit(["not_object"])).alias("reasons"),
     )
 

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import parse_iso_date
 from rxledger.functions.variants import as_text, is_object, with_document
+from rxledger.tables import FEED_FIELDS
 
 # What can become of a response.
 LANDED = "landed"
 FAILURES = HTTP_ERROR, BAD_BODY, BAD_META = "http_error", "bad_body", "bad_meta"
 
+_MAX_ID_SPAN = 1 << 40
+# The part of a page that is loaded, as a type.
+_LOADED = f"struct<results array<struct<{', '.join(f'{name} string' for name in FEED_FIELDS)}>>>"
+
 
 def with_page(rows: DataFrame, text_column: str) -> DataFrame:
     """Parse a column of JSON text into the variant ``page``; invalid JSON gives null.
@@ -20,7 +25,7 @@ def with_page(rows: DataFrame, text_column: str) -> DataFrame:
     whole, and offers the other behaviour only as a session setting.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_document(rows, text_column, "page")
+    return with_document(rows, text_column, "page", _LOADED)
 
 
 def page_results(element_type: str) -> Column:
@@ -58,14 +63,20 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 def as_raw_pages(landed: DataFrame, first_id: int) -> DataFrame:
     """Shape landed responses as rows of the raw log, with ids from ``first_id`` up.
 
-    The ids have gaps, but keep the order of the responses, which breaks ties in fetch time.
+    The ids have gaps, but keep the order of the responses, which breaks ties in fetch time. They
+    are the responses' own numbers, moved by a constant, so no payload is shuffled. Only numbers
+    that repeat, or lie so far apart that they would use up the log's ids, take a sort instead.
     """
-    return landed.orderBy("response_id").withColumns(
-        {
-            "id": F.monotonically_increasing_id() + first_id,
-            "fetched_at": F.col("requested_at"),
-            "payload": F.col("body"),
-        }
+    number = F.col("response_id")
+    lowest, highest, unique = landed.agg(
+        F.min(number), F.max(number), F.count_distinct(number) == F.count("*")
+    ).fillna(0).first()
+    if unique and highest - lowest < _MAX_ID_SPAN:
+        step = number - lowest
+    else:
+        landed, step = landed.orderBy(number), F.monotonically_increasing_id()
+    return landed.withColumns(
+        {"id": step + first_id, "fetched_at": F.col("requested_at"), "payload": F.col("body")}
     )
 
 

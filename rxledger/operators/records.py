@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import parse_feed_date
 from rxledger.functions.identity import DESCRIBING_FIELDS, fingerprint, shortage_key
-from rxledger.functions.variants import as_text, first_or_self
+from rxledger.functions.variants import as_text, as_written, first_or_self
 from rxledger.operators.pages import explode_elements
 from rxledger.tables import ARRIVAL_ORDER, DATE_FIELDS, FEED_FIELDS, FIELDS
 
@@ -38,9 +38,10 @@ def page_records(pages: DataFrame) -> DataFrame:
     ]
     return records.select("page_id", "pos", "fetched_at", "element.*").withColumns(
         {
+            **{name: as_written(name) for name, kind in types.items() if kind == "string"},
             **texts,
             "therapeutic_category": first_or_self("therapeutic_category"),
-            "shortage_key": shortage_key(F.col("package_ndc"), description),
+            "shortage_key": shortage_key(as_written("package_ndc"), description),
         }
     )
 

@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rxledger.functions import json_scanner
+from rxledger.operators.feed_quality import schema_drift, validate_elements
 from rxledger.operators.ledger_quality import fingerprint_integrity
 from rxledger.operators.pages import classify_responses
 from rxledger.operators.records import page_records
@@ -83,11 +85,57 @@ def test_a_damaged_page_lands_exactly_if_it_is_still_a_json_object(spark, insert
     ] == list(map(is_json_object, bodies))
 
 
-@pytest.mark.parametrize(
-    "member", ['"n": 1' + "0" * 1200, '"' + 'n\\"' * 30_000 + '" : 1'], ids=["number", "name"]
-)
-def test_an_oversized_unknown_member_does_not_cost_the_page(spark, member):
-    name = "7" * 20_000
+def test_the_scanner_neither_mends_nor_breaks_a_page(spark, monkeypatch):
+    monkeypatch.setattr(json_scanner, "_LAYER_DEPTH", 3)
+    monkeypatch.setattr(json_scanner, "_MAX_NAME", 6)
+    monkeypatch.setattr(json_scanner, "_MAX_STRING", 6)
+    page = '{"a": [1.0, {"b]\\"[[": [[[2.0], "long \\n"], {}], "c": [[[[[3e400]]]]]}], "d": [[0]]}'
+    # Deliberately corrupted pages, made up for the test.
+    damage = [*'{}[],:"\\ 0e\n', "", "1.0", "[]", "][", "1.0:", '"x":']
+    bodies = [
+        page[:at] + inserted + page[at + removed :]
+        for at in range(len(page) + 1)
+        for inserted in damage
+        for removed in (0, 1, 3)
+    ]
+    landed = [outcome == "landed" for outcome in outcomes_of(spark, bodies)]
+    assert landed == list(map(is_json_object, bodies)) and sum(landed) > 200
+
+
+def page_of(spark, payload):
+    return frame(spark, RAW, [{"id": 1, "fetched_at": datetime(2024, 3, 1), "payload": payload}])
+
+
+def test_a_number_keeps_all_its_digits_and_stays_a_number(spark):
+    numbers = ["1" * 38, "1" * 39, "1" * 400, "-" + "1" * 1200, "0." + "3" * 60, "1e400", "10.0"]
+    records = (f'{{"package_ndc": {n} , "generic_name": ["{n}", {n}]}}' for n in numbers)
+    raw = page_of(spark, f'{{"results": [{", ".join(records)}]}}')
+    assert rows_of(page_records(raw), "pos", "shortage_key", "package_ndc", "generic_name") == [
+        (pos, f"ndc:{n}", n, f'["{n}",{n}]') for pos, n in enumerate(numbers)
+    ]
+    assert rows_of(schema_drift(raw), "json_type", "record_count") == [("array", 7), ("number", 7)]
+    assert rows_of(validate_elements(raw), "pos", "element_json", "reasons") == [
+        (pos, f'{{"generic_name":["{n}",{n}],"package_ndc":{n}}}', ["wrong_type"])
+        for pos, n in enumerate(numbers)
+    ]
+
+
+def test_a_feed_field_that_cannot_be_held_is_refused_rather_than_changed(spark):
+    payload = '{"results": [{"status": ' + "[" * 2000 + "]" * 2000 + "}]}"
+    assert outcomes_of(spark, [payload]) == ["bad_body"]
+
+
+OVERSIZED = {
+    "number": '"n": 1' + "0" * 1200,
+    "name": '"' + 'n\\"' * 30_000 + '" : 1',
+    "string": '"n": "' + "x" * 21_000_000 + '"',
+    "nesting": '"n": ' + '[{"n": ' * 20_000 + "1" + "}]" * 20_000,
+}
+
+
+@pytest.mark.parametrize("kind", OVERSIZED)
+def test_an_oversized_unknown_member_does_not_cost_the_page(spark, kind):
+    name, member = "7" * 20_000, OVERSIZED[kind]
     payload = f'{{"results": [{{"generic_name": "{name}", {member}, "status": "Current"}}]}}'
     raw = frame(spark, RAW, [{"id": 1, "fetched_at": datetime(2024, 3, 1), "payload": payload}])
     assert rows_of(page_records(raw), "generic_name", "status") == [(name, "Current")]
