@@ -1,4 +1,4 @@
-"""Bringing a store to the current schema."""
+"""Bringing a store to the current schema and layout."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from rxledger.operators.merge import upsert
 from rxledger.sources.store import TableStore
-from rxledger.tables import KPIS, LEDGER
+from rxledger.tables import CLEAN, KPIS, LEDGER, SNAPSHOTS
 
 
 def migrate(store: TableStore, legacy_kpis: DataFrame | None = None) -> None:
@@ -19,3 +19,19 @@ def migrate(store: TableStore, legacy_kpis: DataFrame | None = None) -> None:
         store.create(table)
     if legacy_kpis is not None:
         store.replace(KPIS, upsert(legacy_kpis, store.read(KPIS), KPIS.key))
+
+
+def bucket_by_key(store: TableStore, buckets: int) -> None:
+    """Keep the clean table and the snapshots in ``buckets`` files a day, cut by a hash of the key.
+
+    The daily comparison and the key checks of those tables then shuffle no key. The clean table and
+    the two newest snapshots, which are the baselines of the next run and of a rerun, are rewritten
+    now. Choose enough buckets for a day's file to stay under a few hundred megabytes.
+    """
+    if buckets < 1:
+        raise ValueError("there must be at least one bucket")
+    for table in (CLEAN, SNAPSHOTS):
+        store.bucket(table, buckets)
+    newest = store.days(SNAPSHOTS)[-2:]
+    store.replace(CLEAN, store.read(CLEAN))
+    store.replace_days(SNAPSHOTS, store.read(SNAPSHOTS, newest), newest)

@@ -16,23 +16,27 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
-from datetime import date
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
 from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_one_of, within_days
 from rxledger.operators.constraints import enforce_constraints
 from rxledger.operators.days import distinct_days
 from rxledger.operators.merge import upsert
 from rxledger.sources.files import Files
+from rxledger.sources.layout import read_buckets, write_files
 from rxledger.sources.parquet import conform, empty_table, read_parquet
 from rxledger.tables import Table
 
 # Spark skips folders whose names start with an underscore.
 _WAITING = "_waiting"
+# In the name of a bucketed write, this comes before the number of buckets.
+_BUCKETS = "-buckets-"
 
 
 @dataclass(frozen=True)
@@ -48,7 +52,8 @@ class _Contents:
     """What one version of a table consists of.
 
     Each of the ``patches`` is a row count and folders, whose rows overrule older ones by key.
-    ``arriving`` names an append that may not have been moved into place yet.
+    ``arriving`` names an append that may not have been moved into place yet. ``restamps`` has, for
+    a load time, the earliest of the stored times that stand for it.
     """
 
     version: int = 0
@@ -61,6 +66,8 @@ class _Contents:
     highest_id: int | None = 0
     last_batches: dict[str, int] = field(default_factory=dict)
     holds: dict[str, int] = field(default_factory=dict)
+    restamps: dict[str, str] = field(default_factory=dict)
+    buckets: int | None = None
 
     def all_folders(self) -> list[str]:
         return [*self.folders, *(folder for _, folders in self.patches for folder in folders)]
@@ -94,11 +101,16 @@ class TableStore:
         return bisect_left(range(1, bound), True, lo=bound // 2, key=is_free)
 
     def read(
-        self, table: Table, days: Collection[date] | None = None, version: int | None = None
+        self,
+        table: Table,
+        days: Collection[date] | None = None,
+        version: int | None = None,
+        keys: DataFrame | None = None,
     ) -> DataFrame:
         """The table's rows, now or at an earlier version. An absent table reads as empty.
 
-        With ``days``, the files of all other days are not even listed.
+        With ``days``, the files of all other days are not even listed. With ``keys``, only the rows
+        that agree with one of those in all its columns are kept, as each file is scanned.
         """
         contents = self._contents(table, version)
         if days is not None:
@@ -106,8 +118,13 @@ class TableStore:
         rows, adopted = self._scan(table, contents.folders), self._adopted(table, contents, days)
         if adopted is not None:
             rows = adopted.union(rows) if contents.folders else adopted
-        patches = (self._scan(table, folders) for _, folders in contents.patches)
-        return reduce(lambda older, newer: upsert(older, newer, table.key), patches, rows)
+        layers = [rows, *(self._scan(table, folders) for _, folders in contents.patches)]
+        if keys is not None:
+            layers = [x.join(keys, keys.columns, "left_semi").select(*x.columns) for x in layers]
+        rows = reduce(lambda older, newer: upsert(older, newer, table.key), layers)
+        if contents.patches and table.withdrawn_if_null:
+            rows = rows.where(F.isnotnull(table.withdrawn_if_null))
+        return _restamped(rows, contents.restamps) if contents.restamps else rows
 
     def days(self, table: Table) -> list[date]:
         """The days on which a partitioned table has rows, oldest first."""
@@ -167,8 +184,8 @@ class TableStore:
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         old = self._contents(table)
-        emptied = _Contents(old.version, last_batches=old.last_batches, holds=old.holds)
-        return self._add(table, emptied, rows)
+        kept = {"last_batches": old.last_batches, "holds": old.holds, "buckets": old.buckets}
+        return self._add(table, _Contents(old.version, **kept), rows)
 
     def upsert(self, table: Table, rows: DataFrame) -> Written:
         """Insert or replace ``rows`` by key, writing and checking them and not the table.
@@ -177,6 +194,7 @@ class TableStore:
         times that a row is rewritten grow with the logarithm of the rows upserted.
         """
         contents = self._contents(table)
+        table = replace(table, required=tuple(set(table.required) - {table.withdrawn_if_null}))
         folders, written = self._write(table, contents, rows)
         count = written.row_count
         while contents.patches and contents.patches[-1][0] < 2 * count:
@@ -188,6 +206,17 @@ class TableStore:
             self._publish(table, contents)
         return written
 
+    def restamp(self, table: Table, old: datetime, new: datetime) -> None:
+        """Have every ``ingested_at`` from ``old`` to ``new`` read as ``new``; no row is written."""
+        contents, old, new = self._contents(table), old.isoformat(), new.isoformat()
+        earliest = contents.restamps.pop(old, old)
+        contents.restamps[new] = min(earliest, contents.restamps.get(new, new))
+        self._publish(table, contents)
+
+    def bucket(self, table: Table, buckets: int | None) -> None:
+        """From now on, write whole days or the whole table in so many buckets of keys."""
+        self._publish(table, replace(self._contents(table), buckets=buckets))
+
     def save(self, name: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Replace a report table, which has its rows' schema and no key, and read it back.
 
@@ -282,7 +311,7 @@ class TableStore:
         self, table: Table, contents: _Contents, rows: DataFrame, days: set[date] | None = None
     ) -> Written:
         """Write ``rows``, and publish them together with ``contents``."""
-        folders, written = self._write(table, contents, rows)
+        folders, written = self._write(table, contents, rows, _new_write(contents.buckets))
         if days is not None and not days.issuperset(map(_day_of, folders)):
             raise ValueError(f"{table.name}: there are rows for days that are not being replaced")
         contents.folders += folders
@@ -295,7 +324,7 @@ class TableStore:
         """Put ``rows`` into new folders and check the files, noting their highest id."""
         home, write = self._home(table), write or _new_write()
         self._own_writes.add(write.rpartition("/")[2])
-        conform(rows, table).write.parquet(f"{home}/{write}", partitionBy=table.day)
+        write_files(conform(rows, table), table, f"{home}/{write}", _buckets_of(write))
         paths = self._day_folders(table, f"{home}/{write}") if table.day else [write]
         folders = [path.removeprefix(f"{home}/") for path in paths]
         staged, row_count = self._scan(table, folders), None
@@ -323,13 +352,18 @@ class TableStore:
         if not folders:
             return empty_table(self.spark, table)
         home = self._home(table)
+        if len(folders) == 1 and (buckets := _buckets_of(folders[0])):
+            rows = read_buckets(self.spark, table, f"{home}/{folders[0]}", buckets)
+            day = f"try_cast('{folders[0].rpartition('=')[2]}' AS date) AS {table.day}"
+            return rows.selectExpr(*(day if name == table.day else name for name in table.columns))
         reader = self.spark.read.schema(table.ddl).option("basePath", home)
         return reader.parquet(*(f"{home}/{name}" for name in folders)).selectExpr(*table.columns)
 
     def _adopted(
         self, table: Table, contents: _Contents, days: Collection[date] | None = None
     ) -> DataFrame | None:
-        if not contents.adopted_path:
+        replaced = set(map(date.fromisoformat, contents.replaced_adopted_days))
+        if not contents.adopted_path or (days is not None and replaced.issuperset(days)):
             return None
         rows = read_parquet(self.spark, contents.adopted_path, table)
         if days is not None:
@@ -337,7 +371,6 @@ class TableStore:
         if days and table.day_from:
             # A filter on the derived day cannot skip any of the file; one on its source can.
             rows = rows.where(within_days(table.day_from, min(days), max(days)))
-        replaced = list(map(date.fromisoformat, contents.replaced_adopted_days))
         return rows.where(~is_one_of(table.day, replaced)) if replaced else rows
 
     def _contents(self, table: Table, version: int | None = None) -> _Contents:
@@ -362,8 +395,21 @@ class TableStore:
         return f"{self._home(table)}/_versions/{version}.json"
 
 
-def _new_write() -> str:
-    return f"write=w{uuid4().hex}"
+def _new_write(buckets: int | None = None) -> str:
+    return f"write=w{uuid4().hex}" + (f"{_BUCKETS}{buckets}" if buckets else "")
+
+
+def _buckets_of(folder: str) -> int:
+    return int(folder.partition(_BUCKETS)[2].partition("/")[0] or 0)
+
+
+def _restamped(rows: DataFrame, restamps: dict[str, str]) -> DataFrame:
+    cases = " ".join(
+        f"WHEN ingested_at BETWEEN TIMESTAMP_NTZ '{earliest}' AND TIMESTAMP_NTZ '{latest}' "
+        f"THEN TIMESTAMP_NTZ '{latest}'"
+        for latest, earliest in restamps.items()
+    )
+    return rows.withColumn("ingested_at", F.expr(f"CASE {cases} ELSE ingested_at END"))
 
 
 def _day_of(folder: str) -> date:

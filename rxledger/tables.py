@@ -15,7 +15,9 @@ class Table:
     """A table's columns and the rules that its rows obey.
 
     ``day`` names the date column by which the table is partitioned. If ``day_from`` is set, that
-    column is not supplied by writers but derived from the timestamp column named there.
+    column is not supplied by writers but derived from the timestamp column named there. Files are
+    sorted by ``clustered_by``. An upserted row whose column ``withdrawn_if_null`` is null takes the
+    row with its key out of the table.
     """
 
     name: str
@@ -24,6 +26,8 @@ class Table:
     required: tuple[str, ...] = ()
     day: str | None = None
     day_from: str | None = None
+    clustered_by: tuple[str, ...] = ()
+    withdrawn_if_null: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -69,6 +73,8 @@ RAW = Table(
         "response_id": "bigint",
         "page_offset": "bigint",
         "element_count": "bigint",
+        "fetch_id": "string",
+        "attempt_no": "int",
         "run_date": "date",
     },
     key=("id",),
@@ -82,6 +88,7 @@ CLEAN = Table(
     {"shortage_key": "string", **FIELDS, "record_hash": "string", "ingested_at": "timestamp_ntz"},
     key=("shortage_key",),
     required=("record_hash", "ingested_at"),
+    clustered_by=("status", "dosage_form"),
 )
 
 SNAPSHOTS = Table(
@@ -110,6 +117,7 @@ CHANGES = Table(
     key=("id",),
     required=("change_date", "shortage_key", "change_type", "created_at"),
     day="change_date",
+    withdrawn_if_null="change_type",
 )
 
 KPIS = Table(
