@@ -10,8 +10,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import array_constant, day_array, is_one_of
-from rxledger.operators import kpis
+from rxledger.functions.dates import array_constant, day_array, is_one_of, within_days
+from rxledger.operators import kpis, lineage
 from rxledger.operators.days import (
     arrange_by_day,
     count_open_ranges,
@@ -28,7 +28,7 @@ from rxledger.operators.records import (
     record_hash,
     with_dates,
 )
-from rxledger.operators.snapshots import changes_since_yesterday
+from rxledger.operators.snapshots import SNAPSHOT_VALUES, changes_since_yesterday
 from rxledger.operators.timeline import (
     build_timeline,
     changes_against_stored,
@@ -39,8 +39,10 @@ from rxledger.operators.timeline import (
 from rxledger.parallel import in_parallel
 from rxledger.plans.daily import store_changes, store_kpis, store_snapshots
 from rxledger.scratch import materialize
+from rxledger.sources.journal import FetchJournal
+from rxledger.sources.parquet import empty_table
 from rxledger.sources.store import TableStore, Written
-from rxledger.tables import CHANGES, CLEAN, FIELDS, RAW, SNAPSHOTS
+from rxledger.tables import ARRIVAL_ORDER, CHANGES, CLEAN, FIELDS, RAW, SNAPSHOTS
 
 log = logging.getLogger(__name__)
 
@@ -76,56 +78,36 @@ def backfill(
 
     The tables end up as if the daily stages had run for each of those days in turn. Days before
     the clean table's last load are skipped, so a backfill can be repeated, unless ``all_waiting``
-    vouches that none of the runs has been loaded.
+    vouches that none of the runs has been loaded. Held pages are left out and make no run day.
     """
     wanted = [day for day in store.days(RAW) if day >= since] if since else None
-    runs, clean = last_fetches(store.read(RAW, wanted)), store.read(CLEAN)
+    pages, clean = FetchJournal(store).loadable_pages(wanted), store.read(CLEAN)
+    runs = last_fetches(pages)
     days = sorted(runs if all_waiting else still_waiting(runs, last_loaded_day(clean)))
     if days:
-        loads = as_loads(day_records(page_records(store.read(RAW, days))), runs)
+        waiting = is_one_of(RAW.day, days) & within_days("fetched_at", days[0], days[-1])
+        loads = as_loads(day_records(page_records(pages.where(waiting))), runs)
         loads = materialize(loads.select("run_date", *CLEAN.columns), "loads")
         replay_runs(store, clean, loads, days, run_time)
     return days
 
 
 def replay_runs(
-    store: TableStore,
-    clean: DataFrame,
-    loads: DataFrame,
-    days: Sequence[date],
-    run_time: datetime,
-    changed_keys: DataFrame | None = None,
+    store: TableStore, clean: DataFrame, loads: DataFrame, days: Sequence[date], run_time: datetime
 ) -> None:
     """Store all that the runs on the sorted ``days`` write when they start from ``clean``.
 
-    If those days are stored already and differ only in ``changed_keys``, the snapshots and changes
-    of other keys are not recomputed. The clean table is written last, so a job that fails starts
-    again from the same state.
+    The clean table is written last, so a job that fails starts again from the same state.
     """
-
-    def in_question(rows: DataFrame) -> DataFrame:
-        if changed_keys is None:
-            return rows
-        return rows.join(changed_keys, "shortage_key", "left_semi").select(*rows.columns)
-
     loaded = materialize(build_timeline(loads, days, clean), "timeline")
     timeline = with_untouched(loaded, clean, days[0])
-    stored = in_question(store.read(SNAPSHOTS, days))
-    strays = stray_snapshots(in_question(timeline), stored)
+    strays, changes = _against_stored(store, timeline, days)
 
     def take_snapshots() -> None:
-        taken = expand_ranges(in_question(timeline), days, SNAPSHOTS.day).select(*stored.columns)
-        if changed_keys is None:
-            store_snapshots(store, arrange_by_day(taken.union(strays), SNAPSHOTS.day), days)
-        else:
-            store.upsert(SNAPSHOTS, arrange_by_day(taken, SNAPSHOTS.day))
+        taken = expand_ranges(timeline, days, SNAPSHOTS.day).select(*strays.columns)
+        store_snapshots(store, arrange_by_day(taken.union(strays), SNAPSHOTS.day), days)
 
     def log_and_measure() -> None:
-        baselines = in_question(store.read(SNAPSHOTS, set(with_eves(days)) - set(days)))
-        changes = changes_against_stored(in_question(timeline), days, strays, baselines)
-        if changed_keys is not None:
-            others = store.read(CHANGES, days).join(changed_keys, "shortage_key", "left_anti")
-            changes = changes.union(others.select(*changes.columns))
         logged = store_changes(store, arrange_by_day(changes, CHANGES.day), days, run_time).rows
         figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
         store_kpis(store, figures, days, run_time)
@@ -134,6 +116,30 @@ def replay_runs(
     store.upsert(CLEAN, loaded.where("valid_to IS NULL"))
 
 
+def trace_waiting_runs(store: TableStore) -> DataFrame:
+    """The changes that a backfill of the whole raw log would log, traced to their records.
+
+    No table is written, and each page is parsed once.
+    """
+    pages, clean = FetchJournal(store).loadable_pages(), store.read(CLEAN)
+    days, changes = distinct_days(pages, RAW.day), empty_table(store.spark, CHANGES)
+    compared = ("shortage_key", *SNAPSHOT_VALUES)
+    deliveries = normalize(lineage.daily_deliveries(page_records(pages), FIELDS))
+    deliveries = deliveries.select("run_date", *compared, *ARRIVAL_ORDER, "delivered_count")
+    deliveries, clean = materialize(deliveries, "deliveries"), clean.select(*compared)
+    if days:
+        loaded = materialize(build_timeline(deliveries, days, clean), "timeline")
+        _, changes = _against_stored(store, with_untouched(loaded, clean, days[0]), days)
+    return lineage.trace_changes(changes, deliveries)
+
+
+def trace_logged_changes(store: TableStore, day: date) -> DataFrame:
+    """The logged changes of ``day``, traced to their records in the raw log up to that day."""
+    pages = FetchJournal(store).loadable_pages([past for past in store.days(RAW) if past <= day])
+    deliveries = lineage.daily_deliveries(page_records(pages))
+    return lineage.trace_changes(store.read(CHANGES, [day]), deliveries)
+
+
 def backfill_changes(store: TableStore, run_time: datetime) -> Written:
     """Recompute the changes of every stored snapshot but the oldest, which has no baseline."""
     days = store.days(SNAPSHOTS)[1:]
@@ -183,3 +189,12 @@ def merge_raw_log(store: TableStore) -> Written:
     # Only the deliveries that won lack a fingerprint, so no others are hashed.
     hashed = merged.withColumn("record_hash", F.coalesce("record_hash", record_hash()))
     return store.replace(CLEAN, hashed)
+
+
+def _against_stored(
+    store: TableStore, timeline: DataFrame, days: Sequence[date]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored snapshot rows that the runs on ``days`` leave, and the changes of those runs."""
+    strays = stray_snapshots(timeline, store.read(SNAPSHOTS, days))
+    baselines = store.read(SNAPSHOTS, set(with_eves(days)) - set(days))
+    return strays, changes_against_stored(timeline, days, strays, baselines)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial, reduce
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -19,9 +20,10 @@ from rxledger.operators import kpis, snapshots
 from rxledger.operators.days import ONE_DAY
 from rxledger.operators.merge import upsert
 from rxledger.operators.records import page_records, winning_records
-from rxledger.plans.fetch import FeedOutage, ingest
+from rxledger.plans import fetch
 from rxledger.scratch import materialize
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
+from rxledger.sources.journal import FetchJournal
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, SNAPSHOTS
 
@@ -59,10 +61,13 @@ def load_pages(store: TableStore, run: DataFrame, run_time: datetime, scope: Sco
 
 
 def load_latest(store: TableStore, scope: Scope = "run") -> int:
-    """Load the newest run, or the newest page, of the raw log as of its fetch time."""
-    run = store.read(RAW, store.days(RAW)[-1:])
-    [(fetched_at,)] = run.agg(F.max("fetched_at")).collect()
-    return load_pages(store, run, fetched_at, scope) if fetched_at else 0
+    """Load the newest run or page that is not held, as of its fetch time."""
+    for day in reversed(store.days(RAW)):
+        run = FetchJournal(store).loadable_pages([day])
+        [(fetched_at,)] = run.agg(F.max("fetched_at")).collect()
+        if fetched_at:
+            return load_pages(store, run, fetched_at, scope)
+    return 0
 
 
 def take_snapshot(store: TableStore, as_of: date) -> int:
@@ -72,6 +77,12 @@ def take_snapshot(store: TableStore, as_of: date) -> int:
     return store_snapshots(store, rows, [as_of]).row_count
 
 
+def compare_snapshots(store: TableStore, baseline_day: date, day: date) -> DataFrame:
+    """The changes of ``day``. Each day is read on its own, so bucketed ones need no shuffle."""
+    both_days = store.read(SNAPSHOTS, [baseline_day]).union(store.read(SNAPSHOTS, [day]))
+    return snapshots.changes_between(both_days, baseline_day, day)
+
+
 def detect_changes(
     store: TableStore, as_of: date, run_time: datetime, baseline: Baseline = "yesterday"
 ) -> int:
@@ -84,8 +95,7 @@ def detect_changes(
     if baseline == "previous":
         earlier = (day for day in store.days(SNAPSHOTS) if day < as_of)
         baseline_day = max(earlier, default=baseline_day)
-    both_days = store.read(SNAPSHOTS, [baseline_day, as_of])
-    changes = snapshots.changes_between(both_days, baseline_day, as_of)
+    changes = compare_snapshots(store, baseline_day, as_of)
     return store_changes(store, changes, [as_of], run_time).row_count
 
 
@@ -109,20 +119,22 @@ def run_daily(
     baseline: Baseline = "yesterday",
     new_fallback: bool = True,
     stop_after: str = STAGES[-1],
+    resume: bool = False,
 ) -> dict[str, int]:
     """Run the ``STAGES`` up to ``stop_after`` and return the count that each one reported.
 
     All stages share ``as_of`` and ``run_time``, so a run that crosses midnight stays on one day.
-    If the feed dies, its pages are kept, and ``FeedOutage`` is raised before any is loaded.
+    If the feed dies, its pages are kept, and ``FeedOutage`` is raised before any is loaded. With
+    ``resume``, the newest fetch is continued, under its own ``max_records``, instead of a new one.
     """
     for value, allowed in ((scope, SCOPES), (baseline, BASELINES), (stop_after, STAGES)):
         if value not in allowed:
             raise ValueError(f"{value!r} is not one of {allowed}")
     for table in LEDGER:
         store.create(table)
-    landing = ingest(store, feed, max_records)
+    landing = fetch.resume(store, feed) if resume else fetch.ingest(store, feed, max_records)
     if landing.feed_died:
-        raise FeedOutage(landing)
+        raise fetch.FeedOutage(landing)
     stages = {
         "ingest": lambda: landing.page_count,
         "transform": lambda: load_pages(store, landing.pages, run_time, scope),
@@ -143,6 +155,22 @@ def summarize_runs(store: TableStore, days: Collection[date]) -> DataFrame:
     )
 
 
+def summarize_pages(store: TableStore) -> DataFrame:
+    """For each day of the raw log: its pages, how many are held, and the history that it has."""
+    pages, days = FetchJournal(store).marked_pages(), store.days(RAW)
+    tallies = [
+        pages.selectExpr("run_date", "1 AS raw_pages", "int(is_held) AS held_pages"),
+        store.read(SNAPSHOTS, days).selectExpr("snapshot_date AS run_date", "1 AS snapshot_rows"),
+        store.read(CHANGES, days).selectExpr("change_date AS run_date", "1 AS change_rows"),
+    ]
+    counted = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    counts = counted.groupBy("run_date").agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counted.columns[1:])
+    )
+    active = store.read(KPIS).selectExpr("kpi_date AS run_date", "active_shortages")
+    return counts.join(active, "run_date", "left")
+
+
 def store_snapshots(store: TableStore, rows: DataFrame, days: Collection[date]) -> Written:
     """Replace the snapshots of ``days``."""
     written = store.replace_days(SNAPSHOTS, rows, days)

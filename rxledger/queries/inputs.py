@@ -10,6 +10,7 @@ from rxledger.operators.days import arrange_by_day
 from rxledger.operators.records import archive_records
 from rxledger.scratch import scratch_folder
 from rxledger.sources.feed import RecordedFeed
+from rxledger.sources.journal import FetchJournal
 from rxledger.sources.parquet import read_table, table_path
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARCHIVE, CLEAN, RAW, RESPONSES, Table
@@ -41,6 +42,8 @@ def copied_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableSto
     for table in tables:
         rows = read_input(spark, data_dir, table)
         store.replace(table, arrange_by_day(rows, table.day) if table.day else rows)
+    if RAW in tables:
+        FetchJournal(TableStore(spark, data_dir)).copy_to(FetchJournal(store))
     return store
 
 
@@ -60,6 +63,12 @@ def raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, RAW)
 
 
+def loadable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw log without the pages that a store holds back."""
+    live = TableStore(spark, data_dir)
+    return FetchJournal(live).loadable_pages() if live.version(RAW) else raw_pages(spark, data_dir)
+
+
 def archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived records."""
     return read_input(spark, data_dir, ARCHIVE)

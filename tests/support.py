@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import json
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -87,6 +88,34 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def metric_of(rows, step, metric):
+    """The total of a metric over the steps of one kind, once ``rows`` have been collected."""
+
+    def total(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+            return total(node.executedPlan() if kind.startswith("Adaptive") else node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def dying_after(store, method, table=None):
+    """The block must fail, and does so right after the store's ``method`` has written."""
+
+    def write_and_die(written, *args, **options):
+        result = getattr(type(store), method)(store, written, *args, **options)
+        if table in (None, written):
+            raise OSError("power cut")
+        return result
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(store, method, write_and_die)
+        yield
+
+
 def ledger_state(store):
     """The derived tables, without the ids and times that differ from one execution to the next."""
     return {

@@ -8,22 +8,37 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
+from rxledger.operators.pages import as_raw_pages
 from rxledger.plans.daily import run_daily
-from rxledger.plans.fetch import FeedOutage, ingest
+from rxledger.plans.fetch import FeedOutage, ingest, resume
 from rxledger.queries.runs import ingest_feed_pages
 from rxledger.queries.sql import load_sql
 from rxledger.sources import feed
 from rxledger.sources.feed import HttpFeed, PageFiles, RecordedFeed
+from rxledger.sources.store import TableStore
 from rxledger.tables import KPIS, RAW, RESPONSES
 from tests.scenario import NOW
-from tests.support import assert_same_rows, duck, export, ledger_state, response, rows_of
+from tests.support import (
+    assert_same_rows,
+    duck,
+    dying_after,
+    export,
+    frame,
+    ledger_state,
+    plan_of,
+    response,
+    rows_of,
+)
 
 # Made up for the test.
 API_KEY = "not-a-real-key"
 
 
-def live_feed(records, failures=None, **options):
-    """A feed of so many records that first refuses some offsets so many times."""
+def live_feed(records, failures=None, requests=os.devnull, **options):
+    """A feed of so many records that first refuses some offsets so many times.
+
+    Every offset that it is asked for is added to the file ``requests``.
+    """
     failures = dict(failures or {})
     api_key = API_KEY
 
@@ -31,6 +46,8 @@ def live_feed(records, failures=None, **options):
         query = {name: value for name, [value] in parse_qs(urlsplit(url).query).items()}
         assert (query["api_key"], query["sort"], timeout) == (api_key, "date", 30)
         skip, limit = int(query["skip"]), int(query["limit"])
+        with open(requests, "a") as asked:
+            asked.write(f"{skip}\n")
         if failures.get(skip):
             failures[skip] -= 1
             return [(503, None), (200, '{"resu'), (200, '{"meta": {"last_updated": "x"}}')][
@@ -97,6 +114,56 @@ def test_a_dead_feed_fails_the_run_until_it_is_back(
         assert rows_of(store.read(KPIS), "new_shortages") == [(4000,)]
 
 
+@pytest.mark.parametrize(
+    "sizes, died",
+    [([1, None], True), ([None], True), ([1, None, 1], False), ([1, 0, None], False), ([], False)],
+)
+def test_one_last_failure_breaks_a_fetch_that_met_no_empty_page(store, tmp_path, sizes, died):
+    answers = [
+        response(n, 100 * n, {"results": [{}] * (size or 0)}, status=503 if size is None else 200)
+        for n, size in enumerate(sizes)
+    ]
+    recorded = RecordedFeed(export(tmp_path, RESPONSES, answers))
+    assert ingest(store, recorded, max_records=None).feed_died == died
+
+
+def test_a_resumed_fetch_asks_only_for_what_it_lacks(spark, store, tmp_path):
+    def attempt(name, failures=None):
+        (tmp_path / name).touch()
+        return live_feed(650, failures, tmp_path / name, connections=2, portion_pages=2)
+
+    def asked(name):
+        return sorted(map(int, (tmp_path / name).read_text().split()))
+
+    with dying_after(store, "append"):
+        ingest(store, attempt("first", {100: 3}), max_records=None)
+    assert asked("first") == [0, 100, 100, 100, 200, 300]
+
+    reopened = TableStore(spark, store.root)
+    counts = run_daily(
+        reopened, attempt("second"), NOW.date(), NOW, resume=True, stop_after="transform"
+    )
+    assert asked("second") == [100, 400, 500, 600, 700, 800]
+    assert counts == {"ingest": 8, "transform": 650}
+    assert resume(reopened, attempt("third")).page_count == 8 and asked("third") == []
+    stored = rows_of(store.read(RAW), "page_offset", "attempt_no")
+    assert stored == list(zip(range(0, 800, 100), [1, 2, 1, 1, 2, 2, 2, 2]))
+
+
+def test_the_feed_is_a_spark_format_that_keeps_its_key_out_of_the_plan(spark):
+    spark.dataSource.register(live_feed(250, connections=2).source("shortage_feed"))
+    responses = spark.read.format("shortage_feed").option("offsets", "[100, 200]").load()
+    assert rows_of(responses, "page_offset", "elements") == [(100, 100), (200, 50)]
+    assert API_KEY not in plan_of(responses)
+
+
+def test_landing_shuffles_no_payload(spark):
+    responses = frame(spark, RESPONSES, [response(n, 0, {}) for n in (70, -5, 3)])
+    pages = as_raw_pages(responses, first_id=10)
+    assert rows_of(pages, "response_id", "id") == [(-5, 10), (3, 18), (70, 85)]
+    assert "Exchange" not in plan_of(pages)
+
+
 def test_the_api_key_is_not_shown():
     assert API_KEY not in repr(live_feed(0))
 
