@@ -12,49 +12,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.functions.dates import is_one_of, utc_now
-from rxledger.operators.merge import upsert
-from rxledger.operators.records import (
-    day_records,
-    keep_last,
-    last_of_day,
-    page_records,
-    winning_records,
-)
-from rxledger.plans.backfill import (
-    as_loads,
-    last_fetches,
-    last_loaded_day,
-    replay_runs,
-    still_waiting,
-)
+from rxledger.operators.records import page_records, winning_records
+from rxledger.plans.backfill import last_fetches, still_waiting
+from rxledger.plans.increments import Increment, index_clean, release_batch
 from rxledger.sources.files import Files
+from rxledger.sources.journal import FetchJournal
 from rxledger.sources.parquet import conform
 from rxledger.sources.store import TableStore
-from rxledger.tables import CLEAN, FIELDS, RAW, Table
-
-# What the stream of daily runs keeps beside its checkpoint in order to correct past days.
-STARTING_CLEAN = Table("starting_clean", CLEAN.columns)
-DAY_RECORDS = Table(
-    "day_records",
-    {
-        "run_date": "date",
-        "shortage_key": "string",
-        "fetched_at": "timestamp_ntz",
-        "page_id": "bigint",
-        "pos": "int",
-        **FIELDS,
-        "record_hash": "string",
-    },
-    day="run_date",
-)
-BATCH_RECORDS = Table("batch_records", DAY_RECORDS.columns)
+from rxledger.tables import CLEAN, RAW
 
 
 def maintain_clean(pages: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
     """Upsert each key's last streamed record into the clean table.
 
     The stream's state holds that record, so a late page cannot overwrite a newer one. A batch
-    writes only its own keys and does not read the table.
+    writes only its own keys and does not read the table. It makes no history, and so loads every
+    page that it is given without waiting for a fetch to be whole.
     """
 
     def load(winners: DataFrame, _: int) -> None:
@@ -70,85 +43,58 @@ def maintain_daily_runs(
     checkpoint: str,
     clock: Callable[[], datetime] = utc_now,
     all_waiting: bool = False,
+    since: date = date.min,
 ) -> DataStreamWriter:
     """Keep the clean, snapshot, change and KPI tables equal to a backfill of the pages so far.
 
-    A batch may hold several runs, a piece of one, or pages of a run long past. The days from the
-    earliest one in the batch on are recomputed: for all keys if the batch opens a new day, and
-    otherwise for its own. Pages are parsed only once. As in a backfill, runs older than the clean
-    table that the stream started from are skipped, unless they are ``all_waiting``.
+    A batch may hold several runs, a piece of one, or pages of a run long past; see
+    ``plans.increments`` for what it costs. The pages of a fetch in the store's journal are loaded
+    together, once it is whole. Runs before ``since`` are left out. As in a backfill, so are those
+    older than the clean table that the stream started from, unless they are ``all_waiting``.
     """
-    runs = _DailyRuns(store, checkpoint, clock, all_waiting)
-    return pages.writeStream.foreachBatch(runs.process).option("checkpointLocation", checkpoint)
+    journal, index = FetchJournal(store), stream_index(store, checkpoint)
+    files = Files(store.spark, checkpoint)
+
+    def progress_file(number: int) -> str:
+        return f"{index.root}/progress/{number}.json"
+
+    def process(batch: DataFrame, number: int) -> None:
+        if not files.exists(progress_file(0)):
+            files.create_text(progress_file(0), _Progress(index_clean(store, index), {}).dumps())
+        if not files.exists(progress_file(number + 1)):
+            progress = _Progress.loads(files.read_text(progress_file(number)))
+            released = journal.released_pages(batch, since)
+            first_day = date.min if all_waiting else progress.indexed_at.date()
+            if arrived := still_waiting(last_fetches(released), first_day):
+                increment = Increment(store, index, progress.runs, arrived)
+                waiting = released.where(is_one_of(RAW.day, arrived))
+                increment.apply(waiting, progress.indexed_at, clock())
+                progress = _Progress(progress.indexed_at, increment.runs)
+            files.create_text(progress_file(number + 1), progress.dumps())
+        release_batch(index)
+
+    job = journal.with_completions(conform(pages, RAW)).writeStream
+    return job.foreachBatch(process).option("checkpointLocation", checkpoint)
+
+
+def stream_index(store: TableStore, checkpoint: str) -> TableStore:
+    """The tables of ``plans.increments`` that a stream of daily runs keeps in its checkpoint."""
+    return TableStore(store.spark, f"{checkpoint}/index")
 
 
 @dataclass(frozen=True)
 class _Progress:
     """The state in which a batch finds the stream. Kept per batch, so a replay finds it too."""
 
-    first_day: date
+    indexed_at: datetime
     runs: dict[date, datetime]
 
     def dumps(self) -> str:
         fetches = [moment.isoformat() for moment in self.runs.values()]
-        return json.dumps({"first_day": self.first_day.isoformat(), "runs": fetches})
+        return json.dumps({"indexed_at": self.indexed_at.isoformat(), "runs": fetches})
 
     @classmethod
     def loads(cls, text: str) -> _Progress:
         saved = json.loads(text)
-        fetches = map(datetime.fromisoformat, saved["runs"])
-        first_day = date.fromisoformat(saved.get("first_day", date.min.isoformat()))
-        return cls(first_day, {moment.date(): moment for moment in fetches})
-
-
-class _DailyRuns:
-    def __init__(
-        self, store: TableStore, checkpoint: str, clock: Callable[[], datetime], all_waiting: bool
-    ):
-        self._store = store
-        self._work = TableStore(store.spark, f"{checkpoint}/ledger")
-        self._files = Files(store.spark, checkpoint)
-        self._clock = clock
-        self._all_waiting = all_waiting
-
-    def process(self, pages: DataFrame, number: int) -> None:
-        if not self._files.exists(self._progress_file(0)):
-            clean = self._work.replace(STARTING_CLEAN, self._store.read(CLEAN)).rows
-            first_day = date.min if self._all_waiting else last_loaded_day(clean)
-            self._files.create_text(self._progress_file(0), _Progress(first_day, {}).dumps())
-        if not self._files.exists(self._progress_file(number + 1)):
-            before = _Progress.loads(self._files.read_text(self._progress_file(number)))
-            # A replay of this batch must find the clean table as its first attempt did.
-            clean = self._store.read(CLEAN, version=self._store.hold(CLEAN, self._work.root))
-            after = self._apply(conform(pages, RAW), clean, before)
-            self._files.create_text(self._progress_file(number + 1), after.dumps())
-        self._store.release(CLEAN, self._work.root)
-        self._work.expire(DAY_RECORDS)
-        self._work.expire(BATCH_RECORDS)
-
-    def _apply(self, pages: DataFrame, clean: DataFrame, before: _Progress) -> _Progress:
-        arrived = still_waiting(last_fetches(pages), before.first_day)
-        if not arrived:
-            return before
-        runs = before.runs | {d: max(at, before.runs.get(d, at)) for d, at in arrived.items()}
-        parsed = day_records(page_records(pages.where(is_one_of(RAW.day, arrived))))
-        records = self._work.replace(BATCH_RECORDS, parsed).rows
-        merged = last_of_day(records.union(self._work.read(DAY_RECORDS, arrived)))
-        self._work.replace_days(DAY_RECORDS, merged, arrived)
-
-        days = sorted(day for day in runs if day >= min(arrived))
-        if any(known > days[0] for known in before.runs):
-            clean = self._clean_before(days[0], before)
-        loads = as_loads(self._work.read(DAY_RECORDS, days), runs)
-        keys = records.select(*CLEAN.key) if arrived.keys() <= before.runs.keys() else None
-        replay_runs(self._store, clean, loads, days, self._clock(), keys)
-        return _Progress(before.first_day, runs)
-
-    def _clean_before(self, day: date, progress: _Progress) -> DataFrame:
-        """A clean table that has seen every run before ``day`` and none after it."""
-        earlier = self._work.read(DAY_RECORDS, [known for known in progress.runs if known < day])
-        loaded = as_loads(keep_last(earlier, CLEAN.key), progress.runs)
-        return upsert(self._work.read(STARTING_CLEAN), conform(loaded, CLEAN), CLEAN.key)
-
-    def _progress_file(self, number: int) -> str:
-        return f"{self._work.root}/progress/{number}.json"
+        runs = {moment.date(): moment for moment in map(datetime.fromisoformat, saved["runs"])}
+        return cls(datetime.fromisoformat(saved["indexed_at"]), runs)
