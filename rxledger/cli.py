@@ -9,16 +9,16 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rxledger.functions.dates import utc_now
 from rxledger.plans import backfill, daily, publish, sync
-from rxledger.plans.migrate import migrate
+from rxledger.plans.migrate import bucket_by_key, migrate
 from rxledger.queries.catalog import QUERIES, parameter_types, read_parameters
 from rxledger.session import build_session
 from rxledger.sources.database import Database
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, HttpFeed, PageFiles, RecordedFeed
 from rxledger.sources.files import Files
+from rxledger.sources.journal import FetchJournal
 from rxledger.sources.parquet import read_table, table_path
 from rxledger.sources.sql import run_sql
 from rxledger.sources.store import TableStore
@@ -39,6 +39,8 @@ def init(spark: SparkSession, args: Namespace) -> None:
         if files.exists(table_path(args.adopt, LEGACY_KPIS)):
             legacy = read_table(spark, args.adopt, LEGACY_KPIS)
     migrate(store, legacy)
+    if args.buckets:
+        bucket_by_key(store, args.buckets)
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -61,6 +63,7 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
         baseline=args.baseline,
         new_fallback=not args.no_new_fallback,
         stop_after=args.stop_after,
+        resume=args.resume,
     )
     return daily.summarize_runs(store, [as_of])
 
@@ -74,12 +77,23 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Process pages as they land in the raw log. This takes the place of run and catch-up."""
     store = TableStore(spark, args.store)
-    pages = store.stream(RAW).where(F.col("run_date") >= F.lit(args.since))
-    job = maintain_daily_runs(pages, store, args.checkpoint)
+    job = maintain_daily_runs(store.stream(RAW), store, args.checkpoint, since=args.since)
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.trigger(**trigger).start().awaitTermination()
 
 
+def fetches(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the attempts of all fetches, newest first. Only a whole fetch's pages are loaded."""
+    attempts = FetchJournal(TableStore(spark, args.store)).attempts()
+    return attempts.orderBy("fetch_id", "attempt_no", ascending=False)
+
+
+def trace(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Trace one day's logged changes back to their raw pages and records."""
+    traced = backfill.trace_logged_changes(TableStore(spark, args.store), args.day)
+    return traced.where(traced["shortage_key"].isin(args.key)) if args.key else traced
+
+
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the dashboard's panels."""
     store, target = TableStore(spark, args.store), TableStore(spark, args.target or args.store)
@@ -138,10 +152,15 @@ def build_parser() -> ArgumentParser:
 
     def add_question_options(sub: ArgumentParser) -> None:
         sub.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
+        add_output_options(sub)
+
+    def add_output_options(sub: ArgumentParser) -> None:
         sub.add_argument("--output", help="new folder to write the whole result to")
         sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
-    add(init).add_argument("--adopt", help="folder of exported tables to start from")
+    sub = add(init)
+    sub.add_argument("--adopt", help="folder of exported tables to start from")
+    sub.add_argument("--buckets", type=int, help="bucket the clean table and snapshots by key")
 
     sub = add(run)
     source = sub.add_mutually_exclusive_group(required=True)
@@ -155,6 +174,14 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--baseline", choices=daily.BASELINES, default="yesterday")
     sub.add_argument("--no-new-fallback", action="store_true", help="report 0 on a quiet day")
     sub.add_argument("--stop-after", choices=daily.STAGES, default=daily.STAGES[-1])
+    sub.add_argument("--resume", action="store_true", help="continue the newest fetch")
+
+    add_output_options(add(fetches))
+
+    sub = add(trace)
+    sub.add_argument("day", type=date.fromisoformat)
+    sub.add_argument("--key", action="append", help="only this shortage; may be repeated")
+    add_output_options(sub)
 
     sub = add(catch_up)
     sub.add_argument("--since", type=date.fromisoformat, required=True, help="first waiting day")

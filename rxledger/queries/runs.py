@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import utc_now
 from rxledger.plans import backfill, daily
 from rxledger.plans.fetch import ingest
-from rxledger.plans.migrate import migrate
+from rxledger.plans.migrate import bucket_by_key, migrate
+from rxledger.plans.retention import expire_replaced
 from rxledger.queries.inputs import (
     REPORT_DAY,
     REPORT_TIME,
@@ -19,8 +20,8 @@ from rxledger.queries.inputs import (
     read_input,
     recorded_feed,
     scratch_store,
+    store_to_read,
 )
-from rxledger.plans.retention import expire_replaced
 from rxledger.tables import CHANGES, CLEAN, KPI_METRICS, KPIS, LEDGER, LEGACY_KPIS, RAW, SNAPSHOTS
 
 NEXT_RUN_TIME = datetime(2025, 4, 1, 7)
@@ -65,6 +66,15 @@ def detect_daily_changes(spark: SparkSession, data_dir: str, as_of: date = REPOR
     return store.read(CHANGES).select(*CHANGE_COLUMNS)
 
 
+def bucketed_daily_changes(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, buckets: int | None = None
+) -> DataFrame:
+    """One day's changes, found without a shuffle after the snapshots are bucketed by key."""
+    store = scratch_store(spark, data_dir, SNAPSHOTS)
+    bucket_by_key(store, buckets or spark.sparkContext.defaultParallelism)
+    return daily.compare_snapshots(store, as_of - timedelta(days=1), as_of)
+
+
 def upsert_daily_kpis(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY, run_time: datetime = REPORT_TIME
 ) -> DataFrame:
@@ -115,6 +125,11 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.summarize_runs(store, backfill.backfill(store, utc_now(), all_waiting=True))
 
 
+def trace_changes_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change that the waiting runs bring, with its raw record and the delivery before."""
+    return backfill.trace_waiting_runs(store_to_read(spark, data_dir, RAW, CLEAN, SNAPSHOTS))
+
+
 def expire_replaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a copy of the tables, free what that replaced, and measure what is left."""
     store = copied_store(spark, data_dir, *LEDGER)

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from rxledger.operators.days import distinct_days
 from rxledger.operators.records import archive_records
 from rxledger.plans.daily import summarize_runs
-from rxledger.queries.inputs import archive, raw_pages, read_input, scratch_store
+from rxledger.plans.increments import age_histogram
+from rxledger.queries.inputs import archive, loadable_pages, read_input, scratch_store
 from rxledger.sources.store import TableStore
 from rxledger.streaming import landing, ledger, monitor, notices
 from rxledger.streaming.replay import Replay
@@ -26,7 +27,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after a stream of raw pages that arrive out of order."""
     store = scratch_store(spark, data_dir, CLEAN)
-    replay = Replay.shuffled(raw_pages(spark, data_dir), "id")
+    replay = Replay.shuffled(loadable_pages(spark, data_dir), "id")
     replay.play(ledger.maintain_clean(replay.stream, store, replay.checkpoint))
     return store.read(CLEAN)
 
@@ -34,7 +35,7 @@ def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain all derived tables from a stream of raw pages, and sum up each run day."""
     store = scratch_store(spark, data_dir, CLEAN, SNAPSHOTS, CHANGES, KPIS)
-    raw = raw_pages(spark, data_dir)
+    raw = loadable_pages(spark, data_dir)
     replay = Replay.with_stragglers(raw, "fetched_at", "id")
     replay.play(_daily_runs(replay, store))
     return summarize_runs(store, distinct_days(raw, "run_date"))
@@ -43,7 +44,7 @@ def stream_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_restart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes logged by a stream that is stopped inside its run days and then resumed."""
     store = scratch_store(spark, data_dir, CLEAN, SNAPSHOTS, CHANGES)
-    raw = raw_pages(spark, data_dir)
+    raw = loadable_pages(spark, data_dir)
     replay = Replay.with_stragglers(raw, "fetched_at", "id", batches=2)
     replay.play(_daily_runs(replay, store), batches=1)
     replay.play(_daily_runs(replay, store))
@@ -51,6 +52,15 @@ def stream_restart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.select("change_date", "shortage_key", "change_type")
 
 
+def stream_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run day's active shortages by age, from the counts that a stream of pages keeps up."""
+    store, raw = scratch_store(spark, data_dir, CLEAN), loadable_pages(spark, data_dir)
+    replay = Replay.shuffled(raw, "id", batches=2)
+    replay.play(_daily_runs(replay, store))
+    index = ledger.stream_index(store, replay.checkpoint)
+    return age_histogram(index, distinct_days(raw, "run_date"))
+
+
 def stream_status_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as shortages open, close and reopen in a stream of records."""
     store = scratch_store(spark, data_dir)
