@@ -184,8 +184,9 @@ def rebuild_clean(store: TableStore, records: DataFrame) -> Written:
 
 
 def merge_raw_log(store: TableStore) -> Written:
-    """Merge the whole raw log into the clean table, never replacing newer by older information."""
-    merged = merge_newest(store.read(CLEAN), with_dates(page_records(store.read(RAW))))
+    """Merge all loadable pages into the clean table, never replacing newer by older information."""
+    pages = FetchJournal(store).loadable_pages()
+    merged = merge_newest(store.read(CLEAN), with_dates(page_records(pages)))
     # Only the deliveries that won lack a fingerprint, so no others are hashed.
     hashed = merged.withColumn("record_hash", F.coalesce("record_hash", record_hash()))
     return store.replace(CLEAN, hashed)

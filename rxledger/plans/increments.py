@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -50,6 +51,8 @@ COHORTS = Table(
     key=("run_date", "cohort"),
     day="run_date",
 )
+# Whole days of the index have unique keys by construction, and are spared the check.
+_UNCHECKED_VERSIONS = replace(VERSIONS, key=())
 _RECORDS = Table("batch_records", _PLACE | _ARRIVAL | FIELDS | {"record_hash": "string"})
 _MOVES = Table("batch_moves", VERSIONS.columns | {"old": f"struct<{Table('', _ENTRY).ddl}>"})
 
@@ -59,7 +62,7 @@ def index_clean(store: TableStore, index: TableStore) -> datetime:
     entries = store.read(CLEAN).selectExpr(
         "*", "ingested_at AS fetched_at", f"DATE '{_ORIGIN}' AS run_date"
     )
-    entries = index.replace(VERSIONS, entries).rows
+    entries = index.replace(_UNCHECKED_VERSIONS, entries).rows
     index.replace(COHORTS, _net_counts(_counted(entries, 1)))
     return entries.agg(F.max("fetched_at")).first()[0] or datetime.min
 
@@ -86,11 +89,10 @@ def release_batch(index: TableStore) -> None:
 
 
 class Increment:
-    """One batch of ``pages``, whose run days ``arrived`` with the given last fetch times.
+    """One batch. ``arrived`` has its run days and ``known`` the earlier ones, with last fetches.
 
-    ``known`` has the run days of the batches before, likewise. Until ``release_batch``, the index
-    is read as those batches left it and all writes can be repeated, so a batch that failed at any
-    point is simply applied again.
+    Until ``release_batch``, the index is read as the earlier batches left it and all writes can be
+    repeated, so a batch that failed at any point is simply applied again.
     """
 
     def __init__(
@@ -157,7 +159,7 @@ class Increment:
             return
         won = moves.where(is_one_of("run_date", days)).drop("old")
         entries = arrange_by_day(upsert(self._standing(VERSIONS, days), won, _PLACE), "run_date")
-        taken = _as_snapshot(self._index.replace_days(VERSIONS, entries, days).rows)
+        taken = _as_snapshot(self._index.replace_days(_UNCHECKED_VERSIONS, entries, days).rows)
         stored = self._store.read(SNAPSHOTS, days)
         store_snapshots(self._store, upsert(stored, taken, SNAPSHOTS.key), days)
 
