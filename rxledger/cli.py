@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxledger.functions.dates import utc_now
 from rxledger.plans import backfill, daily, publish, sync
 from rxledger.plans.migrate import bucket_by_key, migrate
+from rxledger.plans.retention import reclaimable
 from rxledger.queries.catalog import QUERIES, parameter_types, read_parameters
 from rxledger.session import build_session
 from rxledger.sources.database import Database
@@ -25,6 +26,8 @@ from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
 from rxledger.tables import LEDGER, LEGACY_KPIS, RAW
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
@@ -123,11 +126,16 @@ def publish_db(spark: SparkSession, args: Namespace) -> None:
 def unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders that no table needs any more. Run it while nothing writes to the store."""
     store = TableStore(spark, args.store)
-    for table in LEDGER:
-        if args.compact:
-            store.compact(table)
-        for folder in store.unused_folders(table):
-            print(folder)
+    for table in LEDGER if args.compact else ():
+        store.compact(table)
+    total = 0
+    for row in reclaimable(store).orderBy("folder").collect():
+        if row.foreign_files:
+            log.warning("not listed, as it holds files of others: %s", row.folder)
+        else:
+            print(row.folder)
+            total += row.data_bytes
+    log.info("removing the listed folders would free %d bytes", total)
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:

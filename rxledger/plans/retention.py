@@ -1,23 +1,30 @@
-"""Freeing the storage of replaced rows."""
+"""Freeing the storage of replaced rows.
+
+A job removes only what it wrote itself. What earlier jobs left is found and measured here, from the
+store's version files alone, and is for the owner's retention tool to remove.
+"""
 
 from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.sources.store import TableStore
 from rxledger.tables import LEDGER, Table
 
+# Below a table's folder, the path of a data file that the store had Spark write.
+_OWN_FILE = r"/write=w[0-9a-f]{32}[^/]*/(?:\w+=[^/]+/)?part-\d+-[0-9a-f-]{36}[^/]*\.parquet$"
+
 
 def expire_replaced(store: TableStore) -> DataFrame:
     """Fold patches into the ledger's tables, and remove what ``store`` wrote and no longer needs.
 
     Returns, per table, its ``live_rows``, the ``held_rows`` still in its folder, and the
     ``freed_bytes``. Only unused folders go, so tables stay readable if this stops midway, and a
-    version that a stream holds is spared. What earlier runs wrote is left to the file system's own
-    retention; ``TableStore.unused_folders`` lists it.
+    version that a stream holds is spared. What earlier runs wrote stays; see ``reclaimable``.
     """
 
     def expire(table: Table) -> DataFrame:
@@ -31,3 +38,29 @@ def expire_replaced(store: TableStore) -> DataFrame:
         )
 
     return reduce(DataFrame.union, map(expire, LEDGER))
+
+
+def reclaimable(store: TableStore) -> DataFrame:
+    """Every ``folder`` of the ledger that no current or held version needs, whoever wrote it.
+
+    Gives its ``table_name``, the ``data_bytes`` in it, and its ``foreign_files``: those that the
+    store cannot have written. A folder without any is safe to remove while no job writes. Names
+    that start with a dot or an underscore are Spark's own, and are not counted.
+    """
+    unused = {folder: table.name for table in LEDGER for folder in store.unused_folders(table)}
+    folders = store.spark.createDataFrame(
+        pa.table({"table_name": list(unused.values()), "folder": list(unused)}),
+        "table_name string, folder string",
+    )
+    reader = store.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    whole_write, one_day = (
+        F.regexp_extract("path", f"^.*/write=[^/]*{below}", 0) for below in ("", "/[^/]*")
+    )
+    files = reader.load(list(unused)).select(
+        F.explode(F.array(whole_write, one_day)).alias("folder"), "path", "length"
+    )
+    sizes = files.groupBy("folder").agg(
+        F.sum("length").alias("data_bytes"),
+        F.count_if(~F.col("path").rlike(_OWN_FILE)).alias("foreign_files"),
+    )
+    return folders.join(sizes, "folder", "left").fillna(0)

@@ -1,17 +1,19 @@
 """The command line, from adopting exported tables to asking questions of them."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from rxledger.cli import main
 from rxledger.functions.dates import utc_now
 from rxledger.plans.daily import summarize_runs
+from rxledger.plans.fetch import FeedOutage
 from rxledger.queries.sql import load_sql
 from rxledger.sources.store import TableStore
-from rxledger.tables import RAW
+from rxledger.tables import RAW, RESPONSES
 from tests.scenario import PAGES, RUN_DAYS, SUMMARIES
-from tests.support import assert_same_rows, duck, export, rows_of
+from tests.support import assert_same_rows, duck, export, response, rows_of
 
 
 def test_adopt_run_catch_up_publish_and_ask(spark, data_root, tmp_path, capsys):
@@ -41,6 +43,22 @@ def test_following_the_raw_log_equals_the_whole_run(spark, data_root, tmp_path):
     assert followed == whole
 
 
+def test_a_run_that_the_feed_failed_is_held_listed_and_resumed(spark, tmp_path, capsys):
+    first = response(0, 0, {"results": [{"package_ndc": "A"}]})
+    store = ["--store", str(tmp_path / "store")]
+    run = ["run", *store, "--as-of", "2024-03-01", "--responses"]
+    with pytest.raises(FeedOutage):
+        main([*run, export(tmp_path, RESPONSES, [first, response(1, 100, None, status=503)])])
+    main(["catch-up", *store, "--since", "2024-03-01"])
+    assert "2024-03-01" not in capsys.readouterr().out
+
+    main([*run, export(tmp_path, RESPONSES, [first, response(2, 100, {})]), "--resume"])
+    assert "2024-03-01" in capsys.readouterr().out
+    main(["fetches", *store, "--output", str(tmp_path / "out")])
+    attempts = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(attempts, "state", "page_count") == [("broken", 1), ("whole", 2)]
+
+
 def test_a_ready_made_query_is_written_where_asked(spark, data_root, tmp_path):
     data, output = f"{data_root}/sf0.001", str(tmp_path / "out")
     main(["query", "status_counts", "--data", data, "--output", output])
@@ -63,6 +81,22 @@ def test_adopted_pages_are_followed(spark, followed):
     assert rows_of(summarize_runs(TableStore(spark, followed[1]), RUN_DAYS)) == SUMMARIES
 
 
+def test_a_logged_change_is_traced_to_its_record(spark, followed, tmp_path):
+    keys = ["--key", "ndc:E", "--key", "ndc:F"]
+    main(["trace", *followed, "2024-03-02", *keys, "--output", str(tmp_path / "out")])
+    traced = spark.read.parquet(str(tmp_path / "out")).drop("change_date", "fetched_at")
+    assert rows_of(traced) == [
+        ("ndc:E", "RESOLVED", 3, 2, 2, 2, 1),
+        ("ndc:F", "NEW", 3, 3, None, None, 1),
+    ]
+
+
+def test_unused_folders_are_listed_and_left_in_place(followed, capsys):
+    main(["unused", *followed, "--compact"])
+    listed = capsys.readouterr().out.split()
+    assert listed and all(Path(folder.removeprefix("file:")).is_dir() for folder in listed)
+
+
 @pytest.mark.parametrize(
     "name, parameters, columns, expected",
     [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxledger.operators.constraints import ConstraintViolation, constraint_report
+from rxledger.plans.retention import reclaimable
 from rxledger.scratch import scratch_folder
 from rxledger.sources.files import Files
 from rxledger.sources.sql import run_sql
@@ -134,6 +135,27 @@ def test_only_own_unheld_writes_expire(spark, store):
     assert len(store.unused_folders(SNAPSHOTS)) == 1
 
 
+def test_another_job_finds_what_is_reclaimable_and_what_is_foreign(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "100% a store"))
+    assert reclaimable(store).isEmpty()
+    store.replace(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "first", "h")))
+    store.replace(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "held", "h")))
+    store.hold(SNAPSHOTS, "a reader")
+    store.replace(SNAPSHOTS, snapshot_rows(spark, (MONDAY, "old", "h"), (TUESDAY, "live", "h")))
+    store.replace_days(SNAPSHOTS, snapshot_rows(spark), [MONDAY])
+    notes = tmp_path / "100% a store" / SNAPSHOTS.name / "write=mine"
+    notes.mkdir()
+    (notes / "notes.txt").write_text("keep")
+
+    found = reclaimable(TableStore(spark, store.root)).collect()
+    assert [(Path(r.folder).name, r.data_bytes) for r in found if r.foreign_files] == [
+        ("write=mine", 4)
+    ]
+    own = [row.folder for row in found if row.data_bytes and not row.foreign_files]
+    replaced = spark.read.parquet(*own, recursiveFileLookup=True)
+    assert rows_of(replaced, "shortage_key") == [("first",), ("old",)]
+
+
 def test_a_stream_sees_exactly_the_committed_rows(spark, store, tmp_path, monkeypatch):
     def pages(*ids):
         return [raw_page(page_id, "2024-03-04", []) for page_id in ids]
