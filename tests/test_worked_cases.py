@@ -2,8 +2,11 @@
 
 from datetime import date, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from rxledger.operators import episodes, feed_quality, history, ledger_quality, suppliers
-from rxledger.operators.records import MORE_DATE_PATTERNS, normalize, page_records
+from rxledger.operators.records import MORE_DATE_PATTERNS, day_records, normalize, page_records
 from rxledger.tables import CHANGES, CLEAN, KPIS, RAW, RESPONSES, SNAPSHOTS, Table
 from tests.support import assert_same_rows, frame, raw_page, response, rows_of
 
@@ -117,3 +120,93 @@ def test_further_date_spellings_can_be_configured(spark):
     assert rows_of(normalize(records), "update_date") == [(DAY[3],), (None,), (None,)]
     session.conf.set(MORE_DATE_PATTERNS, "MMM d, yyyy|d.M.yyyy")
     assert rows_of(normalize(records), "update_date") == [(DAY[3],)] * 3
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark):
+    """Key a is respelled, resolved, and in May overwritten by its first notice; b comes once."""
+    first = {"package_ndc": "a", "status": "Current", "update_date": "2/20/2024"}
+    resolved = first | {"status": "Resolved", "update_date": "3/9/2024", "company_name": ""}
+    pages = [
+        raw_page(1, "2024-03-01 06:00", [resolved, first]),
+        raw_page(2, "2024-03-03 06:00", [first | {"update_date": "February 20, 2024"}]),
+        raw_page(4, "2024-03-11 06:00", [resolved]),
+        raw_page(3, "2024-03-11 06:00", [first]),
+        raw_page(5, "2024-04-30 23:59", [{"package_ndc": "b"}]),
+        raw_page(6, "2024-05-01 00:00", [first]),
+    ]
+    return page_records(frame(spark, RAW, pages))
+
+
+def test_content_that_returns_is_a_new_version(deliveries):
+    found = rows_of(history.versions(day_records(deliveries)))
+    assert [row[:6] for row in found] == [
+        ("ndc:a", 1, DAY[0], DAY[10], DAY[2], 2),
+        ("ndc:a", 2, DAY[10], DAY[61], DAY[10], 1),
+        ("ndc:a", 3, DAY[61], None, DAY[61], 1),
+        ("ndc:b", 1, DAY[60], None, DAY[60], 1),
+    ]
+    assert found[0][6] == found[2][6] != found[1][6]
+
+
+def test_a_month_without_a_delivery_repeats_the_last_state(deliveries):
+    states = history.month_end_states(deliveries, F.lit(DAY[61]))
+    assert rows_of(states, "month_end", "shortage_key", "status", "last_seen") == [
+        (DAY[30], "ndc:a", "Resolved", DAY[10]),
+        (DAY[60], "ndc:a", "Resolved", DAY[10]),
+        (DAY[60], "ndc:b", None, DAY[60]),
+        (DAY[91], "ndc:a", "Current", DAY[61]),
+        (DAY[91], "ndc:b", None, DAY[60]),
+    ]
+
+
+def test_an_emptied_field_is_a_change_and_a_respelled_date_is_none(deliveries):
+    edits = [
+        ("company_name", None, ""),
+        ("status", "Current", "Resolved"),
+        ("update_date", "2024-02-20", "2024-03-09"),
+    ]
+    assert rows_of(history.field_changes(day_records(deliveries))) == [
+        *(("ndc:a", DAY[10], field, old, new) for field, old, new in edits),
+        *(("ndc:a", DAY[61], field, new, old) for field, old, new in edits),
+    ]
+
+
+def test_only_the_record_that_wins_its_day_can_be_stale(deliveries):
+    assert rows_of(history.stale_overwrites(day_records(deliveries))) == [
+        ("ndc:a", DAY[61], "Current", date(2024, 2, 20), DAY[8], 18)
+    ]
+
+
+def test_a_scorecard_counts_drugs_and_resolved_keys_once(spark):
+    rows = [
+        ("a", "Acme", "Heparin", "Current", DAY[90]),
+        ("b", " ACME", "heparin\xa0", "Current", DAY[97]),
+        ("c", "acme", " ", "Current", DAY[101]),
+        ("d", "Acme", "Insulin", "current", DAY[0]),
+        ("e", "", "Insulin", "Current", None),
+    ]
+    columns = "shortage_key company_name generic_name status initial_posting_date"
+    resolutions = [(11, "a"), (100, "a"), (10, "b"), (101, "c"), (11, "d"), (50, "unknown")]
+    changes = [(DAY[day], key, "RESOLVED") for day, key in resolutions] + [(DAY[50], "e", "NEW")]
+    card = suppliers.scorecard(some(spark, CLEAN, columns, rows), logged(spark, changes), DAY[100])
+    assert rows_of(card) == [("acme", 4, 3, 1, 6.5, 0.75, 2), (None, 1, 1, 1, None, 0.25, 0)]
+
+
+def test_only_a_supplier_with_no_active_shortage_is_an_alternative(spark):
+    listed = {
+        "unknown": [(" ", "Current")],
+        "sole": [("A", "Current"), ("a ", "Resolved"), (None, "Resolved")],
+        "none": [("A", "Current"), ("B", "Resolved"), ("B", "Current"), ("C", "RESOLVED")],
+        "some": [("A", "Current"), ("B", "Resolved")],
+        "over": [("A", "Resolved")],
+        "": [("A", "Current")],
+    }
+    rows = [(drug, *package) for drug, packages in listed.items() for package in packages]
+    risks = suppliers.supply_risk(some(spark, CLEAN, "generic_name company_name status", rows))
+    assert rows_of(risks) == [
+        ("none", None, 4, 2, 3, 2, 0, "no_alternative"),
+        ("sole", None, 3, 1, 1, 1, 0, "sole_source"),
+        ("some", None, 2, 1, 2, 1, 1, "has_alternative"),
+        ("unknown", None, 1, 1, 0, 0, 0, "unknown"),
+    ]
