@@ -188,19 +188,22 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every finite embedding's first four whitened components, fitted to the distinct grid points.
 
     ``n`` counts those points, ``deviation`` is the row's squared distance from their mean times
-    ``n`` squared, and ``identity_error`` is measured on them after whitening.
+    ``n`` squared, and ``identity_error`` is measured on them after whitening. Repeated rows and
+    rows without an id are whitened like any other, a vector of an uncommon length gets nulls, other
+    columns are not read, and a table without variance gives no rows.
     """
     rows = whitening.on_grid(read(spark, folder, "embeddings"), _GRID_STEPS)
     points = materialize(rows.select("vector").distinct(), "grid-points")
     whitener = whitening.fit(points, WHITENED_COMPONENTS)
     deviation = whitening.grid_deviation(points, whitener.moments)
     whitened = whitening.whiten(rows.withColumn("deviation", deviation), whitener)
-    return whitened.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    explained = F.lit(whitener.explained.tolist()).cast("array<double>")
+    return whitened.select("*", F.posexplode(explained)).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         F.lit(whitener.moments.count).cast("long").alias("n"),
         "deviation",
-        F.col("col").alias("whitened"),
-        F.get(F.lit(whitener.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.get("whitened", "pos").alias("whitened"),
+        F.col("col").alias("explained"),
         F.lit(whitening.identity_error(points, whitener)).alias("identity_error"),
     )
