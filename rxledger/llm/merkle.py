@@ -27,24 +27,39 @@ _LEVELS, _FIRST_TOP_LEVEL = 128, 64
 # All leaves meet at the root. So a node is copied for each band of this many leaves below it.
 _BAND_LEAVES = 256
 
-# Each step adds one row to the proof. A growing array would be shuffled again at every level.
+# Siblings are appended as their parent and the position to leave out. Spark shuffles the rows of
+# every step, and the hashes themselves would make them several times as large as the documents.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-    SELECT band, doc_id, 0 AS height, parent_id, position, subroot, root,
-           X'' AS siblings, presented AS folded
-    FROM {leaves}
+    SELECT band, doc_id, parent_id, position, presented AS folded, subroot, root,
+           CAST(array() AS array<struct<parent_id bigint, position int>>) AS siblings
+    FROM {{leaves}}
     UNION ALL
-    SELECT climb.band, climb.doc_id, climb.height + 1,
-           parent.parent_id, parent.position, parent.subroot, parent.root,
-           overlay(parent.children PLACING X'' FROM 32 * climb.position + 1 FOR 32),
-           unhex(sha2(lower(hex(
-               overlay(parent.children PLACING climb.folded FROM 32 * climb.position + 1 FOR 32)
-           )), 256))
-    FROM climb
-    JOIN {parents} AS parent ON parent.node_id = climb.parent_id AND parent.band = climb.band
+    SELECT * EXCEPT (ancestors) FROM (
+        SELECT climb.*, ancestors
+        FROM climb JOIN {{bands}} AS above ON above.band = climb.band
+        WHERE parent_id IS NOT NULL
+        {links}
+    )
 )
 SELECT * FROM climb LIMIT ALL
 """
+_LINK = """
+|> EXTEND ancestors[parent_id] AS parent
+|> SELECT band, doc_id, parent.parent_id, parent.position,
+          IF(parent_id IS NULL, folded, unhex(sha2(lower(hex(
+              overlay(parent.children PLACING folded FROM 32 * position + 1 FOR 32)
+          )), 256))) AS folded,
+          coalesce(parent.subroot, subroot) AS subroot,
+          coalesce(parent.root, root) AS root,
+          IF(parent_id IS NULL, siblings, siblings || array(struct(parent_id, position))) siblings,
+          ancestors
+"""
+_PROOF = """transform(siblings, run -> struct(run.position, lower(hex(
+    overlay(ancestors[run.parent_id].children PLACING X'' FROM 32 * run.position + 1 FOR 32)
+)) AS siblings))"""
+_LEAF = """IF(size(siblings) = 0, root,
+    substr(ancestors[siblings[0].parent_id].children, 32 * siblings[0].position + 1, 32))"""
 
 
 def leaf_hashes(docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
@@ -114,12 +129,15 @@ def build_manifest(
     return materialize(nodes, "manifest")
 
 
-def prove(manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
+def prove(
+    manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS, stride: int = 3
+) -> DataFrame:
     """Climb from every leaf of ``manifest``, with the document that ``docs`` now has under its id.
 
     Returns ``doc_id``; the manifest's ``leaf``, ``subroot`` and ``root``; the ``proof``, which for
     each level from the leaf up has the ``position`` of the path and its ``siblings`` end to end;
-    the ``folded_root`` that the present document leads to; and whether that is ``verified``.
+    the ``folded_root`` that the present document leads to; and whether that is ``verified``. A step
+    of the recursion costs two shuffles, so each follows ``stride`` links; the result is the same.
 
     A document that has gone keeps its proof and has no ``folded_root``. One that the manifest lacks
     has nothing but its id. Neither is verified. Odd rows are read as in ``build_manifest``.
@@ -128,52 +146,38 @@ def prove(manifest: DataFrame, docs: DataFrame, fields: Sequence[str] = LEAF_FIE
     first_band, last_band = (f"{end} DIV {_BAND_LEAVES}" for end in ("first_leaf", "last_leaf"))
     present = leaf_hashes(docs, fields).selectExpr("doc_id", "hash AS presented")
     leaves = manifest.where("doc_id IS NOT NULL").selectExpr(
-        "doc_id", "hash", f"{first_band} AS band", "parent_id", "position", *marks
+        "doc_id", f"{first_band} AS band", "parent_id", "position", *marks
     )
     leaves = materialize(leaves.join(present, "doc_id", "full"), "presented")
     parents = manifest.where("children IS NOT NULL").selectExpr(
         f"explode(sequence({first_band}, {last_band})) AS band",
-        *("node_id", "parent_id", "position", "children", *marks),
-    )
-    known = leaves.where("hash IS NOT NULL")
-    steps = manifest.sparkSession.sql(_CLIMB, leaves=known, parents=parents)
-
-    # The leaves of a band share most siblings, so their rows compress well when shuffled together.
-    steps = steps.withColumn("folded", F.when(F.isnull("parent_id"), F.col("folded")))
-    rows = steps.unionByName(known.select("band", "doc_id", "hash"), allowMissingColumns=True)
-    step = F.when(F.isnotnull("height"), F.struct("height", "position", "siblings"))
-    climbs = rows.repartition("band").groupBy("band", "doc_id").agg(
-        F.sort_array(F.collect_list(step)).alias("path"),
-        *(F.max(name).alias(name) for name in ("hash", "subroot", "root", "folded")),
-    )
-    proof = F.transform(
-        F.slice("path", 2, F.size("path")),
-        lambda above, below: F.struct(
-            F.col("path")[below]["position"].alias("position"),
-            _hex(above["siblings"]).alias("siblings"),
-        ),
+        f"struct(node_id, struct(parent_id, position, children, {', '.join(marks)})) AS entry",
     )
-    proven = climbs.select(
+    bands = parents.groupBy("band").agg(F.expr("map_from_entries(collect_list(entry)) ancestors"))
+    known, bands = leaves.where("band IS NOT NULL"), materialize(bands, "ancestors")
+    steps = docs.sparkSession.sql(_CLIMB.format(links=_LINK * stride), leaves=known, bands=bands)
+    proven = steps.where("parent_id IS NULL").join(bands, "band", "left").select(
         "doc_id",
-        _hex("hash").alias("leaf"),
+        _hex(F.expr(_LEAF)).alias("leaf"),
         _hex("subroot").alias("subroot"),
         _hex("root").alias("root"),
-        proof.alias("proof"),
+        F.expr(_PROOF).alias("proof"),
         _hex("folded").alias("folded_root"),
         F.expr("folded <=> root AS verified"),
     )
-    strangers = leaves.where("hash IS NULL").selectExpr("doc_id", "false AS verified")
+    strangers = leaves.where("band IS NULL").selectExpr("doc_id", "false AS verified")
     return proven.unionByName(strangers, allowMissingColumns=True)
 
 
 def _grow(nodes: DataFrame, level: int, widest: int, fanout: int) -> DataFrame:
-    """The given nodes, each with its ``index`` among the ``width`` of its ``tree``, and all above."""
+    """The nodes, each with its ``index`` among the ``width`` of its ``tree``, and all above."""
     levels = [materialize(nodes.withColumn("level", F.lit(level)), "level")]
+    in_order = F.sort_array(F.collect_list(F.struct("index", F.hex("hash").alias("hex"))))
     while widest > 1:
         level, widest = level + 1, -(-widest // fanout)
         run = F.expr(f"index DIV {fanout} AS run")
         runs = levels[-1].where("width > 1").groupBy("tree", "width", run).agg(
-            F.sort_array(F.collect_list(F.struct("index", F.hex("hash").alias("hex")))).alias("own"),
+            in_order.alias("own"),
             *(F.min(name).alias(name) for name in ("first_leaf", "source_no")),
             F.max("last_leaf").alias("last_leaf"),
         )

@@ -66,20 +66,20 @@ def documents(sizes):
 
 
 @pytest.mark.parametrize(
-    "sizes, fanout",
+    "sizes, fanout, stride",
     [
-        ({None: 17, "": 1, "Z": 16, "a": 257, "～": 2, "😀": 1}, 16),
-        ({f"s{n}": n for n in range(1, 11)}, 3),
-        ({"only": 5}, 2),
-        ({None: 1}, 16),
+        ({None: 17, "": 1, "Z": 16, "a": 257, "～": 2, "😀": 1}, 16, 3),
+        ({f"s{n}": n for n in range(1, 11)}, 3, 2),
+        ({"only": 5}, 2, 1),
+        ({None: 1}, 16, 3),
     ],
     ids=["runs of one", "many sources", "one source", "one document"],
 )
-def test_proofs_equal_those_of_plain_trees(spark, sizes, fanout):
+def test_proofs_equal_those_of_plain_trees(spark, sizes, fanout, stride):
     sealed = documents(sizes)
     present = [(*row[:4], f"{row[4]}!") if row[0] % 3 == 0 else row for row in sealed]
     manifest = merkle.build_manifest(table(spark, DOCUMENTS, sealed), fanout=fanout)
-    proofs = merkle.prove(manifest, table(spark, DOCUMENTS, present))
+    proofs = merkle.prove(manifest, table(spark, DOCUMENTS, present), stride=stride)
     rows = rows_of(proofs)
     assert rows == plain_proofs(sealed, present, fanout)
     assert all(row[-1] == (row[0] % 3 != 0) for row in rows)
