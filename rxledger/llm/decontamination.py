@@ -106,7 +106,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria()
 ) -> DataFrame:
     """The documents without a copy of any test item, with all their columns."""
-    return without(docs, materialize(find_leaks(docs, benchmark, criteria), "leaks"))
+    return without(docs, find_leaks(docs, benchmark, criteria))
 
 
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -151,7 +151,9 @@ def _search(documents: DataFrame, block: DataFrame, criteria: Criteria) -> DataF
             "end": ends,
         }
 
-    return map_texts(documents, align, _LEAKS)
+    leaks = materialize(map_texts(documents, align, _LEAKS), "leaks")
+    shared.destroy()
+    return leaks
 
 
 def _seeded_items(documents: DataFrame, block: DataFrame, criteria: Criteria) -> _Items:
@@ -202,6 +204,7 @@ def _word_shares(documents: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
     totals = np.ones(kinds)
     for kind, count in counted.groupBy("kind").sum("n").collect():
         totals[kind] += count
+    shared.destroy()
     return totals[:-1] / totals.sum()
 
 
