@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rxledger.llm import decontamination, packing, queries, simhash, substrings, toxicity
 from rxledger.llm.corpus import read, unique_documents
-from rxledger.scratch import materialize
+from rxledger.scratch import scratch_folder
+from rxledger.sources.files import Files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet in the shared folder."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    Each result is stored as Parquet in the shared folder, and removed once the next one is there.
+    """
+    docs, previous = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        result, folder = stage(spark, docs, sf_dir), scratch_folder(spark, name)
+        result.write.parquet(folder)
+        if previous:
+            Files(spark, previous).remove(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(folder), folder
     return docs
