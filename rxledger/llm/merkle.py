@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxledger.llm.corpus import unique_documents
@@ -26,6 +26,8 @@ LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 _LEVELS, _FIRST_TOP_LEVEL = 128, 64
 # All leaves meet at the root. So a node is copied for each band of this many leaves below it.
 _BAND_LEAVES = 256
+# One task builds all levels above this many consecutive nodes.
+_BLOCK_NODES = 4096
 
 # Siblings are appended as their parent and the position to leave out. Spark shuffles the rows of
 # every step, and the hashes themselves would make them several times as large as the documents.
@@ -96,25 +98,9 @@ def build_manifest(
     if fanout < 2:
         raise ValueError("a node needs room for two children or more")
     hashed = materialize(leaf_hashes(docs, fields), "leaves")
-    placed = with_offsets(hashed, ["source", "doc_id"], place=F.lit(1))
     sizes = materialize(hashed.groupBy("source").agg(F.count("*").alias("width")), "source-sizes")
-    sources = with_offsets(sizes, ["source"], tree=F.col("width"), source_no=F.lit(1))
-    sources = materialize(sources.withColumnRenamed("source", "named"), "sources")
-    source_count, widest = sources.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
-
-    leaves = placed.join(sources, F.expr("source <=> named")).selectExpr(
-        f"place * {_LEVELS} AS node_id",
-        "doc_id",
-        "hash",
-        "binary(NULL) AS children",
-        "place AS first_leaf",
-        "place AS last_leaf",
-        "source_no",
-        "tree",
-        "place - tree AS index",
-        "width",
-    )
-    lower = _grow(leaves, 0, widest, fanout)
+    source_count, widest = sizes.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
+    lower = _grow(_leaf_nodes(hashed, sizes), 0, widest, fanout)
     subroots = lower.where("width = 1").withColumns(
         {"tree": F.lit(0), "index": F.col("source_no"), "width": F.lit(source_count)}
     )
@@ -148,50 +134,96 @@ def prove(
     leaves = manifest.where("doc_id IS NOT NULL").selectExpr(
         "doc_id", f"{first_band} AS band", "parent_id", "position", *marks
     )
-    leaves = materialize(leaves.join(present, "doc_id", "full"), "presented")
+    # Documents that the manifest lacks are spread over bands that do not exist.
+    band = F.expr("coalesce(band, -1L - pmod(doc_id, 1048576))")
+    leaves = leaves.join(present, "doc_id", "full").withColumn("band", band)
     parents = manifest.where("children IS NOT NULL").selectExpr(
         f"explode(sequence({first_band}, {last_band})) AS band",
         f"struct(node_id, struct(parent_id, position, children, {', '.join(marks)})) AS entry",
     )
     bands = parents.groupBy("band").agg(F.expr("map_from_entries(collect_list(entry)) ancestors"))
-    known, bands = leaves.where("band IS NOT NULL"), materialize(bands, "ancestors")
-    steps = docs.sparkSession.sql(_CLIMB.format(links=_LINK * stride), leaves=known, bands=bands)
-    proven = steps.where("parent_id IS NULL").join(bands, "band", "left").select(
+    bands = materialize(bands, "ancestors")
+    steps = docs.sparkSession.sql(_CLIMB.format(links=_LINK * stride), leaves=leaves, bands=bands)
+    return steps.where("parent_id IS NULL").join(bands, "band", "left").select(
         "doc_id",
         _hex(F.expr(_LEAF)).alias("leaf"),
         _hex("subroot").alias("subroot"),
         _hex("root").alias("root"),
         F.expr(_PROOF).alias("proof"),
-        _hex("folded").alias("folded_root"),
+        F.when(F.isnotnull("root"), _hex("folded")).alias("folded_root"),
         F.expr("folded <=> root AS verified"),
     )
-    strangers = leaves.where("band IS NULL").selectExpr("doc_id", "false AS verified")
-    return proven.unionByName(strangers, allowMissingColumns=True)
+
+
+def _leaf_nodes(hashed: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each leaf's ``index`` among the ``width`` of its source, whose first place is the ``tree``.
+
+    A row with the source's size is sorted before its leaves and one after them. Running totals then
+    tell every leaf where its source starts and ends, without a join on the source.
+    """
+    posts = sizes.selectExpr("source", "stack(2, 0, width, 0L, 2, 0L, width) (part, opens, ends)")
+    rows = hashed.selectExpr("*", "1 AS part", "0L AS opens", "0L AS ends")
+    placed = with_offsets(
+        rows.unionByName(posts, allowMissingColumns=True),
+        ["source", "part", "doc_id"],
+        place=F.expr("int(part = 1)"),
+        source_no=F.expr("int(part = 2)"),
+        tree=F.col("ends"),
+        beyond=F.col("opens"),
+    )
+    return placed.where("part = 1").selectExpr(
+        f"place * {_LEVELS} AS node_id",
+        "binary(NULL) AS children",
+        "place AS first_leaf",
+        "place AS last_leaf",
+        "place - tree AS index",
+        "beyond - tree AS width",
+        *("doc_id", "hash", "source_no", "tree"),
+    )
 
 
 def _grow(nodes: DataFrame, level: int, widest: int, fanout: int) -> DataFrame:
-    """The nodes, each with its ``index`` among the ``width`` of its ``tree``, and all above."""
-    levels = [materialize(nodes.withColumn("level", F.lit(level)), "level")]
-    in_order = F.sort_array(F.collect_list(F.struct("index", F.hex("hash").alias("hex"))))
+    """The nodes of one ``level`` and all above them. A shuffle serves as many levels as it can."""
+    tiers, nodes = [], nodes.withColumn("level", F.lit(level))
     while widest > 1:
-        level, widest = level + 1, -(-widest // fanout)
-        run = F.expr(f"index DIV {fanout} AS run")
-        runs = levels[-1].where("width > 1").groupBy("tree", "width", run).agg(
-            in_order.alias("own"),
-            *(F.min(name).alias(name) for name in ("first_leaf", "source_no")),
-            F.max("last_leaf").alias("last_leaf"),
-        )
-        parents = runs.withColumn("spelled", F.lower(F.array_join("own.hex", ""))).selectExpr(
-            f"(tree + run) * {_LEVELS} + {level} AS node_id",
-            "unhex(sha2(spelled, 256)) AS hash",
-            "unhex(spelled) AS children",
-            "run AS index",
-            f"(width + {fanout - 1}) DIV {fanout} AS width",
-            f"{level} AS level",
-            *("first_leaf", "last_leaf", "source_no", "tree"),
-        )
-        levels.append(materialize(parents, "level"))
-    return reduce(lambda below, above: below.unionByName(above, allowMissingColumns=True), levels)
+        height = 1
+        while fanout**height < widest and fanout ** (height + 1) <= _BLOCK_NODES:
+            height += 1
+        blocks = nodes.withColumn("block", F.expr(f"index DIV {fanout**height}"))
+        blocks = blocks.repartition("tree", "block")
+        for below in range(level, level + height):
+            blocks = _with_parents(blocks, below, fanout)
+        tiers.append(materialize(blocks.drop("block"), "levels"))
+        level, widest = level + height, -(-widest // fanout**height)
+        growing = F.expr(f"level = {level} AND width > 1")
+        tiers[-1], nodes = tiers[-1].where(~growing), tiers[-1].where(growing)
+    return reduce(DataFrame.union, tiers or [nodes])
+
+
+def _with_parents(nodes: DataFrame, level: int, fanout: int) -> DataFrame:
+    """Add the level above: the first node of every run is repeated as the run's parent."""
+    growing, run = f"level = {level} AND width > 1", f"index DIV {fanout}"
+    siblings = Window.partitionBy("tree", "block", "level", F.expr(run)).orderBy("index")
+    siblings = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = nodes.select(
+        "*",
+        F.collect_list(F.when(F.expr(growing), _hex("hash"))).over(siblings).alias("hashes"),
+        F.max("last_leaf").over(siblings).alias("reach"),
+    )
+    parent = {
+        "node_id": f"(tree + {run}) * {_LEVELS} + level + 1",
+        "doc_id": "NULL",
+        "hash": "unhex(sha2(array_join(hashes, ''), 256))",
+        "children": "unhex(array_join(hashes, ''))",
+        "last_leaf": "reach",
+        "index": run,
+        "width": f"(width + {fanout - 1}) DIV {fanout}",
+        "level": "level + 1",
+    }
+    roles = f"explode(IF({growing} AND index % {fanout} = 0, array(false, true), array(false)))"
+    return gathered.withColumn("is_parent", F.expr(roles)).selectExpr(
+        *(f"IF(is_parent, {parent[c]}, {c}) AS {c}" if c in parent else c for c in nodes.columns)
+    )
 
 
 def _hex(hashes: Column | str) -> Column:

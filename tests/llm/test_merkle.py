@@ -75,7 +75,8 @@ def documents(sizes):
     ],
     ids=["runs of one", "many sources", "one source", "one document"],
 )
-def test_proofs_equal_those_of_plain_trees(spark, sizes, fanout, stride):
+def test_proofs_equal_those_of_plain_trees(spark, monkeypatch, sizes, fanout, stride):
+    monkeypatch.setattr(merkle, "_BLOCK_NODES", fanout**2)
     sealed = documents(sizes)
     present = [(*row[:4], f"{row[4]}!") if row[0] % 3 == 0 else row for row in sealed]
     manifest = merkle.build_manifest(table(spark, DOCUMENTS, sealed), fanout=fanout)
