@@ -15,8 +15,8 @@ from uuid import uuid4
 # No text can contain these by design, since they are drawn when the library is loaded.
 NUMBER_MARK, OMITTED = f"<{uuid4().hex}>", f"omitted-{uuid4().hex}"
 
-# The parser's limits for names and strings, and half of its limit for nesting.
-_MAX_NAME, _MAX_STRING, _LAYER_DEPTH = 50_000, 20_000_000, 500
+# The parser's limits for names and strings, and a little under its limit for nesting.
+_MAX_NAME, _MAX_STRING, _LAYER_DEPTH = 50_000, 20_000_000, 990
 
 # The end of a number that would come back changed: over 38 digits, beyond a double, or like 10.0.
 _UNHELD_NUMBER = (

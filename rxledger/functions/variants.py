@@ -30,7 +30,7 @@ def with_document(rows: DataFrame, text_column: str, name: str, needed: str) ->
 
     A text that the parser refuses or would round goes through ``json_scanner``; all others are
     parsed once. Numbers of any length stay whole. A string of over 20 million bytes, a name of over
-    50,000, or nesting beyond 500 levels is omitted there, and if that would change the part of the
+    50,000, or nesting beyond 990 levels is omitted there, and if that would change the part of the
     document that the type ``needed`` describes, the document is null.
     """
 
