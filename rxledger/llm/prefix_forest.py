@@ -29,7 +29,7 @@ from rxledger.scratch import materialize
 # A key is a tree's number in one byte, followed by a hash string.
 _HASH_BITS = 56
 _FIRST_ASCENT_RECALL = 0.3
-_HASHED_AT_ONCE = 256
+_HASHED_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 21
 _ENTRIES_AT_ONCE = 1 << 16
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -103,11 +103,10 @@ class Segment:
 
     def __init__(self, ids: np.ndarray, units: np.ndarray, forest: Forest):
         self._planes, self._trees = forest.hyperplanes(units.shape[1]), forest.trees
-        self._leaves, leaf_of, copies = np.unique(
-            units, axis=0, return_inverse=True, return_counts=True
-        )
-        self._ids, self._id_bounds = ids[np.lexsort((ids, leaf_of.ravel()))], bounds_of(copies)
-        keys = self._hash(self._leaves).T
+        _, first, leaf_of, copies = np.unique_all(units.view(f"V{units[0].nbytes}").ravel())
+        self._leaves = units[first]
+        self._ids, self._id_bounds = ids[np.lexsort((ids, leaf_of))], bounds_of(copies)
+        keys = np.ascontiguousarray(self._hash(self._leaves).T)
         order = np.argsort(keys, axis=1)
         self._keys = np.take_along_axis(keys, order, axis=1).ravel()
         self._leaf_at = order.astype(np.int32).ravel()
@@ -118,7 +117,7 @@ class Segment:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query numbers, ids and scores: each query's ``k`` best that reach its bound."""
         keys, bounds = self._hash(units), bounds.copy()
-        low = np.searchsorted(self._keys, keys)
+        low = self._find(keys)
         high, climbing = low.copy(), np.arange(len(units))
         met = np.zeros(len(units) * len(self._leaves), bool)
         best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
@@ -163,8 +162,11 @@ class Segment:
 
     def _prefix_ranges(self, keys: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         free = ((1 << (_HASH_BITS - depth)) - 1).astype(np.uint64)[:, None]
-        first, last = keys & ~free, keys | free
-        return np.searchsorted(self._keys, first), np.searchsorted(self._keys, last, "right")
+        return self._find(keys & ~free), self._find(keys | free, "right")
+
+    def _find(self, keys: np.ndarray, side: str = "left") -> np.ndarray:
+        # Going tree by tree keeps the array that is being searched in the cache.
+        return np.searchsorted(self._keys, np.ascontiguousarray(keys.T), side).T
 
     def _miss_chance(self, cosines: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """How likely a vector that is so near shares ``depth`` bits with its query in no tree."""
