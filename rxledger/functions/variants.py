@@ -22,7 +22,9 @@ _JSON_TYPES = {
 _END_MARKER = uuid4().hex
 
 
-def with_document(rows: DataFrame, text_column: str, name: str, needed: str) -> DataFrame:
+def with_document(
+    rows: DataFrame, text_column: str, name: str, needed: str, exact: bool = True
+) -> DataFrame:
     """Add a column of JSON text as the variant ``name``, which is null if the text is not valid.
 
     Spark stops reading after the first value and would accept ``{} junk``. So the text is put in
@@ -31,7 +33,8 @@ def with_document(rows: DataFrame, text_column: str, name: str, needed: str) ->
     A text that the parser refuses or would round goes through ``json_scanner``; all others are
     parsed once. Numbers of any length stay whole. A string of over 20 million bytes, a name of over
     50,000, or nesting beyond 990 levels is omitted there, and if that would change the part of the
-    document that the type ``needed`` describes, the document is null.
+    document that the type ``needed`` describes, the document is null. Unless ``exact`` is set, long
+    numbers may be rounded, which spares a search through every text.
     """
 
     def opened(text: str) -> str:
@@ -42,8 +45,9 @@ def with_document(rows: DataFrame, text_column: str, name: str, needed: str) ->
 
     scanned = json_scanner.in_shallow_layers(opened(json_scanner.with_small_tokens(text_column)))
     kept = f"to_json(try_variant_get(shrunk, '$[0]', '{needed}'))"
+    rounded = json_scanner.has_unheld_number(text_column) if exact else "false"
     envelope = f"""coalesce(
-        IF({json_scanner.has_unheld_number(text_column)}, NULL, {parsed(opened(text_column))}),
+        IF({rounded}, NULL, {parsed(opened(text_column))}),
         transform(
             array({parsed(scanned)}),
             shrunk -> IF(contains({kept}, '{json_scanner.OMITTED}'), NULL, shrunk)
@@ -59,18 +63,18 @@ def is_object(value: Column | str) -> Column:
     return F.isnotnull(F.try_variant_get(value, "$", "struct<>"))
 
 
-def variant_type(value: str) -> Column:
-    """Spark's name for a variant's type, in which a number that is kept as text is a number."""
-    marked = f'"{json_scanner.NUMBER_MARK}[^"]*+"'
-    zeroed = f"parse_json(regexp_replace(to_json({value}), '{marked}', '0'))"
-    has_one = f"contains(try_variant_get({value}, '$', 'string'), '{json_scanner.NUMBER_MARK}')"
-    return F.expr(f"schema_of_variant(IF({has_one}, {zeroed}, {value}))")
+def with_true_types(value: str, text: str) -> Column:
+    """The variant with 0 for each number that is kept as text; ``text`` is the variant's text."""
+    mark = json_scanner.NUMBER_MARK
+    zeroed = f"""parse_json(regexp_replace(to_json({value}), '"{mark}[^"]*+"', '0'))"""
+    return F.expr(f"IF(contains({text}, '{mark}'), {zeroed}, {value})")
 
 
 def json_type(value: str) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    outermost = F.substring_index(variant_type(value), "<", 1)
+    typed = with_true_types(value, f"try_variant_get({value}, '$', 'string')")
+    outermost = F.substring_index(F.schema_of_variant(typed), "<", 1)
     return F.coalesce(F.try_element_at(names, outermost), F.lit("number"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_unreadable_date, parse_feed_date, parse_iso_date
-from rxledger.functions.variants import as_text, as_written, is_object, json_type, variant_type
+from rxledger.functions.variants import as_text, as_written, is_object, json_type, with_true_types
 from rxledger.operators.joins import lookup
 from rxledger.operators.pages import (
     FAILURES,
@@ -47,7 +47,7 @@ def page_metadata(raw: DataFrame) -> DataFrame:
     The offset is its ``meta.skip``, if that is a whole number of pages.
     """
     records = F.array_size(F.array_compact(page_results("struct<>")))
-    pages = with_page(raw, "payload").select(
+    pages = with_page(raw, "payload", exact=False).select(
         F.col("id").alias("page_id"),
         "run_date",
         "meta_last_updated",
@@ -99,20 +99,19 @@ def schema_drift(raw: DataFrame) -> DataFrame:
 def validate_elements(raw: DataFrame) -> DataFrame:
     """Every element of every page as ``element_json``, with the ``reasons`` to set it aside."""
     as_members = "struct<" + ", ".join(f"{name}: variant" for name in FEED_FIELDS) + ">"
-    elements = explode_elements(raw).withColumn(
-        "member", F.try_variant_get("element", "$", as_members)
-    )
-    described = elements.select(
+    elements = explode_elements(raw).withColumn("spelled", F.to_json("element"))
+    members = F.try_variant_get(with_true_types("element", "spelled"), "$", as_members)
+    described = elements.withColumn("member", members).selectExpr(
         *elements.columns,
-        *(as_text(f"member.{name}").alias(name) for name in FEED_FIELDS),
-        *(variant_type(f"member.{name}").alias(f"{name}_type") for name in FEED_FIELDS),
+        *(f"string(member.{name}) AS {name}" for name in FEED_FIELDS),
+        *(f"schema_of_variant(member.{name}) AS {name}_type" for name in FEED_FIELDS),
     )
     found = F.array_compact(F.array(*(F.when(test, name) for name, test in _faults().items())))
     return described.select(
         "page_id",
         "pos",
         "fetched_at",
-        as_written("to_json(element)").alias("element_json"),
+        as_written("spelled").alias("element_json"),
         F.when(is_object("element"), found).otherwise(F.lit(["not_object"])).alias("reasons"),
     )
 

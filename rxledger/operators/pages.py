@@ -18,14 +18,15 @@ _MAX_ID_SPAN = 1 << 40
 _LOADED = f"struct<results array<struct<{', '.join(f'{name} string' for name in FEED_FIELDS)}>>>"
 
 
-def with_page(rows: DataFrame, text_column: str) -> DataFrame:
+def with_page(rows: DataFrame, text_column: str, exact: bool = True) -> DataFrame:
     """Parse a column of JSON text into the variant ``page``; invalid JSON gives null.
 
     JSON may name a member twice, and then the last value counts. Spark would drop such a page
-    whole, and offers the other behaviour only as a session setting.
+    whole, and offers the other behaviour only as a session setting. A caller that reads no
+    record's values need not have its numbers ``exact``.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_document(rows, text_column, "page", _LOADED)
+    return with_document(rows, text_column, "page", _LOADED, exact)
 
 
 def page_results(element_type: str) -> Column:
@@ -38,7 +39,7 @@ def classify_responses(responses: DataFrame) -> DataFrame:
 
     Responses that land also get the feed's own date, ``meta_last_updated``, and ``element_count``.
     """
-    parsed = with_page(responses, "body").select(
+    parsed = with_page(responses, "body", exact=False).select(
         *responses.columns,
         is_object("page").alias("is_page"),
         as_text("page", "$.meta.last_updated").alias("feed_date"),
