@@ -24,6 +24,7 @@ from rxledger.plans import fetch
 from rxledger.scratch import materialize
 from rxledger.sources.feed import DEFAULT_MAX_RECORDS, Feed
 from rxledger.sources.journal import FetchJournal
+from rxledger.sources.layout import in_buckets
 from rxledger.sources.store import TableStore, Written
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, SNAPSHOTS
 
@@ -47,7 +48,8 @@ def load_pages(store: TableStore, run: DataFrame, run_time: datetime, scope: Sco
     """Upsert the records in scope into the clean table; return their number, repeats included.
 
     A key's last record wins whole, whatever its update date. Keys are never removed. A whole run
-    lists most keys, so the table is rewritten; a single page is only patched in.
+    lists most keys, so the table is rewritten; a single page is only patched in. If the table is
+    bucketed, the batch is sent to its buckets and no stored row is shuffled.
     """
     winners = materialize(winning_records(page_records(in_scope(run, scope))), "batch")
     [(loaded,)] = winners.selectExpr("coalesce(sum(deliveries), 0)").collect()
@@ -55,6 +57,7 @@ def load_pages(store: TableStore, run: DataFrame, run_time: datetime, scope: Sco
     if loaded and scope == "page":
         store.upsert(CLEAN, batch)
     elif loaded:
+        batch = in_buckets(batch, store.buckets(CLEAN))
         store.replace(CLEAN, upsert(store.read(CLEAN), batch, CLEAN.key))
     log.info("loaded %d records", loaded)
     return loaded

@@ -24,11 +24,16 @@ BUCKET_KEY = "shortage_key"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
 
+def in_buckets(rows: DataFrame, buckets: int | None) -> DataFrame:
+    """One partition per bucket, if there are any. Rows that lie so already are not shuffled."""
+    return rows.repartition(buckets, BUCKET_KEY) if buckets else rows
+
+
 def write_files(rows: DataFrame, table: Table, folder: str, buckets: int | None = None) -> None:
     """Write ``rows`` to the new ``folder``, clustered as ``table`` says and in a folder per day."""
     options = _SMALL_PAGES if table.clustered_by else {}
     if buckets:
-        writer = rows.repartition(buckets, BUCKET_KEY).write.bucketBy(buckets, BUCKET_KEY)
+        writer = in_buckets(rows, buckets).write.bucketBy(buckets, BUCKET_KEY)
         with _catalog_entry(rows.sparkSession) as name:
             writer.sortBy(*table.clustered_by, BUCKET_KEY).options(path=folder, **options)
             writer.saveAsTable(name, format="parquet", partitionBy=table.day)

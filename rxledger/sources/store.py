@@ -133,6 +133,9 @@ class TableStore:
         adopted_days = [] if adopted is None else distinct_days(adopted, table.day)
         return sorted({*adopted_days, *map(_day_of, contents.all_folders())})
 
+    def buckets(self, table: Table) -> int | None:
+        return self._contents(table).buckets
+
     def stream(self, table: Table) -> DataFrame:
         """The adopted and appended rows of a table that is never replaced, as a file stream."""
         self._files.make_folder(self._home(table))
@@ -298,14 +301,14 @@ class TableStore:
         )
         return [folder for some in folders for folder in some if folder not in used]
 
-    def expire(self, table: Table) -> int:
+    def expire(self, table: Table, spared: Collection[str] = ()) -> int:
         """Remove the unused folders that this very object wrote, and return the bytes freed.
 
         Adopted files and the writes of earlier runs are never touched. DataFrames that were made
         from superseded versions stop working.
         """
         own = (path for path in self.unused_folders(table) if self._own_writes & {*path.split("/")})
-        return sum(map(self._files.remove, own))
+        return sum(self._files.remove(path) for path in own if path not in spared)
 
     def _add(
         self, table: Table, contents: _Contents, rows: DataFrame, days: set[date] | None = None

@@ -12,10 +12,12 @@ from rxledger.plans.migrate import bucket_by_key
 from rxledger.queries.inputs import recorded_feed
 from rxledger.queries.runs import NEXT_RUN_TIME
 from rxledger.queries.sql import load_sql
+from rxledger.sources import store as stores
+from rxledger.sources.layout import in_buckets, write_files
 from rxledger.sources.parquet import table_path
 from rxledger.sources.store import TableStore
-from rxledger.tables import CLEAN, SNAPSHOTS
-from tests.support import assert_same_rows, duck, metric_of, plan_of
+from rxledger.tables import CLEAN, RAW, SNAPSHOTS
+from tests.support import assert_same_rows, duck, frame, metric_of, plan_of, raw_page
 
 TODAY = NEXT_RUN_TIME.date()
 
@@ -55,6 +57,28 @@ def test_keys_are_checked_without_shuffling_them(bucketed):
         bucketed.replace(CLEAN, clean.union(clean.limit(1)))
 
 
+def test_a_load_shuffles_its_batch_and_no_stored_row(bucketed, tmp_path, monkeypatch):
+    def measure_and_write(rows, table, folder, buckets):
+        placed = in_buckets(rows, buckets)
+        written = len(placed.collect())
+        costs[table.name] = written, metric_of(placed, "Exchange", "shuffleRecordsWritten")
+        write_files(rows, table, folder, buckets)
+
+    store, costs = TableStore(bucketed.spark, str(tmp_path)), {}
+    stored = store.spark.range(5000).selectExpr(
+        "'ndc:' || id AS shortage_key", "'h' AS record_hash", "'2024-03-01' AS ingested_at"
+    )
+    store.bucket(CLEAN, 3)
+    store.bucket(SNAPSHOTS, 3)
+    store.replace(CLEAN, stored)
+    page = raw_page(1, "2025-04-01", [{"package_ndc": str(code)} for code in range(4995, 5005)])
+    monkeypatch.setattr(stores, "write_files", measure_and_write)
+    daily.load_pages(store, frame(store.spark, RAW, [page]), NEXT_RUN_TIME)
+    daily.take_snapshot(store, TODAY)
+    assert costs == {CLEAN.name: (5005, 20), SNAPSHOTS.name: (5005, 0)}
+    assert len(store.read(CLEAN).inputFiles()) == len(store.read(SNAPSHOTS).inputFiles()) == 3
+
+
 @pytest.mark.parametrize("buckets", [None, 2])
 def test_a_selective_search_reads_a_small_share_of_the_rows(spark, store, buckets):
     rows = spark.range(0, 120_000, numPartitions=2).selectExpr(
