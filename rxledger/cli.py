@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,9 @@ from rxledger.sources.journal import FetchJournal
 from rxledger.sources.parquet import read_table, table_path
 from rxledger.sources.sql import run_sql
 from rxledger.sources.store import TableStore
+from rxledger.streaming.batches import run_streams
 from rxledger.streaming.ledger import maintain_daily_runs
+from rxledger.streaming.release import WATCHERS, watch_raw_log
 from rxledger.tables import LEDGER, LEGACY_KPIS, RAW
 
 log = logging.getLogger(__name__)
@@ -80,9 +82,16 @@ def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Process pages as they land in the raw log. This takes the place of run and catch-up."""
     store = TableStore(spark, args.store)
-    job = maintain_daily_runs(store.stream(RAW), store, args.checkpoint, since=args.since)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job.trigger(**trigger).start().awaitTermination()
+    job = maintain_daily_runs(
+        store.stream(RAW), store, args.checkpoint, since=args.since, expire_after=args.expire_after
+    )
+    run_streams([job], args.every)
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Feed the records of whole fetches to the named streaming jobs."""
+    store = TableStore(spark, args.store)
+    run_streams(watch_raw_log(store, args.checkpoint, args.jobs, args.since), args.every)
 
 
 def fetches(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -166,6 +175,10 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--output", help="new folder to write the whole result to")
         sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
+    def add_stream_options(sub: ArgumentParser) -> None:
+        sub.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+        sub.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
+
     sub = add(init)
     sub.add_argument("--adopt", help="folder of exported tables to start from")
     sub.add_argument("--buckets", type=int, help="bucket the clean table and snapshots by key")
@@ -196,8 +209,18 @@ def build_parser() -> ArgumentParser:
 
     sub = add(follow)
     sub.add_argument("--since", type=date.fromisoformat, required=True, help="first waiting day")
-    sub.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
-    sub.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
+    sub.add_argument(
+        "--expire-after",
+        type=_hours,
+        metavar="HOURS",
+        help="free this job's superseded writes after so long; no read may take longer",
+    )
+    add_stream_options(sub)
+
+    sub = add(watch)
+    sub.add_argument("jobs", nargs="+", choices=WATCHERS)
+    sub.add_argument("--since", type=date.fromisoformat, default=date.min, help="first day")
+    add_stream_options(sub)
 
     add(dashboard).add_argument("--target", help="store for the panels; by default the same")
 
@@ -239,6 +262,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def _parameters(args: Namespace) -> dict[str, str]:
     return dict(pair.split("=", 1) for pair in args.param)
 

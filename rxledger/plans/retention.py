@@ -6,6 +6,8 @@ store's version files alone, and is for the owner's retention tool to remove.
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime, timedelta
 from functools import reduce
 
 import pyarrow as pa
@@ -13,12 +15,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxledger.sources.store import TableStore
-from rxledger.tables import LEDGER, Table
+from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, SNAPSHOTS, Table
+
+log = logging.getLogger(__name__)
 
 # Below a table's folder, the path of a data file that the store had Spark write.
 _OWN_FILE = r"/write=w[0-9a-f]{32}[^/]*/(?:\w+=[^/]+/)?part-\d+-[0-9a-f-]{36}[^/]*\.parquet$"
 
 
+class Sweeper:
+    """Mark and sweep for a job that goes on for many run days while others read its tables.
+
+    A folder is marked when it is first found unused. A reader can only have begun on it before
+    that, so once it has been marked for as long as a read may take, it is safe to remove.
+    """
+
+    def __init__(self, store: TableStore):
+        self._store = store
+        self._marks: dict[str, datetime] = {}
+
+    def sweep(self, now: datetime, grace: timedelta) -> int:
+        """Remove the job's own writes that have been unused for ``grace``; return their bytes."""
+        earlier, self._marks, freed = self._marks, {}, 0
+        for table in (CLEAN, SNAPSHOTS, CHANGES, KPIS):
+            marks = {path: earlier.get(path, now) for path in self._store.unused_folders(table)}
+            recent = {path for path, marked_at in marks.items() if now - marked_at < grace}
+            freed += self._store.expire(table, spared=recent)
+            self._marks |= marks
+        log.info("freed %d bytes of replaced rows", freed)
+        return freed
+
+
 def expire_replaced(store: TableStore) -> DataFrame:
     """Fold patches into the ledger's tables, and remove what ``store`` wrote and no longer needs.
 

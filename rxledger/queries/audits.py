@@ -11,7 +11,13 @@ from rxledger.operators import feed_quality, ledger_quality
 from rxledger.operators.constraints import constraint_report
 from rxledger.operators.records import normalize, page_records
 from rxledger.plans.curate import quarantine
-from rxledger.queries.inputs import keyed_archive, raw_pages, read_input, scratch_store
+from rxledger.queries.inputs import (
+    keyed_archive,
+    loadable_pages,
+    raw_pages,
+    read_input,
+    scratch_store,
+)
 from rxledger.tables import CHANGES, CLEAN, KPIS, LEDGER, RAW, RESPONSES, SNAPSHOTS, Table
 
 # Normalized records on their way into the clean table, before their keys are made unique.
@@ -21,7 +27,7 @@ PENDING_BATCH = Table("pending_batch", CLEAN.columns, CLEAN.key, required=("reco
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables and the raw log's records, checked for repeated keys and missing values."""
     reports = [constraint_report(read_input(spark, data_dir, table), table) for table in LEDGER]
-    pending = normalize(page_records(raw_pages(spark, data_dir)))
+    pending = normalize(page_records(loadable_pages(spark, data_dir)))
     return reduce(DataFrame.union, [*reports, constraint_report(pending, PENDING_BATCH)])
 
 
@@ -54,7 +60,7 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vanished_active_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortages that still count as active although the feed no longer lists them."""
     clean = read_input(spark, data_dir, CLEAN)
-    return ledger_quality.vanished_active(clean, raw_pages(spark, data_dir))
+    return ledger_quality.vanished_active(clean, loadable_pages(spark, data_dir))
 
 
 def fingerprint_integrity(spark: SparkSession, data_dir: str) -> DataFrame:

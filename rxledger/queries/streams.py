@@ -6,14 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.operators.days import distinct_days
-from rxledger.operators.records import archive_records
+from rxledger.operators.records import archive_records, page_records
 from rxledger.plans.daily import summarize_runs
+from rxledger.plans.fetch import ingest
 from rxledger.plans.increments import age_histogram
-from rxledger.queries.inputs import archive, loadable_pages, read_input, scratch_store
+from rxledger.queries.inputs import (
+    archive,
+    loadable_pages,
+    read_input,
+    recorded_feed,
+    scratch_store,
+)
 from rxledger.sources.store import TableStore
-from rxledger.streaming import landing, ledger, monitor, notices
+from rxledger.streaming import landing, ledger, monitor, notices, release
+from rxledger.streaming.batches import run_streams
 from rxledger.streaming.replay import Replay
-from rxledger.tables import ARCHIVE, CHANGES, CLEAN, KPIS, RESPONSES, SAVED_FILTERS, SNAPSHOTS
+from rxledger.tables import ARCHIVE, CHANGES, CLEAN, KPIS, RAW, RESPONSES, SAVED_FILTERS, SNAPSHOTS
 
 
 def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +32,21 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.response_outcomes(store)
 
 
+def stream_released_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that alerts may act on: the raw log's, and the recorded fetch's if whole."""
+    store = scratch_store(spark, data_dir, RAW)
+    jobs = release.watch_raw_log(store, f"{store.root}/checkpoint")
+    run_streams(jobs)
+    ingest(store, recorded_feed(data_dir), max_records=None)
+    run_streams(jobs)
+    return store.read(release.RELEASED).drop("page_id")
+
+
 def stream_clean_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table after a stream of raw pages that arrive out of order."""
     store = scratch_store(spark, data_dir, CLEAN)
     replay = Replay.shuffled(loadable_pages(spark, data_dir), "id")
-    replay.play(ledger.maintain_clean(replay.stream, store, replay.checkpoint))
+    replay.play(ledger.maintain_clean(page_records(replay.stream), store, replay.checkpoint))
     return store.read(CLEAN)
 
 

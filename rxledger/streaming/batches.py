@@ -1,8 +1,9 @@
-"""Handing micro-batches to code that must act on each row exactly once."""
+"""Running streams, and handing their batches to code that must act on each row exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,24 @@ BatchTag = tuple[str, int]
 Handler = Callable[[DataFrame, BatchTag], None]
 
 
+def run_streams(jobs: Sequence[DataStreamWriter], every: str | None = None) -> None:
+    """Let the jobs catch up one after the other, or run all of them ``every`` so often.
+
+    When one of them fails or is stopped, so are the others, and the failure is raised.
+    """
+    if every is None:
+        for job in jobs:
+            job.trigger(availableNow=True).start().awaitTermination()
+        return
+    with ExitStack() as stopping:
+        running = []
+        for job in jobs:
+            running.append(job.trigger(processingTime=every).start())
+            stopping.callback(running[-1].stop)
+        while running and not any(query.awaitTermination(1) for query in running):
+            pass
+
+
 def for_batches(rows: DataFrame, checkpoint: str, handle: Handler) -> DataStreamWriter:
     """Call ``handle`` with every batch and its tag."""
 

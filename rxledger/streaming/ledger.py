@@ -5,16 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.functions.dates import is_one_of, utc_now
-from rxledger.operators.records import page_records, winning_records
+from rxledger.operators.records import winning_records
 from rxledger.plans.backfill import last_fetches, still_waiting
 from rxledger.plans.increments import Increment, index_clean, release_batch
+from rxledger.plans.retention import Sweeper
 from rxledger.sources.files import Files
 from rxledger.sources.journal import FetchJournal
 from rxledger.sources.parquet import conform
@@ -22,18 +23,18 @@ from rxledger.sources.store import TableStore
 from rxledger.tables import CLEAN, RAW
 
 
-def maintain_clean(pages: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
+def maintain_clean(records: DataFrame, store: TableStore, checkpoint: str) -> DataStreamWriter:
     """Upsert each key's last streamed record into the clean table.
 
     The stream's state holds that record, so a late page cannot overwrite a newer one. A batch
-    writes only its own keys and does not read the table. It makes no history, and so loads every
-    page that it is given without waiting for a fetch to be whole.
+    writes only its own keys and does not read the table. Every record that it is given is loaded;
+    ``release`` gives it those of whole fetches only.
     """
 
     def load(winners: DataFrame, _: int) -> None:
         store.upsert(CLEAN, winners.withColumn("ingested_at", F.col("fetched_at")))
 
-    job = winning_records(page_records(pages)).writeStream.outputMode("update")
+    job = winning_records(records).writeStream.outputMode("update")
     return job.foreachBatch(load).option("checkpointLocation", checkpoint)
 
 
@@ -44,6 +45,7 @@ def maintain_daily_runs(
     clock: Callable[[], datetime] = utc_now,
     all_waiting: bool = False,
     since: date = date.min,
+    expire_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep the clean, snapshot, change and KPI tables equal to a backfill of the pages so far.
 
@@ -51,9 +53,11 @@ def maintain_daily_runs(
     ``plans.increments`` for what it costs. The pages of a fetch in the store's journal are loaded
     together, once it is whole. Runs before ``since`` are left out. As in a backfill, so are those
     older than the clean table that the stream started from, unless they are ``all_waiting``.
+
+    With ``expire_after``, a batch frees what this job wrote and superseded at least that long ago.
     """
     journal, index = FetchJournal(store), stream_index(store, checkpoint)
-    files = Files(store.spark, checkpoint)
+    files, sweeper = Files(store.spark, checkpoint), Sweeper(store)
 
     def progress_file(number: int) -> str:
         return f"{index.root}/progress/{number}.json"
@@ -72,6 +76,8 @@ def maintain_daily_runs(
                 progress = _Progress(progress.indexed_at, increment.runs)
             files.create_text(progress_file(number + 1), progress.dumps())
         release_batch(index)
+        if expire_after is not None:
+            sweeper.sweep(clock(), expire_after)
 
     job = journal.with_completions(conform(pages, RAW)).writeStream
     return job.foreachBatch(process).option("checkpointLocation", checkpoint)

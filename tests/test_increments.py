@@ -1,12 +1,12 @@
 """A batch of the daily stream costs its own keys, and the tables still equal a backfill's."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
 from rxledger.plans import backfill
-from rxledger.plans.retention import expire_replaced
+from rxledger.plans.retention import Sweeper, expire_replaced
 from rxledger.sources import store as stores
 from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
@@ -114,3 +114,34 @@ def test_late_days_withdrawn_changes_and_a_crash_still_equal_a_backfill(spark, s
     assert not [row for row in expected[CHANGES.name] if "RESOLVED" in row]
     assert all(live == held for _, live, held, _ in rows_of(expire_replaced(store)))
     assert ledger_state(store) == expected
+
+
+def test_a_long_running_stream_frees_the_copies_that_it_superseded(spark, store, tmp_path):
+    pages = [listing(day, day) for day in (1, 2, 3)]
+    replay = in_batches(spark, *([page] for page in pages))
+    job = maintain_daily_runs(replay.stream, store, replay.checkpoint, expire_after=timedelta(0))
+    replay.play(job)
+    assert store.held_rows(CLEAN).count() == KEYS
+    assert ledger_state(store) == backfilled(spark, tmp_path, pages)
+
+
+def test_a_sweep_spares_recent_readers_held_versions_and_earlier_jobs(spark, store):
+    def load(job, key):
+        row = {"shortage_key": key, "record_hash": "h", "ingested_at": NOW}
+        return job.replace(CLEAN, frame(spark, CLEAN, [row])).rows
+
+    def stored_after_sweep(hours):
+        sweeper.sweep(NOW + timedelta(hours=hours), grace=timedelta(hours=2))
+        return "".join(key for (key,) in rows_of(store.held_rows(CLEAN), "shortage_key"))
+
+    sweeper = Sweeper(store)
+    load(TableStore(spark, store.root), "a")
+    being_read = load(store, "b")
+    load(store, "c")
+    store.hold(CLEAN, "report")
+    load(store, "d")
+    assert stored_after_sweep(0) == "abcd"
+    load(store, "e")
+    assert stored_after_sweep(1) == "abcde" and being_read.count() == 1
+    assert stored_after_sweep(2) == "acde"
+    assert stored_after_sweep(3) == "ace"

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rxledger.operators.records import archive_records
+from rxledger.operators.records import archive_records, page_records
 from rxledger.queries.sql import load_sql
 from rxledger.sources.parquet import read_table
 from rxledger.sources.store import TableStore
@@ -88,7 +88,7 @@ def test_the_raw_log_can_be_followed_as_a_stream(spark, store, tmp_path):
     responses = frame(spark, RESPONSES, answers)
     replay = Replay(responses, responses["response_id"])
     land = landing.land_responses(replay.stream, store, replay.checkpoint)
-    load = ledger.maintain_clean(store.stream(RAW), store, str(tmp_path / "checkpoint"))
+    load = ledger.maintain_clean(page_records(store.stream(RAW)), store, f"{tmp_path}/checkpoint")
     for _ in answers:
         replay.play(land, batches=1)
         load.trigger(availableNow=True).start().awaitTermination()
