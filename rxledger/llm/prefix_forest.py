@@ -7,13 +7,13 @@ that each shorter prefix adds. It stops when a vector nearer than its k-th best
 have been met (Aumüller et al., 2019), so recall does not fall as the table grows.
 
 The arrays are cut into segments by id, and queries visit them in blocks. A first, shallow ascent
-tells every query how near its neighbours are at least; in the second, all segments start from that
-bound, so one that holds no neighbour is left after a binary search.
+of a few trees tells every query how near its neighbours are at least; in the second, all segments
+start from that bound, so one that holds no neighbour is left after a binary search.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from rxledger.scratch import materialize
 
 # A key is a tree's number in one byte, followed by a hash string.
 _HASH_BITS = 56
-_FIRST_ASCENT_RECALL = 0.3
+_FIRST_ASCENT_TREES, _FIRST_ASCENT_RECALL = 24, 0.3
 _HASHED_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 21
 _ENTRIES_AT_ONCE = 1 << 16
@@ -48,8 +48,8 @@ class Forest:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.trees <= 256 or min(self.segment_rows, self.block_rows) < 1:
-            raise ValueError("a forest has 1 to 256 trees, and segments and blocks need rows")
+        if not 1 <= self.trees <= 255 or min(self.segment_rows, self.block_rows) < 1:
+            raise ValueError("a forest has 1 to 255 trees, and segments and blocks need rows")
 
     def hyperplanes(self, dimension: int) -> np.ndarray:
         """One column per bit of every tree, the same in all segments."""
@@ -82,9 +82,9 @@ def nearest_neighbours(
     blocks = max(-(-asking.count() // forest.block_rows), 1)
     held = indexed.withColumns({"segment": _one_of(segments), "block": _each_of(blocks)})
 
-    def ascend(bounded: DataFrame, wanted: float) -> DataFrame:
+    def ascend(bounded: DataFrame, shape: Forest, wanted: float) -> DataFrame:
         def search_segment(rows: pa.Table, visitors: pa.Table) -> pa.Table:
-            return _search_segment(rows, visitors, forest, k, wanted)
+            return _search_segment(rows, visitors, shape, k, wanted)
 
         visiting = bounded.withColumns({"segment": _each_of(segments), "block": _one_of(blocks)})
         tiles = held.groupBy("segment", "block").cogroup(visiting.groupBy("segment", "block"))
@@ -93,23 +93,34 @@ def nearest_neighbours(
         rank = F.row_number().over(nearest_first).alias("rank")
         return found.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
-    first = ascend(asking.withColumn("bound", F.lit(None).cast("double")), _FIRST_ASCENT_RECALL)
+    few = replace(forest, trees=min(forest.trees, _FIRST_ASCENT_TREES))
+    first = ascend(asking.selectExpr("*", "double(NULL) AS bound"), few, _FIRST_ASCENT_RECALL)
     bounds = first.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS bound")
-    return ascend(asking.join(materialize(bounds, "bounds"), "vec_id", "left"), recall)
+    return ascend(asking.join(materialize(bounds, "bounds"), "vec_id", "left"), forest, recall)
 
 
 class Segment:
-    """The trees over some unit vectors. Equal vectors are one leaf, which lists their ids."""
+    """The trees over some unit vectors. Equal vectors are one leaf, which lists their ids.
+
+    A directory has the place in the sorted arrays of every short prefix, about one for each leaf.
+    It answers the upper levels of an ascent at once, and leaves a few steps to a binary search.
+    """
 
     def __init__(self, ids: np.ndarray, units: np.ndarray, forest: Forest):
         self._planes, self._trees = forest.hyperplanes(units.shape[1]), forest.trees
         _, first, leaf_of, copies = np.unique_all(units.view(f"V{units[0].nbytes}").ravel())
         self._leaves = units[first]
+        self._rough_leaves = self._leaves.astype(np.float32)
         self._ids, self._id_bounds = ids[np.lexsort((ids, leaf_of))], bounds_of(copies)
         keys = np.ascontiguousarray(self._hash(self._leaves).T)
         order = np.argsort(keys, axis=1)
         self._keys = np.take_along_axis(keys, order, axis=1).ravel()
         self._leaf_at = order.astype(np.int32).ravel()
+        listed_bits = len(first).bit_length()
+        self._unlisted_bits = np.uint64(_HASH_BITS - listed_bits)
+        prefixes = (self._keys >> self._unlisted_bits).view(np.int64)
+        sizes = np.bincount(prefixes, minlength=self._trees << listed_bits)
+        self._directory = bounds_of(sizes).astype(np.int32)
         self.scored_pairs = 0
 
     def search(
@@ -133,6 +144,7 @@ class Segment:
             ends = np.hstack([low[climbing], wider_high])
             low[climbing], high[climbing] = wider_low, wider_high
             asker, leaf = self._meet(met, climbing, starts, ends)
+            asker, leaf = self._screen(units, asker, leaf, bounds)
             scores = self._cosines(units, asker, leaf)
 
             near = scores >= bounds[asker]
@@ -162,11 +174,21 @@ class Segment:
 
     def _prefix_ranges(self, keys: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         free = ((1 << (_HASH_BITS - depth)) - 1).astype(np.uint64)[:, None]
-        return self._find(keys & ~free), self._find(keys | free, "right")
-
-    def _find(self, keys: np.ndarray, side: str = "left") -> np.ndarray:
-        # Going tree by tree keeps the array that is being searched in the cache.
-        return np.searchsorted(self._keys, np.ascontiguousarray(keys.T), side).T
+        return self._find(keys & ~free), self._find((keys | free) + np.uint64(1))
+
+    def _find(self, keys: np.ndarray) -> np.ndarray:
+        """For each key, the first place in the sorted arrays that holds no smaller one."""
+        wanted = keys.ravel()
+        prefixes = wanted >> self._unlisted_bits
+        low = self._directory.take(prefixes.view(np.int64))
+        longer = np.flatnonzero(prefixes << self._unlisted_bits != wanted)
+        high = self._directory.take(prefixes[longer].view(np.int64) + 1)
+        while (unsettled := low[longer] < high).any():
+            longer, high = longer[unsettled], high[unsettled]
+            middle = low[longer] + (high - low[longer]) // 2
+            smaller = self._keys[middle] < wanted[longer]
+            low[longer[smaller]], high = middle[smaller] + 1, np.where(smaller, high, middle)
+        return low.reshape(keys.shape)
 
     def _miss_chance(self, cosines: np.ndarray, depth: np.ndarray) -> np.ndarray:
         """How likely a vector that is so near shares ``depth`` bits with its query in no tree."""
@@ -187,15 +209,26 @@ class Segment:
             met[fresh[-1]] = True
         return np.divmod(np.concatenate(fresh), len(self._leaves))
 
+    def _screen(
+        self, units: np.ndarray, asker: np.ndarray, leaf: np.ndarray, bounds: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that reach their bound in single precision, given its worst rounding error."""
+        rough, scores = units.astype(np.float32), np.empty(len(asker), np.float32)
+        for some in _pair_slices(len(asker), units.shape[1]):
+            sides = self._rough_leaves.take(leaf[some], axis=0), rough.take(asker[some], axis=0)
+            np.einsum("ij,ij->i", *sides, out=scores[some])
+        self.scored_pairs += len(asker)
+        error = (units.shape[1] + 2) * float(np.finfo(np.float32).eps)
+        possible = scores >= (bounds - error)[asker]
+        return asker[possible], leaf[possible]
+
     def _cosines(self, units: np.ndarray, asker: np.ndarray, leaf: np.ndarray) -> np.ndarray:
         # A matrix product rounds by position, and would score copies in two segments differently.
-        scores, step = np.empty(len(asker)), max(_ENTRIES_AT_ONCE // units.shape[1], 1)
-        for start in range(0, len(asker), step):
-            some = slice(start, start + step)
+        scores = np.empty(len(asker))
+        for some in _pair_slices(len(asker), units.shape[1]):
             products = self._leaves.take(leaf[some], axis=0)
             products *= units.take(asker[some], axis=0)
             products.sum(axis=1, out=scores[some])
-        self.scored_pairs += len(asker)
         return scores
 
     def _members(
@@ -214,6 +247,11 @@ def unit_length(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.sqrt((scaled * scaled).sum(axis=1, keepdims=True))
 
 
+def _pair_slices(pairs: int, dimension: int) -> list[slice]:
+    step = max(_ENTRIES_AT_ONCE // dimension, 1)
+    return [slice(start, start + step) for start in range(0, pairs, step)]
+
+
 def _directions(embeddings: DataFrame) -> DataFrame:
     rows = finite_vectors(embeddings).where(F.isnotnull("vec_id"))
     pointing = rows.where(F.exists("vector", lambda entry: entry != 0))

@@ -59,6 +59,28 @@ def test_clustered_vectors_are_found_by_scoring_few():
     assert segment.scored_pairs < 0.01 * 80 * 8000
 
 
+@pytest.mark.parametrize("trees, rows, spread", [(1, 1, 1), (255, 40, 1), (8, 3000, 0.01)])
+def test_the_directory_finds_the_ranges_that_a_plain_binary_search_does(trees, rows, spread):
+    units = unit_length(1 + spread * np.random.default_rng(4).normal(size=(rows + 20, 5)))
+    segment = Segment(np.arange(rows), units[:rows], Forest(trees))
+    keys = segment._hash(units[rows - 1 :])
+    for depth in range(57):
+        free = np.uint64((1 << (56 - depth)) - 1)
+        low, high = segment._prefix_ranges(keys, np.full(len(keys), depth))
+        assert (low == np.searchsorted(segment._keys, keys & ~free)).all()
+        assert (high == np.searchsorted(segment._keys, keys | free, "right")).all()
+
+
+def test_cosines_that_single_precision_cannot_tell_apart_are_ranked_exactly():
+    chance = np.random.default_rng(5)
+    units = unit_length(chance.normal(size=300) + 1e-9 * chance.normal(size=(500, 300)))
+    queries = unit_length(chance.normal(size=(10, 300)))
+    exact = np.array([(units * query).sum(axis=1) for query in queries])
+    segment, fifth_best = Segment(np.arange(500), units, Forest(8)), np.sort(exact)[:, -5]
+    _, found, _ = segment.search(np.full(10, -1), queries, fifth_best, 5, 1.0)
+    assert found.tolist() == np.argsort(-exact)[:, :5].ravel().tolist()
+
+
 def test_copies_tie_and_the_smaller_ids_win(spark):
     vectors = dict(enumerate(np.random.default_rng(3).normal(size=(300, 6)).tolist()))
     vectors |= dict.fromkeys(range(0, 300, 3), vectors[0])
