@@ -62,6 +62,13 @@ _PROOF = """transform(siblings, run -> struct(run.position, lower(hex(
 )) AS siblings))"""
 _LEAF = """IF(size(siblings) = 0, root,
     substr(ancestors[siblings[0].parent_id].children, 32 * siblings[0].position + 1, 32))"""
+# Were any text taken as siblings, a document that quotes a hash could pose as that hash's parent.
+_FOLDED_PROOF = r"""aggregate(proof, presented, (folded, run) -> IF(
+    run.siblings RLIKE r'\A(?:[0-9a-f]{64})*+\z'
+        AND run.position BETWEEN 0 AND length(run.siblings) DIV 64,
+    sha2(overlay(run.siblings PLACING folded FROM 64 * run.position + 1 FOR 0), 256),
+    NULL
+))"""
 
 
 def leaf_hashes(docs: DataFrame, fields: Sequence[str] = LEAF_FIELDS) -> DataFrame:
@@ -155,6 +162,22 @@ def prove(
     )
 
 
+def verify(
+    proofs: DataFrame, docs: DataFrame, root: str, fields: Sequence[str] = LEAF_FIELDS
+) -> DataFrame:
+    """Each ``doc_id``, and whether it is ``verified`` to lie under a trusted, hexadecimal ``root``.
+
+    This is for whoever gets some of the documents with their rows of ``prove``, but no manifest.
+    Only ``doc_id`` and ``proof`` are read of those, and they need not be trusted. A document whose
+    proof is missing, null or malformed is not verified; of several proofs, one that holds is
+    enough. Odd documents are read as in ``build_manifest``.
+    """
+    present = leaf_hashes(docs, fields).select("doc_id", _hex("hash").alias("presented"))
+    offered = present.join(proofs.select("doc_id", "proof"), "doc_id", "left")
+    holds = F.expr(_FOLDED_PROOF).eqNullSafe(root.lower())
+    return offered.groupBy("doc_id").agg(F.bool_or(holds).alias("verified"))
+
+
 def _leaf_nodes(hashed: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each leaf's ``index`` among the ``width`` of its source, whose first place is the ``tree``.
 

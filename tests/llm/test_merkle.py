@@ -103,6 +103,30 @@ def test_a_stored_manifest_tells_of_lost_added_and_moved_documents(spark, tmp_pa
     ]
 
 
+def test_a_recipient_needs_only_the_root_and_accepts_no_forged_proof(spark):
+    # Made up for the test: a sealed text quotes the hash of a document that was never sealed.
+    forged, start = (7000, "a", "en", 1, "forged"), "4:90001:a2:en1:1108:"
+    padding = "." * (64 - len(start))
+    quoting = (9000, "a", "en", 1, padding + leaf_of(forged))
+    sealed = [*documents({"a": 20, None: 1}), quoting]
+    honest = plain_proofs(sealed, sealed)
+    root, paths = honest[0][3], {row[0]: row[4] for row in honest}
+    paths[7000] = [(1, start + padding), *paths[9000]]
+    assert fold(leaf_of(forged), paths[7000]) == root
+
+    unproven, edited, misplaced, *sound = sealed
+    del paths[unproven[0]]
+    paths[misplaced[0]] = [(2**31 - 1, ""), (None, None)]
+    offered = [*paths.items(), (sound[0][0], None), (None, [])]
+    ddl = "doc_id long, proof array<struct<position int, siblings string>>"
+    proofs = spark.createDataFrame(offered, ddl).selectExpr("*", "true AS verified", "1 presented")
+    docs = table(spark, DOCUMENTS, [unproven, (*edited[:4], "edited"), misplaced, forged, *sound])
+    rejected = [(row[0], False) for row in (unproven, edited, misplaced, forged)]
+    expected = sorted(rejected + [(row[0], True) for row in sound])
+    assert rows_of(merkle.verify(proofs, docs, root)) == expected
+    assert merkle.verify(proofs, docs.limit(0), root).isEmpty()
+
+
 def test_repeated_rows_long_texts_and_clashing_columns(spark):
     rows = [(1, "a", None, None, "é" * 3_000_000), (2, "a", "en", 1, "y")]
     odd = table(spark, DOCUMENTS, [*rows, rows[1], (2, "b", "en", 1, "x"), (None, "a", "", 0, "")])
