@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxledger.llm.arrays import bounds_of
@@ -70,6 +70,41 @@ def fit(vectors: DataFrame, components: int) -> Whitener:
     return Whitener(found, *leading_eigenpairs(found.covariance, components))
 
 
+def refit(whitener: Whitener, vectors: DataFrame, components: int) -> Whitener:
+    """The fit to the whitener's rows and ``vectors`` together. Only the latter are read.
+
+    Vectors of another length than the whitener's are left out, unless it was fitted to nothing.
+    """
+    old = whitener.moments
+    if not len(old.origin):
+        return fit(vectors, components)
+    new = moments(vectors, len(old.origin))
+    count, shift = old.count + new.count, (new.origin - old.origin) + (new.offset - old.offset)
+    share, rest = new.count / count, old.count / count
+    within = rest * old.covariance + share * new.covariance
+    covariance = within + share * rest * np.outer(shift, shift)
+    joint = Moments(count, old.origin, old.offset + share * shift, covariance)
+    return Whitener(joint, *leading_eigenpairs(covariance, components))
+
+
+def save(spark: SparkSession, whitener: Whitener, folder: str) -> None:
+    """Write a row per dimension to a new ``folder``, so that later vectors are whitened alike."""
+    count, origin, offset, covariance = whitener.moments
+    rows = np.column_stack([origin, offset, covariance, whitener.components])
+    lines = pa.array([np.append(count, whitener.eigenvalues), *rows], pa.list_(pa.float64()))
+    numbered = pa.table({"line": np.arange(len(lines)), "numbers": lines})
+    spark.createDataFrame(numbered).write.parquet(folder)
+
+
+def load(spark: SparkSession, folder: str) -> Whitener:
+    """Exactly the whitener that ``save`` wrote."""
+    lines = spark.read.parquet(folder).toArrow().sort_by("line")["numbers"].combine_chunks()
+    (count, *eigenvalues), size = lines[0].as_py(), len(lines) - 1
+    rows = as_matrix(lines, np.arange(1, size + 1), 2 + size + len(eigenvalues))
+    found = Moments(int(count), rows[:, 0], rows[:, 1], rows[:, 2 : 2 + size])
+    return Whitener(found, np.array(eigenvalues), rows[:, 2 + size :])
+
+
 def whiten(vectors: DataFrame, whitener: Whitener) -> DataFrame:
     """Set ``whitened``, one number per component; null for a vector of another length.
 

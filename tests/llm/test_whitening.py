@@ -127,3 +127,23 @@ def test_a_vector_of_another_length_is_kept_but_not_whitened(spark):
         (3, None),
         (4, None),
     ]
+
+
+def test_a_saved_whitener_takes_in_new_batches_as_one_fit_would(spark, tmp_path):
+    chance = np.random.default_rng(7)
+    first, second = (1e6 + n + chance.normal(size=(40 * n, 5)) * [5, 4, 3, 2, n] for n in (1, 3))
+    batches = [first.tolist(), [], [*second.tolist(), [1.0], None]]
+    whitener = whitening.fit(finite_vectors(embeddings(spark, {0: [1.0]}).limit(0)), 3)
+    for number, batch in enumerate(batches):
+        whitening.save(spark, whitener, f"{tmp_path}/{number}")
+        loaded = whitening.load(spark, f"{tmp_path}/{number}")
+        np.testing.assert_equal(loaded, whitener)
+        vectors = finite_vectors(embeddings(spark, enumerate([[math.nan], *batch])))
+        whitener = whitening.refit(loaded, vectors, 3)
+
+    both = np.vstack([first, second])
+    values, basis = np.linalg.eigh(np.cov(both.T, bias=True))
+    count, origin, offset, _ = whitener.moments
+    assert count == 160 and origin + offset == pytest.approx(both.mean(axis=0), abs=1e-8)
+    assert whitener.eigenvalues == pytest.approx(values[:1:-1], rel=1e-9)
+    assert np.abs(whitener.components.T @ basis[:, :1:-1]) == pytest.approx(np.eye(3), abs=1e-8)
