@@ -68,6 +68,15 @@ def test_max_records_bounds_the_offset(store):
     assert ingest(store, live_feed(1000)).page_count == 5
 
 
+def test_a_deeply_nested_member_costs_a_live_page_no_second_try(store):
+    def get(url, timeout):
+        results = '[{"package_ndc": "]\\"[", "x": [[[1]]]}]' if url.endswith("skip=0") else "[]"
+        return 200, f'{{"extra": {"[" * 40_000}{"]" * 40_000}, "results": {results}}}'
+
+    landing = ingest(store, HttpFeed("https://feed.invalid/", pause_seconds=0, get=get))
+    assert landed(landing) == [(0, 1), (100, 0)] and not landing.feed_died
+
+
 def test_reaching_max_records_is_reported(store, caplog):
     assert not ingest(store, live_feed(400)).capped and "max_records" not in caplog.text
     assert ingest(store, live_feed(401)).capped and "max_records=500" in caplog.text
