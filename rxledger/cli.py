@@ -65,10 +65,9 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
         datetime.combine(as_of, now.time()),
         max_records=args.max_records or None,
         scope=args.scope,
-        baseline=args.baseline,
-        new_fallback=not args.no_new_fallback,
         stop_after=args.stop_after,
         resume=args.resume,
+        **_history_options(args),
     )
     return daily.summarize_runs(store, [as_of])
 
@@ -76,14 +75,20 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 def catch_up(spark: SparkSession, args: Namespace) -> DataFrame:
     """Process the runs that wait in the raw log."""
     store = TableStore(spark, args.store)
-    return daily.summarize_runs(store, backfill.backfill(store, utc_now(), args.since))
+    days = backfill.backfill(store, utc_now(), args.since, **_history_options(args))
+    return daily.summarize_runs(store, days)
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Process pages as they land in the raw log. This takes the place of run and catch-up."""
     store = TableStore(spark, args.store)
     job = maintain_daily_runs(
-        store.stream(RAW), store, args.checkpoint, since=args.since, expire_after=args.expire_after
+        store.stream(RAW),
+        store,
+        args.checkpoint,
+        since=args.since,
+        expire_after=args.expire_after,
+        **_history_options(args),
     )
     run_streams([job], args.every)
 
@@ -175,6 +180,10 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--output", help="new folder to write the whole result to")
         sub.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
+    def add_history_options(sub: ArgumentParser) -> None:
+        sub.add_argument("--baseline", choices=daily.BASELINES, default="yesterday")
+        sub.add_argument("--no-new-fallback", action="store_true", help="report 0 on a quiet day")
+
     def add_stream_options(sub: ArgumentParser) -> None:
         sub.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
         sub.add_argument("--every", help="such as '10 minutes'; by default, stop when caught up")
@@ -192,8 +201,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--max-records", type=int, default=DEFAULT_MAX_RECORDS, help="0 for all")
     sub.add_argument("--connections", type=int, default=1, help="tasks that read the live feed")
     sub.add_argument("--scope", choices=daily.SCOPES, default="run")
-    sub.add_argument("--baseline", choices=daily.BASELINES, default="yesterday")
-    sub.add_argument("--no-new-fallback", action="store_true", help="report 0 on a quiet day")
+    add_history_options(sub)
     sub.add_argument("--stop-after", choices=daily.STAGES, default=daily.STAGES[-1])
     sub.add_argument("--resume", action="store_true", help="continue the newest fetch")
 
@@ -206,6 +214,7 @@ def build_parser() -> ArgumentParser:
 
     sub = add(catch_up)
     sub.add_argument("--since", type=date.fromisoformat, required=True, help="first waiting day")
+    add_history_options(sub)
 
     sub = add(follow)
     sub.add_argument("--since", type=date.fromisoformat, required=True, help="first waiting day")
@@ -215,6 +224,7 @@ def build_parser() -> ArgumentParser:
         metavar="HOURS",
         help="free this job's superseded writes after so long; no read may take longer",
     )
+    add_history_options(sub)
     add_stream_options(sub)
 
     sub = add(watch)
@@ -262,6 +272,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
+def _history_options(args: Namespace) -> dict[str, object]:
+    return {"baseline": args.baseline, "new_fallback": not args.no_new_fallback}
+
+
 def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 

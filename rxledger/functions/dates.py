@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
@@ -76,6 +76,11 @@ def day_array(days: Iterable[date]) -> Column:
     return array_constant((day.isoformat() for day in days), "date")
 
 
+def day_map(pairs: Mapping[date, date]) -> Column:
+    """A map constant from days to days."""
+    return F.map_from_arrays(day_array(pairs), day_array(pairs.values()))
+
+
 def is_one_of(column: str, days: Iterable[date]) -> Column:
     """A filter on a date column that Spark can use to prune partitions."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))

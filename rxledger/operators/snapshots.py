@@ -5,13 +5,13 @@ A key has at most one row per day, so the windows over one key are bounded by th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import is_one_of
+from rxledger.functions.dates import day_map, is_one_of
 from rxledger.functions.status import change_type
 from rxledger.operators.days import with_eves
 
@@ -64,6 +64,13 @@ def changes_since_yesterday(snapshots: DataFrame, days: Sequence[date]) -> DataF
     return changes.where(is_one_of("change_date", days))
 
 
+def changes_since_baselines(snapshots: DataFrame, baselines: Mapping[date, date]) -> DataFrame:
+    """The change-log rows of many days, each against its baseline. No day may lie between them."""
+    relevant = snapshots.where(is_one_of("snapshot_date", {*baselines, *baselines.values()}))
+    dated = relevant.withColumn("baseline_date", day_map(baselines)[F.col("snapshot_date")])
+    return _changes(dated).where(is_one_of("change_date", baselines))
+
+
 def changes_since_previous(snapshots: DataFrame) -> DataFrame:
     """The changes of each snapshot against the one taken before it, however long ago that was."""
     dated = snapshots.join(F.broadcast(snapshot_calendar(snapshots)), "snapshot_date")

@@ -7,13 +7,13 @@ and KPIs of all those days follow from it without replaying the days one by one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_array, is_one_of
+from rxledger.functions.dates import day_array, day_map, is_one_of
 from rxledger.functions.status import NEW, change_type
 from rxledger.operators.days import ONE_DAY, expand_ranges
 
@@ -56,14 +56,15 @@ def stray_snapshots(timeline: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def changes_against_stored(
-    timeline: DataFrame, days: Sequence[date], strays: DataFrame, baselines: DataFrame
+    timeline: DataFrame, baselines: Mapping[date, date], strays: DataFrame, others: DataFrame
 ) -> DataFrame:
-    """The change log of the run ``days``, given the stored snapshot rows that the runs leave.
+    """The change log of the run days, each against its day in ``baselines``.
 
-    Between runs on consecutive days the timeline knows what changed. Only the rows whose day before
-    is not in the timeline are compared with ``strays`` and with the ``baselines`` of other days.
+    From one run to the next, the timeline knows what changed. Only rows whose baseline it lacks are
+    compared with stored snapshots: the runs' ``strays``, and the ``others`` of days without a run.
     """
-    fresh_starts = _fresh_starts(days)
+    days = sorted(baselines)
+    fresh_starts = [day for day in days if baselines[day] not in baselines]
     followed = timeline.where(~is_one_of("valid_from", fresh_starts))
     followed = followed.withColumn("snapshot_date", F.col("valid_from"))
     is_new = F.col("change_type") == NEW
@@ -71,11 +72,12 @@ def changes_against_stored(
     daily = expand_ranges(timeline, days, "snapshot_date")
     for rows in (daily.where(is_one_of("snapshot_date", fresh_starts)), followed.where(is_new)):
         unsettled = unsettled.union(rows.select(*strays.columns))
-    eves = baselines.union(strays).selectExpr(
-        "date_add(snapshot_date, 1) AS snapshot_date",
+    next_run = day_map({baseline: day for day, baseline in baselines.items()})
+    eves = others.union(strays).select(
+        next_run[F.col("snapshot_date")].alias("snapshot_date"),
         "shortage_key",
-        "record_hash AS old_hash",
-        "status AS old_status",
+        F.col("record_hash").alias("old_hash"),
+        F.col("status").alias("old_status"),
     )
     compared = unsettled.join(eves, ["snapshot_date", "shortage_key"], "left").withColumn(
         "change_type", change_type(F.col("old_hash"), F.col("old_status"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date, datetime
 from functools import partial
 
@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import array_constant, day_array, is_one_of, within_days
 from rxledger.operators import kpis, lineage
-from rxledger.operators.days import (
-    arrange_by_day,
-    count_open_ranges,
-    distinct_days,
-    expand_ranges,
-    with_eves,
-)
+from rxledger.operators.days import arrange_by_day, count_open_ranges, distinct_days, expand_ranges
 from rxledger.operators.merge import merge_newest
 from rxledger.operators.records import (
     day_records,
@@ -37,7 +31,7 @@ from rxledger.operators.timeline import (
     with_untouched,
 )
 from rxledger.parallel import in_parallel
-from rxledger.plans.daily import store_changes, store_kpis, store_snapshots
+from rxledger.plans.daily import Baseline, baseline_days, store_changes, store_kpis, store_snapshots
 from rxledger.scratch import materialize
 from rxledger.sources.journal import FetchJournal
 from rxledger.sources.parquet import empty_table
@@ -72,13 +66,19 @@ def still_waiting(runs: Mapping[date, datetime], first_day: date) -> dict[date,
 
 
 def backfill(
-    store: TableStore, run_time: datetime, since: date | None = None, all_waiting: bool = False
+    store: TableStore,
+    run_time: datetime,
+    since: date | None = None,
+    all_waiting: bool = False,
+    baseline: Baseline = "yesterday",
+    new_fallback: bool = True,
 ) -> list[date]:
     """Process the runs that wait in the raw log, or those from ``since`` on; return their days.
 
     The tables end up as if the daily stages had run for each of those days in turn. Days before
     the clean table's last load are skipped, so a backfill can be repeated, unless ``all_waiting``
     vouches that none of the runs has been loaded. Held pages are left out and make no run day.
+    ``baseline`` and ``new_fallback`` are the daily run's options.
     """
     wanted = [day for day in store.days(RAW) if day >= since] if since else None
     pages, clean = FetchJournal(store).loadable_pages(wanted), store.read(CLEAN)
@@ -88,20 +88,27 @@ def backfill(
         waiting = is_one_of(RAW.day, days) & within_days("fetched_at", days[0], days[-1])
         loads = as_loads(day_records(page_records(pages.where(waiting))), runs)
         loads = materialize(loads.select("run_date", *CLEAN.columns), "loads")
-        replay_runs(store, clean, loads, days, run_time)
+        baselines = baseline_days(store, days, baseline)
+        replay_runs(store, clean, loads, baselines, run_time, new_fallback)
     return days
 
 
 def replay_runs(
-    store: TableStore, clean: DataFrame, loads: DataFrame, days: Sequence[date], run_time: datetime
+    store: TableStore,
+    clean: DataFrame,
+    loads: DataFrame,
+    baselines: Mapping[date, date],
+    run_time: datetime,
+    new_fallback: bool = True,
 ) -> None:
-    """Store all that the runs on the sorted ``days`` write when they start from ``clean``.
+    """Store all that the runs on the days of ``baselines`` write when they start from ``clean``.
 
     The clean table is written last, so a job that fails starts again from the same state.
     """
+    days = sorted(baselines)
     loaded = materialize(build_timeline(loads, days, clean), "timeline")
     timeline = with_untouched(loaded, clean, days[0])
-    strays, changes = _against_stored(store, timeline, days)
+    strays, changes = _against_stored(store, timeline, baselines)
 
     def take_snapshots() -> None:
         taken = expand_ranges(timeline, days, SNAPSHOTS.day).select(*strays.columns)
@@ -109,7 +116,7 @@ def replay_runs(
 
     def log_and_measure() -> None:
         logged = store_changes(store, arrange_by_day(changes, CHANGES.day), days, run_time).rows
-        figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days)
+        figures = kpis.daily_kpis(kpis.timeline_cohorts(timeline, days), logged, days, new_fallback)
         store_kpis(store, figures, days, run_time)
 
     in_parallel(store.spark, [take_snapshots, log_and_measure])
@@ -129,7 +136,8 @@ def trace_waiting_runs(store: TableStore) -> DataFrame:
     deliveries, clean = materialize(deliveries, "deliveries"), clean.select(*compared)
     if days:
         loaded = materialize(build_timeline(deliveries, days, clean), "timeline")
-        _, changes = _against_stored(store, with_untouched(loaded, clean, days[0]), days)
+        timeline = with_untouched(loaded, clean, days[0])
+        _, changes = _against_stored(store, timeline, baseline_days(store, days))
     return lineage.trace_changes(changes, deliveries)
 
 
@@ -193,9 +201,9 @@ def merge_raw_log(store: TableStore) -> Written:
 
 
 def _against_stored(
-    store: TableStore, timeline: DataFrame, days: Sequence[date]
+    store: TableStore, timeline: DataFrame, baselines: Mapping[date, date]
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored snapshot rows that the runs on ``days`` leave, and the changes of those runs."""
-    strays = stray_snapshots(timeline, store.read(SNAPSHOTS, days))
-    baselines = store.read(SNAPSHOTS, set(with_eves(days)) - set(days))
-    return strays, changes_against_stored(timeline, days, strays, baselines)
+    """The stored snapshot rows that the runs leave, and the changes of those runs."""
+    strays = stray_snapshots(timeline, store.read(SNAPSHOTS, baselines.keys()))
+    others = store.read(SNAPSHOTS, set(baselines.values()) - baselines.keys())
+    return strays, changes_against_stored(timeline, baselines, strays, others)

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Collection
 from datetime import date, datetime
 from functools import partial, reduce
+from itertools import pairwise
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
@@ -86,19 +87,26 @@ def compare_snapshots(store: TableStore, baseline_day: date, day: date) -> DataF
     return snapshots.changes_between(both_days, baseline_day, day)
 
 
+def baseline_days(
+    store: TableStore, days: Collection[date], baseline: Baseline = "yesterday"
+) -> dict[date, date]:
+    """For each run day, the day whose snapshot it is compared with.
+
+    After a skipped or held day, the baseline ``yesterday`` makes every key new, whereas
+    ``previous`` compares with the last snapshot that is stored or that one of these runs takes.
+    """
+    if baseline not in BASELINES:
+        raise ValueError(f"{baseline!r} is not one of {BASELINES}")
+    taken = sorted({*days, *store.days(SNAPSHOTS)}) if baseline == "previous" else []
+    before = {later: earlier for earlier, later in pairwise(taken)}
+    return {day: before.get(day, day - ONE_DAY) for day in days}
+
+
 def detect_changes(
     store: TableStore, as_of: date, run_time: datetime, baseline: Baseline = "yesterday"
 ) -> int:
-    """Replace the changes of ``as_of`` and return their number.
-
-    After a skipped day, the baseline ``yesterday`` makes every key new, whereas ``previous``
-    compares with the last snapshot that was taken.
-    """
-    baseline_day = as_of - ONE_DAY
-    if baseline == "previous":
-        earlier = (day for day in store.days(SNAPSHOTS) if day < as_of)
-        baseline_day = max(earlier, default=baseline_day)
-    changes = compare_snapshots(store, baseline_day, as_of)
+    """Replace the changes of ``as_of`` and return their number; see ``baseline_days``."""
+    changes = compare_snapshots(store, baseline_days(store, [as_of], baseline)[as_of], as_of)
     return store_changes(store, changes, [as_of], run_time).row_count
 
 

@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from rxledger.functions.dates import day_array, is_one_of, utc_literal
 from rxledger.functions.status import active_age
 from rxledger.operators import kpis
-from rxledger.operators.days import ONE_DAY, arrange_by_day, expand_ranges, with_eves
+from rxledger.operators.days import arrange_by_day, expand_ranges
 from rxledger.operators.merge import upsert
 from rxledger.operators.records import day_records, page_records
-from rxledger.operators.snapshots import SNAPSHOT_VALUES, changes_since_yesterday
+from rxledger.operators.snapshots import SNAPSHOT_VALUES, changes_since_baselines
 from rxledger.parallel import in_parallel
 from rxledger.plans.backfill import as_loads
-from rxledger.plans.daily import store_changes, store_snapshots
+from rxledger.plans.daily import Baseline, baseline_days, store_changes, store_snapshots
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARRIVAL_ORDER, CHANGES, CLEAN, FIELDS, KPIS, SNAPSHOTS, Table
 
@@ -101,6 +101,8 @@ class Increment:
         index: TableStore,
         known: Mapping[date, datetime],
         arrived: Mapping[date, datetime],
+        baseline: Baseline = "yesterday",
+        new_fallback: bool = True,
     ):
         self._store, self._index, self._known = store, index, known
         self._before = {table.name: index.hold(table, __name__) for table in (VERSIONS, COHORTS)}
@@ -108,6 +110,8 @@ class Increment:
         self._days = sorted(day for day in self.runs if day >= min(arrived))
         self._opened = [day for day in self._days if day not in known]
         self._amended = [day for day in self._days if day in known]
+        self._baselines = baseline_days(store, self._days, baseline)
+        self._new_fallback = new_fallback
 
     def apply(self, pages: DataFrame, indexed_at: datetime, run_time: datetime) -> None:
         """Update the index and the four derived tables. ``indexed_at`` is from ``index_clean``."""
@@ -126,8 +130,9 @@ class Increment:
             partial(self._load, records, moves, indexed_at),
         ]
         in_parallel(self._store.spark, steps)
+        cohorts = day_cohorts(self._index, self._days)
         changes = self._store.read(CHANGES, self._days)
-        rows = kpis.daily_kpis(day_cohorts(self._index, self._days), changes, self._days)
+        rows = kpis.daily_kpis(cohorts, changes, self._days, self._new_fallback)
         self._store.upsert(KPIS, rows.withColumn("created_at", utc_literal(run_time)))
 
     def _standing(
@@ -174,12 +179,10 @@ class Increment:
     def _log_changes(self, keys: DataFrame, run_time: datetime) -> None:
         """Compare all keys where a day or its baseline is new, and elsewhere the batch's own."""
         store = self._store
-        whole = [day for day in self._days if day in self._opened or day - ONE_DAY in self._opened]
-        if whole:
-            found = changes_since_yesterday(store.read(SNAPSHOTS, with_eves(whole)), whole)
-            store_changes(store, arrange_by_day(found, CHANGES.day), whole, run_time)
+        if whole := [day for day in self._days if {day, self._baselines[day]} & {*self._opened}]:
+            store_changes(store, arrange_by_day(self._compare(whole), CHANGES.day), whole, run_time)
         if days := sorted(set(self._days) - set(whole)):
-            found = changes_since_yesterday(store.read(SNAPSHOTS, with_eves(days), keys=keys), days)
+            found = self._compare(days, keys)
             logged = store.read(CHANGES, days, keys=keys).withColumnRenamed("change_type", "logged")
             compared = found.join(logged, ["change_date", "shortage_key"], "full")
             stamps = {
@@ -189,6 +192,11 @@ class Increment:
             wrong = arrange_by_day(compared.where("NOT change_type <=> logged"), CHANGES.day)
             store.upsert(CHANGES, wrong.withColumns(stamps))
 
+    def _compare(self, days: Sequence[date], keys: DataFrame | None = None) -> DataFrame:
+        baselines = {day: self._baselines[day] for day in days}
+        snapshots = self._store.read(SNAPSHOTS, {*days, *baselines.values()}, keys=keys)
+        return changes_since_baselines(snapshots, baselines)
+
     def _count(self, moves: DataFrame) -> None:
         """Store the counts that the moves change, and all those of a new day."""
         displaced = moves.where("old IS NOT NULL").select("run_date", "old.*")

@@ -125,6 +125,13 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.summarize_runs(store, backfill.backfill(store, utc_now(), all_waiting=True))
 
 
+def backfill_across_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes logged by a backfill in which a skipped or held day makes no key new."""
+    store = scratch_store(spark, data_dir, *LEDGER)
+    days = backfill.backfill(store, utc_now(), all_waiting=True, baseline="previous")
+    return store.read(CHANGES, days).select(*CHANGE_COLUMNS)
+
+
 def trace_changes_to_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that the waiting runs bring, with its raw record and the delivery before."""
     return backfill.trace_waiting_runs(store_to_read(spark, data_dir, RAW, CLEAN, SNAPSHOTS))

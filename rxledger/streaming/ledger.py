@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from rxledger.functions.dates import is_one_of, utc_now
 from rxledger.operators.records import winning_records
 from rxledger.plans.backfill import last_fetches, still_waiting
+from rxledger.plans.daily import Baseline
 from rxledger.plans.increments import Increment, index_clean, release_batch
 from rxledger.plans.retention import Sweeper
 from rxledger.sources.files import Files
@@ -45,6 +46,8 @@ def maintain_daily_runs(
     clock: Callable[[], datetime] = utc_now,
     all_waiting: bool = False,
     since: date = date.min,
+    baseline: Baseline = "yesterday",
+    new_fallback: bool = True,
     expire_after: timedelta | None = None,
 ) -> DataStreamWriter:
     """Keep the clean, snapshot, change and KPI tables equal to a backfill of the pages so far.
@@ -54,7 +57,8 @@ def maintain_daily_runs(
     together, once it is whole. Runs before ``since`` are left out. As in a backfill, so are those
     older than the clean table that the stream started from, unless they are ``all_waiting``.
 
-    With ``expire_after``, a batch frees what this job wrote and superseded at least that long ago.
+    ``baseline`` and ``new_fallback`` are the daily run's options; keep them across restarts. With
+    ``expire_after``, a batch frees what this job wrote and superseded at least that long ago.
     """
     journal, index = FetchJournal(store), stream_index(store, checkpoint)
     files, sweeper = Files(store.spark, checkpoint), Sweeper(store)
@@ -70,7 +74,7 @@ def maintain_daily_runs(
             released = journal.released_pages(batch, since)
             first_day = date.min if all_waiting else progress.indexed_at.date()
             if arrived := still_waiting(last_fetches(released), first_day):
-                increment = Increment(store, index, progress.runs, arrived)
+                increment = Increment(store, index, progress.runs, arrived, baseline, new_fallback)
                 waiting = released.where(is_one_of(RAW.day, arrived))
                 increment.apply(waiting, progress.indexed_at, clock())
                 progress = _Progress(progress.indexed_at, increment.runs)

@@ -140,6 +140,27 @@ def test_options_for_skipped_and_quiet_days(copy_of_ledger):
     assert reported == list(zip(RUN_DAYS, [5, 1, 0, 6]))
 
 
+@pytest.mark.parametrize("mode", ["batch", "stream"])
+def test_catching_up_takes_the_options_for_skipped_and_quiet_days(spark, store, mode):
+    options = {"baseline": "previous", "new_fallback": False}
+    first, second, _, third_day, fifth_day = PAGES
+    if mode == "batch":
+        for pages in ([first, second, LAST_WORD], [third_day, fifth_day]):
+            store.append(RAW, frame(spark, RAW, pages))
+            backfill.backfill(store, NOW, since=pages[0]["fetched_at"].date(), **options)
+    else:
+        # The third day comes after the fifth, and then its own baseline changes.
+        pages = frame(spark, RAW, [first, second, fifth_day, third_day, LAST_WORD])
+        replay = Replay(pages, F.expr("CASE id WHEN 4 THEN 1 WHEN 9 THEN 2 ELSE 0 END"))
+        replay.play(maintain_daily_runs(replay.stream, store, replay.checkpoint, **options))
+    later = store.read(CHANGES, RUN_DAYS[1:])
+    assert rows_of(later, "change_date", "shortage_key", "change_type") == [
+        (RUN_DAYS[2], "ndc:A", "UPDATED"),
+        (RUN_DAYS[2], "ndc:B", "UPDATED"),
+    ]
+    assert [new for _, new in rows_of(store.read(KPIS), "kpi_date", "new_shortages")] == [5, 0, 0]
+
+
 def test_a_rerun_that_undoes_the_days_only_change_clears_the_day(store, run_day):
     def listing(day, status):
         return [raw_page(1, day.isoformat(), [{"package_ndc": "A", "status": status}])]
