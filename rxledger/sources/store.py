@@ -134,6 +134,7 @@ class TableStore:
         return sorted({*adopted_days, *map(_day_of, contents.all_folders())})
 
     def buckets(self, table: Table) -> int | None:
+        """The number of buckets that the table is written in, if any."""
         return self._contents(table).buckets
 
     def stream(self, table: Table) -> DataFrame:
@@ -304,8 +305,8 @@ class TableStore:
     def expire(self, table: Table, spared: Collection[str] = ()) -> int:
         """Remove the unused folders that this very object wrote, and return the bytes freed.
 
-        Adopted files and the writes of earlier runs are never touched. DataFrames that were made
-        from superseded versions stop working.
+        Adopted files, the writes of earlier runs and ``spared`` folders are never touched.
+        DataFrames that were made from superseded versions stop working.
         """
         own = (path for path in self.unused_folders(table) if self._own_writes & {*path.split("/")})
         return sum(self._files.remove(path) for path in own if path not in spared)
