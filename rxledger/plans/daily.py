@@ -58,8 +58,11 @@ def load_pages(store: TableStore, run: DataFrame, run_time: datetime, scope: Sco
     if loaded and scope == "page":
         store.upsert(CLEAN, batch)
     elif loaded:
-        batch = in_buckets(batch, store.buckets(CLEAN))
-        store.replace(CLEAN, upsert(store.read(CLEAN), batch, CLEAN.key))
+        clean = store.read(CLEAN)
+        if buckets := store.buckets(CLEAN):
+            # A broadcast join would scan by file, and so add a file to each bucket with every load.
+            clean, batch = clean.hint("merge"), in_buckets(batch, buckets)
+        store.replace(CLEAN, upsert(clean, batch, CLEAN.key))
     log.info("loaded %d records", loaded)
     return loaded
 

@@ -57,14 +57,16 @@ def test_keys_are_checked_without_shuffling_them(bucketed):
         bucketed.replace(CLEAN, clean.union(clean.limit(1)))
 
 
-def test_a_load_shuffles_its_batch_and_no_stored_row(bucketed, tmp_path, monkeypatch):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_load_shuffles_its_batch_and_no_stored_row(spark, tmp_path, monkeypatch, broadcast_limit):
     def measure_and_write(rows, table, folder, buckets):
         placed = in_buckets(rows, buckets)
         written = len(placed.collect())
         costs[table.name] = written, metric_of(placed, "Exchange", "shuffleRecordsWritten")
         write_files(rows, table, folder, buckets)
 
-    store, costs = TableStore(bucketed.spark, str(tmp_path)), {}
+    store, costs = TableStore(spark.newSession(), str(tmp_path)), {}
+    store.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     stored = store.spark.range(5000).selectExpr(
         "'ndc:' || id AS shortage_key", "'h' AS record_hash", "'2024-03-01' AS ingested_at"
     )
