@@ -4,10 +4,13 @@ Two tables are kept beside the ledger for that.
 
 * ``VERSIONS`` indexes, by run day and key, the delivery that held on that day. A record changes
   exactly the days, from its own on, whose entry arrived before it. So a late page is compared with
-  its own keys on those days, and no earlier day and no other key is replayed.
+  its own keys on those days, and no earlier day and no other key is replayed. The files are sorted
+  by key, like those of the snapshots and changes, so a few keys are found without reading a day.
 * ``COHORTS`` counts each day's keys by status and posting date. A key that moves takes one from a
   count and adds one to another, and all KPIs, the exact median too, follow from the counts.
 
+The number of each day's new shortages is carried from batch to batch likewise; see ``NewCounts``.
+
 Only the first pages of a day cost more: that day gets an entry and a snapshot row for every key,
 copied from the run day before.
 """
@@ -16,23 +19,24 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_array, is_one_of, utc_literal
-from rxledger.functions.status import active_age
+from rxledger.functions.dates import array_constant, day_array, is_one_of, utc_literal
+from rxledger.functions.status import NEW, active_age
 from rxledger.operators import kpis
-from rxledger.operators.days import arrange_by_day, expand_ranges
+from rxledger.operators.days import arrange_by_day, day_frame, expand_ranges
 from rxledger.operators.merge import upsert
 from rxledger.operators.records import day_records, page_records
 from rxledger.operators.snapshots import SNAPSHOT_VALUES, changes_since_baselines
 from rxledger.parallel import in_parallel
 from rxledger.plans.backfill import as_loads
 from rxledger.plans.daily import Baseline, baseline_days, store_changes, store_snapshots
+from rxledger.sources.layout import KeyLookup
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARRIVAL_ORDER, CHANGES, CLEAN, FIELDS, KPIS, SNAPSHOTS, Table
 
@@ -44,7 +48,9 @@ _ENTRY = _ARRIVAL | {name: CLEAN.columns[name] for name in (*SNAPSHOT_VALUES, *k
 _PLACE = {"run_date": "date", "shortage_key": "string"}
 _COUNTED_BY = {"status": "string", "initial_posting_date": "date", "loaded_on": "date"}
 
-VERSIONS = Table("day_versions", _PLACE | _ENTRY, key=tuple(_PLACE), day="run_date")
+VERSIONS = Table(
+    "day_versions", _PLACE | _ENTRY, key=tuple(_PLACE), day="run_date", clustered_by=CLEAN.key
+)
 COHORTS = Table(
     "day_cohorts",
     {"run_date": "date", "cohort": "string", **_COUNTED_BY, "key_count": "bigint"},
@@ -88,6 +94,24 @@ def release_batch(index: TableStore) -> None:
         index.expire(table)
 
 
+@dataclass(frozen=True)
+class NewCounts:
+    """The number of ``NEW`` changes of some days, as of one ``version`` of the change log.
+
+    A failed batch or another job leaves the log at a later version. Then its rows are recounted.
+    """
+
+    version: int = 0
+    by_day: Mapping[date, int] = field(default_factory=dict)
+
+    def frame(self, spark: SparkSession) -> DataFrame:
+        """The counts as ``kpis.kpis_from_counts`` takes them."""
+        counts = array_constant(map(str, self.by_day.values()), "bigint")
+        count = F.map_from_arrays(day_array(self.by_day), counts)[F.col("kpi_date")]
+        days = day_frame(spark, list(self.by_day), "kpi_date")
+        return days.withColumn("logged_new", count).where("logged_new > 0")
+
+
 class Increment:
     """One batch. ``arrived`` has its run days and ``known`` the earlier ones, with last fetches.
 
@@ -111,32 +135,44 @@ class Increment:
         self._opened = [day for day in self._days if day not in known]
         self._amended = [day for day in self._days if day in known]
         self._baselines = baseline_days(store, self._days, baseline)
+        self._compared_whole = [
+            day for day in self._days if {day, self._baselines[day]} & {*self._opened}
+        ]
         self._new_fallback = new_fallback
 
-    def apply(self, pages: DataFrame, indexed_at: datetime, run_time: datetime) -> None:
-        """Update the index and the four derived tables. ``indexed_at`` is from ``index_clean``."""
+    def apply(
+        self, pages: DataFrame, indexed_at: datetime, run_time: datetime, new_counts: NewCounts
+    ) -> NewCounts:
+        """Update the index, the four derived tables and the ``new_counts`` of the batch before.
+
+        ``indexed_at`` is from ``index_clean``.
+        """
+        if new_counts.version != self._store.version(CHANGES):
+            new_counts = NewCounts()
         records = self._index.replace(_RECORDS, day_records(page_records(pages))).rows
-        keys = records.select(*CLEAN.key)
+        keys = KeyLookup(records)
         moves = self._index.replace(_MOVES, self._moves(records, keys)).rows
 
-        def snapshots_and_changes() -> None:
+        def snapshots_and_changes() -> NewCounts:
             self._open_days(moves)
             self._amend_days(moves)
             self._log_changes(keys, run_time)
+            return self._count_new(keys, new_counts)
 
         steps = [
             snapshots_and_changes,
             partial(self._count, moves),
             partial(self._load, records, moves, indexed_at),
         ]
-        in_parallel(self._store.spark, steps)
+        counted, *_ = in_parallel(self._store.spark, steps)
         cohorts = day_cohorts(self._index, self._days)
-        changes = self._store.read(CHANGES, self._days)
-        rows = kpis.daily_kpis(cohorts, changes, self._days, self._new_fallback)
+        logged = counted.frame(self._store.spark).where(is_one_of("kpi_date", self._days))
+        rows = kpis.kpis_from_counts(cohorts, logged, self._days, self._new_fallback)
         self._store.upsert(KPIS, rows.withColumn("created_at", utc_literal(run_time)))
+        return counted
 
     def _standing(
-        self, table: Table, days: Sequence[date], keys: DataFrame | None = None
+        self, table: Table, days: Sequence[date], keys: KeyLookup | None = None
     ) -> DataFrame:
         """What held on ``days`` before this batch. A new day repeats the last known one."""
         known = [_ORIGIN, *sorted(self._known)]
@@ -149,7 +185,7 @@ class Increment:
         covered = F.slice(day_array(days), first, len(days) + 2 - from_end - first)
         return rows.withColumn("run_date", F.explode(covered))
 
-    def _moves(self, records: DataFrame, keys: DataFrame) -> DataFrame:
+    def _moves(self, records: DataFrame, keys: KeyLookup) -> DataFrame:
         """The entries that the batch wins, each with the ``old`` one that it displaces."""
         in_time = Window.partitionBy("shortage_key").orderBy("run_date")
         reach = {"valid_from": F.col("run_date"), "valid_to": F.lead("run_date").over(in_time)}
@@ -176,10 +212,10 @@ class Increment:
         self._index.upsert(VERSIONS, arrange_by_day(won, "run_date"))
         self._store.upsert(SNAPSHOTS, arrange_by_day(_as_snapshot(differing), SNAPSHOTS.day))
 
-    def _log_changes(self, keys: DataFrame, run_time: datetime) -> None:
+    def _log_changes(self, keys: KeyLookup, run_time: datetime) -> None:
         """Compare all keys where a day or its baseline is new, and elsewhere the batch's own."""
         store = self._store
-        if whole := [day for day in self._days if {day, self._baselines[day]} & {*self._opened}]:
+        if whole := self._compared_whole:
             store_changes(store, arrange_by_day(self._compare(whole), CHANGES.day), whole, run_time)
         if days := sorted(set(self._days) - set(whole)):
             found = self._compare(days, keys)
@@ -192,7 +228,25 @@ class Increment:
             wrong = arrange_by_day(compared.where("NOT change_type <=> logged"), CHANGES.day)
             store.upsert(CHANGES, wrong.withColumns(stamps))
 
-    def _compare(self, days: Sequence[date], keys: DataFrame | None = None) -> DataFrame:
+    def _count_new(self, keys: KeyLookup, before: NewCounts) -> NewCounts:
+        """Move a known count by what the batch's keys gained and lost; count other days whole."""
+
+        def steps(changes: DataFrame, sign: int) -> DataFrame:
+            new = changes.where(F.col("change_type") == NEW)
+            return new.selectExpr(CHANGES.day, f"{sign} AS step")
+
+        carried = {*self._days} & (before.by_day.keys() - self._compared_whole)
+        recounted, read = {*self._days} - carried, partial(self._store.read, CHANGES)
+        signed = steps(read(recounted), 1)
+        if carried:
+            signed = signed.union(steps(read(carried, keys=keys), 1))
+            signed = signed.union(steps(read(carried, before.version, keys), -1))
+        counts = {**before.by_day, **dict.fromkeys(recounted, 0)}
+        for day, step in signed.groupBy(CHANGES.day).sum("step").collect():
+            counts[day] += step
+        return NewCounts(self._store.version(CHANGES), counts)
+
+    def _compare(self, days: Sequence[date], keys: KeyLookup | None = None) -> DataFrame:
         baselines = {day: self._baselines[day] for day in days}
         snapshots = self._store.read(SNAPSHOTS, {*days, *baselines.values()}, keys=keys)
         return changes_since_baselines(snapshots, baselines)
@@ -217,7 +271,7 @@ class Increment:
                 # Rows that this run never loaded may have the old time too, so it must go by key.
                 newest = self._standing(VERSIONS, self._days[-1:])
                 loaded = newest.where(f"page_id IS NOT NULL AND date(fetched_at) = DATE '{day}'")
-                rows = self._store.read(CLEAN, keys=loaded.select(*CLEAN.key))
+                rows = self._store.read(CLEAN, keys=KeyLookup(loaded))
                 self._store.upsert(CLEAN, rows.withColumn("ingested_at", utc_literal(new)))
         final = moves.where(is_one_of("run_date", self._days[-1:]))
         winners = records.join(final, ["shortage_key", *ARRIVAL_ORDER], "left_semi")

@@ -1,7 +1,8 @@
 """How a table's rows lie in its files, so that readers can skip data and joins need no shuffle.
 
 *Clustering* sorts each file by the columns that searches filter on. Parquet keeps the least and
-greatest value of every page, so a pushed filter reads only the pages that can match.
+greatest value of every page, so a pushed filter reads only the pages that can match. In a table
+that is clustered by key, those bounds serve as an index; see ``KeyLookup``.
 
 *Bucketing* gives each hash range of ``shortage_key`` its own file. Spark then knows that equal keys
 lie together, and joins or groups by them in place. It keeps that knowledge only in its catalog, so
@@ -23,6 +24,31 @@ BUCKET_KEY = "shortage_key"
 # A tenth of Parquet's default, since a page is the least that a reader can skip.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
+# A little over a page of the feed. Many more keys would meet most pages of a file anyway.
+_MAX_PUSHED_KEYS = 128
+# All of an ordinary key, but not of a package code of any length.
+_PUSHED_CHARACTERS = 48
+
+
+class KeyLookup:
+    """Finds, in any table, the rows of the shortages that are ``wanted``.
+
+    A semi join decides. Up to ``_MAX_PUSHED_KEYS`` keys also go to the scan as a filter, so that a
+    file clustered by key is read only in the pages where they would lie.
+    """
+
+    def __init__(self, wanted: DataFrame):
+        self._keys = wanted.select(BUCKET_KEY).dropna()
+        starts = self._keys.selectExpr(f"hex(left({BUCKET_KEY}, {_PUSHED_CHARACTERS}))")
+        few = starts.take(_MAX_PUSHED_KEYS + 1)
+        # Given an IN list, Parquet would read every page between its least and greatest value.
+        tests = sorted({f"startswith({BUCKET_KEY}, string(X'{start}'))" for (start,) in few})
+        self._pushed = " OR ".join(["false", *tests]) if len(few) <= _MAX_PUSHED_KEYS else "true"
+
+    def find(self, rows: DataFrame) -> DataFrame:
+        near = rows.where(self._pushed)
+        return near.join(self._keys, BUCKET_KEY, "left_semi").select(*rows.columns)
+
 
 def in_buckets(rows: DataFrame, buckets: int | None) -> DataFrame:
     """One partition per bucket, if there are any. Rows that lie so already are not shuffled."""
@@ -35,10 +61,13 @@ def write_files(rows: DataFrame, table: Table, folder: str, buckets: int | None
     if buckets:
         writer = in_buckets(rows, buckets).write.bucketBy(buckets, BUCKET_KEY)
         with _catalog_entry(rows.sparkSession) as name:
-            writer.sortBy(*table.clustered_by, BUCKET_KEY).options(path=folder, **options)
+            writer.sortBy(*dict.fromkeys([*table.clustered_by, BUCKET_KEY]))
+            writer.options(path=folder, **options)
             writer.saveAsTable(name, format="parquet", partitionBy=table.day)
     else:
-        rows = rows.sortWithinPartitions(*table.clustered_by) if table.clustered_by else rows
+        if table.clustered_by:
+            # The day comes first, or the writer would sort by it again and undo the rest.
+            rows = rows.sortWithinPartitions(*filter(None, [table.day, *table.clustered_by]))
         rows.write.options(**options).parquet(folder, partitionBy=table.day)
 
 

@@ -29,7 +29,7 @@ from rxledger.operators.constraints import enforce_constraints
 from rxledger.operators.days import distinct_days
 from rxledger.operators.merge import upsert
 from rxledger.sources.files import Files
-from rxledger.sources.layout import read_buckets, write_files
+from rxledger.sources.layout import KeyLookup, read_buckets, write_files
 from rxledger.sources.parquet import conform, empty_table, read_parquet
 from rxledger.tables import Table
 
@@ -105,12 +105,12 @@ class TableStore:
         table: Table,
         days: Collection[date] | None = None,
         version: int | None = None,
-        keys: DataFrame | None = None,
+        keys: KeyLookup | None = None,
     ) -> DataFrame:
         """The table's rows, now or at an earlier version. An absent table reads as empty.
 
         With ``days``, the files of all other days are not even listed. With ``keys``, only the rows
-        that agree with one of those in all its columns are kept, as each file is scanned.
+        of those shortages are kept, as each file is scanned.
         """
         contents = self._contents(table, version)
         if days is not None:
@@ -120,7 +120,7 @@ class TableStore:
             rows = adopted.union(rows) if contents.folders else adopted
         layers = [rows, *(self._scan(table, folders) for _, folders in contents.patches)]
         if keys is not None:
-            layers = [x.join(keys, keys.columns, "left_semi").select(*x.columns) for x in layers]
+            layers = [keys.find(layer) for layer in layers]
         rows = reduce(lambda older, newer: upsert(older, newer, table.key), layers)
         if contents.patches and table.withdrawn_if_null:
             rows = rows.where(F.isnotnull(table.withdrawn_if_null))
@@ -137,6 +137,10 @@ class TableStore:
         """The number of buckets that the table is written in, if any."""
         return self._contents(table).buckets
 
+    def patched_rows(self, table: Table) -> int:
+        """The number of upserted rows that every read has to set against the older ones."""
+        return sum(count for count, _ in self._contents(table).patches)
+
     def stream(self, table: Table) -> DataFrame:
         """The adopted and appended rows of a table that is never replaced, as a file stream."""
         self._files.make_folder(self._home(table))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from rxledger.functions.dates import is_one_of, utc_now
 from rxledger.operators.records import winning_records
 from rxledger.plans.backfill import last_fetches, still_waiting
 from rxledger.plans.daily import Baseline
-from rxledger.plans.increments import Increment, index_clean, release_batch
+from rxledger.plans.increments import Increment, NewCounts, index_clean, release_batch
 from rxledger.plans.retention import Sweeper
 from rxledger.sources.files import Files
 from rxledger.sources.journal import FetchJournal
@@ -76,8 +76,8 @@ def maintain_daily_runs(
             if arrived := still_waiting(last_fetches(released), first_day):
                 increment = Increment(store, index, progress.runs, arrived, baseline, new_fallback)
                 waiting = released.where(is_one_of(RAW.day, arrived))
-                increment.apply(waiting, progress.indexed_at, clock())
-                progress = _Progress(progress.indexed_at, increment.runs)
+                counts = increment.apply(waiting, progress.indexed_at, clock(), progress.new_counts)
+                progress = _Progress(progress.indexed_at, increment.runs, counts)
             files.create_text(progress_file(number + 1), progress.dumps())
         release_batch(index)
         if expire_after is not None:
@@ -98,13 +98,22 @@ class _Progress:
 
     indexed_at: datetime
     runs: dict[date, datetime]
+    new_counts: NewCounts = field(default_factory=NewCounts)
 
     def dumps(self) -> str:
-        fetches = [moment.isoformat() for moment in self.runs.values()]
-        return json.dumps({"indexed_at": self.indexed_at.isoformat(), "runs": fetches})
+        return json.dumps(
+            {
+                "indexed_at": self.indexed_at.isoformat(),
+                "runs": [moment.isoformat() for moment in self.runs.values()],
+                "changes_version": self.new_counts.version,
+                "new_counts": {day.isoformat(): n for day, n in self.new_counts.by_day.items()},
+            }
+        )
 
     @classmethod
     def loads(cls, text: str) -> _Progress:
         saved = json.loads(text)
         runs = {moment.date(): moment for moment in map(datetime.fromisoformat, saved["runs"])}
-        return cls(datetime.fromisoformat(saved["indexed_at"]), runs)
+        by_day = {date.fromisoformat(day): n for day, n in saved.get("new_counts", {}).items()}
+        counts = NewCounts(saved.get("changes_version", 0), by_day)
+        return cls(datetime.fromisoformat(saved["indexed_at"]), runs, counts)

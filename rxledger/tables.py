@@ -103,6 +103,7 @@ SNAPSHOTS = Table(
     key=("snapshot_date", "shortage_key"),
     required=("record_hash",),
     day="snapshot_date",
+    clustered_by=("shortage_key",),
 )
 
 CHANGES = Table(
@@ -117,6 +118,7 @@ CHANGES = Table(
     key=("id",),
     required=("change_date", "shortage_key", "change_type", "created_at"),
     day="change_date",
+    clustered_by=("shortage_key",),
     withdrawn_if_null="change_type",
 )
 

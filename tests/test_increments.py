@@ -12,7 +12,7 @@ from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
 from rxledger.streaming.replay import Replay
-from rxledger.tables import CHANGES, CLEAN, RAW, SNAPSHOTS
+from rxledger.tables import CHANGES, CLEAN, KPIS, RAW, SNAPSHOTS
 from tests.scenario import NOW
 from tests.support import dying_after, frame, ledger_state, metric_of, raw_page, rows_of
 
@@ -78,6 +78,57 @@ def test_a_late_record_writes_and_shuffles_a_few_rows_and_reads_no_history(
     assert ledger_state(store) == backfilled(spark, tmp_path, history + late)
 
 
+def test_a_late_record_reads_a_small_share_of_the_days_that_it_amends(spark, store, monkeypatch):
+    stored = spark.range(400_000).selectExpr(
+        "'hash:' || sha1(string(id)) AS shortage_key",
+        "'h' AS record_hash",
+        "'2024-02-29' AS ingested_at",
+    )
+    store.replace(CLEAN, stored)
+    late = raw_page(3, "2024-03-01 23:00", [notice(7, "Resolved")])
+    replay = in_batches(spark, [listing(1, 1), listing(2, 2)], [late])
+    job = maintain_daily_runs(replay.stream, store, replay.checkpoint)
+    replay.play(job, batches=1)
+    scanned, collect = [], type(stored).collect
+
+    def collect_and_measure(rows):
+        result = collect(rows)
+        scanned.append(metric_of(rows, "Scan parquet", "numOutputRows"))
+        return result
+
+    def measure_and_write(rows, *place):
+        collect_and_measure(rows)
+        write_files(rows, *place)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stores, "write_files", measure_and_write)
+        patch.setattr(type(stored), "collect", collect_and_measure)
+        replay.play(job)
+    assert 0 < sum(scanned) <= 400_000 / 10
+    logged = store.read(CHANGES).where("shortage_key = 'ndc:7'")
+    assert rows_of(logged, "change_type") == [("NEW",), ("UPDATED",)]
+    assert rows_of(store.read(KPIS), "new_shortages") == [(KEYS,), (400_000 + KEYS,)]
+
+
+def test_new_shortages_follow_late_pages_and_another_jobs_writes(spark, store):
+    def counts_after_a_batch():
+        replay.play(job, batches=1)
+        return [count for _, count in rows_of(store.read(KPIS), "kpi_date", "new_shortages")]
+
+    first = raw_page(1, "2024-03-01 06:00", [notice(1)])
+    replay = in_batches(
+        spark,
+        [first, raw_page(2, "2024-03-02 06:00", [notice(2), notice(3)])],
+        [raw_page(3, "2024-03-01 07:00", [notice(2)])],
+        [raw_page(4, "2024-03-01 08:00", [notice(4)])],
+    )
+    job = maintain_daily_runs(replay.stream, store, replay.checkpoint, new_fallback=False)
+    assert counts_after_a_batch() == [1, 2]
+    assert counts_after_a_batch() == [2, 1]
+    store.replace_days(CHANGES, frame(spark, CHANGES, []), [date(2024, 3, 2)])
+    assert counts_after_a_batch() == [3, 0]
+
+
 def test_late_days_withdrawn_changes_and_a_crash_still_equal_a_backfill(spark, store, tmp_path):
     def start(store):
         """Key 8 was loaded at the very time of the first page; 9 is only in a stale snapshot."""
