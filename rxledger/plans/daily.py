@@ -36,6 +36,9 @@ Baseline = Literal["yesterday", "previous"]
 SCOPES, BASELINES = get_args(Scope), get_args(Baseline)
 STAGES = ("ingest", "transform", "snapshot", "changes", "kpis")
 
+# Beyond either limit, reading past the clean table's patches costs more than rewriting it once.
+_MAX_PATCHED_KEYS, _MAX_PATCHED_SHARE = 100_000, 1 / 8
+
 
 def in_scope(run: DataFrame, scope: Scope) -> DataFrame:
     """All pages of a run, or only the one that was fetched last."""
@@ -48,14 +51,15 @@ def in_scope(run: DataFrame, scope: Scope) -> DataFrame:
 def load_pages(store: TableStore, run: DataFrame, run_time: datetime, scope: Scope = "run") -> int:
     """Upsert the records in scope into the clean table; return their number, repeats included.
 
-    A key's last record wins whole, whatever its update date. Keys are never removed. A whole run
-    lists most keys, so the table is rewritten; a single page is only patched in. If the table is
-    bucketed, the batch is sent to its buckets and no stored row is shuffled.
+    A key's last record wins whole, whatever its update date. Keys are never removed. A single page,
+    or a run that lists few of the keys, is patched in and supersedes no copy of the table. Any
+    other run rewrites it, and so folds the patches in. A bucketed table is rewritten by every run,
+    to stay bucketed: the batch is sent to its buckets and no stored row is shuffled.
     """
     winners = materialize(winning_records(page_records(in_scope(run, scope))), "batch")
-    [(loaded,)] = winners.selectExpr("coalesce(sum(deliveries), 0)").collect()
+    [(loaded, listed)] = winners.selectExpr("coalesce(sum(deliveries), 0)", "count(*)").collect()
     batch = winners.withColumn("ingested_at", utc_literal(run_time))
-    if loaded and scope == "page":
+    if loaded and (scope == "page" or _has_room_for_patch(store, listed)):
         store.upsert(CLEAN, batch)
     elif loaded:
         clean = store.read(CLEAN)
@@ -67,6 +71,13 @@ def load_pages(store: TableStore, run: DataFrame, run_time: datetime, scope: Sco
     return loaded
 
 
+def _has_room_for_patch(store: TableStore, keys: int) -> bool:
+    patched = store.patched_rows(CLEAN) + keys
+    if store.buckets(CLEAN) or patched > _MAX_PATCHED_KEYS:
+        return False
+    return patched <= _MAX_PATCHED_SHARE * store.read(CLEAN).count()
+
+
 def load_latest(store: TableStore, scope: Scope = "run") -> int:
     """Load the newest run or page that is not held, as of its fetch time."""
     for day in reversed(store.days(RAW)):

@@ -13,11 +13,11 @@ from rxledger.queries.inputs import recorded_feed
 from rxledger.queries.runs import NEXT_RUN_TIME
 from rxledger.queries.sql import load_sql
 from rxledger.sources import store as stores
-from rxledger.sources.layout import in_buckets, write_files
+from rxledger.sources.layout import KeyLookup, in_buckets, write_files
 from rxledger.sources.parquet import table_path
 from rxledger.sources.store import TableStore
-from rxledger.tables import CLEAN, RAW, SNAPSHOTS
-from tests.support import assert_same_rows, duck, frame, metric_of, plan_of, raw_page
+from rxledger.tables import CHANGES, CLEAN, RAW, SNAPSHOTS
+from tests.support import assert_same_rows, duck, frame, metric_of, plan_of, raw_page, rows_of
 
 TODAY = NEXT_RUN_TIME.date()
 
@@ -94,3 +94,50 @@ def test_a_selective_search_reads_a_small_share_of_the_rows(spark, store, bucket
     found = explorer.search(store.read(CLEAN), statuses=["Current"], dosage_forms=["form 7"])
     assert len(found.collect()) == 2000
     assert metric_of(found, "Scan parquet", "numOutputRows") <= 120_000 / 10
+
+
+def shortages(spark, count):
+    """Clean rows whose keys come in no order."""
+    return spark.range(0, count, numPartitions=2).selectExpr(
+        "'hash:' || sha1(string(id)) AS shortage_key",
+        "'h' AS record_hash",
+        "'2024-03-01' AS ingested_at",
+    )
+
+
+@pytest.mark.parametrize("buckets", [None, 2])
+def test_a_few_keys_are_found_in_a_small_share_of_a_days_rows(spark, store, buckets):
+    store.bucket(SNAPSHOTS, buckets)
+    store.replace(CLEAN, shortages(spark, 400_000))
+    daily.take_snapshot(store, TODAY)
+    daily.detect_changes(store, TODAY, NEXT_RUN_TIME)
+    wanted = shortages(spark, 2)
+    for table in (SNAPSHOTS, CHANGES):
+        found = store.read(table, [TODAY], keys=KeyLookup(wanted)).select("shortage_key")
+        assert_same_rows(found.collect(), rows_of(wanted, "shortage_key"))
+        assert metric_of(found, "Scan parquet", "numOutputRows") <= 400_000 / 10
+
+
+def test_a_lookup_is_exact_for_any_number_and_spelling_of_keys(spark, store):
+    odd = ["", "ndc:1", "ndc:10", "it's \\ 100%_", "日本😀" * 30, "x" * 99 + "a", "x" * 99 + "b"]
+    stored = [*odd, *(f"ndc:2{code}" for code in range(300))]
+    filled = {"snapshot_date": TODAY, "record_hash": "h"}
+    rows = [filled | {"shortage_key": key} for key in stored]
+    store.replace(SNAPSHOTS, frame(spark, SNAPSHOTS, rows))
+    for wanted in ([], [None, "absent"], ["ndc:1", "ndc:1", *odd[3:6]], [""], stored[2:]):
+        keys = KeyLookup(frame(spark, SNAPSHOTS, ({"shortage_key": key} for key in wanted)))
+        found = rows_of(store.read(SNAPSHOTS, keys=keys), "shortage_key")
+        assert found == [(key,) for key in sorted({*wanted} & {*stored})]
+
+
+def test_short_runs_leave_no_copy_of_the_clean_table_until_their_patches_add_up(spark, store):
+    def run_in_a_new_job(codes):
+        job = TableStore(spark, store.root)
+        page = raw_page(1, "2025-04-01", [{"package_ndc": str(code)} for code in codes])
+        daily.load_pages(job, frame(spark, RAW, [page]), NEXT_RUN_TIME)
+        return job.read(CLEAN).count(), job.patched_rows(CLEAN), job.held_rows(CLEAN).count()
+
+    store.replace(CLEAN, shortages(spark, 1000))
+    assert run_in_a_new_job(range(80)) == (1080, 80, 1080)
+    assert run_in_a_new_job(range(70, 100)) == (1100, 110, 1110)
+    assert run_in_a_new_job(range(90, 120)) == (1120, 0, 1110 + 1120)
