@@ -94,32 +94,52 @@ def build_manifest(
 
     A node has its ``node_id``, its ``position`` below its parent, its ``hash``, and the places of
     its ``first_leaf`` and ``last_leaf``. A leaf has its ``doc_id``, any other node its
-    ``children``'s hashes end to end, and each source's top node ``is_subroot``. While a level has
-    several nodes, every ``fanout`` of them get a parent, and so do those left over, even one.
+    ``children``'s hashes end to end. Nodes name their ``source`` up to its top one, which
+    ``is_subroot``. While a level has several nodes, every ``fanout`` of them get a parent, and so
+    do those left over, even one.
 
     Sources go in the order of their bytes, with null first. A null field differs from an empty one,
     and texts are hashed whole. Rows without an id are ignored, a repeated id is one document, other
     columns are not read, and an empty table has no nodes. Only hashes are shuffled, in ranges that
     cut through a large source.
     """
-    if fanout < 2:
-        raise ValueError("a node needs room for two children or more")
-    hashed = materialize(leaf_hashes(docs, fields), "leaves")
-    sizes = materialize(hashed.groupBy("source").agg(F.count("*").alias("width")), "source-sizes")
-    source_count, widest = sizes.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
-    lower = _grow(_leaf_nodes(hashed, sizes), 0, widest, fanout)
-    subroots = lower.where("width = 1").withColumns(
-        {"tree": F.lit(0), "index": F.col("source_no"), "width": F.lit(source_count)}
-    )
-    upper = _grow(subroots, _FIRST_TOP_LEVEL, source_count, fanout)
-    nodes = lower.where("width > 1").unionByName(upper).selectExpr(
-        "node_id",
-        f"IF(width > 1, (tree + index DIV {fanout}) * {_LEVELS} + level + 1, NULL) AS parent_id",
-        f"int(index % {fanout}) AS position",
-        f"level = {_FIRST_TOP_LEVEL} AS is_subroot",
-        *("doc_id", "hash", "children", "first_leaf", "last_leaf"),
+    return _seal(leaf_hashes(docs, fields), fanout)
+
+
+def update_manifest(
+    manifest: DataFrame,
+    changed: DataFrame,
+    removed: DataFrame | None = None,
+    fields: Sequence[str] = LEAF_FIELDS,
+    fanout: int = 16,
+) -> DataFrame:
+    """The manifest of the next release, without reading the documents that stay as they are.
+
+    Every ``doc_id`` of ``removed`` goes, and then the ``changed`` documents are added or take the
+    place of their ids. Given the ``fields`` of ``manifest``, the result is what ``build_manifest``
+    makes of the whole release. Removing an unknown or null id does nothing, and odd documents are
+    read as there.
+    """
+    fresh, kept = leaf_hashes(changed, fields), _leaves(manifest)
+    for gone in (fresh,) if removed is None else (fresh, removed):
+        kept = kept.join(gone.select("doc_id"), "doc_id", "left_anti")
+    return _seal(kept.unionByName(fresh), fanout)
+
+
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The documents in which two manifests of the same fields differ. No document is read.
+
+    Gives ``doc_id``, ``old_source``, ``new_source`` and the ``change``: ``added``, ``removed`` or
+    ``edited``. Against an empty manifest, every document is added or removed.
+    """
+    before, after = (
+        _leaves(nodes).toDF("doc_id", f"{side}_source", f"{side}_hash")
+        for side, nodes in (("old", old), ("new", new))
     )
-    return materialize(nodes, "manifest")
+    change = "IF(old_hash IS NULL, 'added', IF(new_hash IS NULL, 'removed', 'edited')) AS change"
+    same = F.expr("old_hash <=> new_hash AND old_source <=> new_source")
+    differing = before.join(after, "doc_id", "full").where(~same)
+    return differing.selectExpr("doc_id", "old_source", "new_source", change)
 
 
 def prove(
@@ -178,6 +198,32 @@ def verify(
     return offered.groupBy("doc_id").agg(F.bool_or(holds).alias("verified"))
 
 
+def _leaves(manifest: DataFrame) -> DataFrame:
+    return manifest.where("doc_id IS NOT NULL").select("doc_id", "source", "hash")
+
+
+def _seal(leaves: DataFrame, fanout: int) -> DataFrame:
+    if fanout < 2:
+        raise ValueError("a node needs room for two children or more")
+    hashed = materialize(leaves, "leaves")
+    sizes = materialize(hashed.groupBy("source").agg(F.count("*").alias("width")), "source-sizes")
+    source_count, widest = sizes.agg(F.count("*"), F.zeroifnull(F.max("width"))).first()
+    lower = _grow(_leaf_nodes(hashed, sizes), 0, widest, fanout)
+    subroots = lower.where("width = 1").withColumns(
+        {"tree": F.lit(0), "index": F.col("source_no"), "width": F.lit(source_count)}
+    )
+    upper = _grow(subroots, _FIRST_TOP_LEVEL, source_count, fanout)
+    nodes = lower.where("width > 1").unionByName(upper).selectExpr(
+        "node_id",
+        f"IF(width > 1, (tree + index DIV {fanout}) * {_LEVELS} + level + 1, NULL) AS parent_id",
+        f"int(index % {fanout}) AS position",
+        f"level = {_FIRST_TOP_LEVEL} AS is_subroot",
+        f"IF(level <= {_FIRST_TOP_LEVEL}, source, NULL) AS source",
+        *("doc_id", "hash", "children", "first_leaf", "last_leaf"),
+    )
+    return materialize(nodes, "manifest")
+
+
 def _leaf_nodes(hashed: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each leaf's ``index`` among the ``width`` of its source, whose first place is the ``tree``.
 
@@ -201,7 +247,7 @@ def _leaf_nodes(hashed: DataFrame, sizes: DataFrame) -> DataFrame:
         "place AS last_leaf",
         "place - tree AS index",
         "beyond - tree AS width",
-        *("doc_id", "hash", "source_no", "tree"),
+        *("doc_id", "source", "hash", "source_no", "tree"),
     )
 
 

@@ -103,6 +103,33 @@ def test_a_stored_manifest_tells_of_lost_added_and_moved_documents(spark, tmp_pa
     ]
 
 
+def test_an_updated_manifest_is_that_of_the_whole_next_release(spark):
+    lost, moved, edited, restored, *stay = sealed = documents({"gone": 1, None: 3, "web": 17})
+    changed = [(moved[0], "new", *moved[2:]), (*edited[:4], None), (700, "web", "", 0, "")]
+    changed += [restored]
+    removed = table(spark, "doc_id long", [(lost[0],), (lost[0],), (restored[0],), (None,), (9,)])
+    old = merkle.build_manifest(table(spark, DOCUMENTS, sealed))
+    batch = table(spark, DOCUMENTS, changed * 2).selectExpr("*", "1 AS hash")
+    new = merkle.update_manifest(old, batch, removed)
+
+    release = changed + stay
+    expected = plain_proofs(release, release)
+    assert rows_of(merkle.prove(new, table(spark, DOCUMENTS, release))) == expected
+    subroots = {row[1]: proof[2] for row, proof in zip(sorted(release), expected)}
+    named = new.where("is_subroot").selectExpr("source", "lower(hex(hash))")
+    assert dict(named.collect()) == subroots
+    assert rows_of(merkle.differences(old, new)) == sorted(
+        [
+            (lost[0], "gone", None, "removed"),
+            (moved[0], None, "new", "edited"),
+            (edited[0], None, None, "edited"),
+            (700, None, "web", "added"),
+        ]
+    )
+    assert merkle.differences(old.limit(0), new).where("change = 'added'").count() == len(release)
+    assert merkle.update_manifest(new, batch.limit(0), removed=new).isEmpty()
+
+
 def test_a_recipient_needs_only_the_root_and_accepts_no_forged_proof(spark):
     # Made up for the test: a sealed text quotes the hash of a document that was never sealed.
     forged, start = (7000, "a", "en", 1, "forged"), "4:90001:a2:en1:1108:"
