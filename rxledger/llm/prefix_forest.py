@@ -13,6 +13,7 @@ start from that bound, so one that holds no neighbour is left after a binary sea
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -32,6 +33,8 @@ _FIRST_ASCENT_TREES, _FIRST_ASCENT_RECALL = 24, 0.3
 _HASHED_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 21
 _ENTRIES_AT_ONCE = 1 << 16
+# Cosines this close are equal but for the order in which their products were added.
+_ROUNDING = 1e-12
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -77,21 +80,14 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
-    indexed, asking = _directions(embeddings), _directions(queries)
-    segments = max(-(-indexed.count() // forest.segment_rows), 1)
-    blocks = max(-(-asking.count() // forest.block_rows), 1)
-    held = indexed.withColumns({"segment": _one_of(segments), "block": _each_of(blocks)})
+    tiles = _Tiles(embeddings, queries, forest)
+    asking = tiles.asking
 
     def ascend(bounded: DataFrame, shape: Forest, wanted: float) -> DataFrame:
         def search_segment(rows: pa.Table, visitors: pa.Table) -> pa.Table:
             return _search_segment(rows, visitors, shape, k, wanted)
 
-        visiting = bounded.withColumns({"segment": _each_of(segments), "block": _one_of(blocks)})
-        tiles = held.groupBy("segment", "block").cogroup(visiting.groupBy("segment", "block"))
-        found = tiles.applyInArrow(search_segment, from_arrow_schema(_FOUND))
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        rank = F.row_number().over(nearest_first).alias("rank")
-        return found.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+        return tiles.best(bounded, search_segment, k)
 
     few = replace(forest, trees=min(forest.trees, _FIRST_ASCENT_TREES))
     first = ascend(asking.selectExpr("*", "double(NULL) AS bound"), few, _FIRST_ASCENT_RECALL)
@@ -99,6 +95,56 @@ def nearest_neighbours(
     return ascend(asking.join(materialize(bounds, "bounds"), "vec_id", "left"), forest, recall)
 
 
+def measure_recall(
+    found: DataFrame,
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    forest: Forest = Forest(),
+) -> DataFrame:
+    """Hold what ``nearest_neighbours`` has ``found`` against brute force, for some ``queries``.
+
+    Gives each ``query_id`` its number of true ``neighbours``, at most ``k``, and how many of them
+    are ``hits``. A vector that ties with a true neighbour is as good as that one. Every query is
+    scored against all ``embeddings``, in the segments and blocks of ``forest``. Odd rows are read
+    as in the search, and a query without any candidate has no row.
+    """
+    if k < 1:
+        raise ValueError("k must be positive")
+
+    def scan_segment(rows: pa.Table, visitors: pa.Table) -> pa.Table:
+        return _scan_segment(rows, visitors, k)
+
+    tiles = _Tiles(embeddings, queries, forest)
+    exact = tiles.best(tiles.asking, scan_segment, k).groupBy("query_id")
+    exact = exact.agg(F.count("*").alias("neighbours"), F.min("score").alias("bound"))
+    offered = found.where(f"rank <= {k}").select("query_id", "vec_id", "score").distinct()
+    hits = F.count_if(F.col("score") >= F.col("bound") - _ROUNDING).alias("hits")
+    return exact.join(offered, "query_id", "left").groupBy("query_id", "neighbours").agg(hits)
+
+
+class _Tiles:
+    """Every block of the queries that are ``asking``, set against every segment of the rows."""
+
+    def __init__(self, embeddings: DataFrame, queries: DataFrame, forest: Forest):
+        indexed, self.asking = _directions(embeddings), _directions(queries)
+        segments = max(-(-indexed.count() // forest.segment_rows), 1)
+        blocks = max(-(-self.asking.count() // forest.block_rows), 1)
+        self._held = indexed.withColumns({"segment": _one_of(segments), "block": _each_of(blocks)})
+        self._visits = {"segment": _each_of(segments), "block": _one_of(blocks)}
+
+    def best(
+        self, asking: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], k: int
+    ) -> DataFrame:
+        """Each query's ``k`` best of what ``search`` finds in the tiles."""
+        visiting = asking.withColumns(self._visits).groupBy("segment", "block")
+        tiles = self._held.groupBy("segment", "block").cogroup(visiting)
+        found = tiles.applyInArrow(search, from_arrow_schema(_FOUND))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+
 class Segment:
     """The trees over some unit vectors. Equal vectors are one leaf, which lists their ids.
 
@@ -269,21 +315,45 @@ def _each_of(parts: int) -> Column:
 def _search_segment(
     rows: pa.Table, visitors: pa.Table, forest: Forest, k: int, recall: float
 ) -> pa.Table:
-    held, asked = rows["vector"].combine_chunks(), visitors["vector"].combine_chunks()
-    ids, query_ids = rows["vec_id"].to_numpy(), visitors["vec_id"].to_numpy()
+    asked, query_ids = visitors["vector"].combine_chunks(), visitors["vec_id"].to_numpy()
     bounds, found = visitors["bound"].fill_null(-np.inf).to_numpy(), []
-    for dimension in np.intersect1d(lengths_of(held), lengths_of(asked)).tolist():
-        members = np.flatnonzero(lengths_of(held) == dimension)
-        segment = Segment(ids[members], unit_length(as_matrix(held, members, dimension)), forest)
-        askers = np.flatnonzero(lengths_of(asked) == dimension)
+    for ids, members, askers in _by_dimension(rows, asked):
+        segment = Segment(ids, members, forest)
         for part in slabs(np.full(len(askers), len(members) + 8 * forest.trees), _PAIRS_AT_ONCE):
             some = askers[part]
-            units = unit_length(as_matrix(asked, some, dimension))
+            units = unit_length(as_matrix(asked, some, members.shape[1]))
             asker, *neighbours = segment.search(query_ids[some], units, bounds[some], k, recall)
             found.append(pa.record_batch([query_ids[some][asker], *neighbours], schema=_FOUND))
     return pa.Table.from_batches(found, _FOUND)
 
 
+def _scan_segment(rows: pa.Table, visitors: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best scores by brute force. Of vectors that tie, any may be named."""
+    asked, query_ids = visitors["vector"].combine_chunks(), visitors["vec_id"].to_numpy()
+    found = []
+    for ids, members, askers in _by_dimension(rows, asked):
+        kept = min(k + 1, len(members))
+        for part in slabs(np.full(len(askers), len(members)), _PAIRS_AT_ONCE):
+            scores = unit_length(as_matrix(asked, askers[part], members.shape[1])) @ members.T
+            best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
+            asker, place = np.nonzero(ids[best] != query_ids[askers[part], None])
+            member = best[asker, place]
+            columns = [query_ids[askers[part][asker]], ids[member], scores[asker, member]]
+            found.append(pa.record_batch(columns, schema=_FOUND))
+    return pa.Table.from_batches(found, _FOUND)
+
+
+def _by_dimension(
+    rows: pa.Table, asked: pa.ListArray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length on both sides: the rows' ids and unit vectors, and the queries' numbers."""
+    held, ids = rows["vector"].combine_chunks(), rows["vec_id"].to_numpy()
+    for dimension in np.intersect1d(lengths_of(held), lengths_of(asked)).tolist():
+        members = np.flatnonzero(lengths_of(held) == dimension)
+        units = unit_length(as_matrix(held, members, dimension))
+        yield ids[members], units, np.flatnonzero(lengths_of(asked) == dimension)
+
+
 def _top(
     asker: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int
 ) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:

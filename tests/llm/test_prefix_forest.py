@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from rxledger.llm.corpus import read
-from rxledger.llm.prefix_forest import Forest, Segment, nearest_neighbours, unit_length
+from rxledger.llm.prefix_forest import (
+    Forest,
+    Segment,
+    measure_recall,
+    nearest_neighbours,
+    unit_length,
+)
 from rxledger.llm.queries import nearest_embeddings
 from tests.llm.support import embeddings
 from tests.support import assert_same_rows, plan_of, rows_of
@@ -48,6 +54,27 @@ def test_a_full_ascent_is_exact_across_segments_and_blocks(spark):
     assert_same_rows(found.collect(), exact_neighbours(vectors, range(20), 4))
 
 
+def test_the_measured_recall_of_a_hasty_search_is_that_of_a_search_of_all_pairs(spark):
+    vectors = dict(enumerate(np.random.default_rng(6).normal(size=(400, 24)).tolist()))
+    rows = embeddings(spark, vectors)
+    asking = rows.where("vec_id < 20")
+    found = nearest_neighbours(rows, asking, 5, 0.2, Forest(2)).where("query_id != 3")
+    pairs = set(rows_of(found, "query_id", "vec_id"))
+    met = [q for q, _, v, _ in exact_neighbours(vectors, range(20), 5) if (q, v) in pairs]
+    assert 0 < len(met) < 95
+    measured = measure_recall(found.union(found), rows, asking, 5, SMALL_TILES)
+    assert rows_of(measured) == [(query, 5, met.count(query)) for query in range(20)]
+
+
+def test_measured_recall_counts_ties_as_hits_and_leaves_out_odd_vectors(spark):
+    vectors = dict.fromkeys(range(9), [0.1, 0.7]) | {9: None, 10: [0.0, 0.0], 11: [1.0]}
+    rows = embeddings(spark, vectors | {12: [1.0] * 3, 13: [-1.0] * 3})
+    found = nearest_neighbours(rows, rows, 2)
+    expected = [(query, 2, 2) for query in range(9)] + [(12, 1, 1), (13, 1, 1)]
+    assert rows_of(measure_recall(found, rows, rows, 2)) == expected
+    assert measure_recall(found, rows.limit(0), rows).isEmpty()
+
+
 def test_clustered_vectors_are_found_by_scoring_few():
     chance = np.random.default_rng(2)
     centres = np.repeat(chance.normal(size=(800, 32)), 10, axis=0)
