@@ -6,16 +6,20 @@ years. That bound is why lists of days may be collected, broadcast or put in one
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rxledger.functions.dates import day_array
+from rxledger.functions.dates import array_constant, day_array
 
 ONE_DAY = timedelta(days=1)
 
+# A task that writes a block of days sorts up to so many times the rows that it was sent.
+_BLOCK_DAYS = 4
+
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days on which a date or timestamp column has a value, oldest first."""
@@ -114,5 +118,23 @@ def arrange_by_day(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def arrange_ranges(
+    ranges: DataFrame, days: Sequence[date], name: str, only: Sequence[date] | None = None
+) -> DataFrame:
+    """The rows of ``expand_ranges``, or those of ``only`` some days, partitioned for a write.
+
+    A range is shuffled once per block of neighbouring days, and only then repeated for each day.
+    """
+    wanted = sorted(days if only is None else only)
+    places = array_constant((str(bisect_left(wanted, day)) for day in days), "int")
+    place = F.map_from_arrays(day_array(days), places)
+    start, stop = place[F.col("valid_from")], F.ifnull(place[F.col("valid_to")], F.lit(len(wanted)))
+    blocks = F.sequence(start - start % _BLOCK_DAYS, stop - 1, F.lit(_BLOCK_DAYS))
+    sent = ranges.where(start < stop).withColumn("block", F.explode(blocks))
+    first, end = F.greatest(start, "block"), F.least(stop, F.col("block") + _BLOCK_DAYS)
+    covered = F.slice(day_array(wanted), first + 1, end - first)
+    return sent.hint("rebalance", "block").withColumn(name, F.explode(covered)).drop("block")
+
+
 def _shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -108,7 +108,7 @@ def replay_runs(
     days = sorted(baselines)
     loaded = materialize(build_timeline(loads, days, clean), "timeline")
     timeline = with_untouched(loaded, clean, days[0])
-    strays, changes = _against_stored(store, timeline, baselines)
+    strays, changes = against_stored(store, timeline, baselines)
 
     def take_snapshots() -> None:
         taken = expand_ranges(timeline, days, SNAPSHOTS.day).select(*strays.columns)
@@ -137,7 +137,7 @@ def trace_waiting_runs(store: TableStore) -> DataFrame:
     if days:
         loaded = materialize(build_timeline(deliveries, days, clean), "timeline")
         timeline = with_untouched(loaded, clean, days[0])
-        _, changes = _against_stored(store, timeline, baseline_days(store, days))
+        _, changes = against_stored(store, timeline, baseline_days(store, days))
     return lineage.trace_changes(changes, deliveries)
 
 
@@ -200,7 +200,7 @@ def merge_raw_log(store: TableStore) -> Written:
     return store.replace(CLEAN, hashed)
 
 
-def _against_stored(
+def against_stored(
     store: TableStore, timeline: DataFrame, baselines: Mapping[date, date]
 ) -> tuple[DataFrame, DataFrame]:
     """The stored snapshot rows that the runs leave, and the changes of those runs."""

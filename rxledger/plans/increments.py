@@ -12,7 +12,8 @@ Two tables are kept beside the ledger for that.
 The number of each day's new shortages is carried from batch to batch likewise; see ``NewCounts``.
 
 Only the first pages of a day cost more: that day gets an entry and a snapshot row for every key,
-copied from the run day before.
+copied from the run day before. Until they are written, entries travel as ranges of days, so a batch
+that spans many days does not shuffle each key once for each of them.
 """
 
 from __future__ import annotations
@@ -27,14 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rxledger.functions.dates import array_constant, day_array, is_one_of, utc_literal
-from rxledger.functions.status import NEW, active_age
+from rxledger.functions.status import NEW, active_age, change_type
 from rxledger.operators import kpis
-from rxledger.operators.days import arrange_by_day, day_frame, expand_ranges
+from rxledger.operators.days import arrange_by_day, arrange_ranges, day_frame, expand_ranges
 from rxledger.operators.merge import upsert
-from rxledger.operators.records import day_records, page_records
+from rxledger.operators.records import last_of_day, page_records, record_hash, with_dates
 from rxledger.operators.snapshots import SNAPSHOT_VALUES, changes_since_baselines
 from rxledger.parallel import in_parallel
-from rxledger.plans.backfill import as_loads
+from rxledger.plans.backfill import against_stored, as_loads
 from rxledger.plans.daily import Baseline, baseline_days, store_changes, store_snapshots
 from rxledger.sources.layout import KeyLookup
 from rxledger.sources.store import TableStore
@@ -43,9 +44,13 @@ from rxledger.tables import ARRIVAL_ORDER, CHANGES, CLEAN, FIELDS, KPIS, SNAPSHO
 # The clean table that the first batch finds is indexed under a day before all runs.
 _ORIGIN = date.min
 
+# The keys of more records are too many to broadcast, so looking them up would only add a shuffle.
+_MAX_LOOKED_UP_RECORDS = 1_000_000
+
 _ARRIVAL = {"fetched_at": "timestamp_ntz", "page_id": "bigint", "pos": "int"}
 _ENTRY = _ARRIVAL | {name: CLEAN.columns[name] for name in (*SNAPSHOT_VALUES, *kpis.COHORT)}
 _PLACE = {"run_date": "date", "shortage_key": "string"}
+_RANGE = {"shortage_key": "string", "valid_from": "date", "valid_to": "date"}
 _COUNTED_BY = {"status": "string", "initial_posting_date": "date", "loaded_on": "date"}
 
 VERSIONS = Table(
@@ -59,8 +64,9 @@ COHORTS = Table(
 )
 # Whole days of the index have unique keys by construction, and are spared the check.
 _UNCHECKED_VERSIONS = replace(VERSIONS, key=())
-_RECORDS = Table("batch_records", _PLACE | _ARRIVAL | FIELDS | {"record_hash": "string"})
-_MOVES = Table("batch_moves", VERSIONS.columns | {"old": f"struct<{Table('', _ENTRY).ddl}>"})
+_RECORDS = Table("batch_records", _PLACE | _ARRIVAL | FIELDS)
+_OUTCOME = {"won": "boolean", "change_type": "string", "old": f"struct<{Table('', _ENTRY).ddl}>"}
+_MOVES = Table("batch_moves", _RANGE | _ENTRY | FIELDS | _OUTCOME)
 
 
 def index_clean(store: TableStore, index: TableStore) -> datetime:
@@ -149,20 +155,24 @@ class Increment:
         """
         if new_counts.version != self._store.version(CHANGES):
             new_counts = NewCounts()
-        records = self._index.replace(_RECORDS, day_records(page_records(pages))).rows
-        keys = KeyLookup(records)
-        moves = self._index.replace(_MOVES, self._moves(records, keys)).rows
+        records = self._index.replace(_RECORDS, with_dates(last_of_day(page_records(pages)))).rows
+        timeline = self._index.replace(_MOVES, self._timeline(records)).rows
+        moves = timeline.where("won")
 
         def snapshots_and_changes() -> NewCounts:
-            self._open_days(moves)
+            if not self._amended:
+                self._extend_history(timeline, run_time)
+                return self._count_new(None, new_counts)
+            self._open_days(timeline)
             self._amend_days(moves)
+            keys = KeyLookup(records)
             self._log_changes(keys, run_time)
             return self._count_new(keys, new_counts)
 
         steps = [
             snapshots_and_changes,
-            partial(self._count, moves),
-            partial(self._load, records, moves, indexed_at),
+            partial(self._count, expand_ranges(moves, self._days, "run_date")),
+            partial(self._load, moves, indexed_at),
         ]
         counted, *_ = in_parallel(self._store.spark, steps)
         cohorts = day_cohorts(self._index, self._days)
@@ -171,13 +181,15 @@ class Increment:
         self._store.upsert(KPIS, rows.withColumn("created_at", utc_literal(run_time)))
         return counted
 
-    def _standing(
-        self, table: Table, days: Sequence[date], keys: KeyLookup | None = None
-    ) -> DataFrame:
-        """What held on ``days`` before this batch. A new day repeats the last known one."""
+    def _sources(self, days: Sequence[date]) -> list[date]:
+        """For each of ``days``, the last day up to it that the index had before this batch."""
         known = [_ORIGIN, *sorted(self._known)]
-        sources = [known[bisect_right(known, day) - 1] for day in days]
-        rows = self._index.read(table, set(sources), self._before[table.name], keys)
+        return [known[bisect_right(known, day) - 1] for day in days]
+
+    def _standing(self, table: Table, days: Sequence[date]) -> DataFrame:
+        """What held on ``days`` before this batch. A new day repeats the last known one."""
+        sources = self._sources(days)
+        rows = self._index.read(table, set(sources), self._before[table.name])
         first, from_end = (
             F.array_position(day_array(listed), F.col("run_date")).cast("int")
             for listed in (sources, reversed(sources))
@@ -185,32 +197,64 @@ class Increment:
         covered = F.slice(day_array(days), first, len(days) + 2 - from_end - first)
         return rows.withColumn("run_date", F.explode(covered))
 
-    def _moves(self, records: DataFrame, keys: KeyLookup) -> DataFrame:
-        """The entries that the batch wins, each with the ``old`` one that it displaces."""
+    def _old_entries(self, keys: KeyLookup | None) -> DataFrame:
+        """The entries before this batch, each under the first affected day on which it held.
+
+        Keys never leave, so an entry that was not fetched on its day repeats the day before.
+        """
+        sources = self._sources(self._days)
+        rows = self._index.read(VERSIONS, set(sources), self._before[VERSIONS.name], keys)
+        begins = is_one_of("run_date", sources[:1]) | F.expr("date(fetched_at) = run_date")
+        return rows.where(begins).select(
+            "shortage_key",
+            F.greatest("run_date", F.lit(self._days[0])).alias("run_date"),
+            F.struct(*_ENTRY).alias("old"),
+        )
+
+    def _timeline(self, records: DataFrame) -> DataFrame:
+        """Entries with their ranges of days. Those that the batch ``won`` displace an ``old`` one.
+
+        The others are there only if the batch opens a day, which needs an entry for every key.
+        """
+        looked_up = not self._opened and records.count() <= _MAX_LOOKED_UP_RECORDS
+        old = self._old_entries(KeyLookup(records) if looked_up else None)
+        # Fingerprints do not compress, so they are computed after the shuffle.
+        by_key = records.unionByName(old, allowMissingColumns=True).repartition("shortage_key")
+        offer = F.struct(*_ARRIVAL, *FIELDS, record_hash().alias("record_hash"))
         in_time = Window.partitionBy("shortage_key").orderBy("run_date")
-        reach = {"valid_from": F.col("run_date"), "valid_to": F.lead("run_date").over(in_time)}
-        offered = expand_ranges(records.withColumns(reach), self._days, "run_date")
-        old = self._standing(VERSIONS, self._days, keys)
-        old = old.select(*_PLACE, F.struct(*_ENTRY).alias("old"))
-        later = F.struct(*ARRIVAL_ORDER) > _old(ARRIVAL_ORDER)
-        return offered.join(old, list(_PLACE), "left").where(F.isnull("old.page_id") | later)
-
-    def _open_days(self, moves: DataFrame) -> None:
+        so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranges = by_key.withColumn("offer", F.when(F.isnull("old"), offer)).select(
+            *_PLACE,
+            F.lead("run_date").over(in_time).alias("valid_to"),
+            *(F.last(side, ignorenulls=True).over(so_far).alias(side) for side in ("offer", "old")),
+        )
+        later = _part("offer", ARRIVAL_ORDER) > _part("old", ARRIVAL_ORDER)
+        won = F.isnotnull("offer") & (F.isnull("old.page_id") | later)
+        values = {name: F.col(f"offer.{name}") for name in FIELDS}
+        values |= {name: F.expr(f"IF(won, offer.{name}, old.{name})") for name in _ENTRY}
+        held = ranges.where("NOT valid_to <=> run_date").withColumn("won", won).withColumns(values)
+        change = change_type(*(F.lag(name).over(in_time) for name in ("record_hash", "status")))
+        timeline = held.withColumns({"valid_from": F.col("run_date"), "change_type": change})
+        return timeline if self._opened else timeline.where("won")
+
+    def _extend_history(self, timeline: DataFrame, run_time: datetime) -> None:
+        """Add days after all known ones. As in a backfill, the timeline tells what changed."""
+        _, changes = against_stored(self._store, timeline, self._baselines)
+        self._open_days(timeline)
+        store_changes(self._store, arrange_by_day(changes, CHANGES.day), self._days, run_time)
+
+    def _open_days(self, timeline: DataFrame) -> None:
         if not (days := self._opened):
             return
-        won = moves.where(is_one_of("run_date", days)).drop("old")
-        entries = arrange_by_day(upsert(self._standing(VERSIONS, days), won, _PLACE), "run_date")
+        entries = arrange_ranges(timeline, self._days, "run_date", days)
         taken = _as_snapshot(self._index.replace_days(_UNCHECKED_VERSIONS, entries, days).rows)
         stored = self._store.read(SNAPSHOTS, days)
         store_snapshots(self._store, upsert(stored, taken, SNAPSHOTS.key), days)
 
     def _amend_days(self, moves: DataFrame) -> None:
-        if not self._amended:
-            return
-        won = moves.where(is_one_of("run_date", self._amended))
-        differing = won.where(~F.struct(*SNAPSHOT_VALUES).eqNullSafe(_old(SNAPSHOT_VALUES)))
-        self._index.upsert(VERSIONS, arrange_by_day(won, "run_date"))
-        self._store.upsert(SNAPSHOTS, arrange_by_day(_as_snapshot(differing), SNAPSHOTS.day))
+        by_day = partial(arrange_ranges, days=self._days, name="run_date", only=self._amended)
+        self._index.upsert(VERSIONS, by_day(moves))
+        self._store.upsert(SNAPSHOTS, _as_snapshot(by_day(_differing(moves))))
 
     def _log_changes(self, keys: KeyLookup, run_time: datetime) -> None:
         """Compare all keys where a day or its baseline is new, and elsewhere the batch's own."""
@@ -261,7 +305,7 @@ class Increment:
         counts = _net_counts(standing.select(*steps.columns).union(steps))
         self._index.upsert(COHORTS, arrange_by_day(counts, "run_date"))
 
-    def _load(self, records: DataFrame, moves: DataFrame, indexed_at: datetime) -> None:
+    def _load(self, moves: DataFrame, indexed_at: datetime) -> None:
         """Upsert the newest records. A run's later page also makes all of that run's rows later."""
         for day in self._amended:
             old, new = self._known[day], self.runs[day]
@@ -273,13 +317,16 @@ class Increment:
                 loaded = newest.where(f"page_id IS NOT NULL AND date(fetched_at) = DATE '{day}'")
                 rows = self._store.read(CLEAN, keys=KeyLookup(loaded))
                 self._store.upsert(CLEAN, rows.withColumn("ingested_at", utc_literal(new)))
-        final = moves.where(is_one_of("run_date", self._days[-1:]))
-        winners = records.join(final, ["shortage_key", *ARRIVAL_ORDER], "left_semi")
+        winners = moves.where("valid_to IS NULL").withColumn("run_date", F.to_date("fetched_at"))
         self._store.upsert(CLEAN, as_loads(winners, {day: self.runs[day] for day in self._days}))
 
 
-def _old(names: Sequence[str]) -> Column:
-    return F.struct(*(F.col(f"old.{name}").alias(name) for name in names))
+def _part(side: str, names: Sequence[str]) -> Column:
+    return F.struct(*(F.col(f"{side}.{name}").alias(name) for name in names))
+
+
+def _differing(moves: DataFrame) -> DataFrame:
+    return moves.where(~F.struct(*SNAPSHOT_VALUES).eqNullSafe(_part("old", SNAPSHOT_VALUES)))
 
 
 def _as_snapshot(entries: DataFrame) -> DataFrame:
