@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import array_constant, day_array, is_one_of, within_days
 from rxledger.operators import kpis, lineage
-from rxledger.operators.days import arrange_by_day, count_open_ranges, distinct_days, expand_ranges
+from rxledger.operators.days import arrange_by_day, arrange_ranges, count_open_ranges, distinct_days
 from rxledger.operators.merge import merge_newest
 from rxledger.operators.records import (
     day_records,
     keep_last,
+    last_of_day,
     normalize,
     page_records,
     record_hash,
@@ -86,8 +87,7 @@ def backfill(
     days = sorted(runs if all_waiting else still_waiting(runs, last_loaded_day(clean)))
     if days:
         waiting = is_one_of(RAW.day, days) & within_days("fetched_at", days[0], days[-1])
-        loads = as_loads(day_records(page_records(pages.where(waiting))), runs)
-        loads = materialize(loads.select("run_date", *CLEAN.columns), "loads")
+        loads = as_loads(with_dates(last_of_day(page_records(pages.where(waiting)))), runs)
         baselines = baseline_days(store, days, baseline)
         replay_runs(store, clean, loads, baselines, run_time, new_fallback)
     return days
@@ -103,16 +103,21 @@ def replay_runs(
 ) -> None:
     """Store all that the runs on the days of ``baselines`` write when they start from ``clean``.
 
-    The clean table is written last, so a job that fails starts again from the same state.
+    ``loads`` are fingerprinted here, after their shuffle, since fingerprints do not compress. The
+    clean table is written last, so a job that fails starts again from the same state.
     """
     days = sorted(baselines)
-    loaded = materialize(build_timeline(loads, days, clean), "timeline")
-    timeline = with_untouched(loaded, clean, days[0])
+    loads = loads.select("run_date", "shortage_key", *FIELDS, "ingested_at")
+    by_key = loads.unionByName(clean, allowMissingColumns=True).repartition("shortage_key")
+    is_load = F.isnotnull("run_date")
+    hashes = F.when(is_load, record_hash()).otherwise(F.col("record_hash"))
+    rows = by_key.withColumns({"record_hash": hashes, "is_load": is_load})
+    timeline = materialize(build_timeline(rows, days), "timeline")
     strays, changes = against_stored(store, timeline, baselines)
 
     def take_snapshots() -> None:
-        taken = expand_ranges(timeline, days, SNAPSHOTS.day).select(*strays.columns)
-        store_snapshots(store, arrange_by_day(taken.union(strays), SNAPSHOTS.day), days)
+        taken = arrange_ranges(timeline, days, SNAPSHOTS.day).select(*strays.columns)
+        store_snapshots(store, taken.union(arrange_by_day(strays, SNAPSHOTS.day)), days)
 
     def log_and_measure() -> None:
         logged = store_changes(store, arrange_by_day(changes, CHANGES.day), days, run_time).rows
@@ -120,7 +125,7 @@ def replay_runs(
         store_kpis(store, figures, days, run_time)
 
     in_parallel(store.spark, [take_snapshots, log_and_measure])
-    store.upsert(CLEAN, loaded.where("valid_to IS NULL"))
+    store.upsert(CLEAN, timeline.where("is_load AND valid_to IS NULL"))
 
 
 def trace_waiting_runs(store: TableStore) -> DataFrame:

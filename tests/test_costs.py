@@ -6,12 +6,14 @@ from datetime import date
 import pytest
 
 from rxledger.operators.days import arrange_ranges, expand_ranges
+from rxledger.plans import backfill
 from rxledger.sources import store as stores
 from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
-from rxledger.tables import CHANGES, SNAPSHOTS
-from tests.support import metric_of, raw_page, rows_of
+from rxledger.tables import CHANGES, RAW, SNAPSHOTS
+from tests.scenario import NOW
+from tests.support import frame, metric_of, raw_page, rows_of
 from tests.test_increments import KEYS, in_batches, listing
 
 
@@ -58,3 +60,11 @@ def test_arranged_ranges_cover_the_same_days_as_expanded_ones(spark):
     for only in (days, days[1::2], days[-1:], []):
         expected = [row for row in expanded if row[-1] in only]
         assert rows_of(arrange_ranges(ranges, days, "day", only)) == expected
+
+
+def test_a_backfill_does_not_shuffle_every_key_for_every_day(session, shuffled, tmp_path):
+    store = TableStore(session, str(tmp_path))
+    store.append(RAW, frame(session, RAW, quiet_week()))
+    backfill.backfill(store, NOW)
+    assert store.read(SNAPSHOTS).count() == 8 * KEYS
+    assert 0 < shuffled[SNAPSHOTS.name] <= 3 * KEYS
