@@ -37,6 +37,7 @@ from rxledger.operators.snapshots import SNAPSHOT_VALUES, changes_since_baseline
 from rxledger.parallel import in_parallel
 from rxledger.plans.backfill import against_stored, as_loads
 from rxledger.plans.daily import Baseline, baseline_days, store_changes, store_snapshots
+from rxledger.scratch import cached
 from rxledger.sources.layout import KeyLookup
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARRIVAL_ORDER, CHANGES, CLEAN, FIELDS, KPIS, SNAPSHOTS, Table
@@ -165,9 +166,12 @@ class Increment:
                 return self._count_new(None, new_counts)
             self._open_days(timeline)
             self._amend_days(moves)
-            keys = KeyLookup(records)
-            self._log_changes(keys, run_time)
-            return self._count_new(keys, new_counts)
+            with cached(_differing(moves).select("shortage_key").distinct()) as changed:
+                # Once they are counted, Spark knows whether the keys are few enough to broadcast.
+                changed.count()
+                keys = KeyLookup(changed)
+                self._log_changes(keys, run_time)
+                return self._count_new(keys, new_counts)
 
         steps = [
             snapshots_and_changes,
@@ -257,7 +261,7 @@ class Increment:
         self._store.upsert(SNAPSHOTS, _as_snapshot(by_day(_differing(moves))))
 
     def _log_changes(self, keys: KeyLookup, run_time: datetime) -> None:
-        """Compare all keys where a day or its baseline is new, and elsewhere the batch's own."""
+        """Compare all keys where a day or its baseline is new, and elsewhere only ``keys``."""
         store = self._store
         if whole := self._compared_whole:
             store_changes(store, arrange_by_day(self._compare(whole), CHANGES.day), whole, run_time)

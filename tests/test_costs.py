@@ -13,8 +13,8 @@ from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
 from rxledger.tables import CHANGES, RAW, SNAPSHOTS
 from tests.scenario import NOW
-from tests.support import frame, metric_of, raw_page, rows_of
-from tests.test_increments import KEYS, in_batches, listing
+from tests.support import frame, ledger_state, metric_of, raw_page, rows_of
+from tests.test_increments import KEYS, backfilled, in_batches, listing, notice
 
 
 @pytest.fixture
@@ -68,3 +68,15 @@ def test_a_backfill_does_not_shuffle_every_key_for_every_day(session, shuffled,
     backfill.backfill(store, NOW)
     assert store.read(SNAPSHOTS).count() == 8 * KEYS
     assert 0 < shuffled[SNAPSHOTS.name] <= 3 * KEYS
+
+
+def test_a_late_page_compares_only_the_keys_that_it_changes(spark, store, shuffled, tmp_path):
+    relisted = [notice(code, "Resolved" if code == 7 else "Current") for code in range(KEYS)]
+    early, late = [listing(1, 1), listing(2, 2)], [raw_page(3, "2024-03-01 23:00", relisted)]
+    replay = in_batches(spark, early, late)
+    job = maintain_daily_runs(replay.stream, store, replay.checkpoint)
+    replay.play(job, batches=1)
+    shuffled.clear()
+    replay.play(job)
+    assert 0 < shuffled[CHANGES.name] < KEYS / 10
+    assert ledger_state(store) == backfilled(spark, tmp_path, early + late)
