@@ -21,6 +21,9 @@ from rxledger.tables import Table
 
 BUCKET_KEY = "shortage_key"
 
+# Fingerprints are most of the bytes. Zstandard halves their hex digits; Snappy leaves them whole.
+COMPRESSION = "zstd"
+
 # A tenth of Parquet's default, since a page is the least that a reader can skip.
 _SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 
@@ -57,7 +60,7 @@ def in_buckets(rows: DataFrame, buckets: int | None) -> DataFrame:
 
 def write_files(rows: DataFrame, table: Table, folder: str, buckets: int | None = None) -> None:
     """Write ``rows`` to the new ``folder``, clustered as ``table`` says and in a folder per day."""
-    options = _SMALL_PAGES if table.clustered_by else {}
+    options = {"compression": COMPRESSION} | (_SMALL_PAGES if table.clustered_by else {})
     if buckets:
         writer = in_buckets(rows, buckets).write.bucketBy(buckets, BUCKET_KEY)
         with _catalog_entry(rows.sparkSession) as name:

@@ -80,3 +80,13 @@ def test_a_late_page_compares_only_the_keys_that_it_changes(spark, store, shuffl
     replay.play(job)
     assert 0 < shuffled[CHANGES.name] < KEYS / 10
     assert ledger_state(store) == backfilled(spark, tmp_path, early + late)
+
+
+def test_a_stored_snapshot_row_is_smaller_than_the_text_of_its_fingerprint(spark, store, tmp_path):
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr(
+        "DATE '2024-03-01' AS snapshot_date",
+        "'ndc:' || id AS shortage_key",
+        "sha2(string(id), 256) AS record_hash",
+    )
+    store.replace(SNAPSHOTS, rows)
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000 * 48
