@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.scratch import scratch_folder
 from rxledger.sources.files import Files
+from rxledger.sources.layout import COMPRESSION
 
 BATCHES = 3
 
@@ -20,9 +21,10 @@ class Replay:
         self._folder = scratch_folder(spark, "replay")
         self._files = Files(spark, self._folder)
         self.checkpoint = f"{self._folder}/checkpoint"
-        rows.withColumn("batch", batch_no).write.parquet(
-            f"{self._folder}/waiting", partitionBy="batch"
-        )
+        # One pass per batch: a partitioned write would sort all rows of a task in its memory.
+        for (number,) in rows.select(batch_no).distinct().collect():
+            waiting = f"{self._folder}/waiting/batch={number}"
+            rows.where(batch_no == number).write.parquet(waiting, compression=COMPRESSION)
         self._files.make_folder(f"{self._folder}/inbox")
         self.stream = spark.readStream.schema(rows.schema).parquet(f"{self._folder}/inbox/*")
 

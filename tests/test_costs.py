@@ -7,13 +7,14 @@ import pytest
 
 from rxledger.operators.days import arrange_ranges, expand_ranges
 from rxledger.plans import backfill
+from rxledger.queries import streams
 from rxledger.sources import store as stores
 from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
-from rxledger.tables import CHANGES, RAW, SNAPSHOTS
+from rxledger.tables import ARCHIVE, CHANGES, RAW, SNAPSHOTS
 from tests.scenario import NOW
-from tests.support import frame, ledger_state, metric_of, raw_page, rows_of
+from tests.support import export, frame, ledger_state, metric_of, raw_page, rows_of
 from tests.test_increments import KEYS, backfilled, in_batches, listing, notice
 
 
@@ -90,3 +91,28 @@ def test_a_stored_snapshot_row_is_smaller_than_the_text_of_its_fingerprint(spark
     )
     store.replace(SNAPSHOTS, rows)
     assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 20_000 * 48
+
+
+def export_archive(folder, records):
+    """Records of one fetch, in the order given."""
+    places = ({"page_id": 1, "pos": pos, "fetched_at": NOW} for pos in range(len(records)))
+    export(folder, ARCHIVE, (record | place for record, place in zip(records, places)))
+    return str(folder)
+
+
+def replay_writes(spark, query, folder):
+    """The query's rows, and the plans that Spark ran to set aside the batches of its replay."""
+    executions = spark._jsparkSession.sharedState().statusStore()
+    started = spark._jvm.System.currentTimeMillis()
+    rows = query(spark, folder).collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    ran = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(executions.executionsList())
+    plans = (one.physicalPlanDescription() for one in ran if one.submissionTime() >= started)
+    return rows, [plan for plan in plans if "/waiting" in plan]
+
+
+def test_records_are_not_sorted_to_replay_their_versions(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1), notice(1), notice(1, "Resolved")])
+    rows, plans = replay_writes(spark, streams.stream_new_versions, folder)
+    assert sorted(row.status for row in rows) == ["Current", "Resolved"]
+    assert plans and not [plan for plan in plans if "Sort" in plan]
