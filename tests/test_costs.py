@@ -116,3 +116,10 @@ def test_records_are_not_sorted_to_replay_their_versions(spark, tmp_path):
     rows, plans = replay_writes(spark, streams.stream_new_versions, folder)
     assert sorted(row.status for row in rows) == ["Current", "Resolved"]
     assert plans and not [plan for plan in plans if "Sort" in plan]
+
+
+def test_records_are_not_sorted_to_replay_their_alerts(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1), notice(2, "Resolved")])
+    rows, plans = replay_writes(spark, streams.stream_status_alerts, folder)
+    assert [(row.shortage_key, row.alert) for row in rows] == [("ndc:1", "OPENED")]
+    assert plans and not [plan for plan in plans if "Sort" in plan]
