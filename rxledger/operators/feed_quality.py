@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import is_unreadable_date, parse_feed_date, parse_iso_date
 from rxledger.functions.variants import as_text, as_written, is_object, json_type, with_true_types
-from rxledger.operators.joins import lookup
+from rxledger.operators.joins import sieve
 from rxledger.operators.pages import (
     FAILURES,
     LANDED,
@@ -147,13 +147,14 @@ def date_spellings(records: DataFrame) -> DataFrame:
 def key_conflicts(records: DataFrame) -> DataFrame:
     """The keys that came with differing content within one day, and how much was overruled.
 
-    Most keys come once a day, and are ruled out before anything is normalized. All later steps
-    are aggregations, so a hot key shrinks before each of their shuffles.
+    Most keys come once a day, and are ruled out before any record is shuffled or normalized. The
+    few that slip through have one version, and go at the end. All later steps are aggregations, so
+    a hot key shrinks before each of their shuffles.
     """
     dated = records.withColumn("run_date", F.to_date("fetched_at"))
     dated = dated.withColumn("slot", F.xxhash64("shortage_key", "run_date"))
     contested = dated.groupBy("slot").count().where("count > 1")
-    deliveries = normalize(lookup(dated, contested, "slot", "left_semi"))
+    deliveries = normalize(sieve(dated, contested, "slot"))
     content = ("run_date", "shortage_key", "record_hash", "status")
     contents = (
         deliveries.select(*content, *ARRIVAL_ORDER)

@@ -7,7 +7,7 @@ import pytest
 
 from rxledger.operators.days import arrange_ranges, expand_ranges
 from rxledger.plans import backfill
-from rxledger.queries import streams
+from rxledger.queries import audits, streams
 from rxledger.sources import store as stores
 from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
@@ -123,3 +123,11 @@ def test_records_are_not_sorted_to_replay_their_alerts(spark, tmp_path):
     rows, plans = replay_writes(spark, streams.stream_status_alerts, folder)
     assert [(row.shortage_key, row.alert) for row in rows] == [("ndc:1", "OPENED")]
     assert plans and not [plan for plan in plans if "Sort" in plan]
+
+
+def test_uncontested_records_are_not_shuffled_to_find_conflicts(session, tmp_path):
+    records = [*map(notice, range(KEYS)), notice(7, "Resolved"), notice(8)]
+    found = audits.key_conflicts(session, export_archive(tmp_path, records))
+    assert [(row.shortage_key, row.version_count) for row in found.collect()] == [("ndc:7", 2)]
+    # One count per key, and the contested records.
+    assert metric_of(found, "Exchange", "shuffleRecordsWritten") < KEYS + 50
