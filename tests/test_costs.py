@@ -7,12 +7,12 @@ import pytest
 
 from rxledger.operators.days import arrange_ranges, expand_ranges
 from rxledger.plans import backfill
-from rxledger.queries import audits, streams
+from rxledger.queries import audits, runs, streams
 from rxledger.sources import store as stores
 from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
-from rxledger.tables import ARCHIVE, CHANGES, RAW, SNAPSHOTS
+from rxledger.tables import ARCHIVE, CHANGES, CLEAN, LEDGER, RAW, SNAPSHOTS
 from tests.scenario import NOW
 from tests.support import export, frame, ledger_state, metric_of, raw_page, rows_of
 from tests.test_increments import KEYS, backfilled, in_batches, listing, notice
@@ -131,3 +131,13 @@ def test_uncontested_records_are_not_shuffled_to_find_conflicts(session, tmp_pat
     assert [(row.shortage_key, row.version_count) for row in found.collect()] == [("ndc:7", 2)]
     # One count per key, and the contested records.
     assert metric_of(found, "Exchange", "shuffleRecordsWritten") < KEYS + 50
+
+
+def test_expiry_after_a_backfill_does_not_shuffle_stored_keys_daily(session, shuffled, tmp_path):
+    stored = {"record_hash": "h", "ingested_at": NOW}
+    clean = [stored | {"shortage_key": f"hash:{code}"} for code in range(KEYS)]
+    for table in LEDGER:
+        export(tmp_path, table, {RAW.name: quiet_week(), CLEAN.name: clean}.get(table.name, []))
+    left = runs.expire_replaced_rows(session, str(tmp_path)).drop("freed_bytes")
+    assert (SNAPSHOTS.name, 16 * KEYS, 16 * KEYS) in rows_of(left)
+    assert 0 < shuffled[SNAPSHOTS.name] <= 6 * KEYS
