@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxledger.operators import episodes, history, snapshots
 from rxledger.operators.days import calendar_days, latest_day
-from rxledger.operators.records import day_records
+from rxledger.operators.records import day_records, in_portions
 from rxledger.plans import curate
 from rxledger.queries.inputs import keyed_archive, read_input, scratch_store
 from rxledger.tables import ARCHIVE, SNAPSHOTS
@@ -50,7 +50,7 @@ def month_end_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that each update changed, with their old and new values."""
-    return history.field_changes(_day_records(spark, data_dir))
+    return history.field_changes(_whole_day_records(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +93,10 @@ def _day_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_records(keyed_archive(spark, data_dir))
 
 
+def _whole_day_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return day_records(in_portions(keyed_archive(spark, data_dir)))
+
+
 def _last_day(spark: SparkSession, data_dir: str) -> Column:
     return latest_day(read_input(spark, data_dir, ARCHIVE), "fetched_at")
 

@@ -6,15 +6,16 @@ from datetime import date
 import pytest
 
 from rxledger.operators.days import arrange_ranges, expand_ranges
+from rxledger.operators.records import in_portions, keep_last
 from rxledger.plans import backfill
-from rxledger.queries import audits, runs, streams
+from rxledger.queries import audits, history, runs, streams
 from rxledger.sources import store as stores
 from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
 from rxledger.streaming.ledger import maintain_daily_runs
 from rxledger.tables import ARCHIVE, CHANGES, CLEAN, LEDGER, RAW, SNAPSHOTS
 from tests.scenario import NOW
-from tests.support import export, frame, ledger_state, metric_of, raw_page, rows_of
+from tests.support import export, frame, ledger_state, metric_of, plan_of, raw_page, rows_of
 from tests.test_increments import KEYS, backfilled, in_batches, listing, notice
 
 
@@ -141,3 +142,25 @@ def test_expiry_after_a_backfill_does_not_shuffle_stored_keys_daily(session, shu
     left = runs.expire_replaced_rows(session, str(tmp_path)).drop("freed_bytes")
     assert (SNAPSHOTS.name, 16 * KEYS, 16 * KEYS) in rows_of(left)
     assert 0 < shuffled[SNAPSHOTS.name] <= 6 * KEYS
+
+
+def assert_sorted_only_in_portions(rows):
+    """Records meet no sort on their way from the scan to partitions of bounded size."""
+    _, dealt, below = plan_of(rows).partition("REBALANCE_PARTITIONS_BY_COL")
+    assert dealt and "Sort" not in below.partition("FileScan")[0]
+
+
+def test_field_changes_sort_no_whole_file_split(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1)])
+    assert_sorted_only_in_portions(history.field_level_changes(spark, folder))
+
+
+def test_the_portions_of_a_hot_key_are_split(session):
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    hot = session.range(0, 80_000, numPartitions=8).selectExpr(
+        "'ndc:' || sign(id) AS shortage_key", "id"
+    )
+    last = keep_last(in_portions(hot), ["shortage_key"], ["id"])
+    assert sorted(row.id for row in last.collect()) == [0, 79_999]
+    assert "skewed" in plan_of(last)
