@@ -16,6 +16,7 @@ from rxledger.operators.days import arrange_by_day, arrange_ranges, count_open_r
 from rxledger.operators.merge import merge_newest
 from rxledger.operators.records import (
     day_records,
+    in_portions,
     keep_last,
     last_of_day,
     normalize,
@@ -192,7 +193,7 @@ def rebuild_history(store: TableStore, records: DataFrame, run_time: datetime) -
 
 def rebuild_clean(store: TableStore, records: DataFrame) -> Written:
     """Replace the clean table by the last delivery of every key in ``records``."""
-    latest = normalize(keep_last(records, CLEAN.key))
+    latest = normalize(keep_last(in_portions(records), CLEAN.key))
     return store.replace(CLEAN, latest.withColumnRenamed("fetched_at", "ingested_at"))
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -164,3 +165,10 @@ def test_the_portions_of_a_hot_key_are_split(session):
     last = keep_last(in_portions(hot), ["shortage_key"], ["id"])
     assert sorted(row.id for row in last.collect()) == [0, 79_999]
     assert "skewed" in plan_of(last)
+
+
+def test_rebuilding_the_clean_table_sorts_no_whole_file_split(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1), notice(1, "Resolved")])
+    with patch.object(stores, "write_files", wraps=write_files) as write:
+        assert rows_of(runs.last_record_per_key(spark, folder), "status") == [("Resolved",)]
+    assert_sorted_only_in_portions(write.call_args.args[0])
