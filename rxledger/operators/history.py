@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.status import is_active
 from rxledger.operators.days import count_open_ranges
-from rxledger.operators.records import keep_last, normalize, record_hash
+from rxledger.operators.records import in_portions, keep_last, normalize, record_hash
 from rxledger.tables import FIELDS
 
 
@@ -55,7 +55,7 @@ def versions(daily: DataFrame) -> DataFrame:
 def month_end_states(records: DataFrame, last_day: Column) -> DataFrame:
     """Each key's last known state at the end of every month, up to the month of ``last_day``."""
     monthly = keep_last(
-        records.withColumn("month", F.trunc(F.to_date("fetched_at"), "month")),
+        in_portions(records).withColumn("month", F.trunc(F.to_date("fetched_at"), "month")),
         ["shortage_key", "month"],
     )
     held_until = F.coalesce(F.add_months(F.lead("month").over(key_history("month")), -1), last_day)

@@ -172,3 +172,8 @@ def test_rebuilding_the_clean_table_sorts_no_whole_file_split(spark, tmp_path):
     with patch.object(stores, "write_files", wraps=write_files) as write:
         assert rows_of(runs.last_record_per_key(spark, folder), "status") == [("Resolved",)]
     assert_sorted_only_in_portions(write.call_args.args[0])
+
+
+def test_month_end_states_sort_no_whole_file_split(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1)])
+    assert_sorted_only_in_portions(history.month_end_states(spark, folder))
