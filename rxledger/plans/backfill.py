@@ -169,7 +169,7 @@ def rebuild_history(store: TableStore, records: DataFrame, run_time: datetime) -
     """
     days = distinct_days(records, "fetched_at")
     # Fingerprints are only compared here, never stored, so the content can stand in for them.
-    loads = day_records(records).select(
+    loads = day_records(in_portions(records)).select(
         "run_date",
         "shortage_key",
         F.struct(*FIELDS).alias("record_hash"),

@@ -177,3 +177,10 @@ def test_rebuilding_the_clean_table_sorts_no_whole_file_split(spark, tmp_path):
 def test_month_end_states_sort_no_whole_file_split(spark, tmp_path):
     folder = export_archive(tmp_path, [notice(1)])
     assert_sorted_only_in_portions(history.month_end_states(spark, folder))
+
+
+def test_rebuilding_the_kpis_sorts_no_whole_file_split(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1), notice(2, "Resolved")])
+    with patch.object(backfill, "materialize", wraps=backfill.materialize) as write:
+        assert rows_of(runs.rebuild_kpi_history(spark, folder), "active_shortages") == [(1,)]
+    assert_sorted_only_in_portions(write.call_args.args[0])
