@@ -39,7 +39,7 @@ def compact_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every shortage with the days between which it held, as stored."""
-    versions = history.versions(_day_records(spark, data_dir))
+    versions = history.versions(_whole_day_records(spark, data_dir))
     return scratch_store(spark, data_dir).save("version_history", versions)
 
 

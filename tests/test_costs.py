@@ -184,3 +184,10 @@ def test_rebuilding_the_kpis_sorts_no_whole_file_split(spark, tmp_path):
     with patch.object(backfill, "materialize", wraps=backfill.materialize) as write:
         assert rows_of(runs.rebuild_kpi_history(spark, folder), "active_shortages") == [(1,)]
     assert_sorted_only_in_portions(write.call_args.args[0])
+
+
+def test_the_version_history_sorts_no_whole_file_split(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1), notice(1, "Resolved")])
+    with patch.object(stores, "write_files", wraps=write_files) as write:
+        assert rows_of(history.record_version_history(spark, folder), "status") == [("Resolved",)]
+    assert_sorted_only_in_portions(write.call_args.args[0])
