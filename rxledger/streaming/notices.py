@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rxledger.operators.episodes import new_alerts
 from rxledger.operators.explorer import default_statuses, match_saved_filters
-from rxledger.operators.records import keep_last, last_of_day, record_hash, with_dates
+from rxledger.operators.records import in_portions, keep_last, last_of_day, record_hash, with_dates
 from rxledger.scratch import cached
 from rxledger.sources.store import TableStore
 from rxledger.streaming.batches import BatchTag, for_batches, for_first_arrivals
@@ -60,8 +60,10 @@ def raise_status_alerts(records: DataFrame, store: TableStore, checkpoint: str)
     """
 
     def process(arrived: DataFrame, batch: BatchTag) -> None:
-        with cached(last_of_day(arrived)) as daily:
-            known = store.read(LAST_ALERTS).join(daily, "shortage_key", "left_semi")
+        with cached(last_of_day(in_portions(arrived))) as daily:
+            # A semi join keeps the repeats of the side that it broadcasts, here one for each day.
+            listed = daily.select("shortage_key").distinct()
+            known = store.read(LAST_ALERTS).join(listed, "shortage_key", "left_semi")
             with cached(new_alerts(daily, known)) as alerts:
                 store.append(ALERTS, alerts, batch)
                 store.upsert(LAST_ALERTS, keep_last(alerts, LAST_ALERTS.key, ["alert_date"]))

@@ -1,7 +1,7 @@
 """What jobs shuffle, store and sort stays in proportion to what they have to do."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -13,6 +13,7 @@ from rxledger.queries import audits, history, runs, streams
 from rxledger.sources import store as stores
 from rxledger.sources.layout import write_files
 from rxledger.sources.store import TableStore
+from rxledger.streaming import notices
 from rxledger.streaming.ledger import maintain_daily_runs
 from rxledger.tables import ARCHIVE, CHANGES, CLEAN, LEDGER, RAW, SNAPSHOTS
 from tests.scenario import NOW
@@ -191,3 +192,24 @@ def test_the_version_history_sorts_no_whole_file_split(spark, tmp_path):
     with patch.object(stores, "write_files", wraps=write_files) as write:
         assert rows_of(history.record_version_history(spark, folder), "status") == [("Resolved",)]
     assert_sorted_only_in_portions(write.call_args.args[0])
+
+
+def test_status_alerts_sort_no_whole_file_split(spark, tmp_path):
+    folder = export_archive(tmp_path, [notice(1, "Resolved"), notice(1)])
+    with patch.object(notices, "new_alerts", wraps=notices.new_alerts) as compare:
+        assert rows_of(streams.stream_status_alerts(spark, folder), "alert") == [("OPENED",)]
+    assert_sorted_only_in_portions(compare.call_args.args[0])
+
+
+def test_status_alerts_broadcast_a_key_once_however_many_days_list_it(spark, tmp_path):
+    records = (
+        notice(code) | {"page_id": day, "pos": code, "fetched_at": NOW + timedelta(days=day)}
+        for day in range(9)
+        for code in range(20)
+    )
+    export(tmp_path, ARCHIVE, records)
+    with patch.object(notices, "new_alerts", wraps=notices.new_alerts) as compare:
+        alerts = streams.stream_status_alerts(spark, str(tmp_path))
+    assert rows_of(alerts, "alert") == [("OPENED",)] * 20
+    known = compare.call_args.args[1]
+    assert len(known.collect()) == metric_of(known, "BroadcastExchange", "numOutputRows") == 20
