@@ -20,6 +20,9 @@ ONE_DAY = timedelta(days=1)
 # A task that writes a block of days sorts up to so many times the rows that it was sent.
 _BLOCK_DAYS = 4
 
+# A task that writes a partition as it is makes a file for each day, and sorts all of its bytes.
+_MAX_DAYS_IN_PLACE, _MAX_BYTES_IN_PLACE = 31, 512 << 20
+
 
 def distinct_days(rows: DataFrame, column: str) -> list[date]:
     """The days on which a date or timestamp column has a value, oldest first."""
@@ -118,6 +121,22 @@ def arrange_by_day(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def arrange_if_needed(rows: DataFrame, column: str) -> DataFrame:
+    """``arrange_by_day`` for stored rows, unless each partition is small and has few days already.
+
+    Finding that out takes one more scan, where the shuffle would store every row once more.
+    """
+    sizes = (
+        F.zeroifnull(F.octet_length(name)) if kind == "string" else F.lit(0)
+        for name, kind in rows.dtypes
+    )
+    partitions = rows.groupBy(F.spark_partition_id()).agg(
+        F.count_distinct(column).alias("days"), F.sum(sum(8 + size for size in sizes)).alias("size")
+    )
+    unfit = partitions.where(f"days > {_MAX_DAYS_IN_PLACE} OR size > {_MAX_BYTES_IN_PLACE}")
+    return rows if unfit.isEmpty() else arrange_by_day(rows, column)
+
+
 def arrange_ranges(
     ranges: DataFrame, days: Sequence[date], name: str, only: Sequence[date] | None = None
 ) -> DataFrame:

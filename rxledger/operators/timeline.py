@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rxledger.functions.dates import day_array, day_map, is_one_of
 from rxledger.functions.status import NEW, change_type
-from rxledger.operators.days import ONE_DAY, expand_ranges
+from rxledger.operators.days import ONE_DAY, distinct_days, expand_ranges
 
 
 def build_timeline(
@@ -50,8 +50,10 @@ def with_untouched(timeline: DataFrame, clean: DataFrame, first_day: date) -> Da
 
 def stray_snapshots(timeline: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``stored`` snapshot rows that the runs leave, as their keys are not clean on that day."""
-    known = timeline.selectExpr("shortage_key AS known_key", "valid_from")
-    overwritten = F.expr("known_key = shortage_key AND valid_from <= snapshot_date")
+    known = timeline.groupBy(F.col("shortage_key").alias("known_key")).agg(
+        F.min("valid_from").alias("known_from")
+    )
+    overwritten = F.expr("known_key = shortage_key AND known_from <= snapshot_date")
     return stored.join(known, overwritten, "left_anti")
 
 
@@ -79,6 +81,9 @@ def changes_against_stored(
         F.col("record_hash").alias("old_hash"),
         F.col("status").alias("old_status"),
     )
+    # On a day without any baseline row all keys are new, so their fingerprints stay behind.
+    has_baseline = is_one_of("snapshot_date", distinct_days(eves, "snapshot_date"))
+    unsettled = unsettled.withColumn("record_hash", F.when(has_baseline, F.col("record_hash")))
     compared = unsettled.join(eves, ["snapshot_date", "shortage_key"], "left").withColumn(
         "change_type", change_type(F.col("old_hash"), F.col("old_status"))
     )

@@ -209,7 +209,13 @@ def merge_raw_log(store: TableStore) -> Written:
 def against_stored(
     store: TableStore, timeline: DataFrame, baselines: Mapping[date, date]
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored snapshot rows that the runs leave, and the changes of those runs."""
-    strays = stray_snapshots(timeline, store.read(SNAPSHOTS, baselines.keys()))
+    """The stored snapshot rows that the runs leave, and the changes of those runs.
+
+    The keys alone tell which days have such rows. Only those days are joined whole, and only once.
+    """
+    sought = stray_snapshots(timeline, store.read(SNAPSHOTS, baselines.keys()))
+    strays = empty_table(store.spark, SNAPSHOTS)
+    if days := distinct_days(sought, SNAPSHOTS.day):
+        strays = materialize(stray_snapshots(timeline, store.read(SNAPSHOTS, days)), "strays")
     others = store.read(SNAPSHOTS, set(baselines.values()) - baselines.keys())
     return strays, changes_against_stored(timeline, baselines, strays, others)

@@ -6,12 +6,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxledger.operators.days import arrange_by_day
+from rxledger.operators.days import arrange_if_needed
 from rxledger.operators.records import archive_records
 from rxledger.scratch import scratch_folder
 from rxledger.sources.feed import RecordedFeed
 from rxledger.sources.journal import FetchJournal
-from rxledger.sources.parquet import read_table, table_path
+from rxledger.sources.parquet import read_table, small_splits, table_path
 from rxledger.sources.store import TableStore
 from rxledger.tables import ARCHIVE, CLEAN, RAW, RESPONSES, Table
 
@@ -39,9 +39,10 @@ def store_to_read(spark: SparkSession, data_dir: str, *tables: Table) -> TableSt
 def copied_store(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
     """A new store with its own copy of ``tables``."""
     store = TableStore(spark, scratch_folder(spark, "store"))
-    for table in tables:
-        rows = read_input(spark, data_dir, table)
-        store.replace(table, arrange_by_day(rows, table.day) if table.day else rows)
+    with small_splits(spark):
+        for table in tables:
+            rows = read_input(spark, data_dir, table)
+            store.replace(table, arrange_if_needed(rows, table.day) if table.day else rows)
     if RAW in tables:
         FetchJournal(TableStore(spark, data_dir)).copy_to(FetchJournal(store))
     return store
